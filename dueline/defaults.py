@@ -1,0 +1,5 @@
+"""The dates that jobs assume unless their caller names others."""
+
+from datetime import date
+
+PLANNING_DAY = date(2025, 10, 17)

@@ -8,8 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from dueline.operators.cleaning import clean_table
+from dueline.operators.relational import per_key
 from dueline.sources.folders import read_tables
-from dueline.sources.schemas import TABLES
+from dueline.sources.schemas import ORDER_TABLES, TABLES
 
 
 @dataclass(frozen=True)
@@ -41,6 +42,16 @@ class Factory:
     def replace(self, **tables: DataFrame) -> Factory:
         return Factory({**self.tables, **tables}, self.scope)
 
+    def for_lines(self, sequenced: DataFrame) -> Factory:
+        """The factory with only these sequenced rows, and of its other order tables only their orders.
+
+        A small batch of lines then costs a scan of those tables, but no shuffle of them.
+        """
+        orders = per_key(sequenced, self.key("order_id"))
+        others = (name for name in ORDER_TABLES if name in self.tables and name != "sequenced_orders")
+        narrowed = {name: self[name].join(orders, self.key("order_id"), "left_semi") for name in others}
+        return self.replace(sequenced_orders=sequenced, **narrowed)
+
 
 def load_factory(spark: SparkSession, folder: str, needed: Iterable[str] = TABLES) -> Factory:
     """Read and clean the needed tables of an input folder."""

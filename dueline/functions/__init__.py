@@ -1 +1,5 @@
-"""Column expressions for text, numbers and dates. All of them run in the JVM."""
+"""Expressions for text, numbers and dates, all of which run in the JVM.
+
+They take and return Spark SQL text. Every column of every table passes through them, and the same
+expressions built from ``Column`` objects would cost thousands of calls to the JVM per job.
+"""

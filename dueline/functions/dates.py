@@ -4,9 +4,6 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 MINUTES_PER_DAY = 1440
 SECONDS_PER_DAY = 86_400
 
@@ -32,37 +29,47 @@ def parse_today(today: date | str | None) -> date:
         raise ValueError(f"today must be a date written dd-MM-yyyy, not {today!r}") from None
 
 
-def _as_iso(text: Column) -> Column:
-    return F.when(text.rlike(DATE_PATTERN), F.regexp_replace(text, DATE_PATTERN, _AS_ISO))
+def day_literal(day: date | str) -> str:
+    return f"DATE '{parse_today(day).isoformat()}'"
+
+
+def _as_iso(text: str) -> str:
+    """Text that is no date matches the second branch, fills no group and so comes out as two hyphens."""
+    return rf"nullif(regexp_replace({text}, r'{DATE_PATTERN}|(?s)\A.*', '{_AS_ISO}'), '--')"
 
 
-def parse_timestamp(text: Column) -> Column:
+def parse_timestamp(text: str) -> str:
     """Read d-M-yyyy, d/M/yyyy or yyyy-MM-dd with an optional H:mm[:ss], padded or not; else null."""
-    return _as_iso(text).try_cast("timestamp_ntz")
+    return f"try_cast({_as_iso(text)} AS timestamp_ntz)"
 
 
-def parse_date(text: Column) -> Column:
+def parse_date(text: str) -> str:
     """As :func:`parse_timestamp`, with the time dropped."""
-    return _as_iso(text).try_cast("date")
+    return f"try_cast({_as_iso(text)} AS date)"
 
 
-def whole_days(days: Column) -> Column:
+def whole_days(days: str) -> str:
     """A fractional number of days, floored."""
-    return F.floor(days + DAY_TOLERANCE)
+    return f"floor({days} + {DAY_TOLERANCE})"
 
 
-def days_after(today: date, days: Column) -> Column:
+def days_after(today: str, days: str) -> str:
     """Today plus the whole days in ``days``; null if that falls outside the years 1 to 9999."""
-    offset = whole_days(F.nanvl(days, F.lit(float("inf"))))
-    in_calendar = offset.between((date.min - today).days, (date.max - today).days)
-    return F.date_add(F.lit(today), F.when(in_calendar, offset.try_cast("int")))
+    offset = whole_days(days)
+    earliest, latest = (f"datediff({day_literal(limit)}, {today})" for limit in (date.min, date.max))
+    return f"IF({offset} >= {earliest} AND {offset} <= {latest}, date_add({today}, try_cast({offset} AS int)), NULL)"
 
 
-def utc_day(timestamp: Column) -> Column:
+def utc_day(timestamp: str) -> str:
     """The UTC date of a timestamp, whatever the session's time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / SECONDS_PER_DAY).cast("int"))
+    return f"date_from_unix_date(int(floor(unix_seconds({timestamp}) / {SECONDS_PER_DAY})))"
+
+
+def entered_before(day: date | str) -> str:
+    """Whether a sequenced row was entered before the day began in UTC; false without a timestamp."""
+    return f"coalesce(entry_timestamp < TIMESTAMP '{parse_today(day).isoformat()} 00:00:00Z', false)"
 
 
-def week_start(day: Column) -> Column:
+def week_start(day: str) -> str:
     """The Monday on or before the day."""
-    return F.trunc(day, "week")
+    return f"trunc({day}, 'week')"

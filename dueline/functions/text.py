@@ -4,9 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # Field values that spreadsheets and database exports use for "no value". They count only unpadded.
 MISSING_MARKERS = (
     "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
@@ -30,60 +27,55 @@ def standard_name(header: str) -> str:
     return header.strip(WHITE_SPACE).lower().translate(str.maketrans(" -", "__", "\n"))
 
 
-def _one_of(words: Iterable[str]) -> str:
+def one_of(words: Iterable[str]) -> str:
+    """A bracketed list of text literals. The words must hold no quote or backslash."""
     return "(" + ", ".join(f"'{word}'" for word in words) + ")"
 
 
-def _is_unpadded(column: str) -> str:
+def _is_unpadded(text: str) -> str:
     """A byte test that spares nearly all values the Unicode trim, which costs ten times as much."""
-    last_byte = f"substring(binary({column}), -1, 1)"
-    return f"{column} >= '!' AND {column} < '~' AND {last_byte} >= binary('!') AND {last_byte} < binary('~')"
-
+    last_byte = f"substring(binary({text}), -1, 1)"
+    return f"{text} >= '!' AND {text} < '~' AND {last_byte} >= X'21' AND {last_byte} < X'7E'"
 
-def strip(column: str) -> Column:
-    """The named column without white space of any kind at its ends; ``trim`` removes only spaces."""
-    return F.expr(f"IF({_is_unpadded(column)}, {column}, btrim({column}, '{WHITE_SPACE}'))")
 
+def strip(text: str) -> str:
+    """The text without white space of any kind at its ends; ``trim`` removes only spaces."""
+    return f"IF({_is_unpadded(text)}, {text}, btrim({text}, '{WHITE_SPACE}'))"
 
-def clean_text(column: str) -> Column:
-    """The named column stripped, or null where it stands for a missing value.
 
-    Every text column of every table passes through this, so it is one SQL expression: built from
-    column functions, its literals would cost a hundred calls to the JVM each time.
-    """
-    stripped = f"btrim({column}, '{WHITE_SPACE}')"
-    return F.expr(
-        f"""CASE WHEN {column} IN {_one_of(MISSING_MARKERS + BLANK_WORDS)} THEN NULL
-                 WHEN {_is_unpadded(column)} THEN {column}
-                 WHEN {stripped} NOT IN {_one_of(BLANK_WORDS)} THEN {stripped} END"""
-    )
+def clean_text(text: str) -> str:
+    """The text stripped, or null where it stands for a missing value."""
+    stripped = f"btrim({text}, '{WHITE_SPACE}')"
+    return f"""CASE WHEN {text} IN {one_of(dict.fromkeys(MISSING_MARKERS + BLANK_WORDS))} THEN NULL
+                    WHEN {_is_unpadded(text)} THEN {text}
+                    WHEN {stripped} NOT IN {one_of(BLANK_WORDS)} THEN {stripped} END"""
 
 
-def without_markers(text: Column) -> Column:
+def without_markers(text: str) -> str:
     """The text as it is, or null where it is a missing-value marker."""
-    return F.when(~text.isin(*MISSING_MARKERS), text)
+    return f"IF({text} IN {one_of(MISSING_MARKERS)}, NULL, {text})"
 
 
-def without_blanks(stripped: Column) -> Column:
+def without_blanks(stripped: str) -> str:
     """Already stripped text as it is, or null where it is empty or a word for "no value"."""
-    return F.when(~stripped.isin(*BLANK_WORDS), stripped)
+    return f"IF({stripped} IN {one_of(BLANK_WORDS)}, NULL, {stripped})"
 
 
-def finite(number: Column) -> Column:
+def finite(number: str) -> str:
     """Null for NaN and infinity, which would otherwise win every maximum."""
-    return F.when(F.abs(number) < float("inf"), number)
+    return f"IF(abs({number}) < double('Infinity'), {number}, NULL)"
 
 
-def is_decimal(text: Column) -> Column:
+def is_decimal(text: str) -> str:
     """Whether the text is a decimal number. A cast is no test, as it also accepts ``12D``."""
-    return text.rlike(DECIMAL_PATTERN)
+    return f"({text} RLIKE r'{DECIMAL_PATTERN}')"
 
 
-def parse_integer(text: Column, data_type: str = "bigint") -> Column:
+def parse_integer(text: str, data_type: str = "bigint") -> str:
     """The integer that the text spells, or null if it spells none that fits the type."""
-    return F.when(text.rlike(INTEGER_PATTERN), text.try_cast(data_type))
+    return f"IF({text} RLIKE r'{INTEGER_PATTERN}', try_cast({text} AS {data_type}), NULL)"
 
 
-def parse_double(text: Column) -> Column:
+def parse_double(text: str) -> str:
     """The finite decimal number that the text spells, or null."""
-    return F.when(is_decimal(text), finite(text.try_cast("double")))
+    return f"IF({is_decimal(text)}, {finite(f'try_cast({text} AS double)')}, NULL)"

@@ -4,34 +4,37 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from dueline.functions.dates import parse_date, parse_timestamp
-from dueline.functions.text import clean_text, finite, parse_double, parse_integer
+from dueline.functions.text import clean_text, finite, parse_double, parse_integer, strip
 from dueline.sources.schemas import Table
 
+_NUMBERS = ("int", "bigint", "double")
 
-def clean_column(name: str, stored_type: str, declared_type: str) -> Column:
+
+def clean_table(rows: DataFrame, table: Table, keep: Sequence[str] = ()) -> DataFrame:
+    """The table's declared columns, cleaned, after any columns or SQL expressions to ``keep``."""
+    stored = dict(rows.dtypes)
+    if spelled := [name for name, declared in table.types.items() if declared in _NUMBERS and stored[name] == "string"]:
+        rows = rows.selectExpr("*", *(f"{strip(name)} AS stripped_{name}" for name in spelled))
+    cleaned = (f"{_clean_column(name, stored[name], declared)} AS {name}" for name, declared in table.types.items())
+    return rows.selectExpr(*keep, *cleaned)
+
+
+def _clean_column(name: str, stored_type: str, declared_type: str) -> str:
     """The column in its declared type; null where a value is missing or not of that type."""
     if declared_type == "string":
         return clean_text(name if stored_type == "string" else f"string({name})")
-    value = F.col(name)
+    if (stored_type, declared_type) == ("timestamp_ntz", "timestamp"):
+        return f"try_cast(concat(string({name}), 'Z') AS timestamp)"
     if stored_type != "string":
-        typed = value if stored_type == declared_type else value.try_cast(declared_type)
+        typed = name if stored_type == declared_type else f"try_cast({name} AS {declared_type})"
         return finite(typed) if declared_type == "double" else typed
     if declared_type == "date":
-        return parse_date(value)
+        return parse_date(name)
     if declared_type == "timestamp":
-        as_utc = F.concat(parse_timestamp(value).cast("string"), F.lit("Z"))
-        return F.coalesce(as_utc, clean_text(name)).try_cast("timestamp")
+        return f"try_cast(coalesce(concat(string({parse_timestamp(name)}), 'Z'), {clean_text(name)}) AS timestamp)"
     if declared_type == "double":
-        return parse_double(clean_text(name))
-    return parse_integer(clean_text(name), declared_type)
-
-
-def clean_table(rows: DataFrame, table: Table, keep: Sequence[str | Column] = ()) -> DataFrame:
-    """The table's declared columns, cleaned, after any columns to ``keep`` as they are."""
-    stored = dict(rows.dtypes)
-    cleaned = (clean_column(name, stored[name], declared).alias(name) for name, declared in table.types.items())
-    return rows.select(*keep, *cleaned)
+        return parse_double(f"stripped_{name}")
+    return parse_integer(f"stripped_{name}", declared_type)

@@ -10,31 +10,32 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+
+from dueline.operators.relational import derive, summarise
 
 _COPIES_PER_STEP = 4_096
 
 
 def join_copies(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join a lookup whose identical rows multiply ``copies`` instead of the rows themselves."""
-    counted = lookup.groupBy(*lookup.columns).agg(F.count("*").alias("matches"))
-    joined = rows.join(counted, list(on), how)
-    return joined.withColumn("copies", F.expr("copies * coalesce(matches, 1)")).drop("matches")
+    joined = rows.join(summarise(lookup, lookup.columns, matches="count(*)"), list(on), how)
+    return derive(joined, copies="copies * coalesce(matches, 1)").drop("matches")
 
 
 def spell_out(rows: DataFrame) -> DataFrame:
     """One row per copy, numbered from 0 in ``copy_no``. Two steps keep every array small."""
-    steps = F.expr(f"explode(sequence(0L, copies - 1, {_COPIES_PER_STEP}))")
-    numbers = F.expr(f"explode(sequence(first_copy, least(first_copy + {_COPIES_PER_STEP}, copies) - 1))")
-    return rows.withColumn("first_copy", steps).withColumn("copy_no", numbers).drop("first_copy", "copies")
+    steps = f"IF(copies <= {_COPIES_PER_STEP}, array(0L), sequence(0L, copies - 1, {_COPIES_PER_STEP}))"
+    numbers = f"IF(copies = 1, array(0L), sequence(first_copy, least(first_copy + {_COPIES_PER_STEP}, copies) - 1))"
+    stepped = derive(rows, first_copy=f"explode({steps})")
+    return derive(stepped, copy_no=f"explode({numbers})").drop("first_copy", "copies")
 
 
-def total(column: str) -> Column:
+def total(value: str) -> str:
     """Aggregate: the sum of the non-null values over all copies, 0 without any."""
-    return F.coalesce(F.sum(F.col(column) * F.col("copies")), F.lit(0.0))
+    return f"coalesce(sum(({value}) * copies), 0D)"
 
 
-def count_where(condition: Column) -> Column:
+def count_where(condition: str) -> str:
     """Aggregate: the number of copies that meet the condition."""
-    return F.sum(F.when(condition, F.col("copies")).otherwise(0))
+    return f"sum(IF({condition}, copies, 0))"

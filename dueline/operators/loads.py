@@ -7,62 +7,74 @@ units that a resource makes per minute.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from dueline.factory import Factory
-from dueline.operators.copies import join_copies
-from dueline.operators.routing import operations_of, type_touch_times, typed_lines
+from dueline.operators.copies import join_copies, total
+from dueline.operators.relational import derive, per_key
+from dueline.operators.routing import LINE, operations_of, typed_lines, with_resources, with_routes
 
 LOAD = "orderload_on_ccr"
 FINISHED_GOOD_LOAD = "orderload_on_ccr_due_to_fg"
 COMPONENT_LOAD = "orderload_on_ccr_due_to_sfg"
+COMPONENT_TOTAL_KEY = ["order_id", "ccr_code", "plant_code"]
 
 
 def direct_loads(factory: Factory, own_routes: bool = False) -> DataFrame:
     """Loads from pending quantities; null without a quantity or a usable touch time."""
-    pending = factory.select("order_data", "order_id", "item_id", "pending_ccr_qty")
-    lines = join_copies(typed_lines(factory), pending, factory.key("order_id", "item_id"))
-    operations = operations_of(lines, factory, own_routes)
-    return operations.withColumn(LOAD, F.try_divide("pending_ccr_qty", "touch_time_in_mins"))
+    pending = factory.select("order_data", *LINE, "pending_ccr_qty")
+    lines = join_copies(typed_lines(factory), pending, factory.key(*LINE))
+    operations = operations_of(with_routes(lines, factory, own_routes), factory)
+    return derive(operations, orderload_on_ccr="try_divide(pending_ccr_qty, touch_time_in_mins)")
+
+
+def typed_components(factory: Factory) -> DataFrame:
+    """The component batches of known items, with their item type."""
+    batches = derive(factory["component_allocation"], copies="1L")
+    return join_copies(batches, factory["master_item"], factory.key("item_code"), "inner")
+
+
+def on_usable_resources(quantities: DataFrame, factory: Factory) -> DataFrame:
+    """Each ``order_remaining`` of an item type on every resource it can use, except at touch time zero."""
+    usable = factory["map_ccr_itemtype"].where("touch_time_in_mins IS DISTINCT FROM 0")
+    spread = with_resources(quantities.join(usable, factory.key("item_type_id")), factory)
+    return derive(spread, orderload_sfg="try_divide(order_remaining, touch_time_in_mins)")
 
 
 def component_loads(factory: Factory) -> DataFrame:
-    """Each component batch on every resource that its item type can use, except at touch time zero."""
-    resources = (
-        type_touch_times(factory)
-        .select(*factory.key("item_type_id", "ccr_id", "ccr_code", "touch_time_in_mins"))
-        .where(~F.col("touch_time_in_mins").eqNullSafe(0))
-    )
-    return (
-        factory["component_allocation"]
-        .join(factory["master_item"], factory.key("item_code"))
-        .join(resources, factory.key("item_type_id"))
-        .withColumn("orderload_sfg", F.try_divide("order_remaining", "touch_time_in_mins"))
-    )
+    """The load of each component batch on every resource that its item type can use."""
+    return on_usable_resources(typed_components(factory), factory)
 
 
 def component_load_totals(factory: Factory) -> DataFrame:
     """The component load of each order on each resource code and plant."""
-    key = factory.key("order_id", "ccr_code", "plant_code")
-    minutes = F.coalesce(F.sum("orderload_sfg"), F.lit(0.0))
-    return component_loads(factory).dropna(subset=key).groupBy(*key).agg(minutes.alias(COMPONENT_LOAD))
+    key = factory.key(*COMPONENT_TOTAL_KEY)
+    loads = component_loads(factory).where(" AND ".join(f"{name} IS NOT NULL" for name in key))
+    return per_key(loads, key, orderload_on_ccr_due_to_sfg=total("orderload_sfg"))
+
+
+def allocated_lines(factory: Factory) -> DataFrame:
+    """The typed lines once per allocation batch, with a null ``order_remaining`` without one."""
+    batch_key = factory.key("order_id", "item_code", "plant_code")
+    return join_copies(typed_lines(factory), factory["order_allocation"], batch_key)
+
+
+def finished_good_loads(routed: DataFrame, factory: Factory) -> DataFrame:
+    """The own loads of allocated, routed lines: 0 without a usable touch time, null without a quantity."""
+    minutes = "IF(touch_time_in_mins != 0, try_divide(order_remaining, touch_time_in_mins), 0D)"
+    return derive(operations_of(routed, factory), orderload_on_ccr_due_to_fg=minutes)
 
 
 def bom_loads(factory: Factory, own_routes: bool = False, component_totals: DataFrame | None = None) -> DataFrame:
     """Loads from allocation batches: the finished good's own, plus all of its order's components.
 
-    The finished good counts 0 without a usable touch time, and null without a batch quantity.
     Pass ``component_totals`` if they are already computed.
     """
     if component_totals is None:
         component_totals = component_load_totals(factory)
-    batch_key = factory.key("order_id", "item_code", "plant_code")
-    batches = join_copies(typed_lines(factory), factory["order_allocation"], batch_key)
-    touch_time = F.col("touch_time_in_mins")
-    finished_good = F.when(touch_time != 0, F.try_divide("order_remaining", touch_time)).otherwise(0.0)
-    components = F.coalesce(COMPONENT_LOAD, F.lit(0.0))
-    return (
-        operations_of(batches, factory, own_routes)
-        .join(component_totals, factory.key("order_id", "ccr_code", "plant_code"), "left")
-        .withColumns({FINISHED_GOOD_LOAD: finished_good, COMPONENT_LOAD: components, LOAD: finished_good + components})
+    own_loads = finished_good_loads(with_routes(allocated_lines(factory), factory, own_routes), factory)
+    components = f"coalesce({COMPONENT_LOAD}, 0D)"
+    return derive(
+        own_loads.join(component_totals, factory.key(*COMPONENT_TOTAL_KEY), "left"),
+        orderload_on_ccr_due_to_sfg=components,
+        orderload_on_ccr=f"{FINISHED_GOOD_LOAD} + {components}",
     )

@@ -1,66 +1,95 @@
-"""From order lines to operations: which resources a line visits, and how fast they work on it."""
+"""From order lines to operations: which resources a line visits, and how fast they work on it.
+
+Everything that can be joined to a line is joined before its routes fan out into steps, so that
+shuffles move lines, not operations.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from dueline.factory import Factory
 from dueline.operators.copies import join_copies
+from dueline.operators.relational import derive, per_key
+
+LINE = ["order_id", "item_id"]
+RESOURCE_ATTRIBUTES = ("capacity_per_day", "working_hours_per_day", "schedule_horizon", "fol_horizon", "residual_buffer")
+
+
+def with_resources(rows: DataFrame, factory: Factory) -> DataFrame:
+    """Give rows the attributes of their ``ccr_id``. Rows on an unknown resource vanish."""
+    resources = factory.select("master_ccr", "ccr_id", "ccr_code", "ccr_name", *RESOURCE_ATTRIBUTES)
+    return rows.join(resources, factory.key("ccr_id"))
 
 
 def type_touch_times(factory: Factory) -> DataFrame:
-    """Each item type's touch time on each existing resource, with the resource's attributes."""
-    return factory["map_ccr_itemtype"].join(factory["master_ccr"], factory.key("ccr_id"))
+    """Each item type's touch time on each existing resource."""
+    return with_resources(factory["map_ccr_itemtype"], factory)
 
 
 def item_touch_times(factory: Factory) -> DataFrame:
     """Every resource that each item can use."""
-    return factory["master_item"].join(type_touch_times(factory), factory.key("item_type_id"))
+    mapped = factory["master_item"].join(factory["map_ccr_itemtype"], factory.key("item_type_id"))
+    return with_resources(mapped, factory)
 
 
 def route_steps(factory: Factory) -> DataFrame:
     """The steps of each route that stand on an existing resource."""
-    resources = factory.select("master_ccr", "ccr_id", "ccr_code", "residual_buffer")
-    return factory["route_details"].join(resources, factory.key("ccr_id"))
+    return with_resources(factory["route_details"], factory)
+
+
+def with_steps(routed: DataFrame, factory: Factory) -> DataFrame:
+    """Each row once per step of its ``route_id``."""
+    return with_resources(routed.join(factory["route_details"], factory.key("route_id")), factory)
 
 
 def order_routes(factory: Factory) -> DataFrame:
     """Each open order line once per step of its own route."""
-    lines = factory.select("order_data", "order_id", "item_id", "route_id")
-    return lines.join(route_steps(factory), factory.key("route_id"))
+    return with_steps(factory.select("order_data", *LINE, "route_id"), factory)
+
+
+def routed_lines(factory: Factory) -> DataFrame:
+    """The open order lines whose route has at least one step."""
+    return factory["order_data"].join(route_steps(factory), factory.key("route_id"), "left_semi")
 
 
 def sequenced_lines(factory: Factory) -> DataFrame:
     """The sequenced rows with their plant's code, one copy each."""
     plants = factory.select("master_plant", "plant_id", "plant_code")
-    lines = factory["sequenced_orders"].join(plants, factory.key("plant_id"), "left")
-    return lines.withColumn("copies", F.lit(1).cast("bigint"))
+    return derive(factory["sequenced_orders"].join(plants, factory.key("plant_id"), "left"), copies="1L")
 
 
-def typed_lines(factory: Factory) -> DataFrame:
-    """The sequenced lines with their item type; ``item_code`` stays null for an unknown item."""
+def with_item_types(lines: DataFrame, factory: Factory) -> DataFrame:
+    """Give lines their item's type; ``item_code`` stays null for an unknown item."""
     items = factory.select("master_item", "item_code AS item_id", "item_code", "item_type_id")
-    return join_copies(sequenced_lines(factory), items, factory.key("item_id"))
+    return join_copies(lines, items, factory.key("item_id"))
+
+
+def typed_lines(factory: Factory) -> DataFrame:
+    return with_item_types(sequenced_lines(factory), factory)
+
+
+def _route_key(factory: Factory, own_routes: bool) -> list[str]:
+    return factory.key(*LINE) if own_routes else factory.key("order_id")
+
 
+def with_routes(lines: DataFrame, factory: Factory, own_routes: bool = False) -> DataFrame:
+    """Each line once per route of its whole order, or only per route of its own item."""
+    key = _route_key(factory, own_routes)
+    return join_copies(lines, factory["order_data"].select(*key, "route_id"), key, "inner")
 
-def with_route_steps(lines: DataFrame, factory: Factory, own_routes: bool = False) -> DataFrame:
-    """Each line once per step of every route of its order, or only of its own routes.
 
-    Lines without a step vanish. Routes are joined before their steps, so that the shuffle moves
-    lines and the fan-out happens after it.
-    """
-    line = ("order_id", "item_id") if own_routes else ("order_id",)
-    routed = join_copies(lines, factory.select("order_data", *line, "route_id"), factory.key(*line), "inner")
-    return routed.join(route_steps(factory), factory.key("route_id"))
+def without_route(lines: DataFrame, factory: Factory, own_routes: bool = False) -> DataFrame:
+    """The lines that get no step at all."""
+    key = _route_key(factory, own_routes)
+    return lines.join(per_key(routed_lines(factory), key), key, "left_anti")
 
 
-def operations_of(lines: DataFrame, factory: Factory, own_routes: bool = False) -> DataFrame:
-    """Expand typed lines into route steps, each with its touch time, null where unknown."""
-    steps = with_route_steps(lines, factory, own_routes)
-    return steps.join(factory["map_ccr_itemtype"], factory.key("item_type_id", "ccr_id"), "left")
+def operations_of(routed: DataFrame, factory: Factory) -> DataFrame:
+    """Expand typed, routed lines into steps, each with its touch time, null where unknown."""
+    return with_steps(routed, factory).join(factory["map_ccr_itemtype"], factory.key("item_type_id", "ccr_id"), "left")
 
 
-def order_operations(factory: Factory, own_routes: bool = False) -> DataFrame:
+def order_operations(factory: Factory) -> DataFrame:
     """The operations of all sequenced lines."""
-    return operations_of(typed_lines(factory), factory, own_routes)
+    return operations_of(with_routes(typed_lines(factory), factory), factory)

@@ -6,11 +6,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Lets adaptive execution split a hot join key even where that costs an extra shuffle.
+SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # Split a hot join key even where that costs an extra shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    SPLIT_HOT_KEYS: "true",
     # Recording a Python call site for every column expression makes large plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -21,3 +23,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or reuse a session. Results never depend on these settings, only speed does."""
     builder = SparkSession.builder.appName("dueline").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def expect_hot_keys(spark: SparkSession) -> None:
+    """Have hot join keys split in a session built elsewhere, unless its owner has decided that."""
+    if spark.conf.get(SPLIT_HOT_KEYS, None) is None:
+        spark.conf.set(SPLIT_HOT_KEYS, "true")
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """How many tasks the session wants a large shuffle to have."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

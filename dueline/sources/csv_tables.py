@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,7 +20,7 @@ def write_csv(rows: DataFrame, path: str, *partition_by: str) -> None:
     writer.csv(path, mode="overwrite", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **DIALECT)
 
 
-def read_written_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_written_csv(spark: SparkSession, path: str | list[str], schema: StructType | str) -> DataFrame:
     """Read back what :func:`write_csv` wrote."""
     return spark.read.csv(path, schema=schema, multiLine=True, **DIALECT)
 
@@ -38,14 +38,11 @@ def read_export(spark: SparkSession, path: str, ordered: bool, multiline: bool)
     if not names:
         raise ValueError(f"{path} has no header")
     if ordered:
-        offset = F.col("_metadata.file_block_start") + F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)
-        records = records.select("*", "_metadata.file_name", offset).toDF(*names, "source_file", "source_offset")
+        offset = f"_metadata.file_block_start + (monotonically_increasing_id() & {_ROW_IN_TASK})"
+        records = records.selectExpr("*", "_metadata.file_name", offset).toDF(*names, "source_file", "source_offset")
     else:
         records = records.toDF(*names)
-    is_blank_line = F.col(names[0]).eqNullSafe("\r") & (F.concat_ws(",", *names) == "\r")
-    return headers, records.where(~is_blank_line).withColumns({name: _without_cr(F.col(name)) for name in names})
-
-
-def _without_cr(field: Column) -> Column:
-    """Drop the first half of a CRLF line end, which stays on whichever field ends the record."""
-    return F.rtrim(field, F.lit("\r"))
+    # The first half of a CRLF line end stays on whichever field ends the record.
+    filled = records.where(rf"NOT (field_0 <=> '\r' AND concat_ws(',', {', '.join(names)}) = '\r')")
+    without_cr = {name: rf"IF(endswith({name}, '\r'), left({name}, length({name}) - 1), {name})" for name in names}
+    return headers, filled.withColumns({name: F.expr(value) for name, value in without_cr.items()})

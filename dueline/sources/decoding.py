@@ -14,7 +14,6 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -101,32 +100,27 @@ def decode_files(files: DataFrame) -> DataFrame:
     ``headers``, standardised ``column_names`` and ``record_count``, then its own ``records`` and how
     many were ``skipped`` before them.
     """
-    name = F.col("file_name")
     schema = StructType([*files.drop("content").schema, *from_arrow_schema(pa.schema([*_FILE_FIELDS, _RECORDS]))])
-    tabular = files.where(name.endswith(".csv") | name.endswith(".xlsx"))
+    tabular = files.where("endswith(file_name, '.csv') OR endswith(file_name, '.xlsx')")
     return tabular.mapInArrow(_decode_batches, schema)
 
 
 def file_summaries(blocks: DataFrame) -> DataFrame:
     """One row per decoded file, without its records."""
-    return blocks.where(F.col("skipped") == 0).drop("skipped", "records")
+    return blocks.where("skipped = 0").drop("skipped", "records")
 
 
 def file_records(blocks: DataFrame) -> DataFrame:
     """One row per record, with its ``record_no`` from 1 and its ``fields``."""
-    return (
-        blocks.select("*", F.posexplode("records").alias("index", "fields"))
-        .withColumn("record_no", F.col("skipped") + F.col("index") + 1)
-        .drop("records", "skipped", "index")
-    )
+    records = blocks.selectExpr("* EXCEPT (records)", "posexplode(records) AS (index, fields)")
+    return records.selectExpr("* EXCEPT (skipped, index)", "skipped + index + 1 AS record_no")
 
 
 def file_cells(blocks: DataFrame) -> DataFrame:
     """One row per record and header column. ``value`` is null if absent or a missing-value marker."""
-    index = F.col("index")
-    return (
-        file_records(blocks)
-        .select("*", F.posexplode("headers").alias("index", "header"))
-        .withColumns({"column_no": index + 1, "value": without_markers(F.get("fields", index))})
-        .drop("headers", "column_names", "fields", "index")
+    cells = file_records(blocks).selectExpr("* EXCEPT (headers)", "posexplode(headers) AS (index, header)")
+    return cells.selectExpr(
+        "* EXCEPT (column_names, fields, index)",
+        "index + 1 AS column_no",
+        f"{without_markers('get(fields, index)')} AS value",
     )

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -23,15 +26,29 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to this folder ran to its end."""
     return exists(spark, f"{folder}/_SUCCESS")
 
 
-def make_transient_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that is removed when the application ends. An existing path is refused."""
+def make_transient_folder(spark: SparkSession, parent: str, label: str) -> tuple[str, Callable[[], None]]:
+    """Create a folder under a new, random name that is removed when the application ends.
+
+    Returns its path, and a function that removes it sooner.
+    """
+    path = f"{parent}/{label}-{uuid.uuid4().hex}"
     system, location = _locate(spark, path)
-    if system.exists(location):
-        raise FileExistsError(path)
     system.mkdirs(location)
     system.deleteOnExit(location)
+
+    def remove() -> None:
+        system.cancelDeleteOnExit(location)
+        system.delete(location, True)
+
+    return path, remove

@@ -10,13 +10,13 @@ from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dueline.functions.text import standard_name
+from dueline.session import expect_hot_keys
 from dueline.sources.csv_tables import read_export
 from dueline.sources.decoding import decode_files, file_records, file_summaries
-from dueline.sources.filesystem import exists, list_names
-from dueline.sources.schemas import TABLES, Table
+from dueline.sources.filesystem import exists, list_names, size_in_bytes
+from dueline.sources.schemas import DELIVERED_FILES, TABLES, Table
 from dueline.sources.workspace import materialize, together
 
 log = logging.getLogger(__name__)
@@ -24,6 +24,10 @@ log = logging.getLogger(__name__)
 # Row numbers leave this much room for each file of a table.
 _ROW_NUMBERS_PER_FILE = 1 << 40
 
+# Between these sizes, a table is worth working on in parallel but has too few splits for it.
+_LEAST_BYTES_TO_SPREAD = 512 << 10
+_MOST_BYTES_TO_SPREAD_PER_CORE = 4 << 20
+
 
 def read_tables(
     spark: SparkSession, folder: str, needed: Iterable[str], *, expected: Iterable[str] = (), multiline: bool = True
@@ -34,6 +38,7 @@ def read_tables(
     one file or a folder of parts. A missing folder, needed table or compulsory column is an error.
     A missing table that is merely ``expected`` is logged.
     """
+    expect_hot_keys(spark)
     if not exists(spark, folder):
         raise FileNotFoundError(f"input folder not found: {folder}")
     entries = set(list_names(spark, folder))
@@ -48,6 +53,20 @@ def read_tables(
     return dict(zip(needed, together(spark, *reads)))
 
 
+def read_delivered_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The table of raw files that many small sites have delivered, one row per file."""
+    expect_hot_keys(spark)
+    path = f"{folder}/export_files.parquet"
+    return _spread(spark.read.schema(DELIVERED_FILES).parquet(path), path, "file_id")
+
+
+def _spread(rows: DataFrame, path: str, key: str) -> DataFrame:
+    """Give every core a share of a table that is small but costly per row. Large ones are left alone."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = size_in_bytes(rows.sparkSession, path)
+    return rows.repartition(cores, key) if _LEAST_BYTES_TO_SPREAD < size < cores * _MOST_BYTES_TO_SPREAD_PER_CORE else rows
+
+
 def _file_names(table: Table) -> tuple[str, ...]:
     return f"{table.stem}.csv", f"{table.stem}.xlsx", f"{table.stem}.parquet", f"{table.name}.parquet"
 
@@ -55,21 +74,29 @@ def _file_names(table: Table) -> tuple[str, ...]:
 def _read_table(spark: SparkSession, path: str, table: Table, multiline: bool) -> DataFrame:
     ordered = "row_no" in table.types
     if path.endswith(".csv"):
-        headers, rows = read_export(spark, path, ordered, multiline)
+        rows = materialize(_declared_columns(*read_export(spark, path, ordered, multiline), table, path), table.name)
     elif path.endswith(".xlsx"):
-        headers, rows = _read_workbooks(spark, path)
+        rows = _declared_columns(*_read_workbooks(spark, path), table, path)
     else:
-        headers, rows = _read_parquet(spark, path, ordered)
+        rows = spark.read.parquet(path)
+        if sorted(rows.columns) != sorted(table.types):
+            rows = _declared_columns(*_numbered_fields(rows, ordered), table, path)
+    return _spread(rows, path, table.spread_by) if table.spread_by else rows
+
+
+def _declared_columns(headers: list[str], records: DataFrame, table: Table, path: str) -> DataFrame:
+    """Pick a table's columns out of the fields ``field_0``, ``field_1`` and so on, by their headers."""
     names = [standard_name(header) for header in headers]
     if repeated := [name for name, times in Counter(names).items() if times > 1 and name in table.types]:
         raise ValueError(f"{path} has colliding columns: {', '.join(repeated)}")
     if missing := [name for name in table.columns if name not in names]:
         raise ValueError(f"{path} lacks compulsory columns: {', '.join(missing)}")
-    columns = {name: F.col(f"field_{names.index(name)}") if name in names else F.lit(None) for name in table.types}
-    if ordered and "row_no" not in names:
-        rows = rows.join(_first_row_numbers(spark, path), "source_file")
-        columns["row_no"] = F.col("first_row_no") + F.col("source_offset")
-    return rows.select(*(column.alias(name) for name, column in columns.items()))
+    columns = {name: f"field_{names.index(name)}" for name in table.types if name in names}
+    if "row_no" in table.types and "row_no" not in names:
+        records = records.join(_first_row_numbers(records.sparkSession, path), "source_file")
+        columns["row_no"] = "first_row_no + source_offset"
+    absent = {name: f"CAST(NULL AS {declared})" for name, declared in table.types.items()}
+    return records.selectExpr(*(f"{value} AS {name}" for name, value in (absent | columns).items()))
 
 
 def _first_row_numbers(spark: SparkSession, path: str) -> DataFrame:
@@ -82,8 +109,7 @@ def _first_row_numbers(spark: SparkSession, path: str) -> DataFrame:
     return spark.createDataFrame(pa.table({"source_file": names, "first_row_no": starts}))
 
 
-def _read_parquet(spark: SparkSession, path: str, ordered: bool) -> tuple[list[str], DataFrame]:
-    rows = spark.read.parquet(path)
+def _numbered_fields(rows: DataFrame, ordered: bool) -> tuple[list[str], DataFrame]:
     fields = [f"field_{index}" for index in range(len(rows.columns))]
     if not ordered or "row_no" in rows.columns:
         return rows.columns, rows.toDF(*fields)
@@ -99,6 +125,6 @@ def _read_workbooks(spark: SparkSession, path: str) -> tuple[list[str], DataFram
     if len(layouts) != 1 or layouts[0].fault:
         raise ValueError(f"{path} is unreadable, or its workbooks have different headers")
     headers = layouts[0].column_names
-    fields = (F.get("fields", index).alias(f"field_{index}") for index in range(len(headers)))
-    place = F.col("file_name").alias("source_file"), (F.col("record_no") - 1).alias("source_offset")
-    return headers, file_records(blocks).select(*fields, *place)
+    fields = (f"get(fields, {index}) AS field_{index}" for index in range(len(headers)))
+    place = ("file_name AS source_file", "record_no - 1 AS source_offset")
+    return headers, file_records(blocks).selectExpr(*fields, *place)

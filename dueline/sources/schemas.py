@@ -8,12 +8,16 @@ from dataclasses import dataclass, field
 
 @dataclass(frozen=True)
 class Table:
-    """One input table. ``columns`` are compulsory; ``optional`` ones are null where an export lacks them."""
+    """One input table. ``columns`` are compulsory; ``optional`` ones are null where an export lacks them.
+
+    ``spread_by`` is set where each row fans out into many, and names the column to share them out by.
+    """
 
     name: str
     stem: str
     columns: Mapping[str, str]
     optional: Mapping[str, str] = field(default_factory=dict)
+    spread_by: str | None = None
 
     @property
     def types(self) -> dict[str, str]:
@@ -70,6 +74,7 @@ TABLES = {
             "Sequenced_Orders",
             _columns("order_id string, item_id string, cr_duedate date, seq bigint, plant_id bigint"),
             optional=_columns("row_no bigint, entry_timestamp timestamp"),
+            spread_by="row_no",
         ),
         Table(
             "order_allocation",
@@ -83,14 +88,25 @@ TABLES = {
                 "order_id string, item_code string, plant_code string,"
                 " parent_code string, order_remaining double"
             ),
+            spread_by="order_id",
         ),
     )
 }
 
+# Sequenced rows and allocation batches as they arrive, before cleaning, and the files that sites deliver.
+ARRIVING_LINES = (
+    "row_no bigint, order_id string, item_id string, cr_duedate string,"
+    " seq bigint, plant_id bigint, entry_timestamp timestamp"
+)
+ARRIVING_ALLOCATIONS = "order_id string, item_code string, plant_code string, order_remaining double"
+DELIVERED_FILES = "file_id bigint, folder string, file_name string, modified_at timestamp, content binary"
+
 ALLOCATION_TABLES = ("order_allocation", "component_allocation")
+ORDER_TABLES = ("sequenced_orders", "order_data", *ALLOCATION_TABLES)
 
 # The tables that each stage of a run needs.
 TOUCH_TIME_TABLES = ("master_item", "map_ccr_itemtype", "master_ccr")
 ROUTE_TABLES = ("order_data", "route_details", "master_ccr")
 OPERATION_TABLES = ("sequenced_orders", "master_plant", *ROUTE_TABLES, *TOUCH_TIME_TABLES)
 BOM_LOAD_TABLES = (*OPERATION_TABLES, *ALLOCATION_TABLES)
+QUEUE_TABLES = (*BOM_LOAD_TABLES, "fol_data")

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,6 +16,8 @@ from dueline.sources.filesystem import make_transient_folder
 
 T = TypeVar("T")
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -28,20 +31,32 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def _unused_path(spark: SparkSession, label: str) -> str:
-    return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new folder in the shared folder. It lasts as long as its scratch scope, else the application."""
+    path, remove = make_transient_folder(spark, shared_root(spark), label)
+    if scope := _scope.get():
+        scope.callback(remove)
+    return path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block at its end. DataFrames over them die with it."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def output_folder(spark: SparkSession, chosen: str | None, label: str) -> str:
-    """Where a job writes: the folder its caller chose, else a new one in the shared folder."""
-    return str(chosen) if chosen else _unused_path(spark, label)
+    """Where a job writes: the folder its caller chose, else a scratch folder."""
+    return str(chosen) if chosen else scratch_folder(spark, label)
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new folder in the shared folder that lasts as long as the application."""
-    path = _unused_path(spark, label)
-    make_transient_folder(spark, path)
-    return path
+def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Replace a Parquet table and return a scan of it."""
+    rows.write.parquet(path, mode="overwrite", partitionBy=partition_by)
+    scan = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return scan.select(*rows.columns) if partition_by else scan
 
 
 def materialize(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
@@ -50,14 +65,11 @@ def materialize(rows: DataFrame, label: str, partition_by: str | None = None) ->
     Unlike a cache, the table cuts the lineage and survives lost executors. Each reader scans only
     the columns it needs, and the optimizer sees the true size when it picks a join.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(path, partitionBy=partition_by)
-    return spark.read.schema(rows.schema).parquet(path)
+    return write_table(rows, f"{scratch_folder(rows.sparkSession, label)}/rows", partition_by)
 
 
 def together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side, so that one's last tasks do not idle the cluster."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in started]
