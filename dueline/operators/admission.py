@@ -53,11 +53,16 @@ def _accepted_demands(waiting: DataFrame) -> DataFrame:
             return accepted.appended()
         first, last = contested
         certain = waiting.where(f"slice < {first}").select(*columns)
-        block = waiting.where(f"slice BETWEEN {first} AND {last}").selectExpr(*columns, "room", f"{wave} AS wave")
-        accepted.write(wave, certain.unionByName(block.groupBy("wave").applyInArrow(_decide_block, certain.schema)))
-        used = summarise(accepted.batch(wave), ["ccr_id"], used="sum(demand)")
-        waiting = waiting.where(f"slice > {last}").join(used, "ccr_id", "left")
-        waiting = derive(waiting, room="room - coalesce(used, 0D)").drop("used")
+        block = _after(certain, waiting.where(f"slice BETWEEN {first} AND {last}"))
+        decided = derive(block, wave=str(wave)).groupBy("wave").applyInArrow(_decide_block, certain.schema)
+        accepted.write(wave, certain.unionByName(decided))
+        waiting = _after(accepted.batch(wave), waiting.where(f"slice > {last}"))
+
+
+def _after(accepted: DataFrame, waiting: DataFrame) -> DataFrame:
+    """The waiting demands with the room that the accepted ones leave."""
+    used = summarise(accepted, ["ccr_id"], used="sum(demand)")
+    return derive(waiting.join(used, "ccr_id", "left"), room="room - coalesce(used, 0D)").drop("used")
 
 
 def _contested_slices(waiting: DataFrame) -> tuple[int, int] | None:

@@ -1,7 +1,7 @@
 WITH loaded AS (
-    SELECT ccr_id, ccr_code, capacity_per_day, fol_horizon, backlog_minutes, count(row_no) AS load_rows,
+    SELECT ccr_id, c.ccr_code, capacity_per_day, fol_horizon, backlog_minutes, count(row_no) AS load_rows,
            count(row_no) - count(orderload_on_ccr) AS unknown_rows, coalesce(sum(orderload_on_ccr), 0) AS load_minutes
-    FROM {opening_minutes} LEFT JOIN {bom_loads} USING (ccr_id)
+    FROM {opening_minutes} c LEFT JOIN {bom_loads} USING (ccr_id)
     GROUP BY ALL
 )
 SELECT ccr_id, ccr_code, load_rows, unknown_rows, load_minutes, backlog_minutes,

@@ -23,10 +23,11 @@ from dueline.sources.stored import BatchTable, KeyedTable
 from dueline.sources.workspace import materialize, output_folder, together
 
 WEEK = timedelta(days=7)
+_DAY_NUMBERS_PER_YEAR = 10_000
 
 
 def _day_number(day: date) -> int:
-    return day.year * 10_000 + day.month * 100 + day.day
+    return day.year * _DAY_NUMBERS_PER_YEAR + day.month * 100 + day.day
 
 
 def backlog_roll_forward(
@@ -157,11 +158,11 @@ class QuoteHistory:
     """Every promise that has held for each line, as numbered versions with their time of validity."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, [*LINE, "version_no"], fold_every=100)
+        self.table = KeyedTable(spark, path, [*LINE, "version_no"], fold_every=_DAY_NUMBERS_PER_YEAR)
 
     def apply(self, day: date, promises: DataFrame) -> None:
         """Close the versions that a run ends and add those that it starts. Days must come in order."""
-        run, today = day.toordinal(), day_literal(day)
+        run, today = _day_number(day), day_literal(day)
         if self.table.has(run):
             return
         if (self.table.last_batch() or 0) > run:

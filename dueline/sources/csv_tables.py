@@ -8,11 +8,14 @@ from pyspark.sql.types import StructType
 
 # Quotes are doubled, not escaped. The line end is fixed because Spark would guess it from the
 # first line break in the file, and that one may stand inside a quoted header.
-DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
+DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 # The low 33 bits of monotonically_increasing_id() count the rows of one task.
 _ROW_IN_TASK = (1 << 33) - 1
 
+# The column in which Spark marks a record that has more or fewer fields than its header.
+_UNEVEN = "_corrupt_record"
+
 
 def write_csv(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Replace the folder with CSV parts. Sorted rows stay sorted when the parts are read in name order."""
@@ -31,18 +34,25 @@ def read_export(spark: SparkSession, path: str, ordered: bool, multiline: bool)
     Returns the headers and the records, whose fields are named ``field_0``, ``field_1`` and so on.
     If ``ordered``, ``source_file`` and ``source_offset`` give each record's place. Without
     ``multiline`` no value may hold a line break, but many tasks can share one large file.
+    A short record is filled up with nulls. One that fills all columns and goes on fails the read.
     """
-    records = spark.read.csv(path, multiLine=multiline, enforceSchema=False, **DIALECT)
-    headers = records.columns
-    names = [f"field_{index}" for index in range(len(headers))]
-    if not names:
+    options = {"multiLine": multiline, "enforceSchema": False, "columnNameOfCorruptRecord": _UNEVEN, **DIALECT}
+    declared = spark.read.csv(path, **options).schema
+    headers = declared.fieldNames()
+    if not headers:
         raise ValueError(f"{path} has no header")
-    if ordered:
-        offset = f"_metadata.file_block_start + (monotonically_increasing_id() & {_ROW_IN_TASK})"
-        records = records.selectExpr("*", "_metadata.file_name", offset).toDF(*names, "source_file", "source_offset")
-    else:
-        records = records.toDF(*names)
-    # The first half of a CRLF line end stays on whichever field ends the record.
-    filled = records.where(rf"NOT (field_0 <=> '\r' AND concat_ws(',', {', '.join(names)}) = '\r')")
-    without_cr = {name: rf"IF(endswith({name}, '\r'), left({name}, length({name}) - 1), {name})" for name in names}
-    return headers, filled.withColumns({name: F.expr(value) for name, value in without_cr.items()})
+    names = [f"field_{index}" for index in range(len(headers))]
+    place = {
+        "source_file": "_metadata.file_name",
+        "source_offset": f"_metadata.file_block_start + (monotonically_increasing_id() & {_ROW_IN_TASK})",
+    }
+    place = place if ordered else {}
+    records = spark.read.csv(path, schema=declared.add(_UNEVEN, "string"), **options)
+    records = records.selectExpr("*", *place.values()).toDF(*names, _UNEVEN, *place)
+
+    is_overlong = F.expr(f"{_UNEVEN} IS NOT NULL AND {names[-1]} IS NOT NULL")
+    checked = records.where(F.assert_true(~is_overlong, f"{path} has a record longer than its header").isNull())
+    # The first half of a CRLF line end stays on whichever field ends the record, or stands alone on a blank line.
+    filled = checked.where(rf"NOT (field_0 <=> '\r' AND concat_ws(',', {', '.join(names)}) = '\r')")
+    fields = (rf"IF(endswith({name}, '\r'), left({name}, length({name}) - 1), {name}) AS {name}" for name in names)
+    return headers, filled.selectExpr(*fields, *place)
