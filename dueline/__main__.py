@@ -8,7 +8,8 @@ from collections.abc import Sequence
 
 from dueline.functions.dates import parse_today
 from dueline.operators.sequencing import SEQUENCING_RULES
-from dueline.plans.quote_run import SNAPSHOT_WRITERS, QuoteRules, run_quotes
+from dueline.plans.quote_run import QuoteRules, run_quotes
+from dueline.plans.snapshots import SNAPSHOT_FORMATS
 from dueline.session import build_session
 
 
@@ -24,7 +25,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("--gaps-as-zero", action="store_true", help="count a missing load or backlog as zero")
     parser.add_argument("--cold-start", action="store_true", help="start every queue empty")
     parser.add_argument("--check-routes", action="store_true", help="set aside orders with a route mismatch")
-    parser.add_argument("--snapshot-format", choices=SNAPSHOT_WRITERS, default="csv")
+    parser.add_argument("--snapshot-format", choices=SNAPSHOT_FORMATS, default="csv")
     parser.add_argument("--single-line", action="store_true", help="no CSV value holds a line break, so files can be split")
     options = parser.parse_args(arguments)
     try:

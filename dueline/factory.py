@@ -28,6 +28,10 @@ class Factory:
     def from_raw(cls, tables: Mapping[str, DataFrame], scope: tuple[str, ...] = ()) -> Factory:
         return cls({name: clean_table(rows, TABLES[name], scope) for name, rows in tables.items()}, scope)
 
+    @property
+    def spark(self) -> SparkSession:
+        return next(iter(self.tables.values())).sparkSession
+
     def __getitem__(self, name: str) -> DataFrame:
         return self.tables[name]
 

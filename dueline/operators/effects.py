@@ -34,4 +34,6 @@ def predict_out_of_fold(rows: DataFrame, key: Sequence[str], factors: Sequence[s
     for level in ["fold", *(f"fold, {factor}" for factor in list(factors) * _PASSES)]:
         residual, seen = (f"sum({value}) OVER (PARTITION BY {level})" for value in ("total - seen * prediction", "seen"))
         cells = derive(cells, prediction=f"prediction + {residual} / ({seen} + {_SHRINKAGE}D)")
-    return join_groups(rows, cells.drop("seen", "total"), ["fold", *factors]).drop("fold")
+    # Rounding hides the order in which the sums were taken, so that reruns agree.
+    models = cells.selectExpr("fold", *factors, "round(prediction, 6) AS prediction")
+    return join_groups(rows, models, ["fold", *factors]).drop("fold")

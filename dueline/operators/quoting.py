@@ -88,10 +88,10 @@ def line_maxima(queues: Queues) -> DataFrame:
     )
 
 
-def front_of_load(queues: Queues) -> DataFrame:
-    """One row per queued load with its line's maxima. The queues must have kept the line's key."""
-    maxima = line_maxima(queues).select(*queues.key(*LINE), *LINE_MAXIMA)
-    return spell_out_queue(queues.rows.join(maxima, queues.key(*LINE), "left"))
+def with_line_maxima(queues: Queues, maxima: DataFrame | None = None) -> DataFrame:
+    """The queued loads, which must have kept their line, with its maxima. Pass those if already computed."""
+    line = queues.key(*LINE)
+    return queues.rows.drop("slice", "place").join((maxima or line_maxima(queues)).select(*line, *LINE_MAXIMA), line, "left")
 
 
 def _with_dates(maxima: DataFrame, factory: Factory, today: date | str) -> DataFrame:
@@ -100,14 +100,16 @@ def _with_dates(maxima: DataFrame, factory: Factory, today: date | str) -> DataF
     return derive(buffered, fol_duedate=queue_date(today), buffer_duedate=lead_time_date(today))
 
 
-def _dated_lines(queues: Queues, today: date | str) -> DataFrame:
-    return _with_dates(line_maxima(queues).where("ccr_code_with_max_fol IS NOT NULL"), queues.factory, today)
+def dated_lines(queues: Queues, today: date | str, maxima: DataFrame | None = None) -> DataFrame:
+    """The maxima of each line that has a bottleneck, with its dates under each distinct pair of buffers."""
+    quotable = (maxima or line_maxima(queues)).where("ccr_code_with_max_fol IS NOT NULL")
+    return _with_dates(quotable, queues.factory, today)
 
 
-def quotes(queues: Queues, today: date | str) -> DataFrame:
-    """The quote of each line that has a bottleneck, once per matching row of buffers."""
+def quotes(queues: Queues, today: date | str, maxima: DataFrame | None = None) -> DataFrame:
+    """Each line's quote, once per matching row of buffers. Pass the line ``maxima`` if already computed."""
     line = ", ".join(["key_hash", *queues.key(*LINE)])
-    due = derive(_dated_lines(queues, today), due_date=f"max({_LATEST_DATE}) OVER (PARTITION BY {line})")
+    due = derive(dated_lines(queues, today, maxima), due_date=f"max({_LATEST_DATE}) OVER (PARTITION BY {line})")
     return spell_out(due).select(*queues.key(*QUOTE_COLUMNS))
 
 
@@ -115,7 +117,7 @@ def quoted_lines(queues: Queues, today: date | str) -> DataFrame:
     """Each quoted line once, with the plant that its quote used and its latest dates."""
     line_values = ("plant_code", "cr_duedate", "bottleneck_ccr_id", "ccr_code_with_max_fol")
     return summarise(
-        _dated_lines(queues, today),
+        dated_lines(queues, today),
         ["key_hash", *queues.key(*LINE, *line_values)],
         lacks_buffer="bool_or(procurement_buffer IS NULL OR production_buffer IS NULL)",
         production_buffer="max(production_buffer)",

@@ -77,7 +77,7 @@ def resource_dispatch_list(
         f"{whole_days('days_ahead')} < schedule_horizon AS in_schedule_horizon",
     )
     lists = materialize(lists, "dispatch")
-    write_csv(lists.orderBy("ccr_id", "position"), f"{output_folder(spark, output, 'output')}/dispatch_lists", "ccr_id")
+    write_csv(lists.orderBy("ccr_id", "position"), f"{output_folder(spark, output)}/dispatch_lists", "ccr_id")
     return lists
 
 

@@ -58,7 +58,7 @@ def approx_distinct_orders(spark: SparkSession, folder: str, output: str | None
         orders=f"hll_sketch_agg(xxhash64(order_id), {_DISTINCT_PRECISION})",
         items=f"hll_sketch_agg(IF(item_id IS NULL, NULL, xxhash64(item_id)), {_DISTINCT_PRECISION})",
     )
-    return merge_weekly_sketches(write_table(sketches, f"{output_folder(spark, output, 'output')}/weekly_sketches"))
+    return merge_weekly_sketches(write_table(sketches, f"{output_folder(spark, output)}/weekly_sketches"))
 
 
 def merge_weekly_sketches(sketches: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dueline.defaults import PLANNING_DAY
 from dueline.factory import Factory, load_factory
@@ -45,7 +46,7 @@ def learn_late_promise_risk(
     The model goes to ``late_risk_model``, the queue trends that it needs to ``queue_trends`` and its
     held-out quality to ``late_risk_quality``. A scored line's own quote is used only for ``is_late``.
     """
-    output = output_folder(spark, output, "output")
+    output = output_folder(spark, output)
     factory = load_factory(spark, folder)
     lines = materialize(_labelled_lines(factory, today, train_before), "lines")
     trends = write_table(queue_trends(lines.where("is_training")), f"{output}/queue_trends")
@@ -58,7 +59,7 @@ def learn_late_promise_risk(
         stages = [VectorAssembler(inputCols=list(FEATURES), outputCol="features"), LogisticRegression(regParam=0.003, maxIter=15)]
         Pipeline(stages=stages).fit(training).write().overwrite().save(f"{output}/late_risk_model")
         scored = PipelineModel.load(f"{output}/late_risk_model").transform(held_out)
-        scored = scored.withColumn("late_probability", vector_to_array("probability")[1])
+        scored = scored.withColumn("late_probability", F.round(vector_to_array("probability")[1], 6))
     scored = materialize(scored.select(*LINE, "label", "late_probability"), "scored")
     area = BinaryClassificationEvaluator(rawPredictionCol="late_probability").evaluate(scored)
     report_quality(

@@ -31,6 +31,8 @@ log = logging.getLogger(__name__)
 
 # A week of intake counts this much less than the week after it.
 _WEEKLY_DECAY = 0.9
+# A task with fewer items would spend each k-means pass on being scheduled.
+_ITEMS_PER_TASK = 5_000
 
 
 def report_quality(scored: DataFrame, path: str, **measures: str) -> None:
@@ -44,7 +46,7 @@ def learn_touch_times(spark: SparkSession, folder: str, output: str | None = Non
     The model multiplies a factor for the resource by one for the type. Known pairs are predicted
     without their own value, so their error is a fair guide to that of the proposals.
     """
-    output = output_folder(spark, output, "output")
+    output = output_folder(spark, output)
     factory = load_factory(spark, folder, OPERATION_TABLES)
     pair = ["item_type_id", "ccr_id"]
     listed = stack([factory["map_ccr_itemtype"].where("touch_time_in_mins > 0"), order_operations(factory).select(*pair)])
@@ -65,7 +67,7 @@ def learn_item_buffers(spark: SparkSession, folder: str, output: str | None = No
 
     Pairs that have buffers are predicted without them. An item of several types counts as its lowest.
     """
-    output = output_folder(spark, output, "output")
+    output = output_folder(spark, output)
     factory = load_factory(spark, folder, ["sequenced_orders", "master_item", "master_plant", "item_master_plant"])
     pair = ["plant_code", "item_code"]
     listed = stack([item_buffers(factory), sequenced_lines(factory)]).withColumnRenamed("item_id", "item_code")
@@ -99,7 +101,7 @@ def cluster_product_families(
     items = derive(items, profile=f"transform({resources}, id -> coalesce(used[id] / load_minutes, 0D))").drop("used")
     items = materialize(_with_families(items, families) if dimensions else derive(items, family="0"), "items")
     means = items.groupBy("family").agg(vector_to_array(Summarizer.mean(array_to_vector("profile"))).alias("mean"))
-    means = write_table(derive(means, ccr_ids=resources), f"{output_folder(spark, output, 'output')}/family_profiles")
+    means = write_table(derive(means, ccr_ids=resources), f"{output_folder(spark, output)}/family_profiles")
     squares = "zip_with(profile, mean, (own, usual) -> (own - usual) * (own - usual))"
     distance = f"sqrt(aggregate({squares}, 0D, (so_far, square) -> so_far + square)) AS distance"
     return items.join(F.broadcast(means), "family").selectExpr("item_id", "load_minutes", "family", distance)
@@ -107,7 +109,8 @@ def cluster_product_families(
 
 def _with_families(items: DataFrame, families: int) -> DataFrame:
     """A fixed seed gives the same families only on the same features in the same order, so both are pinned."""
-    ordered = materialize(items, "profiles").repartition(shuffle_width(items.sparkSession), "item_id")
+    items = materialize(items, "profiles")
+    ordered = items.repartition(min(1 + items.count() // _ITEMS_PER_TASK, shuffle_width(items.sparkSession)), "item_id")
     features = array_to_vector(F.expr("transform(profile, share -> rint(share * 1e9) / 1e9)"))
     ordered = ordered.sortWithinPartitions("item_id").withColumn("features", features)
     model = KMeans(k=families, seed=17, maxIter=30, predictionCol="family").fit(ordered)
@@ -140,12 +143,12 @@ def forecast_resource_intake(
     week_before = days.selectExpr("ccr_id", "day_no + 7 AS day_no", "minutes AS repeated")
     known = week.join(days, ["ccr_id", "day_no"], "left").join(week_before, ["ccr_id", "day_no"], "left")
     forecast = known.join(usual, "day_no", "left").join(shares, "ccr_id", "left").fillna(0.0).selectExpr(
-        "ccr_id", f"date_add({start}, day_no) AS day", "minutes AS actual_minutes", "usual * share AS forecast_minutes", "repeated"
+        "ccr_id", f"date_add({start}, day_no) AS day", "minutes AS actual_minutes", "round(usual * share, 6) AS forecast_minutes", "repeated"
     )
     forecast = materialize(forecast, "forecast")
     report_quality(
         forecast,
-        f"{output_folder(spark, output, 'output')}/forecast_quality",
+        f"{output_folder(spark, output)}/forecast_quality",
         forecast_error="sum(abs(forecast_minutes - actual_minutes))",
         repeat_error="sum(abs(repeated - actual_minutes))",
     )

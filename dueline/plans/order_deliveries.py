@@ -69,7 +69,7 @@ def _delivered_lines(exports: DataFrame) -> DataFrame:
 
 def merge_order_deliveries(spark: SparkSession, folder: str, output: str | None = None, batches: int = 2) -> DataFrame:
     """Merge all order exports in arrival order. A line is open while its site's newest export holds it."""
-    book = OrderBook(spark, f"{output_folder(spark, output, 'output')}/order_book")
+    book = OrderBook(spark, f"{output_folder(spark, output)}/order_book")
     for batch, files in enumerate(in_arrival_order(read_delivered_files(spark, folder), "file_id", batches)):
         book.apply(batch, files)
     return book.lines()

@@ -56,7 +56,7 @@ def quote_exceptions(spark: SparkSession, folder: str, output: str | None = None
     report = derive(rows, quoted="lacks_buffer IS NOT NULL").selectExpr(
         "row_no", f"explode({reasons}) AS reason", *LINE, "quoted"
     )
-    return write_table(report.where("reason IS NOT NULL"), f"{output_folder(spark, output, 'output')}/quote_exceptions")
+    return write_table(report.where("reason IS NOT NULL"), f"{output_folder(spark, output)}/quote_exceptions")
 
 
 def queue_break_report(spark: SparkSession, folder: str) -> DataFrame:

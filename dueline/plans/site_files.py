@@ -27,7 +27,7 @@ def unreadable_files(blocks: DataFrame) -> DataFrame:
 def _ingest(spark: SparkSession, folder: str, extension: str, output: str | None) -> DataFrame:
     files = read_delivered_files(spark, folder).where(f"endswith(file_name, '.{extension}')")
     blocks = materialize(decode_files(files), "blocks")
-    write_table(unreadable_files(blocks), f"{output_folder(spark, output, 'output')}/quarantined_{extension}_files")
+    write_table(unreadable_files(blocks), f"{output_folder(spark, output)}/quarantined_{extension}_files")
     return file_cells(blocks).select("file_id", "record_no", "column_no", "header", "value")
 
 
@@ -58,7 +58,7 @@ def load_table_sets(spark: SparkSession, folder: str, output: str | None = None)
         severity="IF(any(status = 'loaded'), 'warning', 'error')",
         tables_not_loaded="sort_array(collect_list(table_name) FILTER (WHERE status != 'loaded'))",
     )
-    path = f"{output_folder(spark, output, 'output')}/load_findings"
+    path = f"{output_folder(spark, output)}/load_findings"
     findings = write_table(findings.where("size(tables_not_loaded) > 0"), path)
     for severity, sites in summarise(findings, ["severity"], sites="count(*)").collect():
         level, lack = (logging.ERROR, "all") if severity == "error" else (logging.WARNING, "some")
@@ -84,7 +84,7 @@ def clean_exported_tables(spark: SparkSession, folder: str, output: str | None =
     cells = typed_cells(blocks, column_profiles(blocks)).select(
         *SITE_TABLE, "record_no", "column_no", "column_name", "text_value", "integer_value", "double_value", "time_value"
     )
-    return write_table(cells, f"{output_folder(spark, output, 'output')}/cleaned_tables", "table_name")
+    return write_table(cells, f"{output_folder(spark, output)}/cleaned_tables", "table_name")
 
 
 def infer_majority_numeric(
@@ -105,5 +105,5 @@ def infer_majority_numeric(
     report = materialize(report, "columns")
     numbers = typed_cells(blocks, derive(report.where("converted"), column_type="'double'"))
     numbers = numbers.selectExpr(*COLUMN, "column_name", "record_no", "double_value AS value")
-    write_table(numbers, f"{output_folder(spark, output, 'output')}/converted_columns")
+    write_table(numbers, f"{output_folder(spark, output)}/converted_columns")
     return report

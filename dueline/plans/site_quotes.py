@@ -66,7 +66,7 @@ def quote_site_folders(
     files = read_delivered_files(spark, folder)
     sites = summarise(files, SITE)
     quoted, problems = quote_sites(sites, materialize(chosen_blocks(files), "blocks", "table_name"), today)
-    SiteResults(spark, f"{output_folder(spark, output, 'output')}/sites").replace(sites, quoted, problems)
+    SiteResults(spark, f"{output_folder(spark, output)}/sites").replace(sites, quoted, problems)
     return quoted
 
 
@@ -109,7 +109,7 @@ def quote_clients(
     sequenced = materialize(stack(ranked(name, script) for name, script in sequencers.items()), "sequenced")
     queues = bom_queues(factory.replace(sequenced_orders=sequenced), priority=["client_rank"])
     quoted = materialize(quotes(queues, today), "quotes")
-    SiteResults(spark, f"{output_folder(spark, output, 'output')}/sites").replace(sites.select(*SITE), quoted, problems)
+    SiteResults(spark, f"{output_folder(spark, output)}/sites").replace(sites.select(*SITE), quoted, problems)
     return sites.select(*SITE, "sequencer").join(quoted, list(SITE))
 
 

@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dueline.defaults import PLANNING_DAY
 from dueline.factory import load_factory
+from dueline.functions.dates import MINUTES_PER_DAY
 from dueline.operators import loads, quoting, routing
 from dueline.operators.copies import spell_out
+from dueline.operators.inference import clean_by_inference
 from dueline.operators.loads import COMPONENT_LOAD, FINISHED_GOOD_LOAD, LOAD
-from dueline.operators.queues import bom_queues
+from dueline.operators.queues import bom_queues, queue_behind_backlog, spell_out_queue
 from dueline.operators.quoting import BUFFERS, LINE_MAXIMA
 from dueline.operators.relational import derive
 from dueline.operators.routing import LINE, RESOURCE_ATTRIBUTES
+from dueline.sources.folders import read_undeclared_table
 from dueline.sources.schemas import BOM_LOAD_TABLES, OPERATION_TABLES, QUEUE_TABLES, ROUTE_TABLES, TOUCH_TIME_TABLES
 
 SEQUENCED_COLUMNS = ("row_no", *LINE, "cr_duedate", "seq", "plant_id", "entry_timestamp")
@@ -31,7 +34,6 @@ COMPONENT_COLUMNS = (
     "order_id", "item_code", "plant_code", "parent_code", "order_remaining",
     "ccr_id", "ccr_code", "touch_time_in_mins", "orderload_sfg",
 )
-QUEUE_COLUMNS = (*STEP_COLUMNS, LOAD, "fol_on_ccr", *LINE_MAXIMA)
 
 _COMPONENT_TABLES = ("component_allocation", *TOUCH_TIME_TABLES)
 
@@ -41,6 +43,11 @@ def clean_sequenced_orders(spark: SparkSession, folder: str) -> DataFrame:
     return load_factory(spark, folder, ["sequenced_orders"]).select("sequenced_orders", *SEQUENCED_COLUMNS)
 
 
+def clean_undeclared_table(spark: SparkSession, folder: str, stem: str = "sequenced_orders") -> DataFrame:
+    """Any table of an input folder with all of its columns, cleaned under types inferred from its values."""
+    return clean_by_inference(read_undeclared_table(spark, folder, stem))
+
+
 def item_touch_times(spark: SparkSession, folder: str) -> DataFrame:
     """Every resource that each item can use, with its touch time and the resource's attributes."""
     return routing.item_touch_times(load_factory(spark, folder, TOUCH_TIME_TABLES)).select(*TOUCH_TIME_COLUMNS)
@@ -76,10 +83,35 @@ def order_load_bom(spark: SparkSession, folder: str) -> DataFrame:
     return spell_out(loads.bom_loads(load_factory(spark, folder, BOM_LOAD_TABLES))).select(*BOM_LOAD_COLUMNS)
 
 
+def queue_listing(queued: DataFrame) -> DataFrame:
+    """Queued loads and their line's maxima, with every copy at its own queue value."""
+    return spell_out_queue(queued).select(*STEP_COLUMNS, LOAD, "fol_on_ccr", *LINE_MAXIMA)
+
+
 def front_of_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Every load with the work queued on its resource up to it, and its line's bottleneck."""
-    queues = bom_queues(load_factory(spark, folder, QUEUE_TABLES), keep=LINE)
-    return quoting.front_of_load(queues).select(*QUEUE_COLUMNS)
+    """Every load from allocations with the work queued on its resource up to it, and its line's bottleneck."""
+    return queue_listing(quoting.with_line_maxima(bom_queues(load_factory(spark, folder, QUEUE_TABLES), keep=LINE)))
+
+
+def front_of_load_direct(spark: SparkSession, folder: str) -> DataFrame:
+    """As :func:`front_of_load`, for the loads from pending quantities that a run takes by default."""
+    factory = load_factory(spark, folder, [*OPERATION_TABLES, "fol_data"])
+    queues = queue_behind_backlog(loads.direct_loads(factory), factory, keep=LINE)
+    return queue_listing(quoting.with_line_maxima(queues))
+
+
+def queue_date_breakdown(spark: SparkSession, folder: str, today: date | str = PLANNING_DAY) -> DataFrame:
+    """Why a line's queue date is what it is: the days spent waiting, on its own load and in its remaining buffer.
+
+    There is one row per quoted line and distinct pair of buffers. The parts, plus one day, give the date.
+    """
+    return quoting.dated_lines(bom_queues(load_factory(spark, folder)), today).selectExpr(
+        *(*LINE, "plant_code", "ccr_code_with_max_fol", *BUFFERS),
+        f"max_fol_on_ccr / {MINUTES_PER_DAY} AS waiting_days",
+        f"max_orderload_on_ccr / {MINUTES_PER_DAY} AS load_days",
+        "residual_buffer * production_buffer AS residual_days",
+        "fol_duedate",
+    )
 
 
 def buffer_due_dates(spark: SparkSession, folder: str, today: date | str = PLANNING_DAY) -> DataFrame:

@@ -39,7 +39,7 @@ def backlog_roll_forward(
     from the input folder; later ones into the same ``output`` take the stored one.
     """
     factory = load_factory(spark, folder, QUEUE_TABLES)
-    table = BatchTable(spark, f"{output_folder(spark, output, 'output')}/backlog")
+    table = BatchTable(spark, f"{output_folder(spark, output)}/backlog")
     run = _day_number(parse_today(today))
     table.write(0, summarise(factory["fol_data"].where("ccr_id IS NOT NULL"), ["ccr_id"], fol_in_days="max(fol_in_days)"))
     if not table.has(run):
@@ -101,7 +101,7 @@ def append_new_orders(
     factory = load_factory(spark, folder)
     rows = factory["sequenced_orders"]
     rows = materialize(flag_matches(rows, rows.where(entered_before(new_since)), ["order_id"], "is_known"), "lines")
-    book = QuoteBook(spark, f"{output_folder(spark, output, 'output')}/quote_book")
+    book = QuoteBook(spark, f"{output_folder(spark, output)}/quote_book")
     for run_no, orders in enumerate(["is_known", "NOT is_known"], 1):
         book.append(run_no, factory.for_lines(rows.where(orders)), today)
     return book.quotes()
@@ -149,7 +149,7 @@ def quote_table_merge(
     finished = per_key(factory["order_data"], LINE, is_finished="every(pending_ccr_qty <=> 0)").where("is_finished")
     factory = factory.replace(sequenced_orders=factory["sequenced_orders"].join(finished, LINE, "left"))
     runs = _promises_by_day(factory, {today - WEEK: entered_before(today - WEEK), today: "is_finished IS NULL"})
-    published = PublishedQuotes(spark, output_folder(spark, output, "output"))
+    published = PublishedQuotes(spark, output_folder(spark, output))
     published.merge(today - WEEK, runs[today - WEEK])
     return published.merge(today, runs[today])
 
@@ -199,7 +199,7 @@ def quote_history(
     today = parse_today(today)
     past = (today - WEEK * weeks for weeks in range(weeks_back, 0, -1))
     runs = _promises_by_day(load_factory(spark, folder), {**{day: entered_before(day) for day in past}, today: "true"})
-    history = QuoteHistory(spark, f"{output_folder(spark, output, 'output')}/quote_history")
+    history = QuoteHistory(spark, f"{output_folder(spark, output)}/quote_history")
     for day, promises in runs.items():
         history.apply(day, promises)
     return history.versions()

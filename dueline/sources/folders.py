@@ -53,6 +53,16 @@ def read_tables(
     return dict(zip(needed, together(spark, *reads)))
 
 
+def read_undeclared_table(spark: SparkSession, folder: str, stem: str, multiline: bool = True) -> DataFrame:
+    """A table of any layout, with all of its columns under standard names and its values uncleaned."""
+    entries = set(list_names(spark, folder))
+    name = next(filter(entries.__contains__, _file_names(Table(stem, stem, {}))), None)
+    if not name:
+        raise FileNotFoundError(f"{stem} is missing from {folder}")
+    headers, records = _read_fields(spark, f"{folder}/{name}", False, multiline)
+    return records.select(*records.columns[: len(headers)]).toDF(*_standard_names(headers, f"{folder}/{name}"))
+
+
 def read_delivered_files(spark: SparkSession, folder: str) -> DataFrame:
     """The table of raw files that many small sites have delivered, one row per file."""
     expect_hot_keys(spark)
@@ -63,8 +73,9 @@ def read_delivered_files(spark: SparkSession, folder: str) -> DataFrame:
 def _spread(rows: DataFrame, path: str, key: str) -> DataFrame:
     """Give every core a share of a table that is small but costly per row. Large ones are left alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = size_in_bytes(rows.sparkSession, path)
-    return rows.repartition(cores, key) if _LEAST_BYTES_TO_SPREAD < size < cores * _MOST_BYTES_TO_SPREAD_PER_CORE else rows
+    if _LEAST_BYTES_TO_SPREAD < size_in_bytes(rows.sparkSession, path) < cores * _MOST_BYTES_TO_SPREAD_PER_CORE:
+        return rows.repartition(cores, key)
+    return rows
 
 
 def _file_names(table: Table) -> tuple[str, ...]:
@@ -72,23 +83,29 @@ def _file_names(table: Table) -> tuple[str, ...]:
 
 
 def _read_table(spark: SparkSession, path: str, table: Table, multiline: bool) -> DataFrame:
-    ordered = "row_no" in table.types
+    rows = _declared_columns(*_read_fields(spark, path, "row_no" in table.types, multiline), table, path)
     if path.endswith(".csv"):
-        rows = materialize(_declared_columns(*read_export(spark, path, ordered, multiline), table, path), table.name)
-    elif path.endswith(".xlsx"):
-        rows = _declared_columns(*_read_workbooks(spark, path), table, path)
-    else:
-        rows = spark.read.parquet(path)
-        if sorted(rows.columns) != sorted(table.types):
-            rows = _declared_columns(*_numbered_fields(rows, ordered), table, path)
+        # A run scans a table several times, and text is slow to parse.
+        rows = materialize(rows, table.name)
     return _spread(rows, path, table.spread_by) if table.spread_by else rows
 
 
-def _declared_columns(headers: list[str], records: DataFrame, table: Table, path: str) -> DataFrame:
-    """Pick a table's columns out of the fields ``field_0``, ``field_1`` and so on, by their headers."""
+def _read_fields(spark: SparkSession, path: str, ordered: bool, multiline: bool) -> tuple[list[str], DataFrame]:
+    """The headers and the records as ``field_0``, ``field_1`` and so on, with their place if ``ordered``."""
+    if path.endswith(".csv"):
+        return read_export(spark, path, ordered, multiline)
+    return _read_workbooks(spark, path) if path.endswith(".xlsx") else _read_parquet(spark, path, ordered)
+
+
+def _standard_names(headers: list[str], path: str) -> list[str]:
     names = [standard_name(header) for header in headers]
-    if repeated := [name for name, times in Counter(names).items() if times > 1 and name in table.types]:
+    if repeated := [name for name, times in Counter(names).items() if times > 1]:
         raise ValueError(f"{path} has colliding columns: {', '.join(repeated)}")
+    return names
+
+
+def _declared_columns(headers: list[str], records: DataFrame, table: Table, path: str) -> DataFrame:
+    names = _standard_names(headers, path)
     if missing := [name for name in table.columns if name not in names]:
         raise ValueError(f"{path} lacks compulsory columns: {', '.join(missing)}")
     columns = {name: f"field_{names.index(name)}" for name in table.types if name in names}
@@ -109,7 +126,8 @@ def _first_row_numbers(spark: SparkSession, path: str) -> DataFrame:
     return spark.createDataFrame(pa.table({"source_file": names, "first_row_no": starts}))
 
 
-def _numbered_fields(rows: DataFrame, ordered: bool) -> tuple[list[str], DataFrame]:
+def _read_parquet(spark: SparkSession, path: str, ordered: bool) -> tuple[list[str], DataFrame]:
+    rows = spark.read.parquet(path)
     fields = [f"field_{index}" for index in range(len(rows.columns))]
     if not ordered or "row_no" in rows.columns:
         return rows.columns, rows.toDF(*fields)

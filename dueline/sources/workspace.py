@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
 from typing import TypeVar
@@ -16,6 +16,8 @@ from dueline.sources.filesystem import make_transient_folder
 
 T = TypeVar("T")
 
+_MOST_ACTIONS_AT_ONCE = 16
+
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -47,7 +49,7 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def output_folder(spark: SparkSession, chosen: str | None, label: str) -> str:
+def output_folder(spark: SparkSession, chosen: str | None, label: str = "output") -> str:
     """Where a job writes: the folder its caller chose, else a scratch folder."""
     return str(chosen) if chosen else scratch_folder(spark, label)
 
@@ -68,8 +70,27 @@ def materialize(rows: DataFrame, label: str, partition_by: str | None = None) ->
     return write_table(rows, f"{scratch_folder(rows.sparkSession, label)}/rows", partition_by)
 
 
+@contextmanager
+def side_by_side(spark: SparkSession) -> Iterator[Callable[[Callable[[], T]], Future[T]]]:
+    """Yield a function that starts a Spark action without waiting, so that no action's last tasks idle the cluster.
+
+    The block ends once all actions have, those started by others included. It raises their first error.
+    """
+    started: list[Future] = []
+    with ThreadPoolExecutor(_MOST_ACTIONS_AT_ONCE) as pool:
+
+        def start(action: Callable[[], T]) -> Future[T]:
+            future = pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            started.append(future)
+            return future
+
+        yield start
+        for future in started:
+            future.result()
+
+
 def together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
-    """Run independent Spark actions side by side, so that one's last tasks do not idle the cluster."""
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in started]
+    """The results of independent Spark actions, run side by side."""
+    with side_by_side(spark) as start:
+        started = [start(action) for action in actions]
+    return [future.result() for future in started]

@@ -35,42 +35,42 @@ def _arriving_lines(spark: SparkSession, folder: str) -> tuple[str, list[DataFra
 def stream_order_intake(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Every sequenced row, cleaned, with the first reason to quarantine it or else 'accepted'."""
     factory = load_factory(spark, folder, [*ROUTE_TABLES, "master_item", "master_plant"])
-    return replay(OrderIntake(spark, output_folder(spark, output, "intake"), factory), _arriving_lines(spark, folder))
+    return replay(OrderIntake(spark, output_folder(spark, output), factory), _arriving_lines(spark, folder))
 
 
 def stream_quotes(
     spark: SparkSession, folder: str, output: str | None = None, today: date | str = PLANNING_DAY
 ) -> DataFrame:
     """The quote that each sequenced row gets on arrival, with the bill of materials active."""
-    job = ArrivalQuotes(spark, output_folder(spark, output, "quotes"), load_factory(spark, folder), today)
+    job = ArrivalQuotes(spark, output_folder(spark, output), load_factory(spark, folder), today)
     return replay(job, _arriving_lines(spark, folder))
 
 
 def stream_resource_load_windows(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The load that enters each resource in 24-hour windows starting every 6 hours."""
-    job = LoadWindows(spark, output_folder(spark, output, "windows"), load_factory(spark, folder, OPERATION_TABLES))
+    job = LoadWindows(spark, output_folder(spark, output), load_factory(spark, folder, OPERATION_TABLES))
     return replay(job, _arriving_lines(spark, folder))
 
 
 def stream_late_entries(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Per plant and day of entry: the rows, those that arrived over a day late, and the longest lag."""
-    return replay(LateEntries(spark, output_folder(spark, output, "entries")), _arriving_lines(spark, folder))
+    return replay(LateEntries(spark, output_folder(spark, output)), _arriving_lines(spark, folder))
 
 
 def stream_latest_lines(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each line's most recently entered row, and how often the line was received."""
-    return replay(LatestLines(spark, output_folder(spark, output, "lines")), _arriving_lines(spark, folder))
+    return replay(LatestLines(spark, output_folder(spark, output)), _arriving_lines(spark, folder))
 
 
 def stream_horizon_alerts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The row at which each resource's queue first passes its scheduling horizon and its load horizon."""
-    job = HorizonAlerts(spark, output_folder(spark, output, "alerts"), load_factory(spark, folder, QUEUE_TABLES))
+    job = HorizonAlerts(spark, output_folder(spark, output), load_factory(spark, folder, QUEUE_TABLES))
     return replay(job, _arriving_lines(spark, folder))
 
 
 def stream_allocation_match(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each sequenced row with its allocation batches: waiting for one, incomplete, or ready."""
-    job = AllocationMatch(spark, output_folder(spark, output, "matches"), load_factory(spark, folder, ["master_plant"]))
+    job = AllocationMatch(spark, output_folder(spark, output), load_factory(spark, folder, ["master_plant"]))
     (batches,) = read_tables(spark, folder, ["order_allocation"]).values()
     return replay(job, _arriving_lines(spark, folder), (ARRIVING_ALLOCATIONS, in_any_order(batches, DELIVERIES)))
 
@@ -80,4 +80,4 @@ def stream_site_requotes(
 ) -> DataFrame:
     """For each site: the files received, whether it is quoted or blocked, and how its quotes stand."""
     files = in_arrival_order(read_delivered_files(spark, folder), "file_id", DELIVERIES)
-    return replay(SiteRequotes(spark, output_folder(spark, output, "sites"), today), (DELIVERED_FILES, files))
+    return replay(SiteRequotes(spark, output_folder(spark, output), today), (DELIVERED_FILES, files))

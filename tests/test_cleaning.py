@@ -6,11 +6,15 @@ import pytest
 
 from dueline.functions.dates import days_after, parse_date, parse_timestamp, parse_today, utc_day, week_start
 from dueline.functions.text import clean_text, finite, parse_double, parse_integer, standard_name
+from dueline.operators.inference import clean_by_inference
 from dueline.plain_sql import statement
 from dueline.plans.data_audits import table_profile
+from dueline.plans.stages import clean_undeclared_table
+from dueline.sources.folders import read_undeclared_table
 from dueline.sources.schemas import TABLES
 from tests import factories
 from tests.compare import assert_same_rows, connect, rows_of
+from tests.files import csv_bytes, write_files
 
 
 def evaluate(spark, expression, cases, data_type="string"):
@@ -76,6 +80,30 @@ def test_a_malformed_today_is_rejected(text):
         parse_today(text)
 
 
+def test_an_undeclared_table_is_typed_by_its_values(spark, tmp_path):
+    records = [
+        [" Lot.No ", "Net-Weight", "Grade", "Mostly", "Updated by", "Packed", "Unused"],
+        ["007", "1", "1", "1", "desk", "3/4/2025", ""],
+        *[[" 8", "2.5", "NaT", "2", "3-4-2025", "", "N/A"]] * 4,
+        ["", "NULL", " none", "n.a.", "", "", " "],
+    ]
+    folder = write_files({"Lots.csv": csv_bytes(records)}, tmp_path)
+    cleaned = clean_undeclared_table(spark, folder, "Lots")
+    assert cleaned.dtypes == [
+        ("lot.no", "bigint"), ("net_weight", "double"), ("grade", "string"), ("mostly", "string"),
+        ("updated_by", "timestamp_ntz"), ("packed", "string"), ("unused", "double"),
+    ]
+    assert set(rows_of(cleaned)) == {
+        (7, 1.0, "1", "1", None, "3/4/2025", None),
+        (8, 2.5, None, "2", datetime(2025, 4, 3), None, None),
+        (None, None, "none", "n.a.", None, None, None),
+    }
+    chosen = clean_by_inference(read_undeclared_table(spark, folder, "Lots"), date_columns=["packed"], majority=0.8)
+    assert {row[3:6] for row in rows_of(chosen)} == {
+        (1.0, "desk", datetime(2025, 4, 3)), (2.0, "3-4-2025", None), (None, None, None),
+    }
+
+
 def test_table_profile_counts_each_column_on_its_own(spark, tmp_path):
     tables = factories.awkward() | {"route_details": [], "fol_data": [(1, 0.0), (2, -0.0), (3, float("nan"))]}
     folder = factories.write_parquet(tables, tmp_path)

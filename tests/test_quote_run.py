@@ -9,8 +9,11 @@ from dueline.__main__ import main
 from dueline.factory import Factory, load_factory
 from dueline.plain_sql import statement
 from dueline.plans.capacity import resource_dispatch_list
-from dueline.plans.quote_run import SNAPSHOTS, QuoteRules, read_quote_file, run_quotes
+from dueline.plans.quote_run import QuoteRules, read_quote_file, run_quotes
+from dueline.plans.quotes import quote_due_dates_bom
 from dueline.plans.route_checks import route_mismatch_split, unmapped_item_quarantine
+from dueline.plans.snapshots import SNAPSHOTS, every_copy
+from dueline.plans.stages import BOM_LOAD_COLUMNS, queue_listing
 from dueline.sources.exports import export_tables
 from dueline.sources.folders import read_tables
 from dueline.sources.schemas import ALLOCATION_TABLES, TABLES
@@ -62,6 +65,16 @@ def test_a_rerun_replaces_every_snapshot(spark, workshop, tmp_path, caplog):
     assert len(records(tmp_path / "intermediate/df_fol_data.csv")) == 5
 
 
+def test_parquet_snapshots_hold_every_row_as_a_count_of_copies(spark, awkward, tmp_path):
+    quote_due_dates_bom(spark, awkward, str(tmp_path), str(tmp_path))
+    saved = {path.stem: spark.read.parquet(str(path)) for path in tmp_path.glob("*.parquet")}
+    assert {*saved, "df_duedate"} == {*SNAPSHOTS["intermediate"], *SNAPSHOTS["output"]}
+    assert_matches_sql(every_copy(saved["df_sfg"]), statement("component_loads"), awkward)
+    assert_matches_sql(every_copy(saved["df_orderload_with_touch_time"]), statement("order_operations"), awkward)
+    assert_matches_sql(every_copy(saved["df_orderload"])[BOM_LOAD_COLUMNS], statement("order_load_bom"), awkward)
+    assert_matches_sql(queue_listing(saved["df_fol_data"]), statement("front_of_load"), awkward)
+
+
 def test_the_command_line_runs_a_quote(spark, workshop, tmp_path, monkeypatch):
     monkeypatch.setattr("dueline.__main__.build_session", lambda: spark)
     main([workshop, str(tmp_path), "--today", TODAY, "--mode", "bom", "--check-routes"])
@@ -137,7 +150,8 @@ def test_mismatched_loads_are_written_with_their_remark(spark, workshop, tmp_pat
 def test_quarantined_and_mapped_operations_make_up_all(spark, awkward, tmp_path):
     unmapped_item_quarantine(spark, awkward, str(tmp_path))
     quarantined, mapped = (spark.read.parquet(f"{tmp_path}/{kind}_operations") for kind in ("quarantined", "mapped"))
-    assert_matches_sql(mapped.unionByName(quarantined.drop("reason")), statement("order_operations"), awkward)
+    operations = every_copy(mapped.unionByName(quarantined.drop("reason")))
+    assert_matches_sql(operations, statement("order_operations"), awkward)
 
 
 def test_each_dispatch_list_is_written_in_order(spark, awkward, tmp_path):
