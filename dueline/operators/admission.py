@@ -17,7 +17,7 @@ from operator import itemgetter
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from dueline.operators.relational import derive, flag_matches, summarise
+from dueline.operators.relational import derive, flag_matches, per_key, summarise
 from dueline.operators.slices import slice_number, with_totals_ahead
 from dueline.sources.stored import BatchTable
 from dueline.sources.workspace import materialize, scratch_folder
@@ -61,7 +61,7 @@ def _accepted_demands(waiting: DataFrame) -> DataFrame:
 
 def _after(accepted: DataFrame, waiting: DataFrame) -> DataFrame:
     """The waiting demands with the room that the accepted ones leave."""
-    used = summarise(accepted, ["ccr_id"], used="sum(demand)")
+    used = per_key(accepted, ["ccr_id"], used="sum(demand)")
     return derive(waiting.join(used, "ccr_id", "left"), room="room - coalesce(used, 0D)").drop("used")
 
 

@@ -15,8 +15,9 @@ RECOMMENDED_SETTINGS = {
     SPLIT_HOT_KEYS: "true",
     # Recording a Python call site for every column expression makes large plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # One run generates more classes than the default cache holds, and isolation would keep a cache per stream.
+    # Most jobs share their first stages. These three let them share the compiled code as well.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
