@@ -26,24 +26,23 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("--cold-start", action="store_true", help="start every queue empty")
     parser.add_argument("--check-routes", action="store_true", help="set aside orders with a route mismatch")
     parser.add_argument("--snapshot-format", choices=SNAPSHOT_FORMATS, default="csv")
-    parser.add_argument("--single-line", action="store_true", help="no CSV value holds a line break, so files can be split")
     options = parser.parse_args(arguments)
     try:
         today = parse_today(options.today)
-        switches = {name: getattr(options, name) for name in ("own_routes", "gaps_as_zero", "cold_start", "check_routes")}
-        rules = QuoteRules(bom_active=options.mode == "bom", sequence=options.sequence, **switches)
+        rules = QuoteRules(
+            bom_active=options.mode == "bom",
+            sequence=options.sequence,
+            own_routes=options.own_routes,
+            gaps_as_zero=options.gaps_as_zero,
+            cold_start=options.cold_start,
+            check_routes=options.check_routes,
+        )
     except ValueError as mistake:
         parser.error(str(mistake))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("dueline").setLevel(logging.INFO)
-    run_quotes(
-        build_session(),
-        *(options.input, options.intermediate, options.output),
-        rules,
-        today,
-        snapshot_format=options.snapshot_format,
-        multiline=not options.single_line,
-    )
+    folders = options.input, options.intermediate, options.output
+    run_quotes(build_session(), *folders, rules, today, snapshot_format=options.snapshot_format)
 
 
 if __name__ == "__main__":

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,8 +25,8 @@ class Factory:
     scope: tuple[str, ...] = ()
 
     @classmethod
-    def from_raw(cls, tables: Mapping[str, DataFrame], scope: tuple[str, ...] = ()) -> Factory:
-        return cls({name: clean_table(rows, TABLES[name], scope) for name, rows in tables.items()}, scope)
+    def from_raw(cls, tables: Mapping[str, DataFrame], scope: Sequence[str] = ()) -> Factory:
+        return cls({name: clean_table(rows, TABLES[name], scope) for name, rows in tables.items()}, tuple(scope))
 
     @property
     def spark(self) -> SparkSession:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 MINUTES_PER_DAY = 1440
 SECONDS_PER_DAY = 86_400
+WEEK = timedelta(days=7)
 
 # Added before flooring, so that a last-bit error in a sum cannot cost a whole day.
 DAY_TOLERANCE = 1e-9

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from dueline.operators.relational import derive, flag_matches, per_key, summarise
-from dueline.operators.slices import slice_number, with_totals_ahead
+from dueline.operators.slices import with_slices, with_totals_ahead
 from dueline.sources.stored import BatchTable
 from dueline.sources.workspace import materialize, scratch_folder
 
@@ -33,7 +33,7 @@ def admit_orders(demands: DataFrame, resources: DataFrame) -> DataFrame:
     and its positive ``demand``, else null. ``resources`` holds each one's ``room``, null for no limit.
     """
     demands = materialize(demands.join(resources, "ccr_id"), "demands")
-    demands = demands.withColumn("slice", slice_number(demands, ["first_row_no"]))
+    demands = with_slices(demands, ["first_row_no"])
     accepted = _accepted_demands(demands.drop("order_id").dropna())
     known = flag_matches(demands, accepted, ["first_row_no"], "is_accepted")
     queued = with_totals_ahead(known, ["ccr_id"], ["first_row_no"], sums={"used": "IF(is_accepted, demand, NULL)"})
@@ -84,7 +84,8 @@ def _contested_slices(waiting: DataFrame) -> tuple[int, int] | None:
 def _decide_block(block: pa.Table) -> pa.Table:
     """The demands of the block's accepted orders."""
     block = block.sort_by("first_row_no")
-    orders, resources, demands, rooms = (block[name].to_numpy().tolist() for name in ("first_row_no", "ccr_id", "demand", "room"))
+    columns = block.select(["first_row_no", "ccr_id", "demand", "room"]).columns
+    orders, resources, demands, rooms = (column.to_numpy().tolist() for column in columns)
     room, verdicts = dict(zip(resources, rooms)), []
     for _, rows in groupby(zip(orders, resources, demands), itemgetter(0)):
         needs = list(rows)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from dueline.operators.loads import LOAD
 from dueline.operators.relational import derive, stack, summarise
-from dueline.operators.slices import slice_number, with_totals_ahead
+from dueline.operators.slices import with_slices, with_totals_ahead
 from dueline.sources.stored import BatchTable
 from dueline.sources.workspace import materialize, scratch_folder
 
@@ -31,7 +31,7 @@ def assign_jobs(jobs: DataFrame, machines: DataFrame) -> DataFrame:
     longest = summarise(summarise(jobs, ["team"], jobs="count(*)"), [], jobs="max(jobs)").first().jobs or 1
     waves = [jobs]
     if longest > MOST_JOBS_IN_TASK:
-        sliced = jobs.withColumn("slice", slice_number(jobs, ["row_no"]))
+        sliced = with_slices(jobs, ["row_no"])
         numbered = with_totals_ahead(sliced, ["team"], _JOB_ORDER, sums={"ahead": "1"})
         numbered = materialize(derive(numbered, wave=f"ahead DIV {MOST_JOBS_IN_TASK}").drop("ahead"), "jobs", "wave")
         waves = [numbered.where(f"wave = {wave}").drop("wave") for wave in range(-(-longest // MOST_JOBS_IN_TASK))]
@@ -41,8 +41,10 @@ def assign_jobs(jobs: DataFrame, machines: DataFrame) -> DataFrame:
     for number, wave in enumerate(waves):
         if number:
             worked = assigned.batch(number - 1).selectExpr("team", "assigned_ccr_id AS ccr_id", "minutes")
-            machines = materialize(summarise(stack([machines, worked]), ["team", "ccr_id"], minutes="max(minutes)"), "state")
-        assigned.write(number, wave.groupBy("team").cogroup(machines.groupBy("team")).applyInArrow(_assign_wave, schema))
+            reached = summarise(stack([machines, worked]), ["team", "ccr_id"], minutes="max(minutes)")
+            machines = materialize(reached, "machines")
+        teams = wave.groupBy("team").cogroup(machines.groupBy("team"))
+        assigned.write(number, teams.applyInArrow(_assign_wave, schema))
     return assigned.appended().drop("minutes")
 
 

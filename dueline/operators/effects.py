@@ -32,7 +32,8 @@ def predict_out_of_fold(rows: DataFrame, key: Sequence[str], factors: Sequence[s
     )
     cells = derive(cells, prediction="0D")
     for level in ["fold", *(f"fold, {factor}" for factor in list(factors) * _PASSES)]:
-        residual, seen = (f"sum({value}) OVER (PARTITION BY {level})" for value in ("total - seen * prediction", "seen"))
+        residual = f"sum(total - seen * prediction) OVER (PARTITION BY {level})"
+        seen = f"sum(seen) OVER (PARTITION BY {level})"
         cells = derive(cells, prediction=f"prediction + {residual} / ({seen} + {_SHRINKAGE}D)")
     # Rounding hides the order in which the sums were taken, so that reruns agree.
     models = cells.selectExpr("fold", *factors, "round(prediction, 6) AS prediction")

@@ -48,7 +48,8 @@ def component_loads(factory: Factory) -> DataFrame:
 def component_load_totals(factory: Factory, loads: DataFrame | None = None) -> DataFrame:
     """The component load of each order on each resource code and plant. Pass ``loads`` if already computed."""
     key = factory.key(*COMPONENT_TOTAL_KEY)
-    placed = (loads or component_loads(factory)).where(" AND ".join(f"{name} IS NOT NULL" for name in key))
+    loads = component_loads(factory) if loads is None else loads
+    placed = loads.where(" AND ".join(f"{name} IS NOT NULL" for name in key))
     return per_key(placed, key, orderload_on_ccr_due_to_sfg=total("orderload_sfg"))
 
 
@@ -69,7 +70,8 @@ def bom_loads(factory: Factory, own_routes: bool = False, component_totals: Data
 
     Pass ``component_totals`` if they are already computed.
     """
-    component_totals = component_totals or component_load_totals(factory)
+    if component_totals is None:
+        component_totals = component_load_totals(factory)
     own_loads = finished_good_loads(with_routes(allocated_lines(factory), factory, own_routes), factory)
     components = f"coalesce({COMPONENT_LOAD}, 0D)"
     return derive(

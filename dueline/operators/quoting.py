@@ -10,7 +10,7 @@ from dueline.factory import Factory
 from dueline.functions.dates import MINUTES_PER_DAY, day_literal, days_after
 from dueline.operators.copies import join_copies, spell_out
 from dueline.operators.loads import LOAD
-from dueline.operators.queues import Queues, spell_out_queue
+from dueline.operators.queues import Queues
 from dueline.operators.relational import derive, summarise, with_key_hash
 from dueline.operators.routing import LINE, sequenced_lines
 
@@ -21,6 +21,7 @@ QUOTE_COLUMNS = (
     "ccr_code_with_max_fol", "fol_duedate", "buffer_duedate", "due_date",
 )
 
+DAYS_LATE = "greatest(datediff(due_date, cr_duedate), 0)"
 _LATEST_DATE = "greatest(cr_duedate, fol_duedate, buffer_duedate)"
 
 # Stands for ``today`` where the variants of the queues are the planning days of several runs.
@@ -91,7 +92,8 @@ def line_maxima(queues: Queues) -> DataFrame:
 def with_line_maxima(queues: Queues, maxima: DataFrame | None = None) -> DataFrame:
     """The queued loads, which must have kept their line, with its maxima. Pass those if already computed."""
     line = queues.key(*LINE)
-    return queues.rows.drop("slice", "place").join((maxima or line_maxima(queues)).select(*line, *LINE_MAXIMA), line, "left")
+    maxima = line_maxima(queues) if maxima is None else maxima
+    return queues.rows.drop("slice", "place").join(maxima.select(*line, *LINE_MAXIMA), line, "left")
 
 
 def _with_dates(maxima: DataFrame, factory: Factory, today: date | str) -> DataFrame:
@@ -102,8 +104,8 @@ def _with_dates(maxima: DataFrame, factory: Factory, today: date | str) -> DataF
 
 def dated_lines(queues: Queues, today: date | str, maxima: DataFrame | None = None) -> DataFrame:
     """The maxima of each line that has a bottleneck, with its dates under each distinct pair of buffers."""
-    quotable = (maxima or line_maxima(queues)).where("ccr_code_with_max_fol IS NOT NULL")
-    return _with_dates(quotable, queues.factory, today)
+    maxima = line_maxima(queues) if maxima is None else maxima
+    return _with_dates(maxima.where("ccr_code_with_max_fol IS NOT NULL"), queues.factory, today)
 
 
 def quotes(queues: Queues, today: date | str, maxima: DataFrame | None = None) -> DataFrame:

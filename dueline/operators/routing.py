@@ -13,7 +13,9 @@ from dueline.operators.copies import join_copies
 from dueline.operators.relational import derive, per_key
 
 LINE = ["order_id", "item_id"]
-RESOURCE_ATTRIBUTES = ("capacity_per_day", "working_hours_per_day", "schedule_horizon", "fol_horizon", "residual_buffer")
+RESOURCE_ATTRIBUTES = (
+    "capacity_per_day", "working_hours_per_day", "schedule_horizon", "fol_horizon", "residual_buffer",
+)
 
 
 def with_resources(rows: DataFrame, factory: Factory) -> DataFrame:

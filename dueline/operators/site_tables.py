@@ -12,9 +12,8 @@ from dueline.operators.relational import derive, per_key
 from dueline.sources.decoding import decode_files, file_records, file_summaries
 from dueline.sources.schemas import TABLES
 
-SITE = ("folder",)
+SITE = ["folder"]
 SITE_TABLE = ["folder", "table_name"]
-FILE_COLUMNS = ("file_id", "file_name", "modified_at")
 
 _STEMS = [table.stem for table in TABLES.values()]
 
@@ -24,7 +23,8 @@ def choose_files(files: DataFrame) -> DataFrame:
     names = one_of(f"{stem}.{extension}" for stem in _STEMS for extension in ("csv", "xlsx"))
     candidates = derive(files.where(f"file_name IN {names}"), table_name="substring_index(file_name, '.', 1)")
     winner = "max(struct(endswith(file_name, '.csv') AS is_csv, modified_at, file_id, file_name))"
-    return per_key(candidates, SITE_TABLE, winner=winner).select(*SITE_TABLE, *(f"winner.{name}" for name in FILE_COLUMNS))
+    winners = per_key(candidates, SITE_TABLE, winner=winner)
+    return winners.select(*SITE_TABLE, "winner.file_id", "winner.file_name", "winner.modified_at")
 
 
 def chosen_blocks(files: DataFrame) -> DataFrame:
@@ -62,7 +62,8 @@ def named_fields(blocks: DataFrame, names: Iterable[str], keep: Iterable[str] =
 def site_factory(blocks: DataFrame, problems: DataFrame) -> Factory:
     """The cleaned tables of all sites, scoped by ``folder``. Sites with problems have no sequenced rows."""
     raw = {
-        name: named_fields(blocks.where(f"table_name = '{table.stem}'"), table.columns) for name, table in TABLES.items()
+        name: named_fields(blocks.where(f"table_name = '{table.stem}'"), table.columns)
+        for name, table in TABLES.items()
     }
-    sound = raw["sequenced_orders"].join(problems, list(SITE), "left_anti")
+    sound = raw["sequenced_orders"].join(problems, SITE, "left_anti")
     return Factory.from_raw({**raw, "sequenced_orders": derive(sound, entry_timestamp="timestamp(NULL)")}, SITE)

@@ -57,6 +57,10 @@ def slice_number(rows: DataFrame, order: Sequence[str]) -> Column:
     return F.aggregate(F.expr(f"array({', '.join(reversed(strides))})"), F.lit(0), search)
 
 
+def with_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    return rows.withColumn("slice", slice_number(rows, order))
+
+
 def with_totals_ahead(
     sliced: DataFrame,
     group: Sequence[str],

@@ -27,7 +27,12 @@ CLEAN_DATE_SQL = (
 )
 UTC_TIMESTAMP_SQL = "make_timestamp(epoch_us(@))"
 
-_CLEANING = {"string": CLEAN_TEXT_SQL, "double": CLEAN_NUMBER_SQL, "date": CLEAN_DATE_SQL, "timestamp": UTC_TIMESTAMP_SQL}
+_CLEANING = {
+    "string": CLEAN_TEXT_SQL,
+    "double": CLEAN_NUMBER_SQL,
+    "date": CLEAN_DATE_SQL,
+    "timestamp": UTC_TIMESTAMP_SQL,
+}
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
@@ -38,6 +43,7 @@ def has_statement(name: str) -> bool:
 def statement(name: str) -> str:
     """The named statement with everything that it builds on filled in."""
     if name in TABLES:
-        columns = (f"{_CLEANING.get(kind, '@')} AS @".replace("@", column) for column, kind in TABLES[name].types.items())
+        types = TABLES[name].types
+        columns = (f"{_CLEANING.get(kind, '@')} AS @".replace("@", column) for column, kind in types.items())
         return f"SELECT {', '.join(columns)} FROM {name}"
     return re.sub(r"\{([a-z_]+)\}", lambda part: f"({statement(part[1])})", _FILES[name].read_text(encoding="utf-8"))

@@ -87,7 +87,7 @@ def load_rollup(spark: SparkSession, folder: str) -> DataFrame:
     place = ["plant_id", "dept_id", "ccr_group_id"]
     loads = bom_loads(factory).drop("plant_id").join(factory.select("master_ccr", "ccr_id", *place), "ccr_id")
     levels = loads.rollup(*place).agg(
-        F.expr("CASE grouping_id() WHEN 0 THEN 'group' WHEN 1 THEN 'dept' WHEN 3 THEN 'plant' ELSE 'total' END AS level"),
+        F.expr("get(array('group', 'dept', 'plant', 'total'), bit_count(grouping_id())) AS level"),
         F.expr(f"{total(FINISHED_GOOD_LOAD)} AS fg_minutes"),
         F.expr(f"{total(COMPONENT_LOAD)} AS sfg_minutes"),
         F.expr("count(DISTINCT order_id) AS orders"),

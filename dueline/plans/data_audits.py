@@ -8,7 +8,7 @@ from dueline.factory import load_factory
 from dueline.operators.cleaning import clean_table
 from dueline.operators.relational import derive, flag_matches, stack, summarise
 from dueline.operators.routing import LINE, order_operations
-from dueline.operators.slices import slice_number, with_totals_ahead
+from dueline.operators.slices import with_slices, with_totals_ahead
 from dueline.sources.folders import read_tables
 from dueline.sources.schemas import OPERATION_TABLES, TABLES, Table
 from dueline.sources.workspace import together
@@ -58,7 +58,8 @@ def table_profile(spark: SparkSession, folder: str) -> DataFrame:
     def cells(table: Table) -> DataFrame:
         cleaned = clean_table(raw[table.name], table, [f"{name} IS NULL AS raw_null_{name}" for name in table.types])
         values = (
-            f"struct({ids[table.name, name]} AS column_id, raw_null_{name} AS raw_null, {_COMPARABLE[kind].format(name)})"
+            f"""struct({ids[table.name, name]} AS column_id, raw_null_{name} AS raw_null,
+                       {_COMPARABLE[kind].format(name)})"""
             for name, kind in table.types.items()
         )
         return cleaned.selectExpr(f"inline(array({', '.join(values)}))")
@@ -78,7 +79,7 @@ def table_profile(spark: SparkSession, folder: str) -> DataFrame:
         distinct_values="count_if(NOT is_null)",
     )
     listed = ", ".join(str((column_id, *column)) for column_id, column in enumerate(columns))
-    declared = spark.sql(f"SELECT * FROM VALUES {listed} AS declared (column_id, table_name, column_name, column_count)")
+    declared = spark.sql(f"VALUES {listed} AS declared (column_id, table_name, column_name, column_count)")
     return declared.join(profile, "column_id", "left").fillna(0).select(
         "table_name", "column_name", "row_count", "column_count", "raw_nulls", "clean_nulls", "distinct_values"
     )
@@ -143,7 +144,7 @@ def sequence_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     rows = load_factory(spark, folder, ["sequenced_orders"])["sequenced_orders"].where("seq IS NOT NULL")
 
     def counted(order: list[str], count: str, **maxima: str) -> DataFrame:
-        sliced = rows.withColumn("slice", slice_number(rows, order))
+        sliced = with_slices(rows, order)
         return with_totals_ahead(sliced, ["plant_id"], order, {count: "1"}, maxima)
 
     in_file, in_plan = together(
@@ -160,7 +161,7 @@ def allocation_reconciliation(spark: SparkSession, folder: str, tolerance: float
     """The lines whose pending quantity and allocation batches disagree, as the two load modes then will."""
     factory = load_factory(spark, folder, ["order_data", "order_allocation"])
     pending = factory.select("order_data", *LINE, "pending_ccr_qty", "false AS is_batch")
-    batches = factory.select("order_allocation", "order_id", "item_code AS item_id", "order_remaining", "true AS is_batch")
+    batches = derive(factory["order_allocation"], item_id="item_code", is_batch="true")
     lines = summarise(
         stack([pending, batches]).dropna(subset=LINE),
         LINE,

@@ -76,7 +76,8 @@ def approx_heavy_components(spark: SparkSession, folder: str, share: float = 0.0
     """The components that hold at least ``share`` of their plant's allocation rows, and none below half of it."""
     if not 0.005 <= share <= 1:
         raise ValueError(f"share must be between 0.005 and 1, not {share}")
-    rows = load_factory(spark, folder, ["component_allocation"]).select("component_allocation", "plant_code", "item_code")
+    factory = load_factory(spark, folder, ["component_allocation"])
+    rows = factory.select("component_allocation", "plant_code", "item_code")
     plants = summarise(
         rows.dropna(),
         ["plant_code"],
@@ -97,6 +98,9 @@ def sampled_load_estimate(spark: SparkSession, folder: str, one_in: int = 10) ->
     is_drawn = f"pmod(xxhash64(order_id), {one_in:d}) = 0"
     sample = factory.replace(**{name: factory[name].where(is_drawn) for name in ORDER_TABLES})
     estimates = summarise(
-        bom_loads(sample), ["ccr_id"], sampled_orders="count(DISTINCT order_id)", estimated_minutes=f"{one_in} * {total(LOAD)}"
+        bom_loads(sample),
+        ["ccr_id"],
+        sampled_orders="count(DISTINCT order_id)",
+        estimated_minutes=f"{one_in} * {total(LOAD)}",
     )
     return factory.select("master_ccr", "ccr_id").join(estimates, "ccr_id", "left").fillna(0)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from dueline.defaults import PLANNING_DAY
 from dueline.factory import Factory, load_factory
-from dueline.functions.dates import day_literal, entered_before, utc_day
+from dueline.functions.dates import WEEK, day_literal, entered_before, utc_day
 from dueline.operators.queues import bom_queues
 from dueline.operators.quoting import item_buffers, quoted_lines
 from dueline.operators.relational import derive, per_key, summarise
@@ -39,7 +39,7 @@ def learn_late_promise_risk(
     folder: str,
     output: str | None = None,
     today: date | str = PLANNING_DAY,
-    train_before: date | str = PLANNING_DAY - timedelta(days=14),
+    train_before: date | str = PLANNING_DAY - 2 * WEEK,
 ) -> DataFrame:
     """For each line first entered from ``train_before`` on, the chance that its promise is late, and whether it is.
 
@@ -56,7 +56,8 @@ def learn_late_promise_risk(
     if training.isEmpty():
         scored = derive(held_out, late_probability="0.5D")
     else:
-        stages = [VectorAssembler(inputCols=list(FEATURES), outputCol="features"), LogisticRegression(regParam=0.003, maxIter=15)]
+        assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+        stages = [assembler, LogisticRegression(regParam=0.003, maxIter=15)]
         Pipeline(stages=stages).fit(training).write().overwrite().save(f"{output}/late_risk_model")
         scored = PipelineModel.load(f"{output}/late_risk_model").transform(held_out)
         scored = scored.withColumn("late_probability", F.round(vector_to_array("probability")[1], 6))

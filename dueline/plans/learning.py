@@ -6,7 +6,7 @@ Proposals and quality reports go to the output folder. The master data is never
 from __future__ import annotations
 
 import logging
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from dueline.defaults import PLANNING_DAY
 from dueline.factory import load_factory
-from dueline.functions.dates import day_literal, utc_day
+from dueline.functions.dates import WEEK, day_literal, utc_day
 from dueline.operators.copies import total
 from dueline.operators.effects import predict_out_of_fold
 from dueline.operators.loads import LOAD, bom_loads, direct_loads
@@ -49,7 +49,8 @@ def learn_touch_times(spark: SparkSession, folder: str, output: str | None = Non
     output = output_folder(spark, output)
     factory = load_factory(spark, folder, OPERATION_TABLES)
     pair = ["item_type_id", "ccr_id"]
-    listed = stack([factory["map_ccr_itemtype"].where("touch_time_in_mins > 0"), order_operations(factory).select(*pair)])
+    known = factory["map_ccr_itemtype"].where("touch_time_in_mins > 0")
+    listed = stack([known, order_operations(factory).select(*pair)])
     pairs = summarise(listed.dropna(subset=pair), pair, observed_touch_time="avg(touch_time_in_mins)")
     scored = predict_out_of_fold(pairs, pair, ["ccr_id", "item_type_id"], "ln(observed_touch_time)")
     scored = materialize(scored.selectExpr(*pairs.columns, "exp(prediction) AS predicted_touch_time"), "scored")
@@ -57,7 +58,7 @@ def learn_touch_times(spark: SparkSession, folder: str, output: str | None = Non
     together(
         spark,
         lambda: write_table(scored.where("observed_touch_time IS NULL"), f"{output}/touch_time_proposals"),
-        lambda: report_quality(scored, f"{output}/touch_time_quality", pairs="count(observed_touch_time)", log_error=error),
+        lambda: report_quality(scored.dropna(), f"{output}/touch_time_quality", pairs="count(*)", log_error=error),
     )
     return scored
 
@@ -73,13 +74,14 @@ def learn_item_buffers(spark: SparkSession, folder: str, output: str | None = No
     listed = stack([item_buffers(factory), sequenced_lines(factory)]).withColumnRenamed("item_id", "item_code")
     pairs = summarise(listed.dropna(subset=pair), pair, observed_days="avg(procurement_buffer + production_buffer)")
     types = per_key(factory["master_item"], ["item_code"], item_type_id="min(item_type_id)")
-    scored = predict_out_of_fold(pairs.join(types, "item_code", "left"), pair, ["plant_code", "item_type_id"], "observed_days")
+    typed = pairs.join(types, "item_code", "left")
+    scored = predict_out_of_fold(typed, pair, ["plant_code", "item_type_id"], "observed_days")
     scored = materialize(scored.selectExpr(*pairs.columns, "greatest(prediction, 0D) AS predicted_days"), "scored")
     error = "avg(abs(predicted_days - observed_days))"
     together(
         spark,
         lambda: write_table(scored.where("observed_days IS NULL"), f"{output}/buffer_proposals"),
-        lambda: report_quality(scored, f"{output}/buffer_quality", pairs="count(observed_days)", days_error=error),
+        lambda: report_quality(scored.dropna(), f"{output}/buffer_quality", pairs="count(*)", days_error=error),
     )
     return scored
 
@@ -97,7 +99,8 @@ def cluster_product_families(
     # One id per dimension of the model, which is as many times larger as there are families.
     dimensions = sorted(row.ccr_id for row in summarise(minutes, ["ccr_id"]).collect())
     resources = f"CAST(array({', '.join(map(str, dimensions))}) AS array<bigint>)"
-    items = summarise(minutes, ["item_id"], load_minutes="sum(minutes)", used="map_from_entries(collect_list((ccr_id, minutes)))")
+    by_resource = "map_from_entries(collect_list((ccr_id, minutes)))"
+    items = summarise(minutes, ["item_id"], load_minutes="sum(minutes)", used=by_resource)
     items = derive(items, profile=f"transform({resources}, id -> coalesce(used[id] / load_minutes, 0D))").drop("used")
     items = materialize(_with_families(items, families) if dimensions else derive(items, family="0"), "items")
     means = items.groupBy("family").agg(vector_to_array(Summarizer.mean(array_to_vector("profile"))).alias("mean"))
@@ -118,7 +121,7 @@ def _with_families(items: DataFrame, families: int) -> DataFrame:
 
 
 def forecast_resource_intake(
-    spark: SparkSession, folder: str, output: str | None = None, first_day: date | str = PLANNING_DAY - timedelta(days=7)
+    spark: SparkSession, folder: str, output: str | None = None, first_day: date | str = PLANNING_DAY - WEEK
 ) -> DataFrame:
     """The load from pending quantities that enters each resource on the seven days from ``first_day``.
 
@@ -132,18 +135,16 @@ def forecast_resource_intake(
     loads = direct_loads(factory.replace(sequenced_orders=dated.where("day_no < 7")))
     days = materialize(summarise(loads, ["ccr_id", "day_no"], minutes=total(LOAD)), "intake")
 
-    weight = f"pow({_WEEKLY_DECAY}D, (-1 - day_no) DIV 7)"
-    history = derive(days.where("day_no < 0"), weekday="pmod(day_no, 7)", weighted=f"greatest(minutes, 0D) * {weight}")
-    overall = summarise(history, [], earliest="coalesce(min(day_no), -7)", weighted="coalesce(sum(weighted), 0D)").first()
-    weeks_seen = f"(1 - pow({_WEEKLY_DECAY}D, (weekday - {overall.earliest}) DIV 7)) / (1 - {_WEEKLY_DECAY}D)"
-    usual = summarise(history, ["weekday"], usual=f"sum(weighted) / ({weeks_seen})").withColumnRenamed("weekday", "day_no")
-    shares = summarise(history, ["ccr_id"], share=f"try_divide(sum(weighted), {overall.weighted}D)")
-
+    usual, shares = _fit_intake(days.where("day_no < 0"))
     week = factory.select("master_ccr", "ccr_id", "explode(sequence(0, 6)) AS day_no")
     week_before = days.selectExpr("ccr_id", "day_no + 7 AS day_no", "minutes AS repeated")
     known = week.join(days, ["ccr_id", "day_no"], "left").join(week_before, ["ccr_id", "day_no"], "left")
     forecast = known.join(usual, "day_no", "left").join(shares, "ccr_id", "left").fillna(0.0).selectExpr(
-        "ccr_id", f"date_add({start}, day_no) AS day", "minutes AS actual_minutes", "round(usual * share, 6) AS forecast_minutes", "repeated"
+        "ccr_id",
+        f"date_add({start}, day_no) AS day",
+        "minutes AS actual_minutes",
+        "round(usual * share, 6) AS forecast_minutes",
+        "repeated",
     )
     forecast = materialize(forecast, "forecast")
     report_quality(
@@ -153,3 +154,14 @@ def forecast_resource_intake(
         repeat_error="sum(abs(repeated - actual_minutes))",
     )
     return forecast.drop("repeated")
+
+
+def _fit_intake(history: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """From days numbered below 0: the factory's ``usual`` minutes on days 0 to 6, and each resource's ``share``."""
+    weight = f"pow({_WEEKLY_DECAY}D, (-1 - day_no) DIV 7)"
+    history = derive(history, weighted=f"greatest(minutes, 0D) * {weight}")
+    earliest, overall = summarise(history, [], earliest="min(day_no)", overall="sum(weighted)").first()
+    # Days without intake have no row, so a weekday's weights are summed as a geometric series.
+    weights = f"(1 - pow({_WEEKLY_DECAY}D, (day_no - ({earliest or -7})) DIV 7)) / (1 - {_WEEKLY_DECAY}D)"
+    usual = summarise(derive(history, day_no="pmod(day_no, 7)"), ["day_no"], usual=f"sum(weighted) / ({weights})")
+    return usual, summarise(history, ["ccr_id"], share=f"try_divide(sum(weighted), {overall or 0}D)")

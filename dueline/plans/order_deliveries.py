@@ -44,7 +44,7 @@ class OrderBook:
             ).select(*_KEY, "newest.*", "deliveries")
             merged = materialize(merged, "lines")
             headings = merged.where("order_id IS NULL").selectExpr(*SITE, "file_id AS newest_file_id")
-            lines = derive(merged.join(headings, list(SITE)), is_open="file_id = newest_file_id")
+            lines = derive(merged.join(headings, SITE), is_open="file_id = newest_file_id")
             self.table.upsert(batch, lines.drop("newest_file_id"))
 
     def lines(self) -> DataFrame:

@@ -78,7 +78,11 @@ def bottleneck_ranking(spark: SparkSession, folder: str, today: date | str = PLA
         "plant_code", "ccr_code_with_max_fol AS ccr_code", "greatest(datediff(fol_duedate, cr_duedate), 0) AS delay"
     )
     resources = summarise(
-        lines, ["plant_code", "ccr_code"], lines="count(*)", delayed_lines="count_if(delay > 0)", delay_days="sum(delay)"
+        lines,
+        ["plant_code", "ccr_code"],
+        lines="count(*)",
+        delayed_lines="count_if(delay > 0)",
+        delay_days="sum(delay)",
     )
     return derive(resources, plant_rank="rank() OVER (PARTITION BY plant_code ORDER BY lines DESC)")
 

@@ -36,9 +36,9 @@ def route_coverage_check(spark: SparkSession, folder: str) -> DataFrame:
 def route_mismatch_split(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Every load of a checked order on its ``side``, valid or mismatch. The mismatches are written out."""
     loads = bom_loads(with_route_verdicts(load_factory(spark, folder, BOM_LOAD_TABLES)))
-    judged = materialize(loads.select(*BOM_LOAD_COLUMNS, "copies", "is_valid"), "loads")
-    write_csv(every_copy(mismatches(judged)), f"{output_folder(spark, output)}/df_route_mismatch.csv")
-    return spell_out(judged).selectExpr(
+    checked = materialize(loads.select(*BOM_LOAD_COLUMNS, "copies", "is_valid"), "loads")
+    write_csv(every_copy(mismatches(checked)), f"{output_folder(spark, output)}/df_route_mismatch.csv")
+    return spell_out(checked).selectExpr(
         "IF(is_valid, 'valid', 'mismatch') AS side",
         *("row_no", *LINE, "ccr_id", "ccr_code", LOAD),
         f"IF(is_valid, NULL, '{MISMATCH_REMARK}') AS remarks",

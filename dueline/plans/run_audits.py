@@ -91,7 +91,7 @@ def load_distortion_audit(spark: SparkSession, folder: str) -> DataFrame:
     factory = load_factory(spark, folder, BOM_LOAD_TABLES)
     routed = with_routes(allocated_lines(factory), factory)
     loads = finished_good_loads(flag_matches(routed, factory["order_data"], [*LINE, "route_id"], "is_own"), factory)
-    loads = loads.selectExpr(*COMPONENT_TOTAL_KEY, "copies", f"IF(is_own, 0D, {FINISHED_GOOD_LOAD}) AS on_sibling_route")
+    loads = derive(loads, on_sibling_route=f"IF(is_own, 0D, {FINISHED_GOOD_LOAD})")
     orders = summarise(
         stack([loads, component_load_totals(factory)]).where("ccr_code IS NOT NULL"),
         COMPONENT_TOTAL_KEY,

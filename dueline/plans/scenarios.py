@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +14,15 @@ from dueline.functions.dates import day_literal
 from dueline.operators.copies import total
 from dueline.operators.loads import LOAD, bom_loads, direct_loads
 from dueline.operators.queues import QUEUED_COLUMNS, bom_queues, opening_minutes, queue_behind_backlog
-from dueline.operators.quoting import BUFFERS, bottleneck, item_buffers, lead_time_date, queue_date, quoted_lines
+from dueline.operators.quoting import (
+    BUFFERS,
+    DAYS_LATE,
+    bottleneck,
+    item_buffers,
+    lead_time_date,
+    queue_date,
+    quoted_lines,
+)
 from dueline.operators.relational import derive, flag_matches, per_key, summarise
 from dueline.operators.routing import LINE
 from dueline.sources.workspace import materialize, together
@@ -27,7 +36,8 @@ def compare_load_modes(spark: SparkSession, folder: str, today: date | str = PLA
         lines = quoted_lines(queue_behind_backlog(loads, factory), today)
         return lines.selectExpr(*LINE, f"due_date AS {mode}_due_date", f"ccr_code_with_max_fol AS {mode}_bottleneck")
 
-    direct, bom = together(spark, lambda: quote("direct", direct_loads(factory)), lambda: quote("bom", bom_loads(factory)))
+    modes = {"direct": direct_loads(factory), "bom": bom_loads(factory)}
+    direct, bom = together(spark, *(partial(quote, mode, loads) for mode, loads in modes.items()))
     compared = direct.join(bom, LINE, "full").selectExpr(
         *LINE,
         """CASE WHEN bom_bottleneck IS NULL THEN 'direct_only'
@@ -59,7 +69,7 @@ def bottleneck_relief_scenarios(
         variants=f"array({', '.join(f'{speed:d}' for speed in sorted(set(speed_percents)))})",
         load=f"IF({is_relieved}, {LOAD} * (100 / variant), {LOAD})",
     )
-    lines = derive(quoted_lines(queues, today), speed_percent="variant", late="greatest(datediff(due_date, cr_duedate), 0)")
+    lines = derive(quoted_lines(queues, today), speed_percent="variant", late=DAYS_LATE)
     return summarise(
         lines,
         ["speed_percent", "plant_code"],
@@ -82,7 +92,8 @@ def expedite_impact(spark: SparkSession, folder: str, today: date | str = PLANNI
     dates = {f"{run}_due_date": f"max(IF(variant = '{run}', due_date, NULL))" for run in ("old", "new")}
     moved = summarise(quoted_lines(queues, today), LINE, **dates).where("old_due_date IS DISTINCT FROM new_due_date")
     shift = "datediff(new_due_date, old_due_date) AS shift_days"
-    return flag_matches(moved, rows.where("is_overdue"), LINE, "expedited").selectExpr(*LINE, "expedited", *dates, shift)
+    flagged = flag_matches(moved, rows.where("is_overdue"), LINE, "expedited")
+    return flagged.selectExpr(*LINE, "expedited", *dates, shift)
 
 
 def enquiry_lead_times(
@@ -100,7 +111,7 @@ def enquiry_lead_times(
         minutes=f"{float(quantity)}D / touch_time_in_mins",
     )
     # Items of one type take the same steps, so the steps are reduced before they meet the items.
-    by_type = summarise(
+    by_type = per_key(
         steps,
         ["plant_code", "item_type_id"],
         minutes="max(minutes)",
@@ -109,7 +120,7 @@ def enquiry_lead_times(
     )
     types = factory.select("master_item", "item_code AS item_id", "item_type_id").distinct()
     enquiries = per_key(
-        item_buffers(factory).join(types, "item_id").join(materialize(by_type, "steps"), ["plant_code", "item_type_id"]),
+        item_buffers(factory).join(types, "item_id").join(by_type, ["plant_code", "item_type_id"]),
         ["plant_code", "item_id"],
         max_orderload_on_ccr="max(minutes)",
         max_fol_on_ccr="max(bottleneck).fol",

@@ -21,7 +21,8 @@ log = logging.getLogger(__name__)
 
 def unreadable_files(blocks: DataFrame) -> DataFrame:
     """The decoded files that could not be read, each with the reason."""
-    return file_summaries(blocks).where("fault IS NOT NULL").selectExpr("file_id", "folder", "file_name", "fault AS reason")
+    unreadable = file_summaries(blocks).where("fault IS NOT NULL")
+    return unreadable.selectExpr("file_id", "folder", "file_name", "fault AS reason")
 
 
 def _ingest(spark: SparkSession, folder: str, extension: str, output: str | None) -> DataFrame:
@@ -49,7 +50,9 @@ def load_table_sets(spark: SparkSession, folder: str, output: str | None = None)
     """
     files = read_delivered_files(spark, folder)
     tables = table_statuses(summarise(files, SITE), chosen_blocks(files)).selectExpr(
-        *SITE_TABLE, "status", "file_id", "file_name", "record_count AS row_count", "array_size(headers) AS column_count"
+        *(*SITE_TABLE, "status", "file_id", "file_name"),
+        "record_count AS row_count",
+        "array_size(headers) AS column_count",
     )
     tables = materialize(tables, "tables")
     findings = summarise(
@@ -82,7 +85,8 @@ def clean_exported_tables(spark: SparkSession, folder: str, output: str | None =
     """Every cell of every site's chosen tables, cleaned under its inferred type and stored by table name."""
     blocks = materialize(chosen_blocks(read_delivered_files(spark, folder)), "blocks")
     cells = typed_cells(blocks, column_profiles(blocks)).select(
-        *SITE_TABLE, "record_no", "column_no", "column_name", "text_value", "integer_value", "double_value", "time_value"
+        *(*SITE_TABLE, "record_no", "column_no", "column_name"),
+        *("text_value", "integer_value", "double_value", "time_value"),
     )
     return write_table(cells, f"{output_folder(spark, output)}/cleaned_tables", "table_name")
 

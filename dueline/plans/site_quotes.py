@@ -2,24 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dueline.defaults import PLANNING_DAY
-from dueline.operators.cleaning import clean_table
 from dueline.operators.queues import bom_queues
 from dueline.operators.quoting import QUOTE_COLUMNS, quotes
-from dueline.operators.relational import derive, per_key, stack, summarise
-from dueline.operators.sequencing import SEQUENCERS, Sequencer
-from dueline.operators.site_tables import SITE, chosen_blocks, named_fields, site_factory, table_problems, table_statuses
-from dueline.sources.decoding import decode_files, file_summaries
+from dueline.operators.relational import derive, stack, summarise
+from dueline.operators.site_tables import SITE, chosen_blocks, site_factory, table_problems, table_statuses
 from dueline.sources.folders import read_delivered_files
-from dueline.sources.schemas import Table
-from dueline.sources.workspace import materialize, output_folder, together
+from dueline.sources.workspace import materialize, output_folder
 
 _PROBLEM_COLUMNS = ("table_name", "problem", "column_name")
 
@@ -39,7 +33,7 @@ class SiteResults:
         kinds = {"site": sites, "quote": quoted, "problem": problems}
         rows = stack(derive(table, kind=f"'{kind}'") for kind, table in kinds.items())
         writer = rows.hint("rebalance", *SITE).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy=list(SITE))
+        writer.parquet(self.path, mode="overwrite", partitionBy=SITE)
 
     def quotes(self) -> DataFrame:
         return self._read("quote").select(*SITE, *QUOTE_COLUMNS)
@@ -68,71 +62,3 @@ def quote_site_folders(
     quoted, problems = quote_sites(sites, materialize(chosen_blocks(files), "blocks", "table_name"), today)
     SiteResults(spark, f"{output_folder(spark, output)}/sites").replace(sites, quoted, problems)
     return quoted
-
-
-def quote_clients(
-    files: DataFrame,
-    clients: DataFrame,
-    output: str | None = None,
-    sequencers: Mapping[str, Sequencer] = SEQUENCERS,
-    today: date | str = PLANNING_DAY,
-) -> DataFrame:
-    """Quote every site with its queues in the order that its own sequencing script gives.
-
-    ``clients`` has one row per ``folder``, naming a ``sequencer`` and, if that reads one, the
-    ``custom_input`` file among the site's deliveries. Other sites keep their file order. Scripts
-    come from ``sequencers`` alone; delivered files are never run. A site whose script is unknown,
-    or whose custom input is unusable, is rejected like one that lacks a table.
-    """
-    spark = files.sparkSession
-    profiles = per_key(clients, SITE, profile="min(struct(sequencer, custom_input))", profiles="count(*)")
-    sites = summarise(files, SITE).join(profiles, list(SITE), "left")
-    sites = sites.selectExpr(*SITE, "coalesce(profile.sequencer, 'file_order') AS sequencer", "profile.custom_input", "profiles")
-    sites = materialize(sites, "sites")
-    blocks, custom = together(
-        spark,
-        lambda: materialize(chosen_blocks(files), "blocks", "table_name"),
-        lambda: materialize(_custom_inputs(files, sites), "custom"),
-    )
-    problems = [table_problems(table_statuses(sites.select(*SITE), blocks)), _script_problems(sites, custom, sequencers)]
-    problems = materialize(stack(problems), "problems")
-    factory = site_factory(blocks, problems)
-    lines = materialize(factory["sequenced_orders"].join(sites.select(*SITE, "sequencer"), list(SITE)), "lines")
-
-    def ranked(name: str, script: Sequencer) -> DataFrame:
-        uses_script, records = F.col("sequencer") == name, None
-        if script.custom_columns:
-            fields = named_fields(custom.where(uses_script), script.custom_columns)
-            records = clean_table(fields, Table(name, name, script.custom_columns), [*SITE, "row_no"])
-        return derive(script.rank(lines.where(uses_script), records), client_rank="double(client_rank)")
-
-    sequenced = materialize(stack(ranked(name, script) for name, script in sequencers.items()), "sequenced")
-    queues = bom_queues(factory.replace(sequenced_orders=sequenced), priority=["client_rank"])
-    quoted = materialize(quotes(queues, today), "quotes")
-    SiteResults(spark, f"{output_folder(spark, output)}/sites").replace(sites.select(*SITE), quoted, problems)
-    return sites.select(*SITE, "sequencer").join(quoted, list(SITE))
-
-
-def _custom_inputs(files: DataFrame, sites: DataFrame) -> DataFrame:
-    """The decoded blocks of the newest delivery of each site's custom input."""
-    named = files.drop("content").join(sites.withColumnRenamed("custom_input", "file_name"), [*SITE, "file_name"])
-    newest = per_key(named, [*SITE, "sequencer"], file_id="max(struct(modified_at, file_id)).file_id")
-    return decode_files(files.join(newest.drop(*SITE), "file_id"))
-
-
-def _script_problems(sites: DataFrame, custom: DataFrame, sequencers: Mapping[str, Sequencer]) -> DataFrame:
-    needs = [(name, list(script.custom_columns)) for name, script in sequencers.items()]
-    scripts = sites.sparkSession.createDataFrame(needs, "sequencer string, needed array<string>")
-    inputs = file_summaries(custom).select(*SITE, "file_id", "fault", "column_names")
-    checked = sites.join(F.broadcast(scripts), "sequencer", "left").join(inputs, list(SITE), "left").selectExpr(
-        *SITE,
-        "coalesce(custom_input, sequencer) AS table_name",
-        "coalesce(get(array_except(needed, column_names), 0), '') AS column_name",
-        """CASE WHEN profiles > 1 THEN 'repeated_client'
-                WHEN needed IS NULL THEN 'unknown_sequencer'
-                WHEN size(needed) = 0 THEN NULL
-                WHEN file_id IS NULL THEN 'missing_file'
-                WHEN fault IS NOT NULL THEN 'unreadable_file'
-                WHEN column_name != '' THEN 'missing_column' END AS problem""",
-    )
-    return checked.where("problem IS NOT NULL")

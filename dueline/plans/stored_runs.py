@@ -7,13 +7,13 @@ after a stop, changes nothing.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dueline.defaults import PLANNING_DAY
 from dueline.factory import Factory, load_factory
-from dueline.functions.dates import MINUTES_PER_DAY, day_literal, entered_before, parse_today
+from dueline.functions.dates import MINUTES_PER_DAY, WEEK, day_literal, entered_before, parse_today
 from dueline.operators.queues import Queues, bom_queues
 from dueline.operators.quoting import VARIANT_DAY, quoted_lines, quotes
 from dueline.operators.relational import derive, flag_matches, per_key, stack, summarise
@@ -22,7 +22,6 @@ from dueline.sources.schemas import QUEUE_TABLES
 from dueline.sources.stored import BatchTable, KeyedTable
 from dueline.sources.workspace import materialize, output_folder, together
 
-WEEK = timedelta(days=7)
 _DAY_NUMBERS_PER_YEAR = 10_000
 
 
@@ -41,7 +40,8 @@ def backlog_roll_forward(
     factory = load_factory(spark, folder, QUEUE_TABLES)
     table = BatchTable(spark, f"{output_folder(spark, output)}/backlog")
     run = _day_number(parse_today(today))
-    table.write(0, summarise(factory["fol_data"].where("ccr_id IS NOT NULL"), ["ccr_id"], fol_in_days="max(fol_in_days)"))
+    listed = factory["fol_data"].where("ccr_id IS NOT NULL")
+    table.write(0, summarise(listed, ["ccr_id"], fol_in_days="max(fol_in_days)"))
     if not table.has(run):
         opening = table.latest(run).select("ccr_id", "fol_in_days")
         closing = bom_queues(factory.replace(fol_data=opening) if table.last_batch(run) else factory).closing

@@ -1,20 +1,34 @@
-"""Large tables as CSV, through Spark's own reader and writer."""
+"""Large tables as CSV, through Spark's own readers and writer."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dueline.operators.relational import derive, stack, summarise
+from dueline.operators.slices import with_slices, with_totals_ahead
+from dueline.sources.filesystem import size_in_bytes
+from dueline.sources.workspace import materialize
+
+log = logging.getLogger(__name__)
+
 # Quotes are doubled, not escaped. The line end is fixed because Spark would guess it from the
 # first line break in the file, and that one may stand inside a quoted header.
 DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
-# The low 33 bits of monotonically_increasing_id() count the rows of one task.
-_ROW_IN_TASK = (1 << 33) - 1
+MOST_BYTES_IN_TASK = 512 << 20
 
+# A record's place. The low 33 bits of monotonically_increasing_id() count the rows of one task.
+_PLACE = {
+    "source_file": "_metadata.file_name",
+    "source_offset": f"_metadata.file_block_start + (monotonically_increasing_id() & {(1 << 33) - 1})",
+}
 # The column in which Spark marks a record that has more or fewer fields than its header.
 _UNEVEN = "_corrupt_record"
+_FIELD_PATTERN = r'(?:(?:"[^"]*+")++|[^",]*+)'
 
 
 def write_csv(rows: DataFrame, path: str, *partition_by: str) -> None:
@@ -28,31 +42,78 @@ def read_written_csv(spark: SparkSession, path: str | list[str], schema: StructT
     return spark.read.csv(path, schema=schema, multiLine=True, **DIALECT)
 
 
-def read_export(spark: SparkSession, path: str, ordered: bool, multiline: bool) -> tuple[list[str], DataFrame]:
+def read_export(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
     """Read a CSV file, or a folder of parts with equal headers, as text.
 
     Returns the headers and the records, whose fields are named ``field_0``, ``field_1`` and so on.
-    If ``ordered``, ``source_file`` and ``source_offset`` give each record's place. Without
-    ``multiline`` no value may hold a line break, but many tasks can share one large file.
-    A short record is filled up with nulls. One that fills all columns and goes on fails the read.
+    ``source_file`` and ``source_offset`` give each record's place. A short record is filled up with
+    nulls. One that fills all columns and goes on fails the read.
     """
-    options = {"multiLine": multiline, "enforceSchema": False, "columnNameOfCorruptRecord": _UNEVEN, **DIALECT}
+    options = {"multiLine": True, "enforceSchema": False, "columnNameOfCorruptRecord": _UNEVEN, **DIALECT}
     declared = spark.read.csv(path, **options).schema
     headers = declared.fieldNames()
     if not headers:
         raise ValueError(f"{path} has no header")
     names = [f"field_{index}" for index in range(len(headers))]
-    place = {
-        "source_file": "_metadata.file_name",
-        "source_offset": f"_metadata.file_block_start + (monotonically_increasing_id() & {_ROW_IN_TASK})",
-    }
-    place = place if ordered else {}
-    records = spark.read.csv(path, schema=declared.add(_UNEVEN, "string"), **options)
-    records = records.selectExpr("*", *place.values()).toDF(*names, _UNEVEN, *place)
+    if _has_large_file(spark, path) and (texts := _split_records(spark, path)) is not None:
+        return headers, _parse_records(texts, names, path)
 
-    is_overlong = F.expr(f"{_UNEVEN} IS NOT NULL AND {names[-1]} IS NOT NULL")
-    checked = records.where(F.assert_true(~is_overlong, f"{path} has a record longer than its header").isNull())
+    records = spark.read.csv(path, schema=declared.add(_UNEVEN, "string"), **options)
+    records = records.selectExpr("*", *_PLACE.values()).toDF(*names, _UNEVEN, *_PLACE)
+    checked = records.where(_fail_if_overlong(f"{_UNEVEN} IS NOT NULL AND {names[-1]} IS NOT NULL", path))
     # The first half of a CRLF line end stays on whichever field ends the record, or stands alone on a blank line.
     filled = checked.where(rf"NOT (field_0 <=> '\r' AND concat_ws(',', {', '.join(names)}) = '\r')")
-    fields = (rf"IF(endswith({name}, '\r'), left({name}, length({name}) - 1), {name}) AS {name}" for name in names)
-    return headers, filled.selectExpr(*fields, *place)
+    return headers, filled.selectExpr(*(f"{_without_cr(name)} AS {name}" for name in names), *_PLACE)
+
+
+def _without_cr(text: str) -> str:
+    return rf"IF(endswith({text}, '\r'), left({text}, length({text}) - 1), {text})"
+
+
+def _fail_if_overlong(is_overlong: str, path: str) -> Column:
+    return F.assert_true(~F.expr(is_overlong), f"{path} has a record longer than its header").isNull()
+
+
+def _has_large_file(spark: SparkSession, path: str) -> bool:
+    if size_in_bytes(spark, path) <= MOST_BYTES_IN_TASK:
+        return False
+    return not spark.read.format("binaryFile").load(path).where(f"length > {MOST_BYTES_IN_TASK}").isEmpty()
+
+
+def _split_records(spark: SparkSession, path: str) -> DataFrame | None:
+    """The text of each record, with many tasks sharing every file. ``None`` if stray quotes rule that out.
+
+    Spark gives a file whose values may hold line breaks to a single task. Here it is read as lines
+    instead. A record that spans lines has an odd number of quotes on its first and last line and on
+    no other, so counting such lines tells which ones belong together.
+    """
+    lines = derive(spark.read.text(path, lineSep="\n"), **_PLACE, is_odd="""regexp_count(value, '"') % 2""")
+    sliced = with_slices(materialize(lines, "lines"), list(_PLACE))
+    counted = with_totals_ahead(sliced, ["source_file"], ["source_offset"], sums={"odd_ahead": "is_odd"})
+    lines = materialize(derive(counted, inside="odd_ahead % 2", stays_inside="(odd_ahead + is_odd) % 2"), "lines")
+    as_whole_record = """concat(repeat('"', int(inside)), value, repeat('"', int(stays_inside)))"""
+    is_regular = rf"{as_whole_record} RLIKE r'\A{_FIELD_PATTERN}(?:,{_FIELD_PATTERN})*+\r?\z'"
+    files = summarise(lines, ["source_file"], is_regular=f"every({is_regular}) AND sum(is_odd) % 2 = 0")
+    if not files.where("NOT is_regular").isEmpty():
+        log.warning("%s has stray or unclosed quotes, so each of its files is read by one task", path)
+        return None
+    pieces = derive(lines.where("inside + stays_inside > 0"), record="odd_ahead DIV 2")
+    joined = summarise(
+        pieces,
+        ["source_file", "record"],
+        source_offset="min(source_offset)",
+        value=r"array_join(sort_array(collect_list((source_offset, value))).value, '\n')",
+    )
+    return stack([lines.where("inside + stays_inside = 0"), joined]).select("value", *_PLACE)
+
+
+def _parse_records(texts: DataFrame, names: list[str], path: str) -> DataFrame:
+    filled = derive(texts, value=_without_cr("value")).where("value != ''")
+    schema = ", ".join(f"{name} string" for name in [*names, "surplus"])
+    fields = F.from_csv("value", schema, {"escape": '"'}).alias("fields")
+    headers = summarise(filled, ["source_file"], first="min(struct(source_offset, value))")
+    headers = materialize(headers.select("source_file", "first.*"), "headers")
+    if headers.select(fields).distinct().count() > 1:
+        raise ValueError(f"the parts of {path} have different headers")
+    records = filled.join(headers, list(_PLACE), "left_anti").select(F.inline(F.array(fields)), *_PLACE)
+    return records.where(_fail_if_overlong("surplus IS NOT NULL", path)).drop("surplus")

@@ -30,7 +30,7 @@ _MOST_BYTES_TO_SPREAD_PER_CORE = 4 << 20
 
 
 def read_tables(
-    spark: SparkSession, folder: str, needed: Iterable[str], *, expected: Iterable[str] = (), multiline: bool = True
+    spark: SparkSession, folder: str, needed: Iterable[str], *, expected: Iterable[str] = ()
 ) -> dict[str, DataFrame]:
     """The needed tables by name: declared columns under standard names, values still uncleaned.
 
@@ -49,17 +49,17 @@ def read_tables(
     for name in expected:
         if not found[name]:
             log.warning("%s is missing from %s; this run does not need it", TABLES[name].stem, folder)
-    reads = (partial(_read_table, spark, f"{folder}/{found[name]}", TABLES[name], multiline) for name in needed)
+    reads = (partial(_read_table, spark, f"{folder}/{found[name]}", TABLES[name]) for name in needed)
     return dict(zip(needed, together(spark, *reads)))
 
 
-def read_undeclared_table(spark: SparkSession, folder: str, stem: str, multiline: bool = True) -> DataFrame:
+def read_undeclared_table(spark: SparkSession, folder: str, stem: str) -> DataFrame:
     """A table of any layout, with all of its columns under standard names and its values uncleaned."""
     entries = set(list_names(spark, folder))
     name = next(filter(entries.__contains__, _file_names(Table(stem, stem, {}))), None)
     if not name:
         raise FileNotFoundError(f"{stem} is missing from {folder}")
-    headers, records = _read_fields(spark, f"{folder}/{name}", False, multiline)
+    headers, records = _read_fields(spark, f"{folder}/{name}")
     return records.select(*records.columns[: len(headers)]).toDF(*_standard_names(headers, f"{folder}/{name}"))
 
 
@@ -82,19 +82,21 @@ def _file_names(table: Table) -> tuple[str, ...]:
     return f"{table.stem}.csv", f"{table.stem}.xlsx", f"{table.stem}.parquet", f"{table.name}.parquet"
 
 
-def _read_table(spark: SparkSession, path: str, table: Table, multiline: bool) -> DataFrame:
-    rows = _declared_columns(*_read_fields(spark, path, "row_no" in table.types, multiline), table, path)
+def _read_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    rows = spark.read.parquet(path) if path.endswith(".parquet") else None
+    if rows is None or sorted(rows.columns) != sorted(table.types):
+        rows = _declared_columns(*_read_fields(spark, path), table, path)
     if path.endswith(".csv"):
         # A run scans a table several times, and text is slow to parse.
         rows = materialize(rows, table.name)
     return _spread(rows, path, table.spread_by) if table.spread_by else rows
 
 
-def _read_fields(spark: SparkSession, path: str, ordered: bool, multiline: bool) -> tuple[list[str], DataFrame]:
-    """The headers and the records as ``field_0``, ``field_1`` and so on, with their place if ``ordered``."""
+def _read_fields(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
+    """The headers, and the records as ``field_0``, ``field_1`` and so on with their place."""
     if path.endswith(".csv"):
-        return read_export(spark, path, ordered, multiline)
-    return _read_workbooks(spark, path) if path.endswith(".xlsx") else _read_parquet(spark, path, ordered)
+        return read_export(spark, path)
+    return _read_workbooks(spark, path) if path.endswith(".xlsx") else _read_parquet(spark, path)
 
 
 def _standard_names(headers: list[str], path: str) -> list[str]:
@@ -126,11 +128,9 @@ def _first_row_numbers(spark: SparkSession, path: str) -> DataFrame:
     return spark.createDataFrame(pa.table({"source_file": names, "first_row_no": starts}))
 
 
-def _read_parquet(spark: SparkSession, path: str, ordered: bool) -> tuple[list[str], DataFrame]:
+def _read_parquet(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
     rows = spark.read.parquet(path)
     fields = [f"field_{index}" for index in range(len(rows.columns))]
-    if not ordered or "row_no" in rows.columns:
-        return rows.columns, rows.toDF(*fields)
     placed = rows.select("*", "_metadata.file_name", "_metadata.row_index")
     return rows.columns, placed.toDF(*fields, "source_file", "source_offset")
 

@@ -37,7 +37,8 @@ class BatchTable:
 
     def _newest_first(self, before: int | None) -> Iterator[int]:
         numbers = (int(name[6:]) for name in list_names(self.spark, self.path) if name.startswith("batch="))
-        return (batch for batch in sorted(numbers, reverse=True) if (before is None or batch < before) and self.has(batch))
+        wanted = (batch for batch in numbers if before is None or batch < before)
+        return filter(self.has, sorted(wanted, reverse=True))
 
     def last_batch(self, before: int | None = None) -> int | None:
         return next(self._newest_first(before), None)

@@ -10,7 +10,7 @@ from dueline.functions.text import clean_text
 from dueline.operators.cleaning import clean_table
 from dueline.operators.relational import derive, flag_matches, per_key, stack, summarise
 from dueline.operators.routing import LINE, routed_lines
-from dueline.operators.slices import slice_number, with_totals_ahead
+from dueline.operators.slices import with_slices, with_totals_ahead
 from dueline.sources.schemas import TABLES
 from dueline.sources.stored import BatchTable, KeyedTable
 from dueline.sources.workspace import materialize, together
@@ -24,7 +24,7 @@ def clean_lines(arrivals: DataFrame, *keep: str) -> DataFrame:
 
 
 class OrderIntake(StreamJob):
-    """Judges each arriving row against the master data, and appends it to ``accepted`` or ``quarantine``."""
+    """Checks each arriving row against the master data, and appends it to ``accepted`` or ``quarantine``."""
 
     def __init__(self, spark: SparkSession, folder: str, factory: Factory):
         super().__init__(spark, folder)
@@ -46,11 +46,11 @@ class OrderIntake(StreamJob):
                          WHEN NOT has_route THEN 'no_route'
                          WHEN has_request AND cr_duedate IS NULL THEN 'bad_date'
                          ELSE 'accepted' END AS status"""
-        judged = materialize(rows.selectExpr("row_no", *LINE, "cr_duedate", "plant_id", status), "judged")
+        checked = materialize(rows.selectExpr("row_no", *LINE, "cr_duedate", "plant_id", status), "checked")
         together(
             self.spark,
-            lambda: self.accepted.write(batch, judged.where("status = 'accepted'")),
-            lambda: self.quarantine.write(batch, judged.where("status != 'accepted'")),
+            lambda: self.accepted.write(batch, checked.where("status = 'accepted'")),
+            lambda: self.quarantine.write(batch, checked.where("status != 'accepted'")),
         )
 
     def result(self) -> DataFrame | None:
@@ -73,7 +73,7 @@ class LateEntries(StreamJob):
     def store(self, rows: DataFrame, batch: int) -> None:
         stored = self.counts.latest(batch)
         seen = None if stored is None else summarise(stored, [], micros="max(latest_entry)").first().micros
-        rows = derive(rows, entry="unix_micros(entry_timestamp)").withColumn("slice", slice_number(rows, ["row_no"]))
+        rows = with_slices(derive(rows, entry="unix_micros(entry_timestamp)"), ["row_no"])
         lagged = derive(
             with_totals_ahead(rows, [], ["row_no"], maxima={"latest_ahead": "entry"}),
             lag_micros=f"greatest(entry, latest_ahead, {'NULL' if seen is None else seen}) - entry",
@@ -100,7 +100,7 @@ class LateEntries(StreamJob):
 
     def result(self) -> DataFrame | None:
         counts = self.counts.latest()
-        return counts and counts.drop("latest_entry")
+        return None if counts is None else counts.drop("latest_entry")
 
 
 class LatestLines(StreamJob):
@@ -170,4 +170,4 @@ class AllocationMatch(StreamJob):
 
     def result(self) -> DataFrame | None:
         statuses = self.statuses.current()
-        return statuses and statuses.select("row_no", *LINE, "batches", "order_remaining", "status")
+        return None if statuses is None else statuses.select("row_no", *LINE, "batches", "order_remaining", "status")

@@ -118,7 +118,8 @@ class LoadWindows(StreamJob):
         windows = derive(steps, first_step=f"explode(sequence(step - {self.steps - 1}, step))")
         windows = derive(windows, window_start=f"timestamp_seconds(first_step * {self.step_seconds})")
         stored = self.totals.current(batch, windows.select(*self._WINDOW))
-        self.totals.upsert(batch, summarise(stack([windows, stored]), self._WINDOW, **{name: f"sum({name})" for name in sums}))
+        totals = summarise(stack([windows, stored]), self._WINDOW, **{name: f"sum({name})" for name in sums})
+        self.totals.upsert(batch, totals)
 
     def result(self) -> DataFrame | None:
         return self.totals.current()

@@ -48,11 +48,13 @@ class SiteRequotes(StreamJob):
             lambda: self.summaries.upsert(batch, self._summarise(rows, blocks, quoted, problems, batch)),
         )
 
-    def _summarise(self, files: DataFrame, blocks: DataFrame, quoted: DataFrame, problems: DataFrame, batch: int) -> DataFrame:
+    def _summarise(
+        self, files: DataFrame, blocks: DataFrame, quoted: DataFrame, problems: DataFrame, batch: int
+    ) -> DataFrame:
         earlier = self.summaries.current(batch, summarise(files, SITE))
         facts = [
             files.selectExpr(*SITE, "1L AS files_received"),
-            earlier and earlier.select(*SITE, "files_received"),
+            None if earlier is None else earlier.select(*SITE, "files_received"),
             file_summaries(blocks).selectExpr(*SITE, "fault IS NULL AS is_loaded"),
             problems.select(*SITE, "problem"),
             quoted.select(*SITE, "order_id", "cr_duedate", "due_date"),

@@ -104,7 +104,8 @@ def awkward(seed: int = 7, orders: int = 70) -> Tables:
         horizons = pick([2, 9, 30, None]), pick([4, 20, 60, None])
         place = pick([1, 1, 2, None]), pick([1, 2, None]), pick([1, 2, 3, None])
         residual = pick([0, 0.25, 0.5, None])
-        tables["master_ccr"].append((resource, code, "A, \"b\"\nc", pick([480, 960, 0, None]), 8, *horizons, residual, *place))
+        capacity = pick([480, 960, 0, None])
+        tables["master_ccr"].append((resource, code, 'A, "b"\nc', capacity, 8, *horizons, residual, *place))
         for item_type in range(1, 5):
             touch_time = rarely(pick([0.25, 0.5, 1, 2]), 0, None, float("nan"), share=0.3 if resource > 6 else 0)
             tables["map_ccr_itemtype"].append((item_type, resource, touch_time))
@@ -134,7 +135,8 @@ def awkward(seed: int = 7, orders: int = 70) -> Tables:
                 tables["order_allocation"].append((order, f"{item} ", plants[plant], remaining))
             for _ in range(pick([1, 1, 1, 1, 2])):
                 row_no += pick([1, 1, 50])
-                entered = start + timedelta(hours=11 * number - rarely(0, 24, 35, 400, share=0.2), microseconds=pick([0, 7]))
+                hours = 11 * number - rarely(0, 24, 35, 400, share=0.2)
+                entered = start + timedelta(hours=hours, microseconds=pick([0, 7]))
                 line = rarely((f"\t{order}", item), (None, item), (order, "null"), share=faults)
                 rank = rarely(number // 2, None, 1, 99, share=0.2)
                 sequenced = pick(requests), rank, rarely(plant, 4, 9, None, share=faults), row_no, rarely(entered, None)
@@ -148,4 +150,6 @@ def awkward(seed: int = 7, orders: int = 70) -> Tables:
     tables["order_data"] += [(None, "FG-1", 5, 1, 1, 2), ("SO-1", None, 5, 1, 2, 2), ("SO-UNSENT", "FG-2", 5, 1, 3, 2)]
     tables["order_allocation"] += [(None, "FG-1", "P1", 5), ("SO-GONE", "FG-1", "P9", 5), ("SO-1", "FG-1", None, 5)]
     unique = ("master_plant", "master_ccr", "sequenced_orders")
-    return {name: chance.sample(rows, len(rows)) if name in unique else with_repeats(rows) for name, rows in tables.items()}
+    return {
+        name: chance.sample(rows, len(rows)) if name in unique else with_repeats(rows) for name, rows in tables.items()
+    }

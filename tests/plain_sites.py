@@ -56,7 +56,8 @@ def _workbook(content: bytes) -> list[list[str]]:
 
     shared = [text_of(inner) for _, inner in elements("si", parts.get("sharedStrings.xml", ""))]
     formats = [style["numFmtId"] for style, _ in elements("xf", elements("cellXfs", parts["styles.xml"])[0][1])]
-    targets = {link["Id"]: Path(link["Target"]).name for link, _ in elements("Relationship", parts["workbook.xml.rels"])}
+    links = elements("Relationship", parts["workbook.xml.rels"])
+    targets = {link["Id"]: Path(link["Target"]).name for link, _ in links}
     sheet = parts[targets[elements("sheet", parts["workbook.xml"])[0][0]["r:id"]]]
     rows = [{cell["r"][0]: value(cell, xml) for cell, xml in elements("c", row)} for _, row in elements("row", sheet)]
     return [[row.get(letter, "") for letter in rows[0]] for row in rows if any(row.values())]
@@ -143,7 +144,8 @@ class PlainSites:
             if file and file.headers:
                 yield site, table.stem, "loaded", file.id, file.name, file.length, len(file.headers)
             else:
-                yield site, table.stem, "unreadable" if file else "missing", file and file.id, file and file.name, None, None
+                found = ("unreadable", file.id, file.name) if file else ("missing", None, None)
+                yield site, table.stem, *found, None, None
 
     def required_columns_check(self):
         for site, table, file in self.chosen:
@@ -170,7 +172,8 @@ class PlainSites:
         for file in self.files:
             for index in (index for index, kind in enumerate(file.types) if kind == "string"):
                 texts = list(filter(None, map(_clean, file.columns[index])))
-                alike = sum(bool(re.fullmatch("[0-9]+", text.replace(".", "", 1).replace("-", "", 1))) for text in texts)
+                digits = (text.replace(".", "", 1).replace("-", "", 1) for text in texts)
+                alike = sum(text.isascii() and text.isdigit() for text in digits)
                 converted = 5 * alike > 4 * file.length
                 lost = sum(not _DECIMAL(text) for text in texts) if converted else 0
                 yield file.id, index + 1, file.names[index], file.length, alike, converted, lost
@@ -180,7 +183,9 @@ class PlainSites:
         for file in sorted(self.files, key=lambda file: file.age):
             if Path(file.name).stem == "OrderData" and all(file.names.count(name) == 1 for name in columns):
                 records = zip(*(map(_clean, file.column(name)) for name in columns))
-                held = {(file.site, *line): (_number(amount, "double"), file.id) for *line, amount in records if all(line)}
+                held = {
+                    (file.site, *line): (_number(amount, "double"), file.id) for *line, amount in records if all(line)
+                }
                 lines |= held
                 times.update(held.keys())
                 newest[file.site] = file.id

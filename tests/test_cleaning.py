@@ -39,8 +39,8 @@ def test_markers_count_only_unpadded_but_blank_words_always(spark):
 
 
 def test_numbers_must_be_spelled_out_in_full(spark):
-    integers = {"007": 7, "+8": 8, "-9223372036854775808": -(2**63), "9223372036854775808": None, "1.0": None, "1L": None}
-    doubles = {"1.": 1.0, ".5": 0.5, "-2E3": -2000.0, "12D": None, "1,5": None, "Infinity": None, "1e999": None, ".": None}
+    integers = {"007": 7, "+8": 8, str(-(2**63)): -(2**63), str(2**63): None, "1.0": None, "1L": None}
+    doubles = {"1.": 1.0, ".5": 0.5, "-2E3": -2000.0} | dict.fromkeys(["12D", "1,5", "Infinity", "1e999", "."])
     assert evaluate(spark, parse_integer("value"), integers) == integers
     assert evaluate(spark, parse_double("value"), doubles) == doubles
     stored = [1.5, float("nan"), float("-inf")]
@@ -50,7 +50,7 @@ def test_numbers_must_be_spelled_out_in_full(spark):
 def test_dates_are_day_first_unless_iso(spark):
     april_third = date(2025, 4, 3)
     cases = {
-        "03-04-2025": april_third, "3/4/2025": april_third, "2025-04-03": april_third, "\xa03-4-2025 7:05\n": april_third,
+        **dict.fromkeys(["03-04-2025", "3/4/2025", "2025-04-03", "\xa03-4-2025 7:05\n"], april_third),
         "31-02-2025": None, "3-4/2025": None, "3-4-25": None, "2025-4-3": None, "3-4-2025 24:00": None,
         "3-4-2025T07:05": None, "1-1-0000": None, "2025": None, "45750": None, "3-4-2025\nsoon": None, "": None,
     }

@@ -43,7 +43,8 @@ def test_every_listed_or_needed_pair_gets_a_usable_prediction(spark, awkward):
 
 def test_a_value_never_moves_its_own_prediction(spark):
     def predictions(outlier):
-        rows = spark.range(200).selectExpr("id", "nullif(id % 4, 0) AS kind", f"IF(id = 9, {outlier}D, id % 4) AS value")
+        value = f"IF(id = 9, {outlier}D, id % 4) AS value"
+        rows = spark.range(200).selectExpr("id", "nullif(id % 4, 0) AS kind", value)
         return dict(rows_of(predict_out_of_fold(rows, ["id"], ["kind"], "value").select("id", "prediction")))
 
     usual, disturbed = predictions(1), predictions(1_000)
@@ -65,7 +66,8 @@ def test_families_are_tight_stable_and_measured_from_their_means(spark, medium,
     assert (items.distance <= distances.min(axis=1) + 1e-6).mean() >= 0.95
     assert (items.distance**2).sum() <= 0.6 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
     assert spark.read.parquet(f"{tmp_path}/family_profiles").count() == len(means)
-    assert dict(rows_of(learning.cluster_product_families(spark, medium).select("item_id", "family"))) == items.family.to_dict()
+    rerun = learning.cluster_product_families(spark, medium)
+    assert dict(rows_of(rerun.select("item_id", "family"))) == items.family.to_dict()
 
 
 def test_the_forecast_beats_repeating_last_week(spark, medium, tmp_path):

@@ -6,7 +6,7 @@ import logging
 import pytest
 
 from dueline.__main__ import main
-from dueline.factory import Factory, load_factory
+from dueline.factory import load_factory
 from dueline.plain_sql import statement
 from dueline.plans.capacity import resource_dispatch_list
 from dueline.plans.quote_run import QuoteRules, read_quote_file, run_quotes
@@ -14,6 +14,7 @@ from dueline.plans.quotes import quote_due_dates_bom
 from dueline.plans.route_checks import route_mismatch_split, unmapped_item_quarantine
 from dueline.plans.snapshots import SNAPSHOTS, every_copy
 from dueline.plans.stages import BOM_LOAD_COLUMNS, queue_listing
+from dueline.sources import csv_tables
 from dueline.sources.exports import export_tables
 from dueline.sources.folders import read_tables
 from dueline.sources.schemas import ALLOCATION_TABLES, TABLES
@@ -113,23 +114,49 @@ def test_a_broken_table_is_named(spark, tmp_path, name, content, message):
         read_tables(spark, write_files({name: content}, tmp_path), ["fol_data"])
 
 
-def test_export_dialects(spark, tmp_path):
-    content = b'\xef\xbb\xbf" Item \ncode ",Item-Type-Id,note\r\n"a\r\nb",1,"x"\r\n\r\n"c""\\",2\r\n#d\r\n 007 ,"4"\nNA,5.5,'
-    factory = load_factory(spark, write_files({"Master_Item.csv": content}, tmp_path), ["master_item"])
-    assert_same_rows(factory["master_item"], [("a\r\nb", 1), ('c"\\', 2), ("#d", None), ("007", 4), (None, None)])
+@pytest.fixture(params=["one_task_per_file", "many_tasks_per_file"])
+def reader(request, spark, monkeypatch):
+    """A session that cuts files into tiny splits, for both ways of reading CSV."""
+    if request.param == "many_tasks_per_file":
+        monkeypatch.setattr(csv_tables, "MOST_BYTES_IN_TASK", 10)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 2_000)
+    session.conf.set("spark.sql.files.openCostInBytes", 1)
+    return session
+
+
+def test_stray_quotes_are_ordinary_characters(reader, tmp_path):
+    folder = write_files({"Master_Item.csv": b'item_code,item_type_id\npipe 5",1\nrod,2\npipe 7",3\n'}, tmp_path)
+    items = load_factory(reader, folder, ["master_item"])["master_item"]
+    assert_same_rows(items, [('pipe 5"', 1), ("rod", 2), ('pipe 7"', 3)])
+
 
+def test_parts_must_agree_with_their_header(reader, tmp_path):
+    header = b"ccr_id,fol_in_days\n"
+    for case, part in enumerate([header + b"1,2,5\n", b"fol_in_days,ccr_id\n1,2\n"]):
+        write_files({"a.csv": header + b"1,2\n", "b.csv": part}, tmp_path / f"{case}/FOL_Data.csv")
+        with pytest.raises(Exception, match="header"):
+            read_tables(reader, f"{tmp_path}/{case}", ["fol_data"])
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_records_are_numbered_by_file_name_then_place(spark, tmp_path, multiline):
+
+def test_export_dialects(reader, tmp_path):
+    header = b'\xef\xbb\xbf" Item \ncode ",Item-Type-Id,note\r\n'
+    content = header + b'"a\r\n\nb",1,"x"\r\n\r\n"c""\\",2\r\n#d\r\n 007 ,"4"\nNA,5.5,'
+    factory = load_factory(reader, write_files({"Master_Item.csv": content}, tmp_path), ["master_item"])
+    assert_same_rows(factory["master_item"], [("a\r\n\nb", 1), ('c"\\', 2), ("#d", None), ("007", 4), (None, None)])
+
+
+def test_records_are_numbered_by_file_name_then_place(reader, tmp_path):
+    item = 'A,\n"B"\n\nC'
     sizes = {"a part.csv": range(5), "b.csv": range(5, 900), "c.csv": range(0), "d.csv": range(900, 1000)}
-    parts = {name: csv_bytes([SEQUENCED_HEADER, *(("SO", "A", "", no, 1) for no in nos)]) for name, nos in sizes.items()}
+    parts = {
+        name: csv_bytes([SEQUENCED_HEADER, *(("SO", item, "", number, 1) for number in numbers)])
+        for name, numbers in sizes.items()
+    }
     write_files(parts, tmp_path / "Sequenced_Orders.csv")
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", 2_000)
-    session.conf.set("spark.sql.files.openCostInBytes", 1)
-    raw = read_tables(session, str(tmp_path), ["sequenced_orders"], multiline=multiline)
-    numbered = dict(rows_of(Factory.from_raw(raw).select("sequenced_orders", "row_no", "seq")))
-    assert [numbered[row_no] for row_no in sorted(numbered)] == list(range(1000))
+    factory = load_factory(reader, str(tmp_path), ["sequenced_orders"])
+    numbered = {row[0]: row[1:] for row in rows_of(factory.select("sequenced_orders", "row_no", "item_id", "seq"))}
+    assert [numbered[row_no] for row_no in sorted(numbered)] == [(item, number) for number in range(1000)]
 
 
 def test_exported_tables_read_back_the_same(spark, awkward, tmp_path):

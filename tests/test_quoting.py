@@ -39,7 +39,8 @@ def queue_values(factory, **rules):
 
 def promises(factory, **rules):
     quoted = quote_factory(factory, QuoteRules(**rules), PLANNING_DAY)
-    return sorted(rows_of(quoted.select("order_id", "ccr_code_with_max_fol", "fol_duedate", "buffer_duedate", "due_date")))
+    dates = ("fol_duedate", "buffer_duedate", "due_date")
+    return sorted(rows_of(quoted.select("order_id", "ccr_code_with_max_fol", *dates)))
 
 
 def test_quotes_from_pending_quantities(changed):

@@ -64,7 +64,8 @@ def test_the_backlog_rolls_once_per_day(spark, workshop, tmp_path):
 
 
 def promises(spark, *lines):
-    return spark.createDataFrame([(order, "A", due) for order, due in lines], "order_id string, item_id string, due_date date")
+    rows = [(order, "A", due) for order, due in lines]
+    return spark.createDataFrame(rows, "order_id string, item_id string, due_date date")
 
 
 def test_the_published_table_is_the_old_run_or_the_new_one(spark, tmp_path):
@@ -85,7 +86,8 @@ def test_a_line_that_returns_starts_a_new_version(spark, tmp_path):
     history = stored_runs.QuoteHistory(spark, str(tmp_path))
     for day, lines in {1: [("SO1", None)], 2: [("SO1", None)], 3: [], 5: [("SO1", None)]}.items():
         history.apply(october(day), promises(spark, *lines))
-    assert_same_rows(history.versions(), [("SO1", "A", 1, None, october(1), october(3)), ("SO1", "A", 2, None, october(5), None)])
+    expected = [("SO1", "A", 1, None, october(1), october(3)), ("SO1", "A", 2, None, october(5), None)]
+    assert_same_rows(history.versions(), expected)
     with pytest.raises(ValueError, match="already holds"):
         history.apply(october(4), promises(spark))
 

@@ -50,7 +50,8 @@ def test_scans_read_only_the_columns_they_need(spark, workshop, capsys):
 def test_a_hot_key_is_split_even_between_two_aggregates(cluster, capsys):
     assert cluster.conf.get(SPLIT_HOT_KEYS) == "true"
     rows = cluster.range(0, 60_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id) AS code", "hash(id) AS value")
-    totals = summarise(flag_matches(rows, rows.where("value > 0"), ["code"], "found"), ["code", "found"], total="sum(value)")
+    flagged = flag_matches(rows, rows.where("value > 0"), ["code"], "found")
+    totals = summarise(flagged, ["code", "found"], total="sum(value)")
     assert len(totals.collect()) == 40_001
     assert "skew=true" in plan_of(totals, capsys)
 

@@ -36,7 +36,8 @@ def accepted_one_by_one(folder):
     minutes = dict(fetch(folder, "ccr_id, backlog_minutes", "opening_minutes"))
     limits = dict(fetch(folder, "ccr_id, coalesce(fol_horizon * 1440, 'inf')", "opening_minutes"))
     first_rows, demands, decided = {}, defaultdict(Counter), []
-    for order, row_no, resource, load in fetch(folder, "order_id, row_no, ccr_id, orderload_on_ccr", "bom_loads", "ORDER BY 2"):
+    loads = fetch(folder, "order_id, row_no, ccr_id, orderload_on_ccr", "bom_loads", "ORDER BY row_no")
+    for order, row_no, resource, load in loads:
         first_rows.setdefault(order, row_no)
         if load and load > 0:
             demands[order][resource] += load

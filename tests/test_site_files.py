@@ -84,7 +84,7 @@ def test_workbook_cells_and_quarantine(spark, tmp_path):
         (3, 1, " a ", None), (3, 2, "rich", None),
         (4, 1, " a ", None), (4, 2, "rich", "1899-12-31 00:00:00"),
     ]
-    assert sorted(rows_of(spark.read.parquet(f"{tmp_path}/quarantined_xlsx_files").select("file_id"))) == [(2,), (3,), (4,)]
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/quarantined_xlsx_files").select("file_id"), [(2,), (3,), (4,)])
 
 
 def test_types_are_inferred_from_all_values_and_then_applied(spark, tmp_path):
@@ -115,7 +115,10 @@ def test_types_are_inferred_from_all_values_and_then_applied(spark, tmp_path):
 
 def test_a_majority_must_be_strictly_above_the_threshold(spark, tmp_path):
     columns = [["1", "2", "3", "4", "x"], ["1", " 2.5", "-3", "4-", "5", "NaT"], ["1.2.3", "--1", "-", "+1", "1e3", ""]]
-    files = {f"{no}.csv": csv_bytes([["lot", "n"], *([value, 1] for value in values)]) for no, values in enumerate(columns)}
+    files = {
+        f"{number}.csv": csv_bytes([["lot", "n"], *([value, 1] for value in values)])
+        for number, values in enumerate(columns)
+    }
     folder = one_site(tmp_path, files)
     assert_same_rows(
         site_files.infer_majority_numeric(spark, folder, str(tmp_path)),
@@ -138,7 +141,7 @@ def untidy_sites(tmp_path):
         ("south", "Master_Item.csv", 2, sound["Master_Item.csv"]),
         ("south", "route_details.csv", 9, sound["Route_Details.csv"]),
         ("west", "notes.txt", 1, b"nothing yet"),
-        *site("south", {name: data for name, data in sound.items() if not name.startswith(("FOL", "Master_Item", "Route"))}),
+        *site("south", {name: sound[name] for name in sound if not name.startswith(("FOL", "Master_Item", "Route"))}),
         *site("north", sound),
     ]
     return write_deliveries(deliveries, tmp_path / "input")

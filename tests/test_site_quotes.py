@@ -4,7 +4,8 @@ import pytest
 
 from dueline.operators.sequencing import SEQUENCERS, rank_by
 from dueline.plain_sql import statement
-from dueline.plans.site_quotes import SiteResults, quote_clients, quote_site_folders
+from dueline.plans.client_quotes import quote_clients
+from dueline.plans.site_quotes import SiteResults, quote_site_folders
 from dueline.sources.folders import read_delivered_files
 from dueline.sources.schemas import DELIVERED_FILES
 from dueline.streaming.replay import replay
@@ -65,7 +66,7 @@ def test_each_client_is_queued_in_the_order_of_its_own_script(spark, tmp_path, p
     ]
     quoted = quote_clients(
         read_delivered_files(spark, write_deliveries(deliveries, tmp_path / "input")),
-        spark.createDataFrame([(name, *profile) for name, profile in clients.items()], ["folder", "sequencer", "custom_input"]),
+        spark.createDataFrame([(name, *clients[name]) for name in clients], ["folder", "sequencer", "custom_input"]),
         str(tmp_path),
         {**SEQUENCERS, "last_first": rank_by("-row_no")},
     )
