@@ -57,6 +57,8 @@ class Factory:
         return self.replace(sequenced_orders=sequenced, **narrowed)
 
 
-def load_factory(spark: SparkSession, folder: str, needed: Iterable[str] = TABLES) -> Factory:
-    """Read and clean the needed tables of an input folder."""
-    return Factory.from_raw(read_tables(spark, folder, needed))
+def load_factory(
+    spark: SparkSession, folder: str, needed: Iterable[str] = TABLES, expected: Iterable[str] = ()
+) -> Factory:
+    """Read and clean the needed tables of an input folder. Missing tables that are merely expected are logged."""
+    return Factory(read_tables(spark, folder, needed, expected=expected, clean=True))

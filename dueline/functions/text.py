@@ -33,9 +33,8 @@ def one_of(words: Iterable[str]) -> str:
 
 
 def _is_unpadded(text: str) -> str:
-    """A byte test that spares nearly all values the Unicode trim, which costs ten times as much."""
-    last_byte = f"substring(binary({text}), -1, 1)"
-    return f"{text} >= '!' AND {text} < '~' AND {last_byte} >= X'21' AND {last_byte} < X'7E'"
+    """A test for unpadded ASCII that spares nearly all values the Unicode trim, which costs ten times as much."""
+    return f"{text} >= '!' AND length({text}) = octet_length({text}) AND substring(binary({text}), -1) >= X'21'"
 
 
 def strip(text: str) -> str:
@@ -46,7 +45,8 @@ def strip(text: str) -> str:
 def clean_text(text: str) -> str:
     """The text stripped, or null where it stands for a missing value."""
     stripped = f"btrim({text}, '{WHITE_SPACE}')"
-    return f"""CASE WHEN {text} IN {one_of(dict.fromkeys(MISSING_MARKERS + BLANK_WORDS))} THEN NULL
+    missing = dict.fromkeys(MISSING_MARKERS + BLANK_WORDS)
+    return f"""CASE WHEN octet_length({text}) <= {max(map(len, missing))} AND {text} IN {one_of(missing)} THEN NULL
                     WHEN {_is_unpadded(text)} THEN {text}
                     WHEN {stripped} NOT IN {one_of(BLANK_WORDS)} THEN {stripped} END"""
 

@@ -11,7 +11,7 @@ one, and then the two rules apply again to what is left. The result is exactly t
 
 from __future__ import annotations
 
-from itertools import accumulate, count, groupby
+from itertools import accumulate, count, dropwhile, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -47,16 +47,16 @@ def _accepted_demands(waiting: DataFrame) -> DataFrame:
     for wave in count():
         hopeless = waiting.where(f"demand - room > {TOLERANCE}").select("first_row_no")
         waiting = materialize(waiting.join(hopeless, "first_row_no", "left_anti"), "waiting")
-        contested = _contested_slices(waiting)
+        contested = _next_block(waiting)
         if not contested:
             accepted.write(wave, waiting.select(*columns))
             return accepted.appended()
         first, last = contested
-        certain = waiting.where(f"slice < {first}").select(*columns)
-        block = _after(certain, waiting.where(f"slice BETWEEN {first} AND {last}"))
+        certain = waiting.where(f"first_row_no < {first}").select(*columns)
+        block = _after(certain, waiting.where(f"first_row_no BETWEEN {first} AND {last}"))
         decided = derive(block, wave=str(wave)).groupBy("wave").applyInArrow(_decide_block, certain.schema)
         accepted.write(wave, certain.unionByName(decided))
-        waiting = _after(accepted.batch(wave), waiting.where(f"slice > {last}"))
+        waiting = _after(accepted.batch(wave), waiting.where(f"first_row_no > {last}"))
 
 
 def _after(accepted: DataFrame, waiting: DataFrame) -> DataFrame:
@@ -65,20 +65,28 @@ def _after(accepted: DataFrame, waiting: DataFrame) -> DataFrame:
     return derive(waiting.join(used, "ccr_id", "left"), room="room - coalesce(used, 0D)").drop("used")
 
 
-def _contested_slices(waiting: DataFrame) -> tuple[int, int] | None:
-    """The first slice in which a resource could overflow, and the last that still fits in one block with it."""
+def _next_block(waiting: DataFrame) -> tuple[int, int] | None:
+    """The first and last order of a block that starts with the first slice in which a resource could overflow."""
     stretches = summarise(
         waiting,
         ["ccr_id", "slice"],
         demands="count(*)",
+        first="min(first_row_no)",
+        last="max(first_row_no)",
         overflows=f"sum(sum(demand)) OVER (PARTITION BY ccr_id ORDER BY slice) - max(room) > {TOLERANCE}",
     )
-    slices = sorted(summarise(stretches, ["slice"], demands="sum(demands)", overflows="any(overflows)").collect())
-    start = next((index for index, summary in enumerate(slices) if summary.overflows), None)
-    if start is None:
+    summaries = summarise(
+        stretches, ["slice"], demands="sum(demands)", first="min(first)", last="max(last)", overflows="any(overflows)"
+    )
+    slices = list(dropwhile(lambda summary: not summary.overflows, sorted(summaries.collect())))
+    if not slices:
         return None
-    fitting = sum(size <= DEMANDS_PER_BLOCK for size in accumulate(summary.demands for summary in slices[start:]))
-    return slices[start].slice, slices[start + max(fitting - 1, 0)].slice
+    fitting = sum(size <= DEMANDS_PER_BLOCK for size in accumulate(summary.demands for summary in slices))
+    if fitting:
+        return slices[0].first, slices[fitting - 1].last
+    part = f"percentile_approx(first_row_no, {DEMANDS_PER_BLOCK / slices[0].demands}D)"
+    (last,) = waiting.where(f"slice = {slices[0].slice}").selectExpr(part).first()
+    return slices[0].first, max(slices[0].first, last)
 
 
 def _decide_block(block: pa.Table) -> pa.Table:
@@ -91,6 +99,7 @@ def _decide_block(block: pa.Table) -> pa.Table:
         needs = list(rows)
         fits = all(demand - room[resource] <= TOLERANCE for _, resource, demand in needs)
         verdicts += [fits] * len(needs)
-        for _, resource, demand in needs if fits else ():
-            room[resource] -= demand
+        if fits:
+            for _, resource, demand in needs:
+                room[resource] -= demand
     return block.filter(verdicts).select(["first_row_no", "ccr_id", "demand"])

@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame
 from dueline.operators.loads import LOAD
 from dueline.operators.relational import derive, stack, summarise
 from dueline.operators.slices import with_slices, with_totals_ahead
-from dueline.sources.stored import BatchTable
-from dueline.sources.workspace import materialize, scratch_folder
+from dueline.sources.workspace import materialize
 
 MOST_JOBS_IN_TASK = 1_000_000
 
@@ -36,16 +35,16 @@ def assign_jobs(jobs: DataFrame, machines: DataFrame) -> DataFrame:
         numbered = materialize(derive(numbered, wave=f"ahead DIV {MOST_JOBS_IN_TASK}").drop("ahead"), "jobs", "wave")
         waves = [numbered.where(f"wave = {wave}").drop("wave") for wave in range(-(-longest // MOST_JOBS_IN_TASK))]
 
-    assigned = BatchTable(jobs.sparkSession, scratch_folder(jobs.sparkSession, "assigned"))
     schema = derive(jobs, assigned_ccr_id="bigint(NULL)", minutes="double(NULL)").schema
-    for number, wave in enumerate(waves):
-        if number:
-            worked = assigned.batch(number - 1).selectExpr("team", "assigned_ccr_id AS ccr_id", "minutes")
+    assigned = []
+    for wave in waves:
+        if assigned:
+            assigned[-1] = materialize(assigned[-1], "assigned")
+            worked = assigned[-1].selectExpr("team", "assigned_ccr_id AS ccr_id", "minutes")
             reached = summarise(stack([machines, worked]), ["team", "ccr_id"], minutes="max(minutes)")
             machines = materialize(reached, "machines")
-        teams = wave.groupBy("team").cogroup(machines.groupBy("team"))
-        assigned.write(number, teams.applyInArrow(_assign_wave, schema))
-    return assigned.appended().drop("minutes")
+        assigned.append(wave.groupBy("team").cogroup(machines.groupBy("team")).applyInArrow(_assign_wave, schema))
+    return stack(assigned).drop("minutes")
 
 
 def _assign_wave(jobs: pa.Table, machines: pa.Table) -> pa.Table:

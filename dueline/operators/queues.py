@@ -12,7 +12,7 @@ from dueline.functions.dates import MINUTES_PER_DAY
 from dueline.operators.copies import spell_out
 from dueline.operators.loads import LOAD, bom_loads
 from dueline.operators.relational import derive, summarise
-from dueline.operators.slices import over_rows_ahead, slice_number, with_totals_ahead
+from dueline.operators.slices import over_rows_ahead, partition_by_slice, with_slices, with_totals_ahead
 from dueline.sources.workspace import materialize
 
 # All that a queue needs of a load. A line's other columns rejoin it by row_no after the fan-out.
@@ -26,7 +26,8 @@ _BLANK = "double('NaN')"
 class Queues:
     """Loads in their queues.
 
-    ``rows`` gives each load the queue value at its first and last copy, ``first_fol`` and ``last_fol``.
+    ``rows`` gives each load the queue value at its first and last copy, ``first_fol`` and ``last_fol``,
+    which grows by ``fol_per_copy`` in between.
     ``run`` names the columns that tell independent runs apart. ``closing`` holds each queue's last
     value as ``closing_fol``, where a later run can go on from it.
     """
@@ -78,12 +79,15 @@ def queue_behind_backlog(
         loads.join(factory["fol_data"], factory.key("ccr_id"), "left"),
         orderload_on_ccr=f"coalesce({load}, {gap})",
         backlog=f"coalesce(fol_in_days * {MINUTES_PER_DAY}, {gap})",
-    ).withColumn("slice", slice_number(sequenced, [*run, *priority, "row_no"]))
+    )
+    # Without a priority, all variants keep the file order and can share their slices.
+    sliced = partition_by_slice(loads, [*(run if priority else factory.scope), *priority, "row_no"], like=sequenced)
 
-    queue = [*run, "ccr_id"]
+    queue = ["ccr_id", *run]
     carried = list(dict.fromkeys([*run, *QUEUED_COLUMNS, *keep]))
-    stretches = materialize(_scan_stretches(loads, queue, priority, carried), "queues")
-    starts = _stretch_starts(stretches, queue, resume_from)
+    stretches = materialize(_scan_stretches(sliced, queue, priority, carried), "queues")
+    # Stored, the starts have a known size. If it is small they are broadcast, and the loads stay where they are.
+    starts = materialize(_stretch_starts(stretches, queue, resume_from), "starts")
     rows = stretches.join(starts.drop("stretch_end"), [*queue, "slice"]).selectExpr(
         *carried,
         "slice",
@@ -105,13 +109,10 @@ def _scan_stretches(loads: DataFrame, queue: list[str], priority: Sequence[str],
 
     That first copy is left out of the sums, as only the whole queue can tell whether it counts.
     """
-    stretch = ["slice", *queue]
+    stretch = [*queue, "slice"]
     order = [f"{value} NULLS LAST" for value in (*priority, "row_no", "route_id", LOAD, "backlog")]
     minutes = f"coalesce({LOAD}, {_BLANK})"
-    placed = derive(
-        loads.repartition("slice"),
-        place=f"row_number() OVER (PARTITION BY {', '.join(stretch)} ORDER BY {', '.join(order)})",
-    )
+    placed = derive(loads, place=f"row_number() OVER (PARTITION BY {', '.join(stretch)} ORDER BY {', '.join(order)})")
     added = f"CASE WHEN place > 1 THEN {minutes} * copies WHEN copies > 1 THEN {minutes} * (copies - 1) ELSE 0D END"
     return derive(placed, added=added).selectExpr(
         *carried,
@@ -153,10 +154,10 @@ def queue_from_empty(
     """Queue the loads per resource code without a backlog: each waits for the known loads ahead of it."""
     if gaps_as_zero:
         loads = loads.fillna({LOAD: 0.0})
-    slices = slice_number(factory["sequenced_orders"], [*factory.scope, *priority, "row_no"])
     ranks = {f"rank_{no}": value for no, value in enumerate(priority)}
     carried = dict.fromkeys([*factory.scope, *QUEUED_COLUMNS, *keep, *ranks])
-    sliced = materialize(derive(loads, **ranks).select(*carried, slices.alias("slice")), "queues")
+    stored = materialize(derive(loads, **ranks).select(*carried), "queues")
+    sliced = with_slices(stored, [*factory.scope, *ranks, "row_no"])
     order = [*ranks, "row_no", "route_id", "ccr_id", LOAD]
     rows = derive(
         with_totals_ahead(sliced, factory.key("ccr_code"), order, sums={"first_fol": f"{LOAD} * copies"}),

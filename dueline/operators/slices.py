@@ -9,22 +9,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dueline.operators.relational import derive, join_groups, summarise
 from dueline.session import shuffle_width
+from dueline.sources.workspace import materialize
 
-SMALLEST_SLICE = 250
-_SAMPLES_PER_SLICE = 4
+SMALLEST_SLICE = 2_000
+_SAMPLES_PER_SLICE = 8
 _SAMPLES_PER_TASK = 64
-_MOST_SAMPLES = 1 << 17
-
-
-def sort_key(order: Sequence[str]) -> list[str]:
-    """Values that sort like the given ones, ascending with nulls last. The last one is never null."""
-    *nullable, last = order
-    return [*(part for value in nullable for part in (f"isnull({value})", value)), last]
+_MOST_SAMPLES = 1 << 18
 
 
 def over_rows_ahead(partition: Sequence[str], order: Sequence[str]) -> str:
@@ -33,32 +28,49 @@ def over_rows_ahead(partition: Sequence[str], order: Sequence[str]) -> str:
     return f"OVER ({partition_by} ORDER BY {', '.join(order)} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 
 
-def slice_number(rows: DataFrame, order: Sequence[str]) -> Column:
-    """A number that never falls along the order, is equal for tied rows and cuts these rows evenly.
+def with_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add ``slice``, a number that never falls along the order, is equal for tied rows and cuts the rows evenly.
 
-    It applies to any table with the order's columns. The cuts come from a bounded sample of keys,
-    drawn by hash so that every run draws the same. They decide where work is done, never its result.
+    ``order`` holds SQL values that ascend with nulls last; the last one is never null. The cuts
+    decide where work is done, never its result.
     """
-    parts = sort_key(order)
-    key = f"struct({', '.join(f'{part} AS part_{no}' for no, part in enumerate(parts))})" if parts[1:] else parts[0]
-    lots = min(_SAMPLES_PER_TASK * shuffle_width(rows.sparkSession), _MOST_SAMPLES)
-    keys = rows.selectExpr(f"{key} AS cut").selectExpr("cut", "xxhash64(cut) AS draw", f"pmod(draw, {lots}) AS lot")
-    samples = summarise(keys, ["lot"], text="to_json(array(min_by(cut, draw)))", size="count(*)").collect()
-    row_count = sum(sample.size for sample in samples)
-    spacing = max(_SAMPLES_PER_SLICE, len(samples) * SMALLEST_SLICE // max(row_count, 1))
-    listed = F.lit(f"[{','.join(sample.text for sample in samples)}]")
-    ordered = F.sort_array(F.flatten(F.from_json(listed, f"array<array<{keys.schema[0].dataType.simpleString()}>>")))
+    return _sliced(rows, order, rows)[0]
 
-    def search(passed: Column, stride: Column) -> Column:
-        reached = passed + stride
-        return F.when(F.expr(key) >= F.get(ordered, reached), reached).otherwise(passed)
 
-    strides = [str(spacing << power) for power in range((len(samples) // spacing).bit_length() or 1)]
-    return F.aggregate(F.expr(f"array({', '.join(reversed(strides))})"), F.lit(0), search)
+def partition_by_slice(rows: DataFrame, order: Sequence[str], like: DataFrame) -> DataFrame:
+    """As :func:`with_slices`, dealing the slices out to tasks in turn.
 
+    The cuts come from ``like``, a table that is cheaper to read and spread alike along the order.
+    """
+    sliced, slices = _sliced(rows, order, like)
+    return sliced.repartitionById(min(slices, shuffle_width(rows.sparkSession)), "slice")
 
-def with_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    return rows.withColumn("slice", slice_number(rows, order))
+
+def _sliced(rows: DataFrame, order: Sequence[str], like: DataFrame) -> tuple[DataFrame, int]:
+    """The rows with their slice, and the number of slices. The binary search is unrolled to stay in generated code."""
+    *nullable, last = order
+    parts = [*(part for value in nullable for part in (f"isnull({value})", value)), last]
+    key = f"struct({', '.join(f'{part} AS part_{no}' for no, part in enumerate(parts))})" if nullable else last
+    keys = like.selectExpr(f"{key} AS cut")
+    texts, key_type = _draw_cuts(keys), dict(keys.dtypes)["cut"]
+    cuts = F.flatten(F.from_json(F.lit(f"[{','.join(texts)}]"), f"array<array<{key_type}>>"))
+    slices = len(texts) or 1
+    rows = rows.withColumns({"cuts": cuts, "slice_key": F.expr(key).cast(key_type), "slice": F.lit(0)})
+    for power in reversed(range((slices - 1).bit_length())):
+        rows = derive(rows, slice=f"slice + IF(slice_key >= get(cuts, slice + {1 << power}), {1 << power}, 0)")
+    # No filter is pushed through a generator. Pushed through the search, it would double in size at every step.
+    return derive(rows.drop("cuts", "slice_key"), slice="explode(array(slice))"), slices
+
+
+def _draw_cuts(keys: DataFrame) -> list[str]:
+    """Evenly spaced keys in order, as JSON. They come from a bounded sample that every run draws alike."""
+    lots = min(_SAMPLES_PER_TASK * shuffle_width(keys.sparkSession), _MOST_SAMPLES)
+    drawn = derive(keys, draw="xxhash64(cut)", lot=f"pmod(xxhash64(cut), {lots})")
+    samples = summarise(drawn, ["lot"], cut="min_by(cut, draw)", size="count(*)").orderBy("cut").limit(lots)
+    samples = samples.selectExpr("to_json(array(cut)) AS text", "size").collect()
+    row_count = sum(sample.size for sample in samples)
+    spacing = max(_SAMPLES_PER_SLICE, len(samples) * SMALLEST_SLICE // max(row_count, 1))
+    return [sample.text for sample in samples[::spacing]]
 
 
 def with_totals_ahead(
@@ -84,5 +96,5 @@ def with_totals_ahead(
     )
     combined = {name: f"coalesce(carried_{name}, 0) + coalesce({name}, 0)" for name in sums or {}}
     combined |= {name: f"greatest(carried_{name}, {name})" for name in maxima or {}}
-    joined = derive(join_groups(local, carried, ["slice", *group]), **combined)
+    joined = derive(join_groups(local, materialize(carried, "carried"), ["slice", *group]), **combined)
     return joined.drop("slice", *(f"carried_{name}" for name in measures))

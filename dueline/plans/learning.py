@@ -23,7 +23,6 @@ from dueline.operators.loads import LOAD, bom_loads, direct_loads
 from dueline.operators.quoting import item_buffers
 from dueline.operators.relational import derive, per_key, stack, summarise
 from dueline.operators.routing import order_operations, sequenced_lines
-from dueline.session import shuffle_width
 from dueline.sources.schemas import BOM_LOAD_TABLES, OPERATION_TABLES
 from dueline.sources.workspace import materialize, output_folder, together, write_table
 
@@ -31,8 +30,9 @@ log = logging.getLogger(__name__)
 
 # A week of intake counts this much less than the week after it.
 _WEEKLY_DECAY = 0.9
-# A task with fewer items would spend each k-means pass on being scheduled.
-_ITEMS_PER_TASK = 5_000
+# How k-means shares out its items. That must not depend on the cluster, or the families would too.
+_ITEMS_PER_TASK = 10_000
+_MOST_TASKS = 4_000
 
 
 def report_quality(scored: DataFrame, path: str, **measures: str) -> None:
@@ -113,7 +113,7 @@ def cluster_product_families(
 def _with_families(items: DataFrame, families: int) -> DataFrame:
     """A fixed seed gives the same families only on the same features in the same order, so both are pinned."""
     items = materialize(items, "profiles")
-    ordered = items.repartition(min(1 + items.count() // _ITEMS_PER_TASK, shuffle_width(items.sparkSession)), "item_id")
+    ordered = items.repartition(min(1 + items.count() // _ITEMS_PER_TASK, _MOST_TASKS), "item_id")
     features = array_to_vector(F.expr("transform(profile, share -> rint(share * 1e9) / 1e9)"))
     ordered = ordered.sortWithinPartitions("item_id").withColumn("features", features)
     model = KMeans(k=families, seed=17, maxIter=30, predictionCol="family").fit(ordered)

@@ -1,6 +1,6 @@
 """Reading, checking and typing the raw files that many small sites deliver.
 
-These jobs read ``export_files.parquet`` in the input folder: one row per delivered file.
+The input folder holds one subfolder per site, or ``export_files.parquet`` with one row per delivered file.
 """
 
 from __future__ import annotations

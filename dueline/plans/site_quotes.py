@@ -6,12 +6,15 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dueline.defaults import PLANNING_DAY
 from dueline.operators.queues import bom_queues
 from dueline.operators.quoting import QUOTE_COLUMNS, quotes
 from dueline.operators.relational import derive, stack, summarise
+from dueline.operators.routing import LINE
 from dueline.operators.site_tables import SITE, chosen_blocks, site_factory, table_problems, table_statuses
+from dueline.session import shuffle_width
 from dueline.sources.folders import read_delivered_files
 from dueline.sources.workspace import materialize, output_folder
 
@@ -32,7 +35,10 @@ class SiteResults:
     def replace(self, sites: DataFrame, quoted: DataFrame, problems: DataFrame) -> None:
         kinds = {"site": sites, "quote": quoted, "problem": problems}
         rows = stack(derive(table, kind=f"'{kind}'") for kind, table in kinds.items())
-        writer = rows.hint("rebalance", *SITE).write.option("partitionOverwriteMode", "dynamic")
+        # Ranges share out both a large site's rows and the cost of opening a file for each small one.
+        order = [F.asc_nulls_last(name) for name in (*SITE, "seq", *LINE)]
+        ranges = rows.repartitionByRange(shuffle_width(self.spark), *order).sortWithinPartitions(*SITE, *order[1:])
+        writer = ranges.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite", partitionBy=SITE)
 
     def quotes(self) -> DataFrame:

@@ -13,6 +13,12 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     SPLIT_HOT_KEYS: "true",
+    # Join by hashing instead of sorting wherever every partition of one side has proved this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Streaming state grows with the open lines, so it is kept off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Recording a Python call site for every column expression makes large plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Most jobs share their first stages. These three let them share the compiled code as well.

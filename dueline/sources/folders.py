@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from dueline.functions.text import standard_name
+from dueline.operators.cleaning import clean_table
 from dueline.session import expect_hot_keys
 from dueline.sources.csv_tables import read_export
 from dueline.sources.decoding import decode_files, file_records, file_summaries
@@ -26,13 +27,14 @@ _ROW_NUMBERS_PER_FILE = 1 << 40
 
 # Between these sizes, a table is worth working on in parallel but has too few splits for it.
 _LEAST_BYTES_TO_SPREAD = 512 << 10
-_MOST_BYTES_TO_SPREAD_PER_CORE = 4 << 20
+_MOST_BYTES_TO_SPREAD = 32 << 20
+_LEAST_BYTES_PER_SHARE = 128 << 10
 
 
 def read_tables(
-    spark: SparkSession, folder: str, needed: Iterable[str], *, expected: Iterable[str] = ()
+    spark: SparkSession, folder: str, needed: Iterable[str], *, expected: Iterable[str] = (), clean: bool = False
 ) -> dict[str, DataFrame]:
-    """The needed tables by name: declared columns under standard names, values still uncleaned.
+    """The needed tables by name: declared columns under standard names, with values as stored unless ``clean``.
 
     A table is ``STEM.csv``, else ``STEM.xlsx``, else ``STEM.parquet`` or ``name.parquet``; each may be
     one file or a folder of parts. A missing folder, needed table or compulsory column is an error.
@@ -42,21 +44,20 @@ def read_tables(
     if not exists(spark, folder):
         raise FileNotFoundError(f"input folder not found: {folder}")
     entries = set(list_names(spark, folder))
-    found = {name: next(filter(entries.__contains__, _file_names(table)), None) for name, table in TABLES.items()}
+    found = {name: _choose_entry(entries, table.stem, name) for name, table in TABLES.items()}
     needed = list(dict.fromkeys(needed))
     if missing := [TABLES[name].stem for name in needed if not found[name]]:
         raise FileNotFoundError(f"tables missing from {folder}: {', '.join(missing)}")
     for name in expected:
         if not found[name]:
             log.warning("%s is missing from %s; this run does not need it", TABLES[name].stem, folder)
-    reads = (partial(_read_table, spark, f"{folder}/{found[name]}", TABLES[name]) for name in needed)
+    reads = (partial(_read_table, spark, f"{folder}/{found[name]}", TABLES[name], clean) for name in needed)
     return dict(zip(needed, together(spark, *reads)))
 
 
 def read_undeclared_table(spark: SparkSession, folder: str, stem: str) -> DataFrame:
     """A table of any layout, with all of its columns under standard names and its values uncleaned."""
-    entries = set(list_names(spark, folder))
-    name = next(filter(entries.__contains__, _file_names(Table(stem, stem, {}))), None)
+    name = _choose_entry(set(list_names(spark, folder)), stem, stem)
     if not name:
         raise FileNotFoundError(f"{stem} is missing from {folder}")
     headers, records = _read_fields(spark, f"{folder}/{name}")
@@ -64,31 +65,47 @@ def read_undeclared_table(spark: SparkSession, folder: str, stem: str) -> DataFr
 
 
 def read_delivered_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The table of raw files that many small sites have delivered, one row per file."""
+    """The raw files that many small sites have delivered, one row per file.
+
+    They are the rows of ``export_files.parquet`` if the folder has one. Otherwise each subfolder is
+    a site, and its files are numbered by a hash of their site and name.
+    """
     expect_hot_keys(spark)
     path = f"{folder}/export_files.parquet"
-    return _spread(spark.read.schema(DELIVERED_FILES).parquet(path), path, "file_id")
+    if exists(spark, path):
+        return _spread(spark.read.schema(DELIVERED_FILES).parquet(path), path, "file_id")
+    return spark.read.format("binaryFile").load(f"{folder}/*/*").selectExpr(
+        "xxhash64(substring_index(path, '/', -2)) AS file_id",
+        "split_part(path, '/', -2) AS folder",
+        "split_part(path, '/', -1) AS file_name",
+        "modificationTime AS modified_at",
+        "content",
+    )
 
 
 def _spread(rows: DataFrame, path: str, key: str) -> DataFrame:
-    """Give every core a share of a table that is small but costly per row. Large ones are left alone."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if _LEAST_BYTES_TO_SPREAD < size_in_bytes(rows.sparkSession, path) < cores * _MOST_BYTES_TO_SPREAD_PER_CORE:
-        return rows.repartition(cores, key)
-    return rows
+    """Share out a table that is small but costly per row. Large ones, where a hot key would hurt, are left alone."""
+    spark = rows.sparkSession
+    size = size_in_bytes(spark, path)
+    if not _LEAST_BYTES_TO_SPREAD < size < _MOST_BYTES_TO_SPREAD:
+        return rows
+    return rows.repartition(min(spark.sparkContext.defaultParallelism, size // _LEAST_BYTES_PER_SHARE), key)
 
 
-def _file_names(table: Table) -> tuple[str, ...]:
-    return f"{table.stem}.csv", f"{table.stem}.xlsx", f"{table.stem}.parquet", f"{table.name}.parquet"
+def _choose_entry(entries: set[str], stem: str, name: str) -> str | None:
+    by_preference = f"{stem}.csv", f"{stem}.xlsx", f"{stem}.parquet", f"{name}.parquet"
+    return next((entry for entry in by_preference if entry in entries), None)
 
 
-def _read_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
+def _read_table(spark: SparkSession, path: str, table: Table, clean: bool) -> DataFrame:
     rows = spark.read.parquet(path) if path.endswith(".parquet") else None
     if rows is None or sorted(rows.columns) != sorted(table.types):
         rows = _declared_columns(*_read_fields(spark, path), table, path)
     if path.endswith(".csv"):
         # A run scans a table several times, and text is slow to parse.
         rows = materialize(rows, table.name)
+    if clean:
+        rows = clean_table(rows, table)
     return _spread(rows, path, table.spread_by) if table.spread_by else rows
 
 

@@ -106,8 +106,8 @@ class LateEntries(StreamJob):
 class LatestLines(StreamJob):
     """Keeps each line's current row: the one entered last, whenever it arrives.
 
-    Any line may be amended at any time, so its state never expires. Use the RocksDB state store
-    for more lines than fit the executors' heaps.
+    Any line may be amended at any time, so its state never expires. The recommended session
+    keeps it in RocksDB, off the executors' heaps.
     """
 
     output_mode = "update"

@@ -117,7 +117,7 @@ def awkward(seed: int = 7, orders: int = 70) -> Tables:
     tables["master_item"] += [("FG-1", 4), ("SF-1", 5), ("BOUGHT", 5), ("UNTYPED", None), (None, 1)]
     for item in goods + parts:
         for plant in chance.choices(["P1", "P2"], k=3):
-            buffers = (rarely(pick([0, 1, 2.5, 7, 12]), None, -2, 9e6, float("inf"), share=0.12) for _ in range(2))
+            buffers = (rarely(pick([0, 1, 2.5, 7, 12]), None, -2, 9e7, float("inf"), share=0.12) for _ in range(2))
             tables["item_master_plant"].append((dirty(plant), "Works", dirty(item), *buffers))
 
     row_no, start = -20, datetime(2025, 9, 15, tzinfo=timezone.utc)

@@ -9,7 +9,7 @@ from dueline.defaults import PLANNING_DAY
 from dueline.factory import load_factory
 from dueline.operators.copies import spell_out
 from dueline.operators.queues import spell_out_queue
-from dueline.operators.slices import slice_number, with_totals_ahead
+from dueline.operators.slices import with_slices, with_totals_ahead
 from dueline.plain_sql import statement
 from dueline.plans.quote_run import QuoteRules, quote_factory
 from tests import factories
@@ -138,7 +138,7 @@ def test_sliced_queues_equal_a_walk_through_every_row(spark, awkward):
 def test_totals_ahead_follow_any_order_and_keep_null_groups(spark):
     numbers = spark.range(300).selectExpr("id", "nullif(id % 3, 0) AS team", "nullif(string(id * 7 % 5), '2') AS grade")
     order = ["grade", "id"]
-    sliced = numbers.withColumn("slice", slice_number(numbers, order))
+    sliced = with_slices(numbers, order)
     totals = with_totals_ahead(sliced, ["team"], order, sums={"ahead": "id"}, maxima={"highest": "id"})
     window = "OVER (PARTITION BY team ORDER BY grade NULLS LAST, id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     plain = numbers.selectExpr("id", f"coalesce(sum(id) {window}, 0)", f"max(id) {window}")
@@ -147,7 +147,7 @@ def test_totals_ahead_follow_any_order_and_keep_null_groups(spark):
 
 def test_slices_stay_even_when_keys_are_not(spark):
     keys = spark.range(20_000).selectExpr("IF(id < 19990, id, id * 1000000000) AS row_no")
-    sizes = [size for _, size in rows_of(keys.groupBy(slice_number(keys, ["row_no"]).alias("slice")).count())]
+    sizes = [size for _, size in rows_of(with_slices(keys, ["row_no"]).groupBy("slice").count())]
     assert len(sizes) >= 32 and max(sizes) < 1_500
 
 

@@ -31,12 +31,12 @@ def plan_of(rows, capsys):
     return capsys.readouterr().out
 
 
-def test_a_run_stays_in_the_jvm_and_forces_no_broadcast(cluster, workshop, capsys, monkeypatch):
+def test_a_run_stays_in_the_jvm_and_forces_no_broadcast(cluster, awkward, capsys, monkeypatch):
     monkeypatch.setattr(queues, "materialize", lambda rows, _: rows)
-    plan = plan_of(quotes(queues.bom_queues(load_factory(cluster, workshop)), PLANNING_DAY), capsys)
+    plan = plan_of(quotes(queues.bom_queues(load_factory(cluster, awkward)), PLANNING_DAY), capsys)
     assert not re.search("Python|InArrow|InPandas|Broadcast|Cartesian|SinglePartition", plan)
-    windows = re.findall(r"\) Window\nInput (.*)\nArguments: .*?windowspecdefinition\((\w+)", plan)
-    assert {first_key for columns, first_key in windows if "row_no" in columns} == {"slice"}
+    windows = re.findall(r"\) Window\nInput (.*)\nArguments: .*?windowspecdefinition\((\w+)\S+ (\w+)", plan)
+    assert {tuple(keys) for columns, *keys in windows if "row_no" in columns} == {("ccr_id", "slice")}
 
 
 def test_scans_read_only_the_columns_they_need(spark, workshop, capsys):

@@ -6,7 +6,7 @@ import pytest
 
 from dueline.defaults import PLANNING_DAY
 from dueline.factory import load_factory
-from dueline.operators import admission, balancing
+from dueline.operators import admission, balancing, slices
 from dueline.operators.queues import bom_queues
 from dueline.operators.quoting import quotes
 from dueline.plain_sql import statement
@@ -61,8 +61,9 @@ def test_balancing_equals_one_job_at_a_time(spark, request, monkeypatch, tmp_pat
     assert_same_rows(written, [(row[0], row[-1]) for row in expected if row[-1]])
 
 
-@pytest.mark.parametrize("block", [500_000, 25])
-def test_acceptance_equals_one_order_at_a_time(spark, awkward, monkeypatch, block):
+@pytest.mark.parametrize(("block", "smallest_slice"), [(500_000, 1), (25, 1), (25, 1_000)])
+def test_acceptance_equals_one_order_at_a_time(spark, awkward, monkeypatch, block, smallest_slice):
+    monkeypatch.setattr(slices, "SMALLEST_SLICE", smallest_slice)
     monkeypatch.setattr(admission, "DEMANDS_PER_BLOCK", block)
     expected = accepted_one_by_one(awkward)
     verdicts = [accepted for _, _, accepted, _ in expected]
@@ -71,7 +72,7 @@ def test_acceptance_equals_one_order_at_a_time(spark, awkward, monkeypatch, bloc
 
 
 def test_the_optimised_sequence_is_better_and_gives_the_promises_it_claims(spark, awkward, tmp_path):
-    result = optimise_sequence(spark, awkward, str(tmp_path), passes=1)
+    result = optimise_sequence(spark, awkward, str(tmp_path), passes=2)
     ((before, after),) = rows_of(result.selectExpr("sum(previous_days_late)", "sum(days_late)"))
     assert after < before
 

@@ -12,7 +12,7 @@ from dueline.streaming.replay import replay
 from dueline.streaming.sites import SiteRequotes
 from tests import factories
 from tests.compare import assert_same_rows, connect, rows_of
-from tests.files import exported, site, write_deliveries
+from tests.files import exported, site, write_deliveries, write_files
 
 
 @pytest.fixture
@@ -35,8 +35,8 @@ def test_sites_with_equal_ids_never_meet_and_rerun_on_their_own(spark, tmp_path,
     quoted = quote_site_folders(spark, write_deliveries(deliveries, tmp_path / "all"), str(tmp_path))
     assert_same_rows(quoted, expected["007"] + expected["7"])
 
-    emptied = site("7", exported(tables["7"]) | {"Master_CCR.csv": b""})
-    quote_site_folders(spark, write_deliveries(emptied, tmp_path / "one"), str(tmp_path))
+    write_files(exported(tables["7"]) | {"Master_CCR.csv": b"\n"}, tmp_path / "as folders/7")
+    quote_site_folders(spark, f"{tmp_path}/as folders", str(tmp_path))
     stored = SiteResults(spark, f"{tmp_path}/sites")
     assert_same_rows(stored.quotes(), expected["007"])
     rejections = [("7", "Master_CCR", "unreadable_file", ""), ("8", "FOL_Data", "missing_column", "fol_in_days")]
