@@ -2,6 +2,7 @@
 
 Every choice depends on all earlier ones in the team, so only teams can run side by side. To keep
 tasks bounded all the same, a long team is worked off in waves that hand on its machines' minutes.
+A team of one has nothing to choose and takes no part in that.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from dueline.operators.loads import LOAD
-from dueline.operators.relational import derive, stack, summarise
+from dueline.operators.relational import derive, per_key, stack, summarise
 from dueline.operators.slices import with_slices, with_totals_ahead
 from dueline.sources.workspace import materialize
 
@@ -26,7 +27,13 @@ def assign_jobs(jobs: DataFrame, machines: DataFrame) -> DataFrame:
 
     ``machines`` holds each ``ccr_id`` with its ``team`` and the ``minutes`` that it starts at.
     """
-    jobs = materialize(jobs, "jobs")
+    teams = per_key(machines, ["team"], only_machine="IF(count(*) = 1, min(ccr_id), NULL)")
+    jobs = materialize(jobs.join(teams, "team"), "jobs")
+    without_choice = jobs.where("only_machine IS NOT NULL").withColumnRenamed("only_machine", "assigned_ccr_id")
+    return stack([without_choice, _assign_in_waves(jobs.where("only_machine IS NULL").drop("only_machine"), machines)])
+
+
+def _assign_in_waves(jobs: DataFrame, machines: DataFrame) -> DataFrame:
     longest = summarise(summarise(jobs, ["team"], jobs="count(*)"), [], jobs="max(jobs)").first().jobs or 1
     waves = [jobs]
     if longest > MOST_JOBS_IN_TASK:

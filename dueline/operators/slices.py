@@ -16,7 +16,7 @@ from dueline.operators.relational import derive, join_groups, summarise
 from dueline.session import shuffle_width
 from dueline.sources.workspace import materialize
 
-SMALLEST_SLICE = 2_000
+SMALLEST_SLICE = 500
 _SAMPLES_PER_SLICE = 8
 _SAMPLES_PER_TASK = 64
 _MOST_SAMPLES = 1 << 18

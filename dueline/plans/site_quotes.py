@@ -20,6 +20,9 @@ from dueline.sources.workspace import materialize, output_folder
 
 _PROBLEM_COLUMNS = ("table_name", "problem", "column_name")
 
+# A site's partition bears its name, or a digest of it where some file system might not take the name.
+_PARTITION_NAME = r"IF(folder RLIKE r'\A[A-Za-z0-9][\w-]{0,99}\z', folder, concat('-', sha2(folder, 256)))"
+
 
 @dataclass(frozen=True)
 class SiteResults:
@@ -34,12 +37,12 @@ class SiteResults:
 
     def replace(self, sites: DataFrame, quoted: DataFrame, problems: DataFrame) -> None:
         kinds = {"site": sites, "quote": quoted, "problem": problems}
-        rows = stack(derive(table, kind=f"'{kind}'") for kind, table in kinds.items())
+        rows = stack(derive(table, kind=f"'{kind}'", site=_PARTITION_NAME) for kind, table in kinds.items())
         # Ranges share out both a large site's rows and the cost of opening a file for each small one.
-        order = [F.asc_nulls_last(name) for name in (*SITE, "seq", *LINE)]
-        ranges = rows.repartitionByRange(shuffle_width(self.spark), *order).sortWithinPartitions(*SITE, *order[1:])
+        order = ["site", *map(F.asc_nulls_last, ("seq", *LINE))]
+        ranges = rows.repartitionByRange(shuffle_width(self.spark), *order).sortWithinPartitions(*order)
         writer = ranges.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy=SITE)
+        writer.parquet(self.path, mode="overwrite", partitionBy="site")
 
     def quotes(self) -> DataFrame:
         return self._read("quote").select(*SITE, *QUOTE_COLUMNS)
@@ -48,9 +51,7 @@ class SiteResults:
         return self._read("problem").select(*SITE, *_PROBLEM_COLUMNS)
 
     def _read(self, kind: str) -> DataFrame:
-        # Left to inference, a site named 007 would come back as the number 7.
-        schema = self.spark.read.parquet(self.path).drop(*SITE).schema.add("folder", "string")
-        return self.spark.read.schema(schema).parquet(self.path).where(f"kind = '{kind}'")
+        return self.spark.read.parquet(self.path).where(f"kind = '{kind}'")
 
 
 def quote_sites(sites: DataFrame, blocks: DataFrame, today: date | str) -> tuple[DataFrame, DataFrame]:

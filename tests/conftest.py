@@ -12,6 +12,7 @@ _SETTINGS = {
     "spark.driver.memory": "6g",
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=768m -XX:+UseParallelGC",
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.ui.explainMode": "simple",
     # No result may depend on the session's time zone, so the tests use an unusual one.
     "spark.sql.session.timeZone": "Pacific/Chatham",
 }

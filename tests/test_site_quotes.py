@@ -26,10 +26,11 @@ def plain_quotes(tmp_path_factory):
 
 def test_sites_with_equal_ids_never_meet_and_rerun_on_their_own(spark, tmp_path, plain_quotes):
     tables = {"007": factories.awkward(1), "7": factories.awkward(2)}
+    unwieldy = "../Süd/" * 50
     deliveries = [
         *site("007", exported(tables["007"], as_workbooks=["sequenced_orders", "master_item"])),
         *site("7", exported(tables["7"])),
-        *site("8", exported(tables["7"]) | {"FOL_Data.csv": b"ccr_id\n1\n"}),
+        *site(unwieldy, exported(tables["7"]) | {"FOL_Data.csv": b"ccr_id\n1\n"}),
     ]
     expected = {name: plain_quotes(rows, name) for name, rows in tables.items()}
     quoted = quote_site_folders(spark, write_deliveries(deliveries, tmp_path / "all"), str(tmp_path))
@@ -39,7 +40,7 @@ def test_sites_with_equal_ids_never_meet_and_rerun_on_their_own(spark, tmp_path,
     quote_site_folders(spark, f"{tmp_path}/as folders", str(tmp_path))
     stored = SiteResults(spark, f"{tmp_path}/sites")
     assert_same_rows(stored.quotes(), expected["007"])
-    rejections = [("7", "Master_CCR", "unreadable_file", ""), ("8", "FOL_Data", "missing_column", "fol_in_days")]
+    rejections = [("7", "Master_CCR", "unreadable_file", ""), (unwieldy, "FOL_Data", "missing_column", "fol_in_days")]
     assert_same_rows(stored.rejections(), rejections)
 
 
@@ -101,13 +102,13 @@ def test_a_stream_of_files_requotes_only_the_sites_that_it_touches(spark, tmp_pa
     batches = [delivered.where(f"file_id {side} {len(first)}") for side in ("<=", ">")]
     job = SiteRequotes(spark, str(tmp_path / "job"), "17-10-2025")
     replay(job, (DELIVERED_FILES, batches[:1]))
-    quiet_files = list((tmp_path / "job/sites/folder=quiet").iterdir())
+    quiet_files = list((tmp_path / "job/sites/site=quiet").iterdir())
     summaries = replay(job, (DELIVERED_FILES, batches))
 
     quiet = plain_quotes(factories.workshop(), "quiet")
     slow = plain_quotes(factories.workshop() | {"fol_data": [(1, 50), (2, 3)]}, "slow")
     assert_same_rows(job.results.quotes(), quiet + slow)
-    assert list((tmp_path / "job/sites/folder=quiet").iterdir()) == quiet_files
+    assert list((tmp_path / "job/sites/site=quiet").iterdir()) == quiet_files
     assert rows_of(job.quarantine.appended().select("folder", "reason")) == [("broken", "unclosed quote")]
     assert_same_rows(
         summaries,
