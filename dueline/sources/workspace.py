@@ -18,6 +18,9 @@ T = TypeVar("T")
 
 _MOST_ACTIONS_AT_ONCE = 16
 
+# Building dictionaries takes a quarter of a write, and scratch tables are not kept long enough to repay it.
+_SCRATCH_OPTIONS = {"parquet.enable.dictionary": "false"}
+
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -54,9 +57,9 @@ def output_folder(spark: SparkSession, chosen: str | None, label: str = "output"
     return str(chosen) if chosen else scratch_folder(spark, label)
 
 
-def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def write_table(rows: DataFrame, path: str, partition_by: str | None = None, **options: str) -> DataFrame:
     """Replace a Parquet table and return a scan of it."""
-    rows.write.parquet(path, mode="overwrite", partitionBy=partition_by)
+    rows.write.options(**options).parquet(path, mode="overwrite", partitionBy=partition_by)
     scan = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return scan.select(*rows.columns) if partition_by else scan
 
@@ -67,7 +70,7 @@ def materialize(rows: DataFrame, label: str, partition_by: str | None = None) ->
     Unlike a cache, the table cuts the lineage and survives lost executors. Each reader scans only
     the columns it needs, and the optimizer sees the true size when it picks a join.
     """
-    return write_table(rows, f"{scratch_folder(rows.sparkSession, label)}/rows", partition_by)
+    return write_table(rows, f"{scratch_folder(rows.sparkSession, label)}/rows", partition_by, **_SCRATCH_OPTIONS)
 
 
 @contextmanager
