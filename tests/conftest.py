@@ -20,7 +20,7 @@ _SETTINGS = {
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", _SETTINGS)
+    session = build_session("local[8]", _SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     with pytest.MonkeyPatch.context() as patch:
         # Even tiny tables are cut into many slices, so that every test crosses their borders.

@@ -114,3 +114,11 @@ def test_exactly_the_lines_not_trained_on_are_scored(spark, awkward):
 
 def test_without_earlier_quotes_the_risk_is_even(spark, workshop):
     assert_same_rows(learn_late_promise_risk(spark, workshop), [("SO1", "A", True, 0.5), ("SO2", "B", False, 0.5)])
+
+
+@pytest.mark.parametrize(("earlier", "scored"), [("SO1", ("SO2", "B", False, 1.0)), ("SO2", ("SO1", "A", True, 0.0))])
+def test_earlier_quotes_of_one_kind_still_give_a_model(spark, tmp_path, earlier, scored):
+    tables, long_ago = factories.workshop(), datetime(2025, 9, 1, tzinfo=timezone.utc)
+    rows = [(*row[:6], long_ago if row[0] == earlier else None) for row in tables["sequenced_orders"]]
+    folder = factories.write_parquet(tables | {"sequenced_orders": rows}, tmp_path)
+    assert_same_rows(learn_late_promise_risk(spark, folder), [scored])

@@ -3,13 +3,13 @@
 import importlib
 import inspect
 import pkgutil
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from dueline import plain_sql, plans
 from dueline.streaming import backfills
 from tests.compare import assert_matches_sql
+from tests.parallel import all_cases
 
 _MODULES = [importlib.import_module(found.name) for found in pkgutil.iter_modules(plans.__path__, "dueline.plans.")]
 JOBS = {
@@ -22,19 +22,15 @@ JOBS = {
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, small, awkward):
-    """The selected comparisons, run side by side: on tables this small, one job keeps only one core busy."""
     folders = {"small": small, "awkward": awkward}
 
     def compare(name, tables):
         assert_matches_sql(JOBS[name](spark, folders[tables]), plain_sql.statement(name), folders[tables])
 
-    cases = [test.callspec for test in request.session.items if "comparisons" in test.fixturenames]
-    pool = ThreadPoolExecutor(max_workers=4)
-    yield {(case.params["name"], case.params["tables"]): pool.submit(compare, **case.params) for case in cases}
-    pool.shutdown(cancel_futures=True)
+    yield from all_cases(request, compare)
 
 
 @pytest.mark.parametrize("tables", ["small", "awkward"])
 @pytest.mark.parametrize("name", JOBS)
 def test_job_equals_its_plain_sql(comparisons, name, tables):
-    comparisons[name, tables].result()
+    comparisons(name=name, tables=tables)

@@ -7,36 +7,59 @@ import pytest
 
 from dueline.plain_sql import statement
 from dueline.plans import stored_runs
+from dueline.plans.site_quotes import SiteResults
 from dueline.sources.stored import BatchTable, KeyedTable
 from dueline.sources.workspace import scratch_folder, scratch_scope, together
 from dueline.streaming import backfills
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.factories import october
+from tests.parallel import all_cases
+from tests.plain_sites import PlainSites
 
 
-@contextmanager
-def stopped_at(table, batch):
-    """Stop the job while it writes this batch of this table, leaving a part file behind."""
-    write = BatchTable.write
+@pytest.fixture(scope="module")
+def stopped_at():
+    """A block that must stop while it writes the given batch of a table, leaving a part file behind."""
+    write, stops = BatchTable.write, set()
 
-    def write_or_stop(self, number, rows):
-        if self.path.endswith(f"/{table}") and number == batch:
-            folder = Path(self.path, f"batch={number}")
+    def write_or_stop(self, batch, rows):
+        if (self.path, batch) in stops:
+            folder = Path(self.path, f"batch={batch}")
             folder.mkdir(parents=True)
             (folder / "part-0.parquet").write_bytes(b"cut off")
             raise InterruptedError("stopped on purpose")
-        write(self, number, rows)
+        write(self, batch, rows)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+    @contextmanager
+    def block(table, batch):
+        stops.add((str(table), batch))
+        with pytest.raises(Exception, match="stopped on purpose"):
+            yield
+        stops.remove((str(table), batch))
+
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(BatchTable, "write", write_or_stop)
-        yield
+        yield block
+
+
+@pytest.fixture(scope="module")
+def restarts(request, spark, awkward, stopped_at, tmp_path_factory):
+    root = tmp_path_factory.mktemp("restarts")
+
+    def stop_and_resume(job, table, batch):
+        output = root / job.__name__
+        with stopped_at(output / table, batch):
+            job(spark, awkward, str(output))
+        assert_matches_sql(job(spark, awkward, str(output)), statement(job.__name__), awkward)
+
+    yield from all_cases(request, stop_and_resume)
 
 
 @pytest.mark.parametrize(
     ("job", "table", "batch"),
     [
         (stored_runs.backlog_roll_forward, "backlog", 20251017),
-        (stored_runs.append_new_orders, "quotes", 2),
+        (stored_runs.append_new_orders, "quote_book/quotes", 2),
         (stored_runs.quote_table_merge, "published_quotes", 20251017),
         (stored_runs.quote_history, "quote_history", 20251010),
         (backfills.stream_order_intake, "quarantine", 1),
@@ -48,10 +71,16 @@ def stopped_at(table, batch):
         (backfills.stream_allocation_match, "statuses", 2),
     ],
 )
-def test_a_stopped_job_resumes_without_losing_or_doubling_rows(spark, awkward, tmp_path, job, table, batch):
-    with stopped_at(table, batch):
-        job(spark, awkward, str(tmp_path))
-    assert_matches_sql(job(spark, awkward, str(tmp_path)), statement(job.__name__), awkward)
+def test_a_stopped_job_resumes_without_losing_or_doubling_rows(restarts, job, table, batch):
+    restarts(job=job, table=table, batch=batch)
+
+
+def test_a_stopped_file_stream_resumes_without_losing_or_doubling_files(spark, small, stopped_at, tmp_path):
+    with stopped_at(tmp_path / "quarantine", 2):
+        backfills.stream_site_requotes(spark, small, str(tmp_path))
+    plain = PlainSites(small, tmp_path / "plain")
+    assert_same_rows(backfills.stream_site_requotes(spark, small, str(tmp_path)), plain.stream_site_requotes())
+    assert_same_rows(SiteResults(spark, f"{tmp_path}/sites").quotes(), plain.quote_site_folders())
 
 
 def test_the_backlog_rolls_once_per_day(spark, workshop, tmp_path):
@@ -68,12 +97,12 @@ def promises(spark, *lines):
     return spark.createDataFrame(rows, "order_id string, item_id string, due_date date")
 
 
-def test_the_published_table_is_the_old_run_or_the_new_one(spark, tmp_path):
+def test_the_published_table_is_the_old_run_or_the_new_one(spark, stopped_at, tmp_path):
     published = stored_runs.PublishedQuotes(spark, str(tmp_path))
     old = promises(spark, ("gone", october(20)), ("moved", october(20)), ("undated", None))
     new = promises(spark, ("added", october(21)), ("moved", None), ("undated", None))
     published.merge(october(1), old)
-    with stopped_at("published_quotes", 20251002):
+    with stopped_at(tmp_path / "published_quotes", 20251002):
         published.merge(october(2), new)
     assert_same_rows(published.table.latest(), rows_of(old))
     for _ in range(2):
