@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from dueline.llm.corpus import keyed_texts, store
 from dueline.llm.tokens import library_encoder, read_tokenizer
-from dueline.llm.words import in_slices, list_offsets, offsets_of, owners, spread_ranges
+from dueline.llm.words import as_blobs, in_slices, list_offsets, offsets_of, owners, spread_ranges
 
 SEQUENCE_LENGTH = 2048
 
@@ -43,14 +43,13 @@ def cut_pieces(
             counts = -(-sizes // capacity)
             document, piece = owners(offsets_of(counts)), spread_ranges(0, counts)
             lengths = np.minimum(sizes[document] - piece * capacity, capacity)
-            buffers = [None, pa.py_buffer(4 * offsets_of(lengths).astype(np.int32)), pa.py_buffer(ids)]
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].take(document),
                     "piece": piece.astype(np.int32),
                     "start": piece * capacity,
                     "length": lengths,
-                    "ids": pa.Array.from_buffers(pa.binary(), len(piece), buffers),
+                    "ids": as_blobs(offsets_of(lengths), ids),
                 }
             )
 

@@ -9,9 +9,22 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dueline.llm import block_naming, packing, prefix_bpe, repetition, simhash
+from dueline.llm import (
+    block_naming,
+    cross_entropy,
+    de_bruijn,
+    entities,
+    packing,
+    prefix_bpe,
+    repetition,
+    simhash,
+    style_tree,
+    surrogates,
+    token_trees,
+)
 from dueline.llm.corpus import read_table
 from dueline.llm.words import map_texts
+from dueline.operators.relational import per_key
 
 
 def best_fit_packing(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,6 +37,24 @@ def packing_plan(docs: DataFrame) -> DataFrame:
     return packing.pack(packing.cut_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def pii_surrogates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document with surrogates in place of its personal data, and how many mentions of which kinds it had."""
+    rewritten = surrogates.pseudonymise(read_table(spark, folder, "documents"), surrogates.session_key(spark))
+    return rewritten.selectExpr(
+        "doc_id",
+        "text",
+        "CAST(size(surrogates) AS long) AS n_replaced",
+        "array_join(array_sort(array_distinct(surrogates.kind)), ',') AS kinds",
+    )
+
+
+def cross_entropy_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How much more each document is like those labelled sound and not toxic than like the whole corpus."""
+    labels = per_key(read_table(spark, folder, "labels"), ["doc_id"], wanted="every(quality <=> 1 AND toxic <=> 0)")
+    docs = read_table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id", "left")
+    return cross_entropy.score_documents(docs, F.col("wanted"))
+
+
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, the one that stays of those with its text, and the digest of that lower-cased text."""
     docs = read_table(spark, folder, "documents")
@@ -31,6 +62,30 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return block_naming.mark_copies(digested).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words each document loses to passages of earlier ones, and the digest of the words left."""
+    left = F.trim(F.regexp_replace("text", r"[ \x09-\x0D]{2,}+|[\x09-\x0D]", " "))
+    cut = de_bruijn.remove_repeated_passages(read_table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.coalesce(left, F.lit("")), 256).alias("kept_sha256"))
+
+
+def masked_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's tokens, as it is and with its personal data masked, and how little was encoded twice."""
+    indexed = token_trees.index_tokens(read_table(spark, folder, "documents").select("doc_id", "text"))
+    masking = indexed.withColumn("edits", entities.masking_edits(F.col("text"))).selectExpr(
+        "*", "n_tokens AS n_unmasked", "CAST(coalesce(array_size(edits), 0) AS long) AS n_edits"
+    )
+    return token_trees.apply_edits(masking).selectExpr(
+        "doc_id", "n_unmasked AS n_tokens", "n_edits", "n_tokens AS n_tokens_masked", "reencoded_chars"
+    )
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each web page, without its site's template."""
+    texts = style_tree.extract_main_text(read_table(spark, folder, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def repetition_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's measures of repetition, and whether it passes the quality rules."""
     measured = repetition.measure_repetition(read_table(spark, folder, "documents"))

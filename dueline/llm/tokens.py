@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from dueline.llm.words import Words, as_lists, list_offsets, offsets_of
+from dueline.llm.words import Words, as_lists, as_texts, is_blank, list_offsets, offsets_of, utf8_bytes
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
@@ -51,20 +51,15 @@ def once_per_worker[T](spark: SparkSession, definition: str, build: Callable[[st
 
 def split_segments(texts: pa.Array) -> Words:
     """Cut before each run of white space that starts with an ASCII character. The segments tile their text."""
-    texts = texts.cast(pa.string()).fill_null("")
-    _, bounds, content = texts.buffers()
-    bounds = np.frombuffer(bounds, np.int32, len(texts) + 1, 4 * texts.offset)
-    data = np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]]
-    bounds = bounds - bounds[0]
-    blank = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
+    data, bounds = utf8_bytes(texts)
+    blank = is_blank(data)
     runs = np.flatnonzero(blank[1:] & ~blank[:-1]) + 1
     may_be_inside_run = (data[runs - 1] >= 0x80) & np.isin(data[runs - 2], _WIDE_SPACE_BYTES)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[runs[~may_be_inside_run]] = True
     is_cut[bounds] = True
-    cuts = np.flatnonzero(is_cut).astype(np.int32)
-    segments = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    return Words(segments, np.searchsorted(cuts, bounds))
+    cuts = np.flatnonzero(is_cut)
+    return Words(as_texts(data, cuts), np.searchsorted(cuts, bounds))
 
 
 class CachingEncoder:

@@ -37,6 +37,24 @@ def split_words(texts: pa.Array) -> Words:
     return Words(values.filter(is_word), offsets_of(is_word)[parts.offsets.to_numpy()])
 
 
+def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts end to end, and each text's offsets in them. A null text is empty."""
+    texts = texts.cast(pa.string()).fill_null("")
+    _, bounds, content = texts.buffers()
+    bounds = np.frombuffer(bounds, np.int32, len(texts) + 1, 4 * texts.offset)
+    return np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def as_texts(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The reverse of :func:`utf8_bytes`."""
+    return pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data))
+
+
+def is_blank(data: np.ndarray) -> np.ndarray:
+    """Whether each byte is ASCII white space."""
+    return (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
+
+
 def hash_each(values: pa.Array, seed: int = 0) -> np.ndarray:
     """The unsigned XXH64 of each string's UTF-8 bytes."""
     encoded = values.cast(pa.binary()).to_numpy(zero_copy_only=False)
@@ -78,6 +96,12 @@ def as_lists(offsets: np.ndarray, values: pa.Array | np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def as_blobs(offsets: np.ndarray, values: np.ndarray) -> pa.Array:
+    """The raw bytes of each part, which Spark moves far faster than a list of numbers."""
+    bounds = (offsets * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(values)])
+
+
 def list_offsets(lists: pa.Array) -> np.ndarray:
     """The offsets of each list within ``lists.flatten()``. A null list is empty."""
     return offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
