@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date, datetime, timedelta
 
 MINUTES_PER_DAY = 1440
 SECONDS_PER_DAY = 86_400
 WEEK = timedelta(days=7)
 
+# The environment variable that pins the planning day of every job, for a backfill or a replay.
+TODAY_VARIABLE = "DUELINE_TODAY"
+
 # Added before flooring, so that a last-bit error in a sum cannot cost a whole day.
 DAY_TOLERANCE = 1e-9
 
@@ -19,9 +23,9 @@ _AS_ISO = "$4$5-$3$6-$1$7$8"
 
 
 def parse_today(today: date | str | None) -> date:
-    """The planning day, given as a date or as dd-MM-yyyy text; the clock's date if not given."""
+    """The planning day, given as a date or as dd-MM-yyyy text; else that of ``$DUELINE_TODAY``; else the clock's."""
     if today is None:
-        return date.today()
+        today = os.environ.get(TODAY_VARIABLE) or date.today()
     if isinstance(today, date):
         return date(today.year, today.month, today.day)
     try:
@@ -30,7 +34,7 @@ def parse_today(today: date | str | None) -> date:
         raise ValueError(f"today must be a date written dd-MM-yyyy, not {today!r}") from None
 
 
-def day_literal(day: date | str) -> str:
+def day_literal(day: date | str | None) -> str:
     return f"DATE '{parse_today(day).isoformat()}'"
 
 

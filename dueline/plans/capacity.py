@@ -7,7 +7,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dueline.defaults import PLANNING_DAY
 from dueline.factory import load_factory
 from dueline.functions.dates import MINUTES_PER_DAY, day_literal, days_after, utc_day, week_start, whole_days
 from dueline.operators.copies import count_where, total
@@ -34,7 +33,7 @@ def resource_capacity_summary(spark: SparkSession, folder: str) -> DataFrame:
     return resources.selectExpr("ccr_id", "ccr_code", *sums, "backlog_minutes", "days_to_clear", over_horizon)
 
 
-def weekly_capacity_plan(spark: SparkSession, folder: str, today: date | str = PLANNING_DAY) -> DataFrame:
+def weekly_capacity_plan(spark: SparkSession, folder: str, today: date | str | None = None) -> DataFrame:
     """The load requested of each resource by each week, against its capacity from today until then.
 
     Overdue and undated lines are needed today.
@@ -53,7 +52,7 @@ def weekly_capacity_plan(spark: SparkSession, folder: str, today: date | str = P
 
 
 def resource_dispatch_list(
-    spark: SparkSession, folder: str, output: str | None = None, today: date | str = PLANNING_DAY
+    spark: SparkSession, folder: str, output: str | None = None, today: date | str | None = None
 ) -> DataFrame:
     """Each resource's sequenced rows in queue order, with the day on which the queue reaches them.
 

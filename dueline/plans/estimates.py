@@ -9,9 +9,8 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dueline.defaults import PLANNING_DAY
 from dueline.factory import load_factory
-from dueline.functions.dates import day_literal, utc_day, week_start
+from dueline.functions.dates import day_literal, parse_today, utc_day, week_start
 from dueline.operators.copies import total
 from dueline.operators.loads import LOAD, bom_loads
 from dueline.operators.relational import derive, summarise
@@ -29,9 +28,10 @@ _TRACKED_ITEMS = 6_000
 
 
 def approx_lead_time_quantiles(
-    spark: SparkSession, folder: str, percentiles: Sequence[int] = (50, 90, 99), today: date | str = PLANNING_DAY
+    spark: SparkSession, folder: str, percentiles: Sequence[int] = (50, 90, 99), today: date | str | None = None
 ) -> DataFrame:
     """Estimated percentiles of the days from today to each plant's promises."""
+    today = parse_today(today)
     shares = ", ".join(f"{percentile / 100}D" for percentile in percentiles)
     plants = summarise(
         promised_lines(spark, folder, today).where("due_date IS NOT NULL"),

@@ -12,9 +12,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dueline.defaults import PLANNING_DAY
 from dueline.factory import Factory, load_factory
-from dueline.functions.dates import WEEK, day_literal, entered_before, utc_day
+from dueline.functions.dates import WEEK, day_literal, entered_before, parse_today, utc_day
 from dueline.operators.queues import bom_queues
 from dueline.operators.quoting import item_buffers, quoted_lines
 from dueline.operators.relational import derive, per_key, summarise
@@ -38,14 +37,17 @@ def learn_late_promise_risk(
     spark: SparkSession,
     folder: str,
     output: str | None = None,
-    today: date | str = PLANNING_DAY,
-    train_before: date | str = PLANNING_DAY - 2 * WEEK,
+    today: date | str | None = None,
+    train_before: date | str | None = None,
 ) -> DataFrame:
     """For each line first entered from ``train_before`` on, the chance that its promise is late, and whether it is.
 
     The model goes to ``late_risk_model``, the queue trends that it needs to ``queue_trends`` and its
     held-out quality to ``late_risk_quality``. A scored line's own quote is used only for ``is_late``.
+    By default the last two weeks before ``today`` are held out.
     """
+    today = parse_today(today)
+    train_before = train_before or today - 2 * WEEK
     output = output_folder(spark, output)
     factory = load_factory(spark, folder)
     lines = materialize(_labelled_lines(factory, today, train_before), "lines")

@@ -14,9 +14,8 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dueline.defaults import PLANNING_DAY
 from dueline.factory import load_factory
-from dueline.functions.dates import WEEK, day_literal, utc_day
+from dueline.functions.dates import WEEK, day_literal, parse_today, utc_day
 from dueline.operators.copies import total
 from dueline.operators.effects import predict_out_of_fold
 from dueline.operators.loads import LOAD, bom_loads, direct_loads
@@ -121,16 +120,20 @@ def _with_families(items: DataFrame, families: int) -> DataFrame:
 
 
 def forecast_resource_intake(
-    spark: SparkSession, folder: str, output: str | None = None, first_day: date | str = PLANNING_DAY - WEEK
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    today: date | str | None = None,
+    first_day: date | str | None = None,
 ) -> DataFrame:
     """The load from pending quantities that enters each resource on the seven days from ``first_day``.
 
     A forecast is the whole factory's usual intake on that weekday times the resource's usual share,
-    both learned from earlier days only, with recent weeks weighing more. By default the week is the
-    latest one, so that ``forecast_quality`` can set the error beside that of repeating the week before.
+    both learned from earlier days only, with recent weeks weighing more. By default the week is the one
+    before ``today``, so that ``forecast_quality`` can set the error beside that of repeating the week before.
     """
     factory = load_factory(spark, folder, OPERATION_TABLES)
-    start = day_literal(first_day)
+    start = day_literal(first_day or parse_today(today) - WEEK)
     dated = derive(factory["sequenced_orders"], day_no=f"datediff({utc_day('entry_timestamp')}, {start})")
     loads = direct_loads(factory.replace(sequenced_orders=dated.where("day_no < 7")))
     days = materialize(summarise(loads, ["ccr_id", "day_no"], minutes=total(LOAD)), "intake")

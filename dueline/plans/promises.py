@@ -6,22 +6,22 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dueline.defaults import PLANNING_DAY
 from dueline.factory import load_factory
-from dueline.functions.dates import day_literal, week_start
+from dueline.functions.dates import day_literal, parse_today, week_start
 from dueline.operators.queues import bom_queues
 from dueline.operators.quoting import quoted_lines
 from dueline.operators.relational import derive, per_key, stack, summarise
 from dueline.operators.routing import LINE
 
 
-def promised_lines(spark: SparkSession, folder: str, today: date | str = PLANNING_DAY) -> DataFrame:
+def promised_lines(spark: SparkSession, folder: str, today: date | str | None = None) -> DataFrame:
     """Each quoted line once, with its plant, bottleneck and dates."""
     return quoted_lines(bom_queues(load_factory(spark, folder)), today)
 
 
-def due_date_drivers(spark: SparkSession, folder: str, today: date | str = PLANNING_DAY) -> DataFrame:
+def due_date_drivers(spark: SparkSession, folder: str, today: date | str | None = None) -> DataFrame:
     """Per plant, how many promises the request, the queue and the standard lead time each decide."""
+    today = parse_today(today)
     lines = derive(
         promised_lines(spark, folder, today),
         driver="""CASE WHEN due_date IS NULL THEN 'none'
@@ -38,7 +38,7 @@ def due_date_drivers(spark: SparkSession, folder: str, today: date | str = PLANN
     )
 
 
-def promise_lateness(spark: SparkSession, folder: str, today: date | str = PLANNING_DAY) -> DataFrame:
+def promise_lateness(spark: SparkSession, folder: str, today: date | str | None = None) -> DataFrame:
     """Per plant and requested week, how often and how far promises miss the customer's date."""
     lines = promised_lines(spark, folder, today).where("cr_duedate IS NOT NULL")
     lines = derive(lines, request_week=week_start("cr_duedate"), days_late="datediff(due_date, cr_duedate)")
@@ -55,7 +55,7 @@ def promise_lateness(spark: SparkSession, folder: str, today: date | str = PLANN
     )
 
 
-def order_promise_dates(spark: SparkSession, folder: str, today: date | str = PLANNING_DAY) -> DataFrame:
+def order_promise_dates(spark: SparkSession, folder: str, today: date | str | None = None) -> DataFrame:
     """When each order can ship complete, and the item that holds it up. An undated line leaves that open."""
     factory = load_factory(spark, folder)
     ordered = per_key(factory["sequenced_orders"].dropna(subset=LINE), LINE)
@@ -72,7 +72,7 @@ def order_promise_dates(spark: SparkSession, folder: str, today: date | str = PL
     return derive(orders, ship_complete_date="IF(dated_lines = lines, last_due_date, NULL)")
 
 
-def bottleneck_ranking(spark: SparkSession, folder: str, today: date | str = PLANNING_DAY) -> DataFrame:
+def bottleneck_ranking(spark: SparkSession, folder: str, today: date | str | None = None) -> DataFrame:
     """Each plant's resources, ranked by the lines that they are the bottleneck for, with the delay caused."""
     lines = promised_lines(spark, folder, today).selectExpr(
         "plant_code", "ccr_code_with_max_fol AS ccr_code", "greatest(datediff(fol_duedate, cr_duedate), 0) AS delay"
@@ -87,12 +87,13 @@ def bottleneck_ranking(spark: SparkSession, folder: str, today: date | str = PLA
     return derive(resources, plant_rank="rank() OVER (PARTITION BY plant_code ORDER BY lines DESC)")
 
 
-def work_in_progress_by_day(spark: SparkSession, folder: str, today: date | str = PLANNING_DAY) -> DataFrame:
+def work_in_progress_by_day(spark: SparkSession, folder: str, today: date | str | None = None) -> DataFrame:
     """The lines that each plant releases, has in production and owes on every day, if the promises hold.
 
     A line is in production for its production buffer up to its due date, but not before today. Only
     the days on which the count changes are summed, so no line is ever expanded into its days.
     """
+    today = parse_today(today)
     start = day_literal(today)
     lines = promised_lines(spark, folder, today).where(f"production_buffer >= 0 AND due_date >= {start}")
     days_in_production = f"int(least(floor(production_buffer), datediff(due_date, {start})))"
@@ -114,7 +115,7 @@ def work_in_progress_by_day(spark: SparkSession, folder: str, today: date | str
     )
 
 
-def component_demand_by_week(spark: SparkSession, folder: str, today: date | str = PLANNING_DAY) -> DataFrame:
+def component_demand_by_week(spark: SparkSession, folder: str, today: date | str | None = None) -> DataFrame:
     """The remaining component quantities by the week of their order's earliest promise, null without one."""
     factory = load_factory(spark, folder)
     weeks = per_key(quoted_lines(bom_queues(factory), today), ["order_id"], week_start=week_start("min(due_date)"))

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from dueline.defaults import PLANNING_DAY
 from dueline.factory import load_factory
 from dueline.operators.copies import total
 from dueline.operators.loads import (
@@ -36,7 +37,9 @@ _REASONS = {
 }
 
 
-def quote_exceptions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def quote_exceptions(
+    spark: SparkSession, folder: str, output: str | None = None, today: date | str | None = None
+) -> DataFrame:
     """Every sequenced row that the run loses or quotes on incomplete data, once per reason."""
     factory = load_factory(spark, folder)
     gaps = {"lacks_item": "item_code IS NULL", "lacks_touch_time": "coalesce(touch_time_in_mins, 0) = 0"}
@@ -49,7 +52,7 @@ def quote_exceptions(spark: SparkSession, folder: str, output: str | None = None
         lacks_fol="any(last_fol IS NULL)",
         **{gap: f"any({gap})" for gap in gaps},
     )
-    lines = quoted_lines(queues, PLANNING_DAY).select(*LINE, "lacks_buffer")
+    lines = quoted_lines(queues, today).select(*LINE, "lacks_buffer")
     rows = factory["sequenced_orders"].join(findings, "row_no", "left").join(lines, LINE, "left")
     tested = ", ".join(f"IF({test}, '{reason}', NULL)" for reason, test in _REASONS.items())
     reasons = f"IF(order_id IS NULL OR item_id IS NULL, array('null_key'), array({tested}))"

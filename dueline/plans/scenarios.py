@@ -8,9 +8,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dueline.defaults import PLANNING_DAY
 from dueline.factory import load_factory
-from dueline.functions.dates import day_literal
+from dueline.functions.dates import day_literal, parse_today
 from dueline.operators.copies import total
 from dueline.operators.loads import LOAD, bom_loads, direct_loads
 from dueline.operators.queues import QUEUED_COLUMNS, bom_queues, opening_minutes, queue_behind_backlog
@@ -28,8 +27,9 @@ from dueline.operators.routing import LINE
 from dueline.sources.workspace import materialize, together
 
 
-def compare_load_modes(spark: SparkSession, folder: str, today: date | str = PLANNING_DAY) -> DataFrame:
+def compare_load_modes(spark: SparkSession, folder: str, today: date | str | None = None) -> DataFrame:
     """The lines whose promise or bottleneck changes when allocations and components are counted."""
+    today = parse_today(today)
     factory = load_factory(spark, folder)
 
     def quote(mode: str, loads: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ def bottleneck_relief_scenarios(
     folder: str,
     speed_percents: Sequence[int] = (100, 125, 200),
     resources: int = 3,
-    today: date | str = PLANNING_DAY,
+    today: date | str | None = None,
 ) -> DataFrame:
     """Each plant's lateness with the busiest resources running at each speed. Backlogs stay as they are."""
     factory = load_factory(spark, folder)
@@ -80,8 +80,9 @@ def bottleneck_relief_scenarios(
     )
 
 
-def expedite_impact(spark: SparkSession, folder: str, today: date | str = PLANNING_DAY) -> DataFrame:
+def expedite_impact(spark: SparkSession, folder: str, today: date | str | None = None) -> DataFrame:
     """The lines that gain or slip if overdue rows move to the front of every queue."""
+    today = parse_today(today)
     factory = load_factory(spark, folder)
     rows = derive(factory["sequenced_orders"], is_overdue=f"coalesce(cr_duedate < {day_literal(today)}, false)")
     queues = bom_queues(
@@ -97,12 +98,13 @@ def expedite_impact(spark: SparkSession, folder: str, today: date | str = PLANNI
 
 
 def enquiry_lead_times(
-    spark: SparkSession, folder: str, quantity: float = 100, today: date | str = PLANNING_DAY
+    spark: SparkSession, folder: str, quantity: float = 100, today: date | str | None = None
 ) -> DataFrame:
     """For each item and plant, the date that a new order would get at the back of today's queues.
 
     The order visits every resource of the plant that its item can use. Enquiries delay no one.
     """
+    today = parse_today(today)
     factory = load_factory(spark, folder)
     longest = summarise(bom_queues(factory).rows, ["ccr_id"], queued="max(greatest(first_fol, last_fol))")
     resources = opening_minutes(factory).join(longest, "ccr_id", "left").join(factory["master_plant"], "plant_id")

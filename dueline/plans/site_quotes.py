@@ -8,7 +8,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dueline.defaults import PLANNING_DAY
 from dueline.operators.queues import bom_queues
 from dueline.operators.quoting import QUOTE_COLUMNS, quotes
 from dueline.operators.relational import derive, stack, summarise
@@ -61,7 +60,7 @@ def quote_sites(sites: DataFrame, blocks: DataFrame, today: date | str) -> tuple
 
 
 def quote_site_folders(
-    spark: SparkSession, folder: str, output: str | None = None, today: date | str = PLANNING_DAY
+    spark: SparkSession, folder: str, output: str | None = None, today: date | str | None = None
 ) -> DataFrame:
     """Quote every site in one pass, with the bill of materials active. A faulty site stops no other."""
     files = read_delivered_files(spark, folder)

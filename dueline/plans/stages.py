@@ -6,7 +6,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dueline.defaults import PLANNING_DAY
 from dueline.factory import load_factory
 from dueline.functions.dates import MINUTES_PER_DAY
 from dueline.operators import loads, quoting, routing
@@ -100,7 +99,7 @@ def front_of_load_direct(spark: SparkSession, folder: str) -> DataFrame:
     return queue_listing(quoting.with_line_maxima(queues))
 
 
-def queue_date_breakdown(spark: SparkSession, folder: str, today: date | str = PLANNING_DAY) -> DataFrame:
+def queue_date_breakdown(spark: SparkSession, folder: str, today: date | str | None = None) -> DataFrame:
     """Why a line's queue date is what it is: the days spent waiting, on its own load and in its remaining buffer.
 
     There is one row per quoted line and distinct pair of buffers. The parts, plus one day, give the date.
@@ -114,7 +113,7 @@ def queue_date_breakdown(spark: SparkSession, folder: str, today: date | str = P
     )
 
 
-def buffer_due_dates(spark: SparkSession, folder: str, today: date | str = PLANNING_DAY) -> DataFrame:
+def buffer_due_dates(spark: SparkSession, folder: str, today: date | str | None = None) -> DataFrame:
     """The standard lead-time date of every sequenced row, routed or not, and whether its request allows it."""
     factory = load_factory(spark, folder, ["sequenced_orders", "master_plant", "item_master_plant"])
     lines = routing.sequenced_lines(factory).join(quoting.item_buffers(factory), ["plant_code", "item_id"], "left")

@@ -11,7 +11,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dueline.defaults import PLANNING_DAY
 from dueline.factory import Factory, load_factory
 from dueline.functions.dates import MINUTES_PER_DAY, WEEK, day_literal, entered_before, parse_today
 from dueline.operators.queues import Queues, bom_queues
@@ -30,7 +29,7 @@ def _day_number(day: date) -> int:
 
 
 def backlog_roll_forward(
-    spark: SparkSession, folder: str, output: str | None = None, today: date | str = PLANNING_DAY
+    spark: SparkSession, folder: str, output: str | None = None, today: date | str | None = None
 ) -> DataFrame:
     """Store each resource's closing queue, less the day that passes, as the next day's opening backlog.
 
@@ -94,8 +93,8 @@ def append_new_orders(
     spark: SparkSession,
     folder: str,
     output: str | None = None,
-    today: date | str = PLANNING_DAY,
-    new_since: date | str = PLANNING_DAY - WEEK,
+    today: date | str | None = None,
+    new_since: date | str | None = None,
 ) -> DataFrame:
     """Quote the orders known before ``new_since`` as run 1, then all others behind its saved queues as run 2."""
     factory = load_factory(spark, folder)
@@ -141,7 +140,7 @@ class PublishedQuotes:
 
 
 def quote_table_merge(
-    spark: SparkSession, folder: str, output: str | None = None, today: date | str = PLANNING_DAY
+    spark: SparkSession, folder: str, output: str | None = None, today: date | str | None = None
 ) -> DataFrame:
     """Publish last week's run, merge today's into it and return the changes. Finished lines are deleted."""
     today = parse_today(today)
@@ -193,7 +192,7 @@ class QuoteHistory:
 
 
 def quote_history(
-    spark: SparkSession, folder: str, output: str | None = None, today: date | str = PLANNING_DAY, weeks_back: int = 3
+    spark: SparkSession, folder: str, output: str | None = None, today: date | str | None = None, weeks_back: int = 3
 ) -> DataFrame:
     """Backfill the history with weekly runs up to today. Each past run sees the rows entered before its day."""
     today = parse_today(today)

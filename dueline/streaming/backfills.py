@@ -9,7 +9,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dueline.defaults import PLANNING_DAY
 from dueline.factory import load_factory
 from dueline.sources.folders import read_delivered_files, read_tables
 from dueline.sources.schemas import (
@@ -39,7 +38,7 @@ def stream_order_intake(spark: SparkSession, folder: str, output: str | None = N
 
 
 def stream_quotes(
-    spark: SparkSession, folder: str, output: str | None = None, today: date | str = PLANNING_DAY
+    spark: SparkSession, folder: str, output: str | None = None, today: date | str | None = None
 ) -> DataFrame:
     """The quote that each sequenced row gets on arrival, with the bill of materials active."""
     job = ArrivalQuotes(spark, output_folder(spark, output), load_factory(spark, folder), today)
@@ -76,7 +75,7 @@ def stream_allocation_match(spark: SparkSession, folder: str, output: str | None
 
 
 def stream_site_requotes(
-    spark: SparkSession, folder: str, output: str | None = None, today: date | str = PLANNING_DAY
+    spark: SparkSession, folder: str, output: str | None = None, today: date | str | None = None
 ) -> DataFrame:
     """For each site: the files received, whether it is quoted or blocked, and how its quotes stand."""
     files = in_arrival_order(read_delivered_files(spark, folder), "file_id", DELIVERIES)

@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from dueline.functions.dates import TODAY_VARIABLE
 from dueline.operators import slices
 from dueline.session import build_session
 from tests import factories
@@ -25,6 +26,8 @@ def spark():
     with pytest.MonkeyPatch.context() as patch:
         # Even tiny tables are cut into many slices, so that every test crosses their borders.
         patch.setattr(slices, "SMALLEST_SLICE", 1)
+        # The sample tables were exported for this day.
+        patch.setenv(TODAY_VARIABLE, "17-10-2025")
         yield session
 
 

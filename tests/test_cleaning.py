@@ -115,3 +115,10 @@ def test_table_profile_counts_each_column_on_its_own(spark, tmp_path):
             expected.append((name, column, rows, len(table.types), raw_nulls, *database.sql(counts).fetchall()[0]))
     assert ("fol_data", "fol_in_days", 3, 2, 0, 1, 1) in expected
     assert_same_rows(table_profile(spark, folder), expected)
+
+
+def test_today_is_the_given_day_else_the_pinned_one_else_the_clocks(monkeypatch):
+    monkeypatch.setenv("DUELINE_TODAY", "02-01-2031")
+    assert (parse_today("03-01-2031"), parse_today(None)) == (date(2031, 1, 3), date(2031, 1, 2))
+    monkeypatch.delenv("DUELINE_TODAY")
+    assert date.today() <= parse_today(None) <= date.today()

@@ -5,7 +5,6 @@ from datetime import date
 
 import pytest
 
-from dueline.defaults import PLANNING_DAY
 from dueline.factory import load_factory
 from dueline.operators.copies import spell_out
 from dueline.operators.queues import spell_out_queue
@@ -38,7 +37,7 @@ def queue_values(factory, **rules):
 
 
 def promises(factory, **rules):
-    quoted = quote_factory(factory, QuoteRules(**rules), PLANNING_DAY)
+    quoted = quote_factory(factory, QuoteRules(**rules), october(17))
     dates = ("fol_duedate", "buffer_duedate", "due_date")
     return sorted(rows_of(quoted.select("order_id", "ccr_code_with_max_fol", *dates)))
 

@@ -4,7 +4,6 @@ import re
 
 import pytest
 
-from dueline.defaults import PLANNING_DAY
 from dueline.factory import load_factory
 from dueline.operators import queues
 from dueline.operators.loads import bom_loads
@@ -14,6 +13,7 @@ from dueline.plans.stages import order_routes
 from dueline.session import SPLIT_HOT_KEYS
 from tests import factories
 from tests.compare import rows_of
+from tests.factories import october
 
 
 @pytest.fixture
@@ -33,7 +33,7 @@ def plan_of(rows, capsys):
 
 def test_a_run_stays_in_the_jvm_and_forces_no_broadcast(cluster, awkward, capsys, monkeypatch):
     monkeypatch.setattr(queues, "materialize", lambda rows, _: rows)
-    plan = plan_of(quotes(queues.bom_queues(load_factory(cluster, awkward)), PLANNING_DAY), capsys)
+    plan = plan_of(quotes(queues.bom_queues(load_factory(cluster, awkward)), october(17)), capsys)
     assert not re.search("Python|InArrow|InPandas|Broadcast|Cartesian|SinglePartition", plan)
     windows = re.findall(r"\) Window\nInput (.*)\nArguments: .*?windowspecdefinition\((\w+)\S+ (\w+)", plan)
     assert {tuple(keys) for columns, *keys in windows if "row_no" in columns} == {("ccr_id", "slice")}

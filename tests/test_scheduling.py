@@ -4,7 +4,6 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from dueline.defaults import PLANNING_DAY
 from dueline.factory import load_factory
 from dueline.operators import admission, balancing, slices
 from dueline.operators.queues import bom_queues
@@ -12,6 +11,7 @@ from dueline.operators.quoting import quotes
 from dueline.plain_sql import statement
 from dueline.plans.scheduling import accept_orders_within_horizon, balance_group_load, optimise_sequence
 from tests.compare import assert_same_rows, connect, rows_of
+from tests.factories import october
 
 
 def fetch(folder, columns, name, rest=""):
@@ -80,6 +80,6 @@ def test_the_optimised_sequence_is_better_and_gives_the_promises_it_claims(spark
     rows = factory["sequenced_orders"]
     assert sorted(rows_of(sequence.select("position"))) == [(place + 1,) for place in range(rows.count())]
     placed = factory.replace(sequenced_orders=rows.join(sequence.select("row_no", "position"), "row_no"))
-    requoted = quotes(bom_queues(placed, priority=["position"], gaps_as_zero=True), PLANNING_DAY)
+    requoted = quotes(bom_queues(placed, priority=["position"], gaps_as_zero=True), october(17))
     promise = ["order_id", "item_id", "due_date"]
     assert_same_rows(result.select(*promise), set(rows_of(requoted.select(*promise))))
