@@ -1,34 +1,39 @@
-"""Large tables as CSV, through Spark's own readers and writer."""
+"""Large tables as CSV: Spark's own writer, and one reader that lets many tasks share a file of any size.
 
-from __future__ import annotations
+Spark's CSV reader gives a file whose values may hold line breaks to a single task, and passes over
+damage in silence. Exports are therefore read as lines. A line either ends inside a quoted field or
+not, which depends only on how it began, and such steps compose. So each chunk of lines is scanned
+under both beginnings, and one summary per chunk settles which is true.
+"""
 
-import logging
+from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dueline.operators.relational import derive, stack, summarise
-from dueline.operators.slices import with_slices, with_totals_ahead
-from dueline.sources.filesystem import size_in_bytes
+from dueline.operators.slices import over_rows_ahead
 from dueline.sources.workspace import materialize
 
-log = logging.getLogger(__name__)
-
 # Quotes are doubled, not escaped. The line end is fixed because Spark would guess it from the
 # first line break in the file, and that one may stand inside a quoted header.
 DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
-MOST_BYTES_IN_TASK = 512 << 20
+LINES_PER_CHUNK = 1 << 16
 
-# A record's place. The low 33 bits of monotonically_increasing_id() count the rows of one task.
+# A line's place. The low 33 bits of monotonically_increasing_id() count the rows of one task.
 _PLACE = {
-    "source_file": "_metadata.file_name",
+    "source_file": "_metadata.file_path",
     "source_offset": f"_metadata.file_block_start + (monotonically_increasing_id() & {(1 << 33) - 1})",
 }
-# The column in which Spark marks a record that has more or fewer fields than its header.
-_UNEVEN = "_corrupt_record"
-_FIELD_PATTERN = r'(?:(?:"[^"]*+")++|[^",]*+)'
+_CHUNK = ["source_file", "chunk"]
+# Whether a line or chunk begins inside a quoted field.
+_BEGINNINGS = (0, 1)
+
+# A quote counts only at the start of a field. Whatever follows the closing one is ordinary text.
+_QUOTED = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_QUOTED}"|(?!"))[^,]*+'
 
 
 def write_csv(rows: DataFrame, path: str, *partition_by: str) -> None:
@@ -43,77 +48,100 @@ def read_written_csv(spark: SparkSession, path: str | list[str], schema: StructT
 
 
 def read_export(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
-    """Read a CSV file, or a folder of parts with equal headers, as text.
+    """Read a CSV file, or a folder of parts with equal headers, by the rules of ``decoding.csv_rows``.
 
     Returns the headers and the records, whose fields are named ``field_0``, ``field_1`` and so on.
-    ``source_file`` and ``source_offset`` give each record's place. A short record is filled up with
-    nulls. One that fills all columns and goes on fails the read.
+    ``source_file`` and ``source_offset`` give each record's place. Empty and absent fields are null.
+    Invalid UTF-8, an unclosed quote and a record longer than its header are errors that name their file.
     """
-    options = {"multiLine": True, "enforceSchema": False, "columnNameOfCorruptRecord": _UNEVEN, **DIALECT}
-    declared = spark.read.csv(path, **options).schema
-    headers = declared.fieldNames()
-    if not headers:
-        raise ValueError(f"{path} has no header")
-    names = [f"field_{index}" for index in range(len(headers))]
-    if _has_large_file(spark, path) and (texts := _split_records(spark, path)) is not None:
-        return headers, _parse_records(texts, names, path)
-
-    records = spark.read.csv(path, schema=declared.add(_UNEVEN, "string"), **options)
-    records = records.selectExpr("*", *_PLACE.values()).toDF(*names, _UNEVEN, *_PLACE)
-    checked = records.where(_fail_if_overlong(f"{_UNEVEN} IS NOT NULL AND {names[-1]} IS NOT NULL", path))
-    # The first half of a CRLF line end stays on whichever field ends the record, or stands alone on a blank line.
-    filled = checked.where(rf"NOT (field_0 <=> '\r' AND concat_ws(',', {', '.join(names)}) = '\r')")
-    return headers, filled.selectExpr(*(f"{_without_cr(name)} AS {name}" for name in names), *_PLACE)
-
-
-def _without_cr(text: str) -> str:
-    return rf"IF(endswith({text}, '\r'), left({text}, length({text}) - 1), {text})"
-
-
-def _fail_if_overlong(is_overlong: str, path: str) -> Column:
-    return F.assert_true(~F.expr(is_overlong), f"{path} has a record longer than its header").isNull()
+    lines = materialize(_scan_chunks(spark.read.text(path, lineSep="\n")), "lines")
+    chunks = materialize(_link_chunks(lines), "chunks")
+    if damage := summarise(chunks.dropna(subset="fault"), [], first="min(struct(fault, source_file))").first().first:
+        raise ValueError(f"{damage.source_file} is unreadable: {damage.fault}")
+    records = _split_fields(_record_texts(lines.join(chunks, _CHUNK)))
+    # Two different headers are already one too many, so there is no need to see more.
+    layouts = records.where("is_header").select("fields").distinct().take(2)
+    if len(layouts) != 1:
+        raise ValueError(f"the parts of {path} have different headers" if layouts else f"{path} has no header")
+    headers = layouts[0].fields
+    too_long = "source_file || ' is unreadable: record longer than header'"
+    checked = records.where(f"NOT is_header AND assert_true(size(fields) <= {len(headers)}, {too_long}) IS NULL")
+    return headers, checked.selectExpr(
+        *(f"nullif(get(fields, {index}), '') AS field_{index}" for index in range(len(headers))),
+        "substring_index(source_file, '/', -1) AS source_file",
+        "source_offset",
+    )
 
 
-def _has_large_file(spark: SparkSession, path: str) -> bool:
-    if size_in_bytes(spark, path) <= MOST_BYTES_IN_TASK:
-        return False
-    return not spark.read.format("binaryFile").load(path).where(f"length > {MOST_BYTES_IN_TASK}").isEmpty()
+def _scan_chunks(lines: DataFrame) -> DataFrame:
+    """Under either beginning of its chunk: whether a line begins and ends in quotes, and where the last record ended."""
+
+    def ends_inside(text: str) -> str:
+        return rf"int({text} NOT RLIKE r'\A{_FIELD}(?:,{_FIELD})*+\z')"
+
+    lines = derive(lines, **_PLACE, has_quote="""contains(value, '"')""", reopened="""concat('"', value)""")
+    lines = derive(
+        lines,
+        chunk=f"source_offset DIV {LINES_PER_CHUNK}",
+        open_0=f"IF(has_quote, {ends_inside('value')}, 0)",
+        open_1=f"IF(has_quote, {ends_inside('reopened')}, 1)",
+    ).drop("has_quote", "reopened")
+    lines = _compose(lines, _CHUNK, "source_offset")
+    ahead = over_rows_ahead(_CHUNK, ["source_offset"])
+    ends = {f"end_{at}": rf"IF(open_{at} = 0 AND value NOT IN ('', '\r'), source_offset, NULL)" for at in _BEGINNINGS}
+    return derive(derive(lines, **ends), **{f"last_{end}": f"max({end}) {ahead}" for end in ends})
+
+
+def _link_chunks(lines: DataFrame) -> DataFrame:
+    """Each chunk's true beginning, where the last record before it ended, and its file's fault if it shows one."""
+    chunks = summarise(
+        lines,
+        _CHUNK,
+        is_valid="every(is_valid_utf8(value))",
+        **{f"open_{at}": f"max_by(open_{at}, source_offset)" for at in _BEGINNINGS},
+        **{f"end_{at}": f"max(end_{at})" for at in _BEGINNINGS},
+    )
+    is_last = "lead(chunk) OVER (PARTITION BY source_file ORDER BY chunk) IS NULL"
+    return _compose(chunks, ["source_file"], "chunk").selectExpr(
+        *_CHUNK,
+        "was_open_0 = 1 AS begins_inside",
+        f"max(IF(was_open_0 = 1, end_1, end_0)) {over_rows_ahead(['source_file'], ['chunk'])} AS end_before",
+        f"CASE WHEN NOT is_valid THEN 'invalid UTF-8' WHEN open_0 = 1 AND {is_last} THEN 'unclosed quote' END AS fault",
+    )
 
 
-def _split_records(spark: SparkSession, path: str) -> DataFrame | None:
-    """The text of each record, with many tasks sharing every file. ``None`` if stray quotes rule that out.
+def _compose(steps: DataFrame, group: list[str], order: str) -> DataFrame:
+    """Turn ``open_0`` and ``open_1``, each step's outcome, into those of all steps so far; ``was_`` is before it.
 
-    Spark gives a file whose values may hold line breaks to a single task. Here it is read as lines
-    instead. A record that spans lines has an odd number of quotes on its first and last line and on
-    no other, so counting such lines tells which ones belong together.
+    A step keeps the state, flips it or fixes it, so only the flips since the last fixing one count.
     """
-    lines = derive(spark.read.text(path, lineSep="\n"), **_PLACE, is_odd="""regexp_count(value, '"') % 2""")
-    sliced = with_slices(materialize(lines, "lines"), list(_PLACE))
-    counted = with_totals_ahead(sliced, ["source_file"], ["source_offset"], sums={"odd_ahead": "is_odd"})
-    lines = materialize(derive(counted, inside="odd_ahead % 2", stays_inside="(odd_ahead + is_odd) % 2"), "lines")
-    as_whole_record = """concat(repeat('"', int(inside)), value, repeat('"', int(stays_inside)))"""
-    is_regular = rf"{as_whole_record} RLIKE r'\A{_FIELD_PATTERN}(?:,{_FIELD_PATTERN})*+\r?\z'"
-    files = summarise(lines, ["source_file"], is_regular=f"every({is_regular}) AND sum(is_odd) % 2 = 0")
-    if not files.where("NOT is_regular").isEmpty():
-        log.warning("%s has stray or unclosed quotes, so each of its files is read by one task", path)
-        return None
-    pieces = derive(lines.where("inside + stays_inside > 0"), record="odd_ahead DIV 2")
+    along = f"OVER (PARTITION BY {', '.join(group)} ORDER BY {order})"
+    steps = derive(steps, flips=f"count_if(open_0 > open_1) {along}")
+    steps = derive(steps, fixed=f"last(IF(open_0 = open_1, open_0 + flips, NULL), true) {along}")
+    steps = derive(steps, **{f"open_{at}": f"(coalesce(fixed, {at}) + flips) % 2" for at in _BEGINNINGS})
+    before = {f"was_open_{at}": f"lag(open_{at}, 1, {at}) {along}" for at in _BEGINNINGS}
+    return derive(steps, **before).drop("flips", "fixed")
+
+
+def _record_texts(lines: DataFrame) -> DataFrame:
+    """The text of each record that is not blank. Only the lines of records that span several are shuffled."""
+    lines = derive(lines, **{name: f"IF(begins_inside, {name}_1, {name}_0)" for name in ("was_open", "open", "last_end")})
+    lines = derive(lines, follows="coalesce(last_end, end_before)")
     joined = summarise(
-        pieces,
-        ["source_file", "record"],
+        lines.where("was_open + open > 0"),
+        ["source_file", "follows"],
         source_offset="min(source_offset)",
         value=r"array_join(sort_array(collect_list((source_offset, value))).value, '\n')",
     )
-    return stack([lines.where("inside + stays_inside = 0"), joined]).select("value", *_PLACE)
-
-
-def _parse_records(texts: DataFrame, names: list[str], path: str) -> DataFrame:
-    filled = derive(texts, value=_without_cr("value")).where("value != ''")
-    schema = ", ".join(f"{name} string" for name in [*names, "surplus"])
-    fields = F.from_csv("value", schema, {"escape": '"'}).alias("fields")
-    headers = summarise(filled, ["source_file"], first="min(struct(source_offset, value))")
-    headers = materialize(headers.select("source_file", "first.*"), "headers")
-    if headers.select(fields).distinct().count() > 1:
-        raise ValueError(f"the parts of {path} have different headers")
-    records = filled.join(headers, list(_PLACE), "left_anti").select(F.inline(F.array(fields)), *_PLACE)
-    return records.where(_fail_if_overlong("surplus IS NOT NULL", path)).drop("surplus")
+    texts = stack([lines.where(r"was_open + open = 0 AND value NOT IN ('', '\r')").select(*joined.columns), joined])
+    without_cr = r"IF(endswith(value, '\r'), left(value, length(value) - 1), value)"
+    return texts.selectExpr(*_PLACE, "follows IS NULL AS is_header", f"{without_cr} AS value")
+
+
+def _split_fields(texts: DataFrame) -> DataFrame:
+    field = F.lit(rf',(?:"({_QUOTED})")?+([^,]*+)')
+    quoted, plain = (F.regexp_extract_all(F.concat(F.lit(","), "value"), field, group) for group in (1, 2))
+    unquoted = F.zip_with(quoted, plain, lambda inner, rest: F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest))
+    fields = F.when(F.col("value").contains('"'), unquoted).otherwise(F.split("value", ","))
+    # No filter is pushed through a generator, so each record is split only once.
+    return texts.select(*_PLACE, "is_header", F.explode(F.array(fields)).alias("fields"))
