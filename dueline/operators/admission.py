@@ -1,30 +1,29 @@
 """Accepting whole orders first come, first served while their resources have room.
 
-One order's fate can hang on every order before it, yet most fates need no walk through them:
+One order's fate can hang on every order before it, yet no task has to walk through them. Two rules
+settle orders in parallel, each by one sliced running total per resource:
 
-* Room only shrinks, so an order that does not fit now is deferred for good.
-* Up to the first slice in which some resource could overflow, every order fits.
+* An order that fits even if all undecided earlier ones are accepted is accepted.
+* An order that does not fit beside the accepted earlier ones alone is deferred.
 
-Both are settled in parallel. Only a bounded block of orders from that slice on is decided one by
-one, and then the two rules apply again to what is left. The result is exactly the sequential one.
+The rules take turns until no order is left, which gives exactly the sequential result. A resource
+that fills up defers at once all later orders too large for it, however many there are. So the passes
+depend on how resources hold each other up, not on the length of the file.
 """
 
 from __future__ import annotations
 
-from itertools import accumulate, count, dropwhile, groupby
-from operator import itemgetter
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from dueline.operators.relational import derive, flag_matches, per_key, summarise
+from dueline.operators.relational import derive, flag_matches, stack, summarise
 from dueline.operators.slices import with_slices, with_totals_ahead
-from dueline.sources.stored import BatchTable
-from dueline.sources.workspace import materialize, scratch_folder
+from dueline.sources.workspace import frees_scratch, materialize
 
-DEMANDS_PER_BLOCK = 500_000
 TOLERANCE = 1e-6
 
+# An order has at most one demand per resource.
+_OVER_ORDER = "OVER (PARTITION BY first_row_no)"
+
 
 def admit_orders(demands: DataFrame, resources: DataFrame) -> DataFrame:
     """Each order with the lowest resource that blocks it as ``blocking_ccr_id``, null if it is accepted.
@@ -32,74 +31,27 @@ def admit_orders(demands: DataFrame, resources: DataFrame) -> DataFrame:
     ``demands`` holds one row per ``order_id`` and ``ccr_id``, with the order's unique ``first_row_no``
     and its positive ``demand``, else null. ``resources`` holds each one's ``room``, null for no limit.
     """
-    demands = materialize(demands.join(resources, "ccr_id"), "demands")
-    demands = with_slices(demands, ["first_row_no"])
-    accepted = _accepted_demands(demands.drop("order_id").dropna())
-    known = flag_matches(demands, accepted, ["first_row_no"], "is_accepted")
-    queued = with_totals_ahead(known, ["ccr_id"], ["first_row_no"], sums={"used": "IF(is_accepted, demand, NULL)"})
-    blocking = f"min(IF(NOT is_accepted AND used + demand - room > {TOLERANCE}, ccr_id, NULL))"
+    demands = with_slices(materialize(demands.join(resources, "ccr_id"), "demands"), ["first_row_no"])
+    limited = demands.select("first_row_no", "slice", "ccr_id", "demand", "room").dropna()
+    passes = [_settle(limited)]
+    while not passes[-1].where("NOT is_accepted").isEmpty():
+        taken = _with_total_ahead(passes[-1], "IF(is_accepted, demand, NULL)")
+        passes.append(_settle(derive(taken.where("NOT is_accepted"), room="room - ahead").select(*limited.columns)))
+    known = flag_matches(demands, stack(passes).where("is_accepted"), ["first_row_no"], "is_accepted")
+    queued = _with_total_ahead(known, "IF(is_accepted, demand, NULL)")
+    blocking = f"min(IF(NOT is_accepted AND ahead + demand - room > {TOLERANCE}, ccr_id, NULL))"
     return summarise(queued, ["order_id", "first_row_no"], blocking_ccr_id=blocking)
 
 
-def _accepted_demands(waiting: DataFrame) -> DataFrame:
-    accepted = BatchTable(waiting.sparkSession, scratch_folder(waiting.sparkSession, "accepted"))
-    columns = ("first_row_no", "ccr_id", "demand")
-    for wave in count():
-        hopeless = waiting.where(f"demand - room > {TOLERANCE}").select("first_row_no")
-        waiting = materialize(waiting.join(hopeless, "first_row_no", "left_anti"), "waiting")
-        contested = _next_block(waiting)
-        if not contested:
-            accepted.write(wave, waiting.select(*columns))
-            return accepted.appended()
-        first, last = contested
-        certain = waiting.where(f"first_row_no < {first}").select(*columns)
-        block = _after(certain, waiting.where(f"first_row_no BETWEEN {first} AND {last}"))
-        decided = derive(block, wave=str(wave)).groupBy("wave").applyInArrow(_decide_block, certain.schema)
-        accepted.write(wave, certain.unionByName(decided))
-        waiting = _after(accepted.batch(wave), waiting.where(f"first_row_no > {last}"))
-
-
-def _after(accepted: DataFrame, waiting: DataFrame) -> DataFrame:
-    """The waiting demands with the room that the accepted ones leave."""
-    used = per_key(accepted, ["ccr_id"], used="sum(demand)")
-    return derive(waiting.join(used, "ccr_id", "left"), room="room - coalesce(used, 0D)").drop("used")
-
-
-def _next_block(waiting: DataFrame) -> tuple[int, int] | None:
-    """The first and last order of a block that starts with the first slice in which a resource could overflow."""
-    stretches = summarise(
-        waiting,
-        ["ccr_id", "slice"],
-        demands="count(*)",
-        first="min(first_row_no)",
-        last="max(first_row_no)",
-        overflows=f"sum(sum(demand)) OVER (PARTITION BY ccr_id ORDER BY slice) - max(room) > {TOLERANCE}",
-    )
-    summaries = summarise(
-        stretches, ["slice"], demands="sum(demands)", first="min(first)", last="max(last)", overflows="any(overflows)"
-    )
-    slices = list(dropwhile(lambda summary: not summary.overflows, sorted(summaries.collect())))
-    if not slices:
-        return None
-    fitting = sum(size <= DEMANDS_PER_BLOCK for size in accumulate(summary.demands for summary in slices))
-    if fitting:
-        return slices[0].first, slices[fitting - 1].last
-    part = f"percentile_approx(first_row_no, {DEMANDS_PER_BLOCK / slices[0].demands}D)"
-    (last,) = waiting.where(f"slice = {slices[0].slice}").selectExpr(part).first()
-    return slices[0].first, max(slices[0].first, last)
+@frees_scratch
+def _settle(undecided: DataFrame) -> DataFrame:
+    """Drop the orders that exceed their ``room``, and mark of the rest those that are sure to fit."""
+    hopeful = derive(undecided, fits=f"every(demand - room <= {TOLERANCE}) {_OVER_ORDER}").where("fits").drop("fits")
+    claimed = _with_total_ahead(materialize(hopeful, "hopeful"), "demand")
+    is_accepted = f"every(ahead + demand - room <= {TOLERANCE}) {_OVER_ORDER}"
+    return materialize(derive(claimed, is_accepted=is_accepted).drop("ahead"), "settled")
 
 
-def _decide_block(block: pa.Table) -> pa.Table:
-    """The demands of the block's accepted orders."""
-    block = block.sort_by("first_row_no")
-    columns = block.select(["first_row_no", "ccr_id", "demand", "room"]).columns
-    orders, resources, demands, rooms = (column.to_numpy().tolist() for column in columns)
-    room, verdicts = dict(zip(resources, rooms)), []
-    for _, rows in groupby(zip(orders, resources, demands), itemgetter(0)):
-        needs = list(rows)
-        fits = all(demand - room[resource] <= TOLERANCE for _, resource, demand in needs)
-        verdicts += [fits] * len(needs)
-        if fits:
-            for _, resource, demand in needs:
-                room[resource] -= demand
-    return block.filter(verdicts).select(["first_row_no", "ccr_id", "demand"])
+def _with_total_ahead(demands: DataFrame, minutes: str) -> DataFrame:
+    totalled = with_totals_ahead(derive(demands, own_slice="slice"), ["ccr_id"], ["first_row_no"], {"ahead": minutes})
+    return totalled.withColumnRenamed("own_slice", "slice")

@@ -5,8 +5,9 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from functools import wraps
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -21,7 +22,8 @@ _MOST_ACTIONS_AT_ONCE = 16
 # Building dictionaries takes a quarter of a write, and scratch tables are not kept long enough to repay it.
 _SCRATCH_OPTIONS = {"parquet.enable.dictionary": "false"}
 
-_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+# The scratch folders of the innermost scope, each with the function that removes it.
+_scope: ContextVar[dict[str, Callable[[], None]] | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -39,22 +41,44 @@ def shared_root(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder in the shared folder. It lasts as long as its scratch scope, else the application."""
     path, remove = make_transient_folder(spark, shared_root(spark), label)
-    if scope := _scope.get():
-        scope.callback(remove)
+    if (scope := _scope.get()) is not None:
+        scope[path] = remove
     return path
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch folders made inside the block at its end. DataFrames over them die with it."""
-    with ExitStack() as scope:
-        scope.callback(_scope.reset, _scope.set(scope))
+    made: dict[str, Callable[[], None]] = {}
+    token = _scope.set(made)
+    try:
         yield
+    finally:
+        _scope.reset(token)
+        for remove in made.values():
+            remove()
+
+
+def frees_scratch[**P](job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Have a job remove the scratch folders that it made, except those that its result still reads."""
+
+    @wraps(job)
+    def tidy_job(*arguments: P.args, **options: P.kwargs) -> DataFrame:
+        outer = _scope.get()
+        with scratch_scope():
+            result, made = job(*arguments, **options), _scope.get()
+            read = {name for file in result.inputFiles() for name in file.split("/")}
+            needed = {path: made.pop(path) for path in list(made) if path.rpartition("/")[2] in read}
+            if outer is not None:
+                outer.update(needed)
+        return result
+
+    return tidy_job
 
 
 def output_folder(spark: SparkSession, chosen: str | None, label: str = "output") -> str:
-    """Where a job writes: the folder its caller chose, else a scratch folder."""
-    return str(chosen) if chosen else scratch_folder(spark, label)
+    """Where a job writes: the folder its caller chose, else a new one that lasts as long as the application."""
+    return str(chosen) if chosen else make_transient_folder(spark, shared_root(spark), label)[0]
 
 
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None, **options: str) -> DataFrame:

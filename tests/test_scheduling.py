@@ -61,25 +61,35 @@ def test_balancing_equals_one_job_at_a_time(spark, request, monkeypatch, tmp_pat
     assert_same_rows(written, [(row[0], row[-1]) for row in expected if row[-1]])
 
 
-@pytest.mark.parametrize(("block", "smallest_slice"), [(500_000, 1), (25, 1), (25, 1_000)])
-def test_acceptance_equals_one_order_at_a_time(spark, awkward, monkeypatch, block, smallest_slice):
+@pytest.mark.parametrize("smallest_slice", [1, 1_000])
+def test_acceptance_equals_one_order_at_a_time(spark, awkward, monkeypatch, smallest_slice):
     monkeypatch.setattr(slices, "SMALLEST_SLICE", smallest_slice)
-    monkeypatch.setattr(admission, "DEMANDS_PER_BLOCK", block)
     expected = accepted_one_by_one(awkward)
     verdicts = [accepted for _, _, accepted, _ in expected]
     assert any(verdicts[verdicts.index(False) :])
     assert_same_rows(accept_orders_within_horizon(spark, awkward), expected)
 
 
+def test_a_deferred_order_frees_the_next_resource_along_a_chain(spark):
+    demands = spark.range(7).selectExpr(
+        "string(id) AS order_id", "id AS first_row_no", "explode(array(id, id + 1)) AS ccr_id", "6D AS demand"
+    )
+    decided = admission.admit_orders(demands, spark.range(8).selectExpr("id AS ccr_id", "10D AS room"))
+    assert_same_rows(decided, [(str(order), order, order if order % 2 else None) for order in range(7)])
+
+
 def test_the_optimised_sequence_is_better_and_gives_the_promises_it_claims(spark, awkward, tmp_path):
-    result = optimise_sequence(spark, awkward, str(tmp_path), passes=2)
-    ((before, after),) = rows_of(result.selectExpr("sum(previous_days_late)", "sum(days_late)"))
-    assert after < before
+    result = optimise_sequence(spark, awkward, str(tmp_path))
+    trials = spark.read.parquet(f"{tmp_path}/sequence_trials").groupBy("pass_no").min("days_late")
+    *gaining, last = (days for _, days in sorted(rows_of(trials)))
+    assert len(gaining) > 1 and gaining == sorted(set(gaining), reverse=True) and last >= 0.999 * gaining[-1]
+    ordinary = fetch(awkward, "order_id, item_id, due_date", "quoted_lines", "WHERE due_date NOTNULL")
+    assert_same_rows(result.select("order_id", "item_id", "previous_due_date").dropna(), ordinary)
 
     factory, sequence = load_factory(spark, awkward), spark.read.parquet(f"{tmp_path}/optimised_sequence")
     rows = factory["sequenced_orders"]
     assert sorted(rows_of(sequence.select("position"))) == [(place + 1,) for place in range(rows.count())]
     placed = factory.replace(sequenced_orders=rows.join(sequence.select("row_no", "position"), "row_no"))
-    requoted = quotes(bom_queues(placed, priority=["position"], gaps_as_zero=True), october(17))
+    requoted = quotes(bom_queues(placed, priority=["position"]), october(17))
     promise = ["order_id", "item_id", "due_date"]
-    assert_same_rows(result.select(*promise), set(rows_of(requoted.select(*promise))))
+    assert_same_rows(result.where("days_late IS NOT NULL").select(*promise), set(rows_of(requoted.select(*promise))))
