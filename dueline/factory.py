@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,7 @@ from dueline.operators.cleaning import clean_table
 from dueline.operators.relational import per_key
 from dueline.sources.folders import read_tables
 from dueline.sources.schemas import ORDER_TABLES, TABLES
+from dueline.sources.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -47,18 +48,31 @@ class Factory:
         return Factory({**self.tables, **tables}, self.scope)
 
     def for_lines(self, sequenced: DataFrame) -> Factory:
-        """The factory with only these sequenced rows, and of its other order tables only their orders.
+        """The factory with only these sequenced rows, and of every table that grows only their orders and items.
 
         A small batch of lines then costs a scan of those tables, but no shuffle of them.
         """
         orders = per_key(sequenced, self.key("order_id"))
         others = (name for name in ORDER_TABLES if name in self.tables and name != "sequenced_orders")
         narrowed = {name: self[name].join(orders, self.key("order_id"), "left_semi") for name in others}
+        items = sequenced.selectExpr(*self.key("item_id AS item_code"))
+        if "component_allocation" in narrowed:
+            # Stored, the components have a known size, by which Spark can choose to broadcast their items.
+            narrowed["component_allocation"] = materialize(narrowed["component_allocation"], "components")
+            items = items.union(narrowed["component_allocation"].select(*items.columns))
+        for name, code in {"master_item": "item_code", "item_master_plant": "item_number"}.items():
+            if name in self.tables:
+                used = per_key(items, items.columns).withColumnRenamed("item_code", code)
+                narrowed[name] = self[name].join(used, self.key(code), "left_semi")
         return self.replace(sequenced_orders=sequenced, **narrowed)
 
 
 def load_factory(
-    spark: SparkSession, folder: str, needed: Iterable[str] = TABLES, expected: Iterable[str] = ()
+    spark: SparkSession,
+    folder: str,
+    needed: Iterable[str] = TABLES,
+    expected: Iterable[str] = (),
+    with_extras: Collection[str] = (),
 ) -> Factory:
-    """Read and clean the needed tables of an input folder. Missing tables that are merely expected are logged."""
-    return Factory(read_tables(spark, folder, needed, expected=expected, clean=True))
+    """Read and clean the needed tables of an input folder; options as in :func:`read_tables`."""
+    return Factory(read_tables(spark, folder, needed, expected=expected, clean=True, with_extras=with_extras))

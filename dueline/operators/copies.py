@@ -13,8 +13,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from dueline.operators.relational import derive, summarise
+from dueline.session import shuffle_width
 
 _COPIES_PER_STEP = 4_096
+_STEPS = f"IF(copies <= {_COPIES_PER_STEP}, array(0L), sequence(0L, copies - 1, {_COPIES_PER_STEP}))"
+
+# Rows with more copies than this are dealt out to all tasks before they are spelled out.
+_MOST_COPIES_IN_PLACE = 16
 
 
 def join_copies(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -24,11 +29,25 @@ def join_copies(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
 
 
 def spell_out(rows: DataFrame) -> DataFrame:
-    """One row per copy, numbered from 0 in ``copy_no``. Two steps keep every array small."""
-    steps = f"IF(copies <= {_COPIES_PER_STEP}, array(0L), sequence(0L, copies - 1, {_COPIES_PER_STEP}))"
+    """One row per copy, numbered from 0 in ``copy_no``.
+
+    All lines of an order lie in one task, where they are still too few for Spark to see a skew. So
+    rows with many copies are first cut into steps and dealt out by their hash. The rest stay put.
+    """
+    many = derive(rows.where(f"copies > {_MOST_COPIES_IN_PLACE}"), first_copy=f"explode({_STEPS})")
+    few = derive(rows.where(f"copies <= {_MOST_COPIES_IN_PLACE}"), first_copy="0L")
+    dealt = many.repartition(shuffle_width(rows.sparkSession), *many.columns)
+    return _copies_of_steps(few).unionByName(_copies_of_steps(dealt))
+
+
+def spell_out_in_place(rows: DataFrame) -> DataFrame:
+    """As :func:`spell_out` without its shuffle, for copies that stem only from repeated master records."""
+    return _copies_of_steps(derive(rows, first_copy=f"explode({_STEPS})"))
+
+
+def _copies_of_steps(steps: DataFrame) -> DataFrame:
     numbers = f"IF(copies = 1, array(0L), sequence(first_copy, least(first_copy + {_COPIES_PER_STEP}, copies) - 1))"
-    stepped = derive(rows, first_copy=f"explode({steps})")
-    return derive(stepped, copy_no=f"explode({numbers})").drop("first_copy", "copies")
+    return derive(steps, copy_no=f"explode({numbers})").drop("first_copy", "copies")
 
 
 def total(value: str) -> str:

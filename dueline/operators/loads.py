@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from dueline.factory import Factory
-from dueline.operators.copies import join_copies, total
+from dueline.operators.copies import join_copies
 from dueline.operators.relational import derive, per_key
 from dueline.operators.routing import LINE, operations_of, typed_lines, with_resources, with_routes
 
@@ -29,8 +29,7 @@ def direct_loads(factory: Factory, own_routes: bool = False) -> DataFrame:
 
 def typed_components(factory: Factory) -> DataFrame:
     """The component batches of known items, with their item type."""
-    batches = derive(factory["component_allocation"], copies="1L")
-    return join_copies(batches, factory["master_item"], factory.key("item_code"), "inner")
+    return factory["component_allocation"].join(factory["master_item"], factory.key("item_code"))
 
 
 def on_usable_resources(quantities: DataFrame, factory: Factory) -> DataFrame:
@@ -50,7 +49,7 @@ def component_load_totals(factory: Factory, loads: DataFrame | None = None) -> D
     key = factory.key(*COMPONENT_TOTAL_KEY)
     loads = component_loads(factory) if loads is None else loads
     placed = loads.where(" AND ".join(f"{name} IS NOT NULL" for name in key))
-    return per_key(placed, key, orderload_on_ccr_due_to_sfg=total("orderload_sfg"))
+    return per_key(placed, key, orderload_on_ccr_due_to_sfg="coalesce(sum(orderload_sfg), 0D)")
 
 
 def allocated_lines(factory: Factory) -> DataFrame:

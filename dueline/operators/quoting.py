@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 
 from dueline.factory import Factory
 from dueline.functions.dates import MINUTES_PER_DAY, day_literal, days_after
-from dueline.operators.copies import join_copies, spell_out
+from dueline.operators.copies import join_copies, spell_out_in_place
 from dueline.operators.loads import LOAD
 from dueline.operators.queues import Queues
-from dueline.operators.relational import derive, summarise, with_key_hash
+from dueline.operators.relational import derive, per_key, summarise, with_key_hash
 from dueline.operators.routing import LINE, sequenced_lines
 
 BUFFERS = ("procurement_buffer", "production_buffer")
@@ -22,6 +22,7 @@ QUOTE_COLUMNS = (
 )
 
 DAYS_LATE = "greatest(datediff(due_date, cr_duedate), 0)"
+_HIGHEST_FOL = "greatest(first_fol, last_fol)"
 _LATEST_DATE = "greatest(cr_duedate, fol_duedate, buffer_duedate)"
 
 # Stands for ``today`` where the variants of the queues are the planning days of several runs.
@@ -60,7 +61,7 @@ def row_maxima(queues: Queues) -> DataFrame:
         ["row_no", *queues.run],
         max_orderload_on_ccr=f"max({LOAD})",
         residual_buffer="max(residual_buffer)",
-        bottleneck=bottleneck("greatest(first_fol, last_fol)"),
+        bottleneck=bottleneck(_HIGHEST_FOL),
     )
     return maxima.join(sequenced_lines(queues.factory).where("item_id IS NOT NULL"), queues.factory.key("row_no"))
 
@@ -92,7 +93,9 @@ def line_maxima(queues: Queues) -> DataFrame:
 def with_line_maxima(queues: Queues, maxima: DataFrame | None = None) -> DataFrame:
     """The queued loads, which must have kept their line, with its maxima. Pass those if already computed."""
     line = queues.key(*LINE)
-    maxima = line_maxima(queues) if maxima is None else maxima
+    if maxima is None:
+        maxima = per_key(queues.rows, line, max_orderload_on_ccr=f"max({LOAD})", bottleneck=bottleneck(_HIGHEST_FOL))
+        maxima = derive(maxima, max_fol_on_ccr="bottleneck.fol", ccr_code_with_max_fol="bottleneck.ccr_code")
     return queues.rows.drop("slice", "place").join(maxima.select(*line, *LINE_MAXIMA), line, "left")
 
 
@@ -112,7 +115,7 @@ def quotes(queues: Queues, today: date | str, maxima: DataFrame | None = None) -
     """Each line's quote, once per matching row of buffers. Pass the line ``maxima`` if already computed."""
     line = ", ".join(["key_hash", *queues.key(*LINE)])
     due = derive(dated_lines(queues, today, maxima), due_date=f"max({_LATEST_DATE}) OVER (PARTITION BY {line})")
-    return spell_out(due).select(*queues.key(*QUOTE_COLUMNS))
+    return spell_out_in_place(due).select(*queues.key(*QUOTE_COLUMNS))
 
 
 def quoted_lines(queues: Queues, today: date | str) -> DataFrame:

@@ -64,7 +64,7 @@ def sequenced_lines(factory: Factory) -> DataFrame:
 def with_item_types(lines: DataFrame, factory: Factory) -> DataFrame:
     """Give lines their item's type; ``item_code`` stays null for an unknown item."""
     items = factory.select("master_item", "item_code AS item_id", "item_code", "item_type_id")
-    return join_copies(lines, items, factory.key("item_id"))
+    return lines.join(items, factory.key("item_id"), "left")
 
 
 def typed_lines(factory: Factory) -> DataFrame:

@@ -10,15 +10,10 @@ from dueline.factory import Factory, load_factory
 from dueline.operators.copies import spell_out
 from dueline.operators.loads import LOAD, bom_loads
 from dueline.operators.relational import derive, flag_matches, per_key, summarise
-from dueline.operators.route_coverage import (
-    MISMATCH_REMARK,
-    known_goods,
-    mismatches,
-    order_coverage,
-    with_route_verdicts,
-)
+from dueline.operators.route_coverage import MISMATCH_REMARK, known_goods, order_coverage, with_route_verdicts
 from dueline.operators.routing import LINE, order_operations, type_touch_times
-from dueline.plans.snapshots import every_copy
+from dueline.plans.quote_run import mismatched_loads
+from dueline.plans.snapshots import MISMATCH_SNAPSHOT, every_copy
 from dueline.plans.stages import BOM_LOAD_COLUMNS, OPERATION_COLUMNS
 from dueline.sources.csv_tables import write_csv
 from dueline.sources.schemas import BOM_LOAD_TABLES, OPERATION_TABLES
@@ -37,7 +32,7 @@ def route_mismatch_split(spark: SparkSession, folder: str, output: str | None =
     """Every load of a checked order on its ``side``, valid or mismatch. The mismatches are written out."""
     loads = bom_loads(with_route_verdicts(load_factory(spark, folder, BOM_LOAD_TABLES)))
     checked = materialize(loads.select(*BOM_LOAD_COLUMNS, "copies", "is_valid"), "loads")
-    write_csv(every_copy(mismatches(checked)), f"{output_folder(spark, output)}/df_route_mismatch.csv")
+    write_csv(every_copy(mismatched_loads(checked)), f"{output_folder(spark, output)}/{MISMATCH_SNAPSHOT}.csv")
     return spell_out(checked).selectExpr(
         "IF(is_valid, 'valid', 'mismatch') AS side",
         *("row_no", *LINE, "ccr_id", "ccr_code", LOAD),
@@ -48,8 +43,7 @@ def route_mismatch_split(spark: SparkSession, folder: str, output: str | None =
 def unmapped_item_quarantine(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The routed rows whose item maps to no resource, each with the master record that is lacking.
 
-    Their operations are written to ``quarantined_operations``, all others to ``mapped_operations``;
-    identical ones stand once, with their number of ``copies``.
+    Their operations are written to ``quarantined_operations``, all others to ``mapped_operations``.
     """
     output = output_folder(spark, output)
     factory = load_factory(spark, folder, OPERATION_TABLES)
@@ -57,14 +51,14 @@ def unmapped_item_quarantine(spark: SparkSession, folder: str, output: str | Non
 
     def write_operations(condition: str, name: str, *extra: str) -> DataFrame:
         operations = order_operations(factory.replace(sequenced_orders=lines.where(condition)))
-        return write_table(operations.select(*OPERATION_COLUMNS, "copies", *extra), f"{output}/{name}")
+        return write_table(spell_out(operations).select(*OPERATION_COLUMNS, *extra), f"{output}/{name}")
 
     quarantined, _ = together(
         spark,
         partial(write_operations, "reason IS NOT NULL", "quarantined_operations", "reason"),
         partial(write_operations, "reason IS NULL", "mapped_operations"),
     )
-    return summarise(quarantined, ["row_no", *LINE, "reason"], operations="sum(copies)")
+    return summarise(quarantined, ["row_no", *LINE, "reason"], operations="count(*)")
 
 
 def _with_unmapped_reason(factory: Factory) -> DataFrame:

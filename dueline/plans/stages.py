@@ -69,7 +69,7 @@ def order_load_direct(spark: SparkSession, folder: str) -> DataFrame:
 
 def component_loads(spark: SparkSession, folder: str) -> DataFrame:
     """The minutes that each component batch puts on every resource that its item type can use."""
-    return spell_out(loads.component_loads(load_factory(spark, folder, _COMPONENT_TABLES))).select(*COMPONENT_COLUMNS)
+    return loads.component_loads(load_factory(spark, folder, _COMPONENT_TABLES)).select(*COMPONENT_COLUMNS)
 
 
 def component_load_totals(spark: SparkSession, folder: str) -> DataFrame:

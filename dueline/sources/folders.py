@@ -4,41 +4,44 @@ from __future__ import annotations
 
 import logging
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from functools import partial
 from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dueline.functions.text import standard_name
 from dueline.operators.cleaning import clean_table
 from dueline.session import expect_hot_keys
 from dueline.sources.csv_tables import read_export
 from dueline.sources.decoding import decode_files, file_records, file_summaries
-from dueline.sources.filesystem import exists, list_names, size_in_bytes
+from dueline.sources.filesystem import exists, list_names
 from dueline.sources.schemas import DELIVERED_FILES, TABLES, Table
-from dueline.sources.workspace import materialize, together
+from dueline.sources.workspace import frees_scratch, materialize, together
 
 log = logging.getLogger(__name__)
 
 # Row numbers leave this much room for each file of a table.
 _ROW_NUMBERS_PER_FILE = 1 << 40
 
-# Between these sizes, a table is worth working on in parallel but has too few splits for it.
-_LEAST_BYTES_TO_SPREAD = 512 << 10
-_MOST_BYTES_TO_SPREAD = 32 << 20
-_LEAST_BYTES_PER_SHARE = 128 << 10
-
 
 def read_tables(
-    spark: SparkSession, folder: str, needed: Iterable[str], *, expected: Iterable[str] = (), clean: bool = False
+    spark: SparkSession,
+    folder: str,
+    needed: Iterable[str],
+    *,
+    expected: Iterable[str] = (),
+    clean: bool = False,
+    with_extras: Collection[str] = (),
 ) -> dict[str, DataFrame]:
     """The needed tables by name: declared columns under standard names, with values as stored unless ``clean``.
 
     A table is ``STEM.csv``, else ``STEM.xlsx``, else ``STEM.parquet`` or ``name.parquet``; each may be
     one file or a folder of parts. A missing folder, needed table or compulsory column is an error.
-    A missing table that is merely ``expected`` is logged.
+    A missing table that is merely ``expected`` is logged. The tables named in ``with_extras`` keep any
+    undeclared columns, uncleaned, in a struct ``extras``.
     """
     expect_hot_keys(spark)
     if not exists(spark, folder):
@@ -51,7 +54,10 @@ def read_tables(
     for name in expected:
         if not found[name]:
             log.warning("%s is missing from %s; this run does not need it", TABLES[name].stem, folder)
-    reads = (partial(_read_table, spark, f"{folder}/{found[name]}", TABLES[name], clean) for name in needed)
+    reads = (
+        partial(_read_table, spark, f"{folder}/{found[name]}", TABLES[name], clean, name in with_extras)
+        for name in needed
+    )
     return dict(zip(needed, together(spark, *reads)))
 
 
@@ -68,14 +74,15 @@ def read_delivered_files(spark: SparkSession, folder: str) -> DataFrame:
     """The raw files that many small sites have delivered, one row per file.
 
     They are the rows of ``export_files.parquet`` if the folder has one. Otherwise each subfolder is
-    a site, and its files are numbered by a hash of their site and name.
+    a site, and its files are numbered by a hash of their site, name, time and size, so that a file
+    sent again is a new delivery.
     """
     expect_hot_keys(spark)
     path = f"{folder}/export_files.parquet"
     if exists(spark, path):
-        return _spread(spark.read.schema(DELIVERED_FILES).parquet(path), path, "file_id")
+        return spark.read.schema(DELIVERED_FILES).parquet(path)
     return spark.read.format("binaryFile").load(f"{folder}/*/*").selectExpr(
-        "xxhash64(substring_index(path, '/', -2)) AS file_id",
+        "xxhash64(substring_index(path, '/', -2), modificationTime, length) AS file_id",
         "split_part(path, '/', -2) AS folder",
         "split_part(path, '/', -1) AS file_name",
         "modificationTime AS modified_at",
@@ -83,30 +90,24 @@ def read_delivered_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _spread(rows: DataFrame, path: str, key: str) -> DataFrame:
-    """Share out a table that is small but costly per row. Large ones, where a hot key would hurt, are left alone."""
-    spark = rows.sparkSession
-    size = size_in_bytes(spark, path)
-    if not _LEAST_BYTES_TO_SPREAD < size < _MOST_BYTES_TO_SPREAD:
-        return rows
-    return rows.repartition(min(spark.sparkContext.defaultParallelism, size // _LEAST_BYTES_PER_SHARE), key)
-
-
 def _choose_entry(entries: set[str], stem: str, name: str) -> str | None:
     by_preference = f"{stem}.csv", f"{stem}.xlsx", f"{stem}.parquet", f"{name}.parquet"
     return next((entry for entry in by_preference if entry in entries), None)
 
 
-def _read_table(spark: SparkSession, path: str, table: Table, clean: bool) -> DataFrame:
+def _read_table(spark: SparkSession, path: str, table: Table, clean: bool, with_extras: bool) -> DataFrame:
     rows = spark.read.parquet(path) if path.endswith(".parquet") else None
-    if rows is None or sorted(rows.columns) != sorted(table.types):
-        rows = _declared_columns(*_read_fields(spark, path), table, path)
     if path.endswith(".csv"):
-        # A run scans a table several times, and text is slow to parse.
-        rows = materialize(rows, table.name)
-    if clean:
-        rows = clean_table(rows, table)
-    return _spread(rows, path, table.spread_by) if table.spread_by else rows
+        rows = _parse_once(spark, path, table, with_extras)
+    elif rows is None or sorted(rows.columns) != sorted(table.types):
+        rows = _declared_columns(spark, path, table, with_extras)
+    return clean_table(rows, table, [name for name in rows.columns if name not in table.types]) if clean else rows
+
+
+@frees_scratch
+def _parse_once(spark: SparkSession, path: str, table: Table, with_extras: bool) -> DataFrame:
+    """A run scans a table several times, and text is slow to parse."""
+    return materialize(_declared_columns(spark, path, table, with_extras), table.name)
 
 
 def _read_fields(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
@@ -123,7 +124,8 @@ def _standard_names(headers: list[str], path: str) -> list[str]:
     return names
 
 
-def _declared_columns(headers: list[str], records: DataFrame, table: Table, path: str) -> DataFrame:
+def _declared_columns(spark: SparkSession, path: str, table: Table, with_extras: bool) -> DataFrame:
+    headers, records = _read_fields(spark, path)
     names = _standard_names(headers, path)
     if missing := [name for name in table.columns if name not in names]:
         raise ValueError(f"{path} lacks compulsory columns: {', '.join(missing)}")
@@ -132,7 +134,9 @@ def _declared_columns(headers: list[str], records: DataFrame, table: Table, path
         records = records.join(_first_row_numbers(records.sparkSession, path), "source_file")
         columns["row_no"] = "first_row_no + source_offset"
     absent = {name: f"CAST(NULL AS {declared})" for name, declared in table.types.items()}
-    return records.selectExpr(*(f"{value} AS {name}" for name, value in (absent | columns).items()))
+    declared = [F.expr(f"{value} AS {name}") for name, value in (absent | columns).items()]
+    extras = [F.col(f"field_{index}").alias(name) for index, name in enumerate(names) if name not in table.types]
+    return records.select(*declared, *([F.struct(*extras).alias("extras")] if with_extras and extras else []))
 
 
 def _first_row_numbers(spark: SparkSession, path: str) -> DataFrame:

@@ -2,7 +2,10 @@
 
 import csv
 import logging
+import random
+from contextlib import suppress
 
+import duckdb
 import pytest
 
 from dueline.__main__ import main
@@ -10,16 +13,16 @@ from dueline.factory import load_factory
 from dueline.plain_sql import statement
 from dueline.plans.capacity import resource_dispatch_list
 from dueline.plans.quote_run import QuoteRules, read_quote_file, run_quotes
-from dueline.plans.quotes import quote_due_dates_bom
+from dueline.plans.quotes import quote_due_dates_bom, quote_route_checked
 from dueline.plans.route_checks import route_mismatch_split, unmapped_item_quarantine
-from dueline.plans.snapshots import SNAPSHOTS, every_copy
-from dueline.plans.stages import BOM_LOAD_COLUMNS, queue_listing
+from dueline.plans.snapshots import SNAPSHOTS
 from dueline.sources import csv_tables
+from dueline.sources.decoding import csv_rows
 from dueline.sources.exports import export_tables
 from dueline.sources.folders import read_tables
 from dueline.sources.schemas import ALLOCATION_TABLES, TABLES
 from tests import factories
-from tests.compare import assert_matches_sql, assert_same_rows, rows_of
+from tests.compare import assert_matches_sql, assert_same_rows, connect, rows_of
 from tests.files import csv_bytes, exported, workbook_bytes, write_files
 
 TODAY = "17-10-2025"
@@ -32,6 +35,19 @@ def records(folder):
     return [record for text in texts for record in csv.DictReader(text.splitlines(keepends=True))]
 
 
+def files_of(pattern):
+    """Written files as any other tool would read them."""
+    if pattern.endswith(".parquet"):
+        return duckdb.read_parquet(pattern, union_by_name=True)
+    return duckdb.read_csv(pattern, header=True, all_varchar=True, sep=",", quotechar='"', escapechar='"')
+
+
+def assert_files_match_sql(pattern, sql, folder):
+    expected = connect(folder).sql(sql)
+    typed = ", ".join(f"{name}::{kind}" for name, kind in zip(expected.columns, expected.types))
+    assert_same_rows(files_of(pattern).select(typed).fetchall(), expected.fetchall())
+
+
 def test_csv_files_and_workbooks_quote_like_their_tables(spark, awkward, tmp_path):
     files = exported(factories.awkward(), as_workbooks=["order_data", "master_ccr", "fol_data"])
     files["Master_Item.xlsx"] = workbook_bytes([["a CSV file of the same name wins"]])
@@ -48,7 +64,7 @@ def test_a_rerun_replaces_every_snapshot(spark, workshop, tmp_path, caplog):
     folders = str(tmp_path / "intermediate"), str(tmp_path / "output")
     run_quotes(spark, workshop, *folders, QuoteRules(bom_active=True), TODAY)
     for location, names in SNAPSHOTS.items():
-        assert sorted(path.stem for path in (tmp_path / location).iterdir()) == sorted(names)
+        assert {path.stem for path in (tmp_path / location).iterdir()} - {"run_tables"} == set(names)
     assert [record["order_id"] for record in records(tmp_path / "intermediate/df_joined.csv")] == [
         "SO1", "SO1", "SO2", "SO3", "SO3",
     ]
@@ -64,16 +80,41 @@ def test_a_rerun_replaces_every_snapshot(spark, workshop, tmp_path, caplog):
         ["SO3", "A", "", "3", "0.5", "5.0", "4.0", "CUT", "2025-10-28", "2025-10-26", "28-10-2025"],
     ]
     assert len(records(tmp_path / "intermediate/df_fol_data.csv")) == 5
+    stale = [table["name"] for table in records(tmp_path / "output/run_tables.csv") if table["is_current"] == "false"]
+    assert stale == ["df_sfg.csv", "sfg_grouped.csv"] and ", ".join(stale) in caplog.text
+
+
+@pytest.mark.parametrize("form", ["csv", "parquet"])
+def test_snapshots_hold_every_row_in_order(spark, awkward, tmp_path, form):
+    if form == "csv":
+        quote_due_dates_bom(spark, awkward, str(tmp_path), str(tmp_path))
+    else:
+        run_quotes(spark, awkward, str(tmp_path), str(tmp_path), QuoteRules(bom_active=True), snapshot_format=form)
+    listings = {
+        "df_item_ccr_touchtime_mapping": "item_touch_times",
+        "df_joined": "order_routes",
+        "df_orderload_with_touch_time": "order_operations",
+        "df_sfg": "component_loads",
+        "sfg_grouped": "component_load_totals",
+        "df_orderload": "order_load_bom",
+        "df_fol_data": "front_of_load",
+    }
+    for name, listing in listings.items():
+        assert_files_match_sql(f"{tmp_path}/{name}.{form}/*.{form}", statement(listing), awkward)
+    for name, key in {"df_joined": "order_id", "df_fol_duedate": "seq::INT", "df_buffer_duedate": "seq::INT"}.items():
+        keys = files_of(f"{tmp_path}/{name}.{form}/*.{form}").select(f"{key} IS NULL, {key}").fetchall()
+        assert keys == sorted(keys)
 
 
-def test_parquet_snapshots_hold_every_row_as_a_count_of_copies(spark, awkward, tmp_path):
-    quote_due_dates_bom(spark, awkward, str(tmp_path), str(tmp_path))
-    saved = {path.stem: spark.read.parquet(str(path)) for path in tmp_path.glob("*.parquet")}
-    assert {*saved, "df_duedate"} == {*SNAPSHOTS["intermediate"], *SNAPSHOTS["output"]}
-    assert_matches_sql(every_copy(saved["df_sfg"]), statement("component_loads"), awkward)
-    assert_matches_sql(every_copy(saved["df_orderload_with_touch_time"]), statement("order_operations"), awkward)
-    assert_matches_sql(every_copy(saved["df_orderload"])[BOM_LOAD_COLUMNS], statement("order_load_bom"), awkward)
-    assert_matches_sql(queue_listing(saved["df_fol_data"]), statement("front_of_load"), awkward)
+def test_further_columns_of_the_sequenced_rows_reach_the_snapshots(spark, tmp_path):
+    header = [*SEQUENCED_HEADER, "Lot No.", "CCR Code", "Ship Date"]
+    lines = csv_bytes([header, ["SO2", "B", "", 1, 1, "007", " theirs ", "3/11/2025"]])
+    folder = write_files(exported(factories.workshop()) | {"Sequenced_Orders.csv": lines}, tmp_path / "input")
+    run_quotes(spark, folder, str(tmp_path), str(tmp_path))
+    (load,), (queued,) = records(tmp_path / "df_orderload.csv"), records(tmp_path / "df_fol_data.csv")
+    extras = {"ccr_code": "CUT", "lot_no.": "7", "extra_ccr_code": "theirs", "ship_date": "2025-11-03T00:00:00.000"}
+    assert extras.items() <= queued.items()
+    assert (extras | {"plant_name": "Plant One", "fol_horizon": "60.0"}).items() <= load.items()
 
 
 def test_the_command_line_runs_a_quote(spark, workshop, tmp_path, monkeypatch):
@@ -114,17 +155,56 @@ def test_a_broken_table_is_named(spark, tmp_path, name, content, message):
         read_tables(spark, write_files({name: content}, tmp_path), ["fol_data"])
 
 
-@pytest.fixture(params=["one_task_per_file", "many_tasks_per_file"])
-def reader(request, spark, monkeypatch):
-    """A session that cuts files into tiny splits, for both ways of reading CSV."""
-    if request.param == "many_tasks_per_file":
-        monkeypatch.setattr(csv_tables, "MOST_BYTES_IN_TASK", 10)
+@pytest.fixture
+def reader(spark, monkeypatch):
+    """A session that cuts files into tiny splits and chunks."""
+    monkeypatch.setattr(csv_tables, "LINES_PER_CHUNK", 3)
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 2_000)
     session.conf.set("spark.sql.files.openCostInBytes", 1)
     return session
 
 
+def assert_read_as_small_files_are(session, content, folder):
+    header, *expected = csv_rows(content)
+    names, found = csv_tables.read_export(session, write_files({"a.csv": content}, folder))
+    assert names == header
+    padded = [tuple(field or None for field in fields + [""] * (len(header) - len(fields))) for fields in expected]
+    assert [row[:-2] for row in rows_of(found.orderBy("source_offset"))] == padded
+
+
+@pytest.mark.parametrize("session", ["spark", "reader"])
+@pytest.mark.parametrize("seed", range(2))
+def test_any_sound_text_is_read_as_small_files_are(request, tmp_path, session, seed):
+    chance, header, sound = random.Random(seed), b"\n\r\n" * seed + b'a,"b\n",c,d\n', []
+    for _ in range(3_000):
+        record = "".join(chance.choices(['"', '""', ",", ',"', "\n", "\r", "\r\n", "x", "é", " "], k=9)).encode() + b"\n"
+        with suppress(ValueError):
+            list(csv_rows(header + record))
+            sound.append(record)
+    content = header + b"".join(sound) + b'"NA\r",1\nlast' + b"\r" * seed
+    assert_read_as_small_files_are(request.getfixturevalue(session), content, tmp_path)
+
+
+@pytest.mark.parametrize(
+    ("record", "fault"),
+    [
+        (b"A,2,", "record longer than header"),
+        (b"A,,5", "record longer than header"),
+        (b"A,2,,9", "record longer than header"),
+        (b'"A,2', "unclosed quote"),
+        ("Aé,2".encode("latin-1"), "invalid UTF-8"),
+    ],
+)
+def test_damage_is_the_same_named_error_at_any_size_and_split(spark, reader, tmp_path, record, fault):
+    for session, around in ((spark, b"B,1\n"), (reader, b"B,1\n" * 900)):
+        content = b"item_code,item_type_id\n" + around + record + b"\n" + around
+        with pytest.raises(ValueError, match=fault):
+            list(csv_rows(content))
+        with pytest.raises(Exception, match=f"Master_Item.csv is unreadable: {fault}"):
+            read_tables(session, write_files({"Master_Item.csv": content}, tmp_path), ["master_item"])
+
+
 def test_stray_quotes_are_ordinary_characters(reader, tmp_path):
     folder = write_files({"Master_Item.csv": b'item_code,item_type_id\npipe 5",1\nrod,2\npipe 7",3\n'}, tmp_path)
     items = load_factory(reader, folder, ["master_item"])["master_item"]
@@ -176,9 +256,13 @@ def test_mismatched_loads_are_written_with_their_remark(spark, workshop, tmp_pat
 
 def test_quarantined_and_mapped_operations_make_up_all(spark, awkward, tmp_path):
     unmapped_item_quarantine(spark, awkward, str(tmp_path))
-    quarantined, mapped = (spark.read.parquet(f"{tmp_path}/{kind}_operations") for kind in ("quarantined", "mapped"))
-    operations = every_copy(mapped.unionByName(quarantined.drop("reason")))
-    assert_matches_sql(operations, statement("order_operations"), awkward)
+    assert_files_match_sql(f"{tmp_path}/*_operations/*.parquet", statement("order_operations"), awkward)
+
+
+def test_a_checked_run_writes_every_mismatched_load(spark, awkward, tmp_path):
+    quote_route_checked(spark, awkward, str(tmp_path))
+    mismatched = f"SELECT * EXCLUDE side FROM ({statement('route_mismatch_split')}) WHERE side = 'mismatch'"
+    assert_files_match_sql(f"{tmp_path}/df_route_mismatch.csv/*.csv", mismatched, awkward)
 
 
 def test_each_dispatch_list_is_written_in_order(spark, awkward, tmp_path):

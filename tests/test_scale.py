@@ -9,7 +9,9 @@ from dueline.operators import queues
 from dueline.operators.loads import bom_loads
 from dueline.operators.quoting import quotes
 from dueline.operators.relational import flag_matches, summarise
-from dueline.plans.stages import order_routes
+from dueline.plans import stages
+from dueline.plans.quotes import quote_due_dates_bom
+from dueline.plans.route_checks import route_mismatch_split
 from dueline.session import SPLIT_HOT_KEYS
 from tests import factories
 from tests.compare import rows_of
@@ -40,7 +42,7 @@ def test_a_run_stays_in_the_jvm_and_forces_no_broadcast(cluster, awkward, capsys
 
 
 def test_scans_read_only_the_columns_they_need(spark, workshop, capsys):
-    assert sorted(re.findall("ReadSchema: struct<(.*)>", plan_of(order_routes(spark, workshop), capsys))) == [
+    assert sorted(re.findall("ReadSchema: struct<(.*)>", plan_of(stages.order_routes(spark, workshop), capsys))) == [
         "ccr_id:bigint,ccr_code:string",
         "order_id:string,item_id:string,route_id:bigint",
         "route_id:bigint,ccr_id:bigint",
@@ -56,11 +58,39 @@ def test_a_hot_key_is_split_even_between_two_aggregates(cluster, capsys):
     assert "skew=true" in plan_of(totals, capsys)
 
 
-def test_the_loads_of_one_large_order_grow_with_its_lines_not_their_pairs(spark, tmp_path):
-    items = [f"I{number}" for number in range(2_000)]
+def test_the_loads_take_few_shuffles(cluster, awkward, capsys):
+    factory = load_factory(cluster, awkward)
+    fixed = ("master_plant", "master_ccr", "map_ccr_itemtype", "route_details")
+    loads = bom_loads(factory.replace(**{name: factory[name].hint("broadcast") for name in fixed}))
+    assert len(re.findall(r"\) Exchange\n", plan_of(loads, capsys))) <= 13
+
+
+def one_large_order(lines, folder):
+    items = [f"I{number}" for number in range(lines)]
     tables = factories.workshop() | {
         "order_data": [("SO1", item, 1, 1, 100, 1) for item in items],
         "sequenced_orders": [("SO1", item, None, 1, 1, row_no, None) for row_no, item in enumerate(items)],
+        "master_item": [(item, 10) for item in items],
     }
-    loads = bom_loads(load_factory(spark, factories.write_parquet(tables, tmp_path)))
+    return factories.write_parquet(tables, folder)
+
+
+def test_the_loads_of_one_large_order_grow_with_its_lines_not_their_pairs(spark, tmp_path):
+    loads = bom_loads(load_factory(spark, one_large_order(2_000, tmp_path)))
     assert rows_of(loads.selectExpr("count(*)", "sum(copies)")) == [(2 * 2_000, 2 * 2_000**2)]
+
+
+@pytest.mark.parametrize("listing", [stages.order_operations, stages.order_load_direct, stages.order_load_bom])
+def test_no_task_spells_out_much_of_one_large_order(cluster, tmp_path, listing):
+    rows = listing(cluster, one_large_order(3_000, tmp_path)).selectExpr("spark_partition_id() AS task")
+    per_task = [count for _, count in rows_of(rows.groupBy("task").count())]
+    assert sum(per_task) == 2 * 3_000**2 > 10 * max(per_task)
+
+
+def test_no_written_part_holds_much_of_one_large_order(cluster, tmp_path):
+    folder = one_large_order(200, tmp_path / "input")
+    route_mismatch_split(cluster, folder, str(tmp_path))
+    quote_due_dates_bom(cluster, folder, str(tmp_path), str(tmp_path))
+    for table in [*tmp_path.glob("df_orderload*"), tmp_path / "df_fol_data.csv", tmp_path / "df_route_mismatch.csv"]:
+        per_part = [part.read_bytes().count(b"\n") - 1 for part in table.glob("*.csv")]
+        assert sum(per_part) == 2 * 200**2 > 4 * max(per_part), table.name
