@@ -31,10 +31,13 @@ def _clean_column(name: str, stored_type: str, declared_type: str) -> str:
     if stored_type != "string":
         typed = name if stored_type == declared_type else f"try_cast({name} AS {declared_type})"
         return finite(typed) if declared_type == "double" else typed
-    if declared_type == "date":
-        return parse_date(name)
     if declared_type == "timestamp":
         return f"try_cast(coalesce(concat(string({parse_timestamp(name)}), 'Z'), {clean_text(name)}) AS timestamp)"
-    if declared_type == "double":
-        return parse_double(f"stripped_{name}")
-    return parse_integer(f"stripped_{name}", declared_type)
+    return parse_as(f"stripped_{name}" if declared_type in _NUMBERS else name, declared_type)
+
+
+def parse_as(stripped: str, declared_type: str) -> str:
+    """Stripped text as a date or number of the declared type, or null."""
+    if declared_type == "date":
+        return parse_date(stripped)
+    return parse_double(stripped) if declared_type == "double" else parse_integer(stripped, declared_type)

@@ -18,13 +18,13 @@ SITE_TABLE = ["folder", "table_name"]
 _STEMS = [table.stem for table in TABLES.values()]
 
 
-def choose_files(files: DataFrame) -> DataFrame:
+def choose_files(files: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     """The file that stands for each table of each site: any CSV before a workbook, then the newest."""
     names = one_of(f"{stem}.{extension}" for stem in _STEMS for extension in ("csv", "xlsx"))
     candidates = derive(files.where(f"file_name IN {names}"), table_name="substring_index(file_name, '.', 1)")
-    winner = "max(struct(endswith(file_name, '.csv') AS is_csv, modified_at, file_id, file_name))"
-    winners = per_key(candidates, SITE_TABLE, winner=winner)
-    return winners.select(*SITE_TABLE, "winner.file_id", "winner.file_name", "winner.modified_at")
+    columns = ", ".join(["modified_at", "file_id", "file_name", *keep])
+    winner = f"max(struct(endswith(file_name, '.csv') AS is_csv, {columns}))"
+    return per_key(candidates, SITE_TABLE, winner=winner).select(*SITE_TABLE, "winner.*").drop("is_csv")
 
 
 def chosen_blocks(files: DataFrame) -> DataFrame:
@@ -52,6 +52,11 @@ def table_problems(statuses: DataFrame) -> DataFrame:
     return statuses.selectExpr(*SITE_TABLE, f"inline({problems})")
 
 
+def named_once(name: str) -> str:
+    """Whether exactly one of a file's columns has this name, given as SQL."""
+    return f"(array_size(array_remove(column_names, {name})) = array_size(column_names) - 1)"
+
+
 def named_fields(blocks: DataFrame, names: Iterable[str], keep: Iterable[str] = SITE) -> DataFrame:
     """Each record's number as ``row_no`` and its fields under these standard names, after its file's ``keep``."""
     places = {f"place_of_{name}": f"int(array_position(column_names, '{name}')) - 1" for name in names}

@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dueline.functions.text import clean_text
 from dueline.operators.cleaning import clean_table
 from dueline.operators.queues import bom_queues
 from dueline.operators.quoting import quotes
@@ -17,19 +18,37 @@ from dueline.operators.site_tables import (
     SITE,
     chosen_blocks,
     named_fields,
+    named_once,
     site_factory,
     table_problems,
     table_statuses,
 )
 from dueline.plans.site_quotes import SiteResults
 from dueline.sources.decoding import decode_files, file_summaries
-from dueline.sources.schemas import Table
-from dueline.sources.workspace import materialize, output_folder, together
+from dueline.sources.folders import read_delivered_files
+from dueline.sources.schemas import DELIVERED_FILES, Table
+from dueline.sources.workspace import frees_scratch, materialize, output_folder, together
 
 
+def client_specific_sequencing(
+    spark: SparkSession, folder: str, output: str | None = None, today: date | str | None = None
+) -> DataFrame:
+    """Quote every site under its latest setup in ``client_config``, with its custom input from ``client_files``.
+
+    A script's name may be padded or in any case. A setup without one means the file order.
+    """
+    setups = spark.read.parquet(f"{folder}/client_config.parquet")
+    latest = per_key(setups, SITE, setup="max_by(struct(sequencing_script, custom_input), config_id)")
+    clients = latest.selectExpr(*SITE, f"lower({clean_text('setup.sequencing_script')}) AS sequencer", "setup.custom_input")
+    custom_files = spark.read.schema(DELIVERED_FILES).parquet(f"{folder}/client_files.parquet")
+    return quote_clients(read_delivered_files(spark, folder), clients, custom_files, output, today=today)
+
+
+@frees_scratch
 def quote_clients(
     files: DataFrame,
     clients: DataFrame,
+    custom_files: DataFrame,
     output: str | None = None,
     sequencers: Mapping[str, Sequencer] = SEQUENCERS,
     today: date | str | None = None,
@@ -37,7 +56,7 @@ def quote_clients(
     """Sequence every site's orders with its client's script, then quote with the bill of materials active.
 
     ``clients`` has one row per ``folder``, naming a ``sequencer`` and, if that reads one, the
-    ``custom_input`` file among the site's deliveries. Other sites keep their file order. Scripts
+    ``custom_input`` among the site's ``custom_files``. Other sites keep their file order. Scripts
     come from ``sequencers`` alone; delivered files are never run. A site whose script is unknown,
     or whose custom input is unusable, is rejected like one that lacks a table.
     """
@@ -47,7 +66,7 @@ def quote_clients(
     blocks, custom = together(
         spark,
         lambda: materialize(chosen_blocks(files), "blocks", "table_name"),
-        lambda: materialize(_custom_inputs(files, profiles), "custom"),
+        lambda: materialize(_custom_inputs(custom_files, profiles), "custom"),
     )
     problems = stack([table_problems(table_statuses(sites, blocks)), _script_problems(profiles, custom, sequencers)])
     problems = materialize(problems, "problems")
@@ -90,12 +109,14 @@ def _script_problems(profiles: DataFrame, custom: DataFrame, sequencers: Mapping
     checked = profiles.withColumn("needed", needs[F.col("sequencer")]).join(inputs, SITE, "left").selectExpr(
         *SITE,
         "coalesce(custom_input, sequencer) AS table_name",
-        "coalesce(get(array_except(needed, column_names), 0), '') AS column_name",
+        f"coalesce(get(filter(needed, name -> NOT {named_once('name')}), 0), '') AS column_name",
         """CASE WHEN times_listed > 1 THEN 'repeated_client'
                 WHEN needed IS NULL THEN 'unknown_sequencer'
                 WHEN size(needed) = 0 THEN NULL
                 WHEN file_id IS NULL THEN 'missing_file'
                 WHEN fault IS NOT NULL THEN 'unreadable_file'
-                WHEN column_name != '' THEN 'missing_column' END AS problem""",
+                WHEN column_name = '' THEN NULL
+                WHEN array_contains(column_names, column_name) THEN 'repeated_column'
+                ELSE 'missing_column' END AS problem""",
     )
     return checked.where("problem IS NOT NULL")

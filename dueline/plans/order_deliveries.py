@@ -7,15 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from dueline.operators.cleaning import clean_table
 from dueline.operators.relational import derive, per_key, stack
 from dueline.operators.routing import LINE
-from dueline.operators.site_tables import SITE, named_fields
+from dueline.operators.site_tables import SITE, named_fields, named_once
 from dueline.sources.decoding import decode_files, file_summaries
 from dueline.sources.folders import read_delivered_files
 from dueline.sources.schemas import Table
-from dueline.sources.stored import KeyedTable
+from dueline.sources.stored import KeyedTable, Ledger
 from dueline.sources.workspace import materialize, output_folder, scratch_scope
 from dueline.streaming.replay import in_arrival_order
 
 _EXPORT = Table("order_data", "OrderData", {"order_id": "string", "item_id": "string", "pending_ccr_qty": "double"})
+_IS_EXPORT = f"file_name IN ('{_EXPORT.stem}.csv', '{_EXPORT.stem}.xlsx')"
 _KEY = [*SITE, *LINE]
 
 
@@ -53,9 +54,8 @@ class OrderBook:
 
 
 def _usable_exports(files: DataFrame) -> DataFrame:
-    blocks = decode_files(files.where(f"file_name IN ('{_EXPORT.stem}.csv', '{_EXPORT.stem}.xlsx')"))
-    named_once = (f"array_size(filter(column_names, name -> name = '{column}')) = 1" for column in _EXPORT.columns)
-    return blocks.where(" AND ".join(named_once))
+    blocks = decode_files(files.where(_IS_EXPORT))
+    return blocks.where(" AND ".join(named_once(f"'{column}'") for column in _EXPORT.columns))
 
 
 def _delivered_lines(exports: DataFrame) -> DataFrame:
@@ -68,8 +68,13 @@ def _delivered_lines(exports: DataFrame) -> DataFrame:
 
 
 def merge_order_deliveries(spark: SparkSession, folder: str, output: str | None = None, batches: int = 2) -> DataFrame:
-    """Merge all order exports in arrival order. A line is open while its site's newest export holds it."""
-    book = OrderBook(spark, f"{output_folder(spark, output)}/order_book")
-    for batch, files in enumerate(in_arrival_order(read_delivered_files(spark, folder), "file_id", batches)):
+    """Merge the order exports not merged yet, in arrival order. A line is open while its site's newest export holds it.
+
+    A first call takes them in so many ``batches``. Each later call into the same ``output`` adds one.
+    """
+    output = output_folder(spark, output)
+    book, merged = OrderBook(spark, f"{output}/order_book"), Ledger(spark, f"{output}/merged_files", ["file_id"])
+    exports = read_delivered_files(spark, folder).where(_IS_EXPORT)
+    for batch, files in merged.pending(exports, lambda new, parts: in_arrival_order(new, "file_id", parts), batches):
         book.apply(batch, files)
     return book.lines()

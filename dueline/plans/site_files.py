@@ -9,12 +9,23 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dueline.operators.inference import COLUMN, column_profiles, typed_cells
-from dueline.operators.relational import derive, summarise
-from dueline.operators.site_tables import SITE, SITE_TABLE, chosen_blocks, table_problems, table_statuses
+from dueline.functions.text import clean_text
+from dueline.operators.cleaning import parse_as
+from dueline.operators.inference import (
+    COLUMN,
+    TYPED_VALUES,
+    file_columns,
+    numeric_evidence,
+    stripped_cells,
+    typed_cells,
+    with_column_types,
+)
+from dueline.operators.relational import derive, stack, summarise
+from dueline.operators.site_tables import SITE, SITE_TABLE, chosen_blocks, named_once, table_problems, table_statuses
 from dueline.sources.decoding import decode_files, file_cells, file_summaries
 from dueline.sources.folders import read_delivered_files
-from dueline.sources.workspace import materialize, output_folder, write_table
+from dueline.sources.schemas import TABLES
+from dueline.sources.workspace import frees_scratch, materialize, output_folder, write_table
 
 log = logging.getLogger(__name__)
 
@@ -78,19 +89,19 @@ def required_columns_check(spark: SparkSession, folder: str) -> DataFrame:
 def infer_column_types(spark: SparkSession, folder: str) -> DataFrame:
     """The standard name and inferred type of every column of every readable file."""
     blocks = materialize(decode_files(read_delivered_files(spark, folder)), "blocks")
-    return column_profiles(blocks).select(*COLUMN, "column_name", "column_type")
+    return file_columns(with_column_types(blocks)).drop("records")
 
 
+@frees_scratch
 def clean_exported_tables(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Every cell of every site's chosen tables, cleaned under its inferred type and stored by table name."""
     blocks = materialize(chosen_blocks(read_delivered_files(spark, folder)), "blocks")
-    cells = typed_cells(blocks, column_profiles(blocks)).select(
-        *(*SITE_TABLE, "record_no", "column_no", "column_name"),
-        *("text_value", "integer_value", "double_value", "time_value"),
-    )
+    cells = typed_cells(stripped_cells(with_column_types(blocks)))
+    cells = cells.select(*SITE_TABLE, "record_no", "column_no", "column_name", *TYPED_VALUES)
     return write_table(cells, f"{output_folder(spark, output)}/cleaned_tables", "table_name")
 
 
+@frees_scratch
 def infer_majority_numeric(
     spark: SparkSession, folder: str, output: str | None = None, threshold: float = 0.8
 ) -> DataFrame:
@@ -101,13 +112,48 @@ def infer_majority_numeric(
     if not 0 <= threshold <= 1:
         raise ValueError(f"threshold must be a share between 0 and 1, not {threshold}")
     blocks = materialize(decode_files(read_delivered_files(spark, folder)), "blocks")
-    report = column_profiles(blocks).where("column_type = 'string'").selectExpr(
+    blocks = materialize(with_column_types(blocks), "typed")
+    columns, cells = (rows.where("column_type = 'string'") for rows in (file_columns(blocks), stripped_cells(blocks)))
+    report = columns.join(numeric_evidence(cells), COLUMN, "left").fillna(0).selectExpr(
         *(*COLUMN, "column_name", "records", "numeric_like"),
         f"numeric_like > records * {threshold}BD AS converted",
         "IF(converted, texts, 0) AS values_lost",
     )
     report = materialize(report, "columns")
-    numbers = typed_cells(blocks, derive(report.where("converted"), column_type="'double'"))
+    numbers = typed_cells(derive(cells.join(report.where("converted"), COLUMN, "left_semi"), column_type="'double'"))
     numbers = numbers.selectExpr(*COLUMN, "column_name", "record_no", "double_value AS value")
     write_table(numbers, f"{output_folder(spark, output)}/converted_columns")
     return report
+
+
+@frees_scratch
+def lost_value_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """For each compulsory column of each loaded table, the values that are missing and those that its type loses.
+
+    An id exported as ``100.0`` is no integer and becomes null, and its line then gets no quote. Such a
+    loss is logged as a warning, with the first example of each column in the table ``lost_values``.
+    Columns that a file has twice are left to :func:`required_columns_check`.
+    """
+    blocks = materialize(chosen_blocks(read_delivered_files(spark, folder)).where("fault IS NULL"), "blocks")
+    declared = {f"{table.stem}.{name}": kind for table in TABLES.values() for name, kind in table.columns.items()}
+    type_of = f"map({', '.join(f'{name!r}, {kind!r}' for name, kind in declared.items())})[table_name || '.' || name]"
+    blocks = derive(blocks, types=f"transform(column_names, name -> IF({named_once('name')}, {type_of}, NULL))")
+    misfits = (f"WHEN '{kind}' THEN {parse_as('value', kind)} IS NULL" for kind in ("int", "bigint", "double", "date"))
+    cells = derive(file_cells(blocks), value=clean_text("value"), type="types[column_no - 1]")
+    cells = derive(cells, is_lost=f"value IS NOT NULL AND CASE type {' '.join(misfits)} END")
+    # Each column has a row without a record as well, so that those of an empty table are reported too.
+    columns = file_summaries(blocks).selectExpr(*SITE_TABLE, "inline(arrays_zip(column_names, types)) AS (column_name, type)")
+    report = summarise(
+        stack([cells, columns]).where("type IS NOT NULL"),
+        [*SITE_TABLE, "column_name"],
+        records="count(record_no)",
+        missing_values="count(record_no) - count(value)",
+        lost_values="count_if(is_lost)",
+        first_lost_record="min(record_no) FILTER (WHERE is_lost)",
+        first_lost_value="min_by(value, record_no) FILTER (WHERE is_lost)",
+    )
+    path = f"{output_folder(spark, output)}/lost_values"
+    report = write_table(report, path)
+    if lost := summarise(report, [], lost="sum(lost_values)").first().lost:
+        log.warning("%d delivered values do not fit their column's type; see %s", lost, path)
+    return report

@@ -2,55 +2,28 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dueline.operators.queues import bom_queues
 from dueline.operators.quoting import QUOTE_COLUMNS, quotes
-from dueline.operators.relational import derive, stack, summarise
+from dueline.operators.relational import summarise
 from dueline.operators.routing import LINE
 from dueline.operators.site_tables import SITE, chosen_blocks, site_factory, table_problems, table_statuses
-from dueline.session import shuffle_width
 from dueline.sources.folders import read_delivered_files
-from dueline.sources.workspace import materialize, output_folder
+from dueline.sources.site_partitions import SitePartitions
+from dueline.sources.workspace import frees_scratch, materialize, output_folder
 
-_PROBLEM_COLUMNS = ("table_name", "problem", "column_name")
 
-# A site's partition bears its name, or a digest of it where some file system might not take the name.
-_PARTITION_NAME = r"IF(folder RLIKE r'\A[A-Za-z0-9][\w-]{0,99}\z', folder, concat('-', sha2(folder, 256)))"
-
-
-@dataclass(frozen=True)
-class SiteResults:
-    """One Parquet partition per site, holding either its quotes or the reasons for rejecting it.
-
-    Both live in one table and every site has a heading row. Replacing a site's partition therefore
-    always removes its earlier outcome, even if the new one is empty, and touches no other site.
-    """
-
-    spark: SparkSession
-    path: str
+class SiteResults(SitePartitions):
+    """Each site's quotes in ``seq`` order, or the reasons for rejecting it."""
 
     def replace(self, sites: DataFrame, quoted: DataFrame, problems: DataFrame) -> None:
-        kinds = {"site": sites, "quote": quoted, "problem": problems}
-        rows = stack(derive(table, kind=f"'{kind}'", site=_PARTITION_NAME) for kind, table in kinds.items())
-        # Ranges share out both a large site's rows and the cost of opening a file for each small one.
-        order = ["site", *map(F.asc_nulls_last, ("seq", *LINE))]
-        ranges = rows.repartitionByRange(shuffle_width(self.spark), *order).sortWithinPartitions(*order)
-        writer = ranges.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy="site")
+        self.write(sites, problems, {"quote": quoted}, ["seq", *LINE])
 
     def quotes(self) -> DataFrame:
-        return self._read("quote").select(*SITE, *QUOTE_COLUMNS)
-
-    def rejections(self) -> DataFrame:
-        return self._read("problem").select(*SITE, *_PROBLEM_COLUMNS)
-
-    def _read(self, kind: str) -> DataFrame:
-        return self.spark.read.parquet(self.path).where(f"kind = '{kind}'")
+        return self.read("quote", QUOTE_COLUMNS)
 
 
 def quote_sites(sites: DataFrame, blocks: DataFrame, today: date | str) -> tuple[DataFrame, DataFrame]:
@@ -59,6 +32,7 @@ def quote_sites(sites: DataFrame, blocks: DataFrame, today: date | str) -> tuple
     return materialize(quotes(bom_queues(site_factory(blocks, problems)), today), "quotes"), problems
 
 
+@frees_scratch
 def quote_site_folders(
     spark: SparkSession, folder: str, output: str | None = None, today: date | str | None = None
 ) -> DataFrame:

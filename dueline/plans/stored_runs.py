@@ -19,7 +19,7 @@ from dueline.operators.relational import derive, flag_matches, per_key, stack, s
 from dueline.operators.routing import LINE
 from dueline.sources.schemas import QUEUE_TABLES
 from dueline.sources.stored import BatchTable, KeyedTable
-from dueline.sources.workspace import materialize, output_folder, together
+from dueline.sources.workspace import materialize, output_folder, scratch_scope, together
 
 _DAY_NUMBERS_PER_YEAR = 10_000
 
@@ -81,9 +81,10 @@ class QuoteBook:
     def append(self, run_no: int, factory: Factory, today: date | str) -> None:
         if self.table.has(run_no) and self.queues.closings.has(run_no):
             return
-        queues = self.queues.extend(run_no, factory)
-        quoted = quotes(queues, today).selectExpr(f"{run_no:d} AS run_no", "*")
-        together(self.spark, lambda: self.table.write(run_no, quoted), lambda: self.queues.save(run_no, queues))
+        with scratch_scope():
+            queues = self.queues.extend(run_no, factory.for_lines(materialize(factory["sequenced_orders"], "lines")))
+            quoted = quotes(queues, today).selectExpr(f"{run_no:d} AS run_no", "*")
+            together(self.spark, lambda: self.table.write(run_no, quoted), lambda: self.queues.save(run_no, queues))
 
     def quotes(self) -> DataFrame:
         return self.table.appended()
@@ -96,13 +97,20 @@ def append_new_orders(
     today: date | str | None = None,
     new_since: date | str | None = None,
 ) -> DataFrame:
-    """Quote the orders known before ``new_since`` as run 1, then all others behind its saved queues as run 2."""
-    factory = load_factory(spark, folder)
-    rows = factory["sequenced_orders"]
-    rows = materialize(flag_matches(rows, rows.where(entered_before(new_since)), ["order_id"], "is_known"), "lines")
-    book = QuoteBook(spark, f"{output_folder(spark, output)}/quote_book")
-    for run_no, orders in enumerate(["is_known", "NOT is_known"], 1):
-        book.append(run_no, factory.for_lines(rows.where(orders)), today)
+    """Quote the lines that have had no run yet behind the saved queues, and return the quotes of all runs.
+
+    A first call quotes the orders entered before ``new_since``, by default a week before ``today``, as
+    run 1 and all others as run 2. Each later call into the same ``output`` adds a run for the new lines.
+    """
+    today, output, factory = parse_today(today), output_folder(spark, output), load_factory(spark, folder)
+
+    def known_and_new(rows: DataFrame, _: int) -> list[DataFrame]:
+        rows = flag_matches(rows, rows.where(entered_before(new_since or today - WEEK)), ["order_id"], "is_known")
+        return [rows.where("is_known"), rows.where("NOT is_known")]
+
+    book, runs = QuoteBook(spark, f"{output}/quote_book"), Ledger(spark, f"{output}/quote_book/lines", LINE, 1)
+    for run_no, lines in runs.pending(factory["sequenced_orders"], known_and_new, 2):
+        book.append(run_no, factory.replace(sequenced_orders=lines), today)
     return book.quotes()
 
 

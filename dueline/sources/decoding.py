@@ -34,9 +34,12 @@ _LONE_CR, _END_OF_FILE = chr(0xD800), chr(0xD801)
 
 
 def csv_rows(content: bytes) -> Iterator[list[str]]:
-    """Yield the header, then each record. Only LF and CRLF end a record; blank lines are skipped."""
+    """Yield the header, then each record. LF, CRLF and a CR cut off by the end of the file end a record.
+
+    Blank lines are skipped, and a quote counts only at the start of a field.
+    """
     try:
-        text, lone_crs = re.subn(r"\r(?!\n)", _LONE_CR, content.decode("utf-8-sig"))
+        text, lone_crs = re.subn(r"\r(?!\n|\Z)", _LONE_CR, content.decode("utf-8-sig"))
     except UnicodeDecodeError:
         raise ValueError("invalid UTF-8") from None
     csv.field_size_limit(max(len(text) + 1, csv.field_size_limit()))
@@ -122,5 +125,6 @@ def file_cells(blocks: DataFrame) -> DataFrame:
     return cells.selectExpr(
         "* EXCEPT (column_names, fields, index)",
         "index + 1 AS column_no",
+        "column_names[index] AS column_name",
         f"{without_markers('get(fields, index)')} AS value",
     )

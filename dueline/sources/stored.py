@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -43,7 +43,12 @@ class BatchTable:
     def last_batch(self, before: int | None = None) -> int | None:
         return next(self._newest_first(before), None)
 
-    def _read(self, batches: Iterable[int]) -> DataFrame | None:
+    def next_batch(self, first: int = 0) -> int:
+        last = self.last_batch()
+        return first if last is None else last + 1
+
+    def read(self, batches: Iterable[int]) -> DataFrame | None:
+        """The rows of these batches, each with its ``batch``."""
         folders = [self._folder(batch) for batch in batches]
         return self.spark.read.option("basePath", self.path).parquet(*folders) if folders else None
 
@@ -52,7 +57,7 @@ class BatchTable:
 
     def appended(self, before: int | None = None) -> DataFrame | None:
         """The rows of all batches."""
-        rows = self._read(self._newest_first(before))
+        rows = self.read(self._newest_first(before))
         return None if rows is None else rows.drop("batch")
 
     def latest(self, before: int | None = None) -> DataFrame | None:
@@ -87,9 +92,45 @@ class KeyedTable(BatchTable):
 
     def _since_fold(self, before: int | None) -> DataFrame | None:
         _, batches = next(groupby(self._newest_first(before), lambda batch: batch // self.fold_every), (None, ()))
-        return self._read(batches)
+        return self.read(batches)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         key = ", ".join(self.key)
         ranked = derive(rows, age=f"row_number() OVER (PARTITION BY xxhash64({key}), {key} ORDER BY batch DESC)")
         return ranked.where("age = 1").drop("age", "batch")
+
+
+@dataclass(frozen=True)
+class Ledger(BatchTable):
+    """The keys of the input rows that each batch of a job took, so that a later call takes just the rest.
+
+    A batch is entered before it is worked on. After a stop it therefore gets the same rows again,
+    even if the input has grown since.
+    """
+
+    key: Sequence[str]
+    first_batch: int = 0
+
+    def pending(
+        self, rows: DataFrame, split: Callable[[DataFrame, int], Sequence[DataFrame]], first_batches: int
+    ) -> Iterator[tuple[int, DataFrame]]:
+        """The last batch, which may be unfinished, then new ones with the rows that no batch has taken.
+
+        The first input is ``split`` into ``first_batches`` parts, and each later addition is one batch.
+        """
+        # As fields of a struct, nulls are values like any other.
+        keyed = derive(rows, entry=f"struct({', '.join(self.key)})")
+
+        def taken_by(batch: int) -> tuple[int, DataFrame]:
+            return batch, keyed.join(self.batch(batch), "entry", "left_semi").drop("entry")
+
+        new, start = keyed, self.next_batch(self.first_batch)
+        if start > self.first_batch:
+            yield taken_by(start - 1)
+            new = keyed.join(self.appended(), "entry", "left_anti")
+            if new.isEmpty():
+                return
+        parts = self.first_batch + first_batches - start
+        for batch, part in enumerate(split(new, parts) if parts > 1 else [new], start):
+            self.write(batch, part.select("entry").distinct())
+            yield taken_by(batch)

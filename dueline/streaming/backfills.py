@@ -1,6 +1,6 @@
 """Each streaming job, backfilled with all rows of an input folder in several deliveries.
 
-Given the same ``output`` again, a backfill resumes where it stopped.
+Given the same ``output`` again, a backfill resumes where it stopped and takes any rows added since.
 """
 
 from __future__ import annotations
@@ -22,13 +22,13 @@ from dueline.sources.schemas import (
 from dueline.sources.workspace import output_folder
 from dueline.streaming.intake import AllocationMatch, LateEntries, LatestLines, OrderIntake
 from dueline.streaming.loading import ArrivalQuotes, HorizonAlerts, LoadWindows
-from dueline.streaming.replay import DELIVERIES, in_any_order, in_arrival_order, replay
+from dueline.streaming.replay import Source, replay
 from dueline.streaming.sites import SiteRequotes
 
 
-def _arriving_lines(spark: SparkSession, folder: str) -> tuple[str, list[DataFrame]]:
+def _arriving_lines(spark: SparkSession, folder: str) -> Source:
     (rows,) = read_tables(spark, folder, ["sequenced_orders"]).values()
-    return ARRIVING_LINES, in_arrival_order(rows, "bigint(row_no)", DELIVERIES)
+    return Source(ARRIVING_LINES, rows, "row_no")
 
 
 def stream_order_intake(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -71,12 +71,12 @@ def stream_allocation_match(spark: SparkSession, folder: str, output: str | None
     """Each sequenced row with its allocation batches: waiting for one, incomplete, or ready."""
     job = AllocationMatch(spark, output_folder(spark, output), load_factory(spark, folder, ["master_plant"]))
     (batches,) = read_tables(spark, folder, ["order_allocation"]).values()
-    return replay(job, _arriving_lines(spark, folder), (ARRIVING_ALLOCATIONS, in_any_order(batches, DELIVERIES)))
+    return replay(job, _arriving_lines(spark, folder), Source(ARRIVING_ALLOCATIONS, batches))
 
 
 def stream_site_requotes(
     spark: SparkSession, folder: str, output: str | None = None, today: date | str | None = None
 ) -> DataFrame:
     """For each site: the files received, whether it is quoted or blocked, and how its quotes stand."""
-    files = in_arrival_order(read_delivered_files(spark, folder), "file_id", DELIVERIES)
-    return replay(SiteRequotes(spark, output_folder(spark, output), today), (DELIVERED_FILES, files))
+    files = Source(DELIVERED_FILES, read_delivered_files(spark, folder), "file_id")
+    return replay(SiteRequotes(spark, output_folder(spark, output), today), files)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,27 +25,46 @@ def in_arrival_order(rows: DataFrame, number: str, parts: int) -> list[DataFrame
     return [rows.where(f"{number} BETWEEN {start} AND {end - 1}") for start, end in zip(starts, starts[1:])]
 
 
-def in_any_order(rows: DataFrame, parts: int) -> list[DataFrame]:
-    """Rows without an arrival number, split by their hash."""
-    return [rows.where(f"pmod(xxhash64(*), {parts}) = {part}") for part in range(parts)]
+@dataclass(frozen=True)
+class Source:
+    """Rows to feed to a job, with the ``schema`` of their stream and any column that gives their arrival ``number``."""
 
+    schema: str
+    rows: DataFrame
+    number: str | None = None
 
-def replay(job: StreamJob, *sources: tuple[str, Sequence[DataFrame]]) -> DataFrame:
-    """Feed the job its sources, each a schema and a list of deliveries, and return its result.
+    def not_in(self, inbox: BatchTable) -> DataFrame:
+        rows, delivered = _as_declared(self.rows, self.schema), inbox.appended()
+        if delivered is None:
+            return rows
+        return rows.join(delivered, self.number, "left_anti") if self.number else rows.exceptAll(delivered)
 
-    The job catches up after every delivery and stops, as it would under a scheduler. A replay that
-    was itself stopped goes on with the first delivery that is not complete.
+    def split(self, rows: DataFrame, parts: int) -> list[DataFrame]:
+        if self.number:
+            return in_arrival_order(rows, self.number, parts)
+        return [rows.where(f"pmod(xxhash64(*), {parts}) = {part}") for part in range(parts)]
+
+
+def replay(job: StreamJob, *sources: Source, deliveries: int = DELIVERIES) -> DataFrame:
+    """Feed the job the rows of its sources that its inboxes do not hold yet, and return its result.
+
+    The first input comes in so many ``deliveries`` and each later addition in one. The job catches up
+    after every delivery and stops, as it would under a scheduler.
     """
     inboxes = [BatchTable(job.spark, f"{job.folder}/inbox_{number}") for number in range(len(sources))]
-    deliveries = list(zip(*(parts for _, parts in sources), strict=True))
-    for number, parts in enumerate(deliveries):
-        if number < len(deliveries) - 1 and all(inbox.has(number) for inbox in inboxes):
-            continue
-        streams = []
-        for inbox, part, (schema, _) in zip(inboxes, parts, sources):
-            inbox.write(number, _as_declared(part, schema))
-            streams.append(read_inbox(job.spark, inbox.path, schema))
-        job.catch_up(*streams)
+
+    def catch_up() -> None:
+        job.catch_up(*(read_inbox(job.spark, inbox.path, source.schema) for inbox, source in zip(inboxes, sources)))
+
+    delivered = min(inbox.next_batch() for inbox in inboxes)
+    new = [source.not_in(inbox) for inbox, source in zip(inboxes, sources)]
+    if delivered >= deliveries and all(rows.isEmpty() for rows in new):
+        catch_up()
+        return job.result()
+    for parts in zip(*(source.split(rows, max(deliveries - delivered, 1)) for source, rows in zip(sources, new))):
+        for inbox, part in zip(inboxes, parts):
+            inbox.write(inbox.next_batch(), part)
+        catch_up()
     return job.result()
 
 

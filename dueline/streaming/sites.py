@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from dueline.functions.dates import parse_today
-from dueline.operators.relational import stack, summarise
+from dueline.operators.relational import derive, stack, summarise
 from dueline.operators.site_tables import SITE, SITE_TABLE, choose_files
 from dueline.plans.site_files import unreadable_files
 from dueline.plans.site_quotes import SiteResults, quote_sites
@@ -32,14 +32,14 @@ class SiteRequotes(StreamJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         sites = summarise(rows, SITE)
-        chosen = choose_files(stack([rows.drop("content"), self.current_files.current(batch, sites)]))
+        arrived = derive(rows.drop("content"), decoded_in=f"{batch}L")
+        chosen = choose_files(stack([arrived, self.current_files.current(batch, sites)]), keep=["decoded_in"])
         together(
             self.spark,
             lambda: self.decoded.write(batch, decode_files(rows)),
             lambda: self.current_files.upsert(batch, chosen),
         )
-        winners = self.current_files.current(batch + 1, sites).select("file_id", "table_name")
-        blocks = materialize(self.decoded.appended().join(winners, "file_id"), "blocks", "table_name")
+        blocks = materialize(self._current_blocks(sites, batch), "blocks", "table_name")
         quoted, problems = quote_sites(sites, blocks, parse_today(self.today))
         together(
             self.spark,
@@ -48,6 +48,12 @@ class SiteRequotes(StreamJob):
             lambda: self.summaries.upsert(batch, self._summarise(rows, blocks, quoted, problems, batch)),
         )
 
+    def _current_blocks(self, sites: DataFrame, batch: int) -> DataFrame:
+        """The sites' current files, read from just the batches that brought them."""
+        winners = self.current_files.current(batch + 1, sites)
+        needed = [number for (number,) in summarise(winners, ["decoded_in"]).collect()] or [batch]
+        return self.decoded.read(needed).drop("batch").join(winners.select("file_id", "table_name"), "file_id")
+
     def _summarise(
         self, files: DataFrame, blocks: DataFrame, quoted: DataFrame, problems: DataFrame, batch: int
     ) -> DataFrame:

@@ -81,7 +81,7 @@ def write_files(files: dict[str, bytes], folder: Path) -> str:
     return str(folder)
 
 
-def write_deliveries(deliveries: Iterable[tuple[str, str, int, bytes]], folder: Path) -> str:
+def write_deliveries(deliveries: Iterable[tuple[str, str, int, bytes]], folder: Path, table: str = "export_files") -> str:
     """Store (site, file name, day of October, content) as delivered files, numbered from 1 in this order."""
     sites, names, days, contents = zip(*deliveries)
     columns = {
@@ -92,7 +92,7 @@ def write_deliveries(deliveries: Iterable[tuple[str, str, int, bytes]], folder:
         "content": contents,
     }
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.table(columns), folder / "export_files.parquet")
+    pq.write_table(pa.table(columns), folder / f"{table}.parquet")
     return str(folder)
 
 

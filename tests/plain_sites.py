@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import io
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from html import unescape
 from pathlib import Path
@@ -191,17 +191,44 @@ class PlainSites:
                 newest[file.site] = file.id
         return [(*line, *values, times[line], values[1] == newest[line[0]]) for line, values in lines.items()]
 
-    def quote_site_folders(self):
+    def lost_value_report(self):
+        for site, table, file in self.chosen:
+            for name, kind in table.columns.items():
+                if file and file.names.count(name) == 1:
+                    texts = list(map(_clean, file.column(name)))
+                    fits = {"string": str, "date": _time, "double": _DECIMAL}.get(kind, _INTEGER)
+                    lost = [(no, text) for no, text in enumerate(texts, 1) if text and not fits(text)]
+                    yield site, table.stem, name, file.length, texts.count(None), len(lost), *min(lost, default=[None] * 2)
+
+    def _sound_sites(self):
         tables = {site: {} for site in self.sites.keys() - {row[0] for row in self.required_columns_check()}}
         for site, table, file in (choice for choice in self.chosen if choice[0] in tables):
             columns = [
                 [value if kind in ("string", "date") else _number(value, kind) for value in file.column(name)]
                 for name, kind in table.columns.items()
             ]
-            tables[site][table.name] = list(zip(*columns, range(file.length)))
-        for site, own in tables.items():
-            quotes = connect(write_parquet(own, self.scratch / site)).sql(statement("quote_due_dates_bom"))
-            yield from ((site, *quote) for quote in quotes.fetchall())
+            tables[site][table.name] = list(zip(*columns, range(1, file.length + 1)))
+        return [(site, connect(write_parquet(own, self.scratch / site))) for site, own in tables.items()]
+
+    def quote_site_folders(self):
+        for site, database in self._sound_sites():
+            yield from ((site, *quote) for quote in database.sql(statement("quote_due_dates_bom")).fetchall())
+
+    def site_audit_trail(self):
+        fields, extras = ("column_name", "text_value", "integer_value", "double_value", "time_value"), defaultdict(list)
+        for site, stem, no, _, *cell in self.clean_exported_tables():
+            if stem == "Sequenced_Orders" and cell[0] not in TABLES["sequenced_orders"].columns:
+                extras[site, no].append(dict(zip(fields, cell)))
+        trail = f"""
+            SELECT row_no, s.order_id, s.item_id, cr_duedate, seq, s.plant_id, plant_code, plant_name, route_id, ccr_id,
+                   c.ccr_code, capacity_per_day, working_hours_per_day, schedule_horizon, fol_horizon, residual_buffer,
+                   orderload_on_ccr, fol_on_ccr
+            FROM ({statement("front_of_load")})
+            JOIN ({statement("sequenced_orders")}) s USING (row_no)
+            JOIN ({statement("master_ccr")}) c USING (ccr_id)
+            LEFT JOIN ({statement("master_plant")}) p ON p.plant_id = s.plant_id"""
+        for site, database in self._sound_sites():
+            yield from ((site, *row, extras[site, row[0]]) for row in database.sql(trail).fetchall())
 
     def stream_site_requotes(self):
         blocked, quotes = {row[0] for row in self.required_columns_check()}, list(self.quote_site_folders())

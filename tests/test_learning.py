@@ -122,3 +122,16 @@ def test_earlier_quotes_of_one_kind_still_give_a_model(spark, tmp_path, earlier,
     rows = [(*row[:6], long_ago if row[0] == earlier else None) for row in tables["sequenced_orders"]]
     folder = factories.write_parquet(tables | {"sequenced_orders": rows}, tmp_path)
     assert_same_rows(learn_late_promise_risk(spark, folder), [scored])
+
+
+def test_the_risk_is_blind_to_a_scored_lines_own_quote(spark, tmp_path):
+    tables, long_ago = factories.workshop(), datetime(2025, 9, 1, tzinfo=timezone.utc)
+    earlier = [(*row[:6], long_ago) for row in tables["sequenced_orders"][:2]]
+    tables["sequenced_orders"] = [*earlier, ("SO3", "A", "05-11-2025", 3, 1, 30, None)]
+    swamped = tables | {"order_allocation": [*tables["order_allocation"][:2], ("SO3", "A", "P1", 900_000)]}
+    punctual, late = (
+        learn_late_promise_risk(spark, factories.write_parquet(rows, tmp_path / str(case))).first()
+        for case, rows in enumerate([tables, swamped])
+    )
+    assert (punctual.is_late, late.is_late) == (False, True)
+    assert 0 < punctual.late_probability == late.late_probability < 1

@@ -7,12 +7,16 @@ import pytest
 
 from dueline.plain_sql import statement
 from dueline.plans import stored_runs
+from dueline.plans.order_deliveries import merge_order_deliveries
 from dueline.plans.site_quotes import SiteResults
+from dueline.sources.schemas import ORDER_TABLES
 from dueline.sources.stored import BatchTable, KeyedTable
-from dueline.sources.workspace import scratch_folder, scratch_scope, together
+from dueline.sources.workspace import frees_scratch, materialize, scratch_folder, scratch_scope, together
 from dueline.streaming import backfills
+from tests import factories
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.factories import october
+from tests.files import write_deliveries
 from tests.parallel import all_cases
 from tests.plain_sites import PlainSites
 
@@ -83,6 +87,65 @@ def test_a_stopped_file_stream_resumes_without_losing_or_doubling_files(spark, s
     assert_same_rows(SiteResults(spark, f"{tmp_path}/sites").quotes(), plain.quote_site_folders())
 
 
+def stored_files(folder):
+    return {part: part.stat().st_mtime_ns for part in folder.rglob("*.parquet")}
+
+
+def test_order_exports_that_arrive_after_a_stop_or_a_finished_run_are_merged(spark, stopped_at, tmp_path):
+    exports = [("north", "OrderData.csv", day, b"order_id,item_id,pending_ccr_qty\nSO%d,A,1\n" % day) for day in (1, 2, 3, 4)]
+
+    def merge(count):
+        folder = write_deliveries(exports[:count], tmp_path / "input")
+        return merge_order_deliveries(spark, folder, f"{tmp_path}/output").select("order_id", "deliveries", "is_open")
+
+    with stopped_at(tmp_path / "output/order_book", 1):
+        merge(2)
+    for count in (3, 4):
+        assert_same_rows(merge(count), [(f"SO{day}", 1, day == count) for day in range(1, count + 1)])
+    before = stored_files(tmp_path / "output")
+    merge(4)
+    assert stored_files(tmp_path / "output") == before
+
+
+@pytest.fixture(scope="module")
+def growing(request, spark, stopped_at, tmp_path_factory):
+    root, tables = tmp_path_factory.mktemp("growing"), factories.workshop()
+    inputs = [
+        factories.write_parquet(tables | {name: tables[name][:rows] for name in ORDER_TABLES}, root / str(rows))
+        for rows in (1, 2, 4)
+    ]
+
+    def stop_and_grow(job, table, batch, columns):
+        output = root / job.__name__
+        with stopped_at(output / table, batch):
+            job(spark, inputs[0], str(output))
+        for folder in inputs[1:]:
+            expected = f"SELECT {columns} FROM ({statement(job.__name__)})"
+            assert_matches_sql(job(spark, folder, str(output)).select(*columns.split(", ")), expected, folder)
+        before = stored_files(output)
+        job(spark, inputs[-1], str(output))
+        assert stored_files(output) == before
+
+    yield from all_cases(request, stop_and_grow)
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "batch", "columns"),
+    [
+        (stored_runs.append_new_orders, "quote_book/quotes", 2, "order_id, fol_duedate, due_date"),
+        (backfills.stream_quotes, "quotes", 2, "*"),
+        (backfills.stream_latest_lines, "inbox_0", 2, "*"),
+        (backfills.stream_allocation_match, "inbox_1", 1, "*"),
+    ],
+)
+def test_grown_input_is_taken_once_after_a_stop_or_a_finished_run(growing, job, table, batch, columns):
+    growing(job=job, table=table, batch=batch, columns=columns)
+
+
+def test_cut_off_days_follow_today(spark, awkward):
+    assert rows_of(stored_runs.append_new_orders(spark, awkward, today="01-01-2025").select("run_no").distinct()) == [(2,)]
+
+
 def test_the_backlog_rolls_once_per_day(spark, workshop, tmp_path):
     def roll(day):
         return stored_runs.backlog_roll_forward(spark, workshop, str(tmp_path), october(day))
@@ -139,3 +202,7 @@ def test_scratch_lies_in_the_shared_folder_and_goes_with_its_scope(spark, tmp_pa
         (passing,) = together(session, lambda: Path(scratch_folder(session, "passing")))
         assert passing.parent == tmp_path and passing.is_dir()
     assert list(tmp_path.iterdir()) == [lasting]
+
+    job = frees_scratch(lambda: materialize(materialize(session.range(3), "step"), "result"))
+    assert job().count() == 3
+    assert sorted(path.name.split("-")[0] for path in tmp_path.iterdir()) == ["lasting", "result"]

@@ -195,3 +195,20 @@ def test_order_exports_merge_alike_in_any_order_and_only_once(spark, tmp_path):
     backwards.apply(0, files.where("file_id > 2"))
     backwards.apply(1, files.where("file_id <= 2"))
     assert_same_rows(backwards.lines(), expected)
+
+
+def test_values_that_do_not_fit_their_declared_type_are_reported(spark, tmp_path, caplog):
+    files = {
+        "Master_Plant.csv": b"plant_id,is_valid,plant_code,Plant Code,more\n007,1\n 100.0 ,3000000000\nx,N/A\n NaT \n",
+        "FOL_Data.csv": b"ccr_id\n",
+        "OrderData.csv": b'"cut',
+    }
+    assert_same_rows(
+        site_files.lost_value_report(spark, one_site(tmp_path, files)).drop("folder"),
+        [
+            ("Master_Plant", "plant_id", 4, 1, 2, 2, "100.0"),
+            ("Master_Plant", "is_valid", 4, 2, 1, 2, "3000000000"),
+            ("FOL_Data", "ccr_id", 0, 0, 0, None, None),
+        ],
+    )
+    assert "3 delivered values" in caplog.text

@@ -4,11 +4,12 @@ import pytest
 
 from dueline.operators.sequencing import SEQUENCERS, rank_by
 from dueline.plain_sql import statement
-from dueline.plans.client_quotes import quote_clients
+from dueline.plans.client_quotes import client_specific_sequencing, quote_clients
+from dueline.plans.site_audits import site_audit_trail
 from dueline.plans.site_quotes import SiteResults, quote_site_folders
 from dueline.sources.folders import read_delivered_files
 from dueline.sources.schemas import DELIVERED_FILES
-from dueline.streaming.replay import replay
+from dueline.streaming.replay import Source, replay
 from dueline.streaming.sites import SiteRequotes
 from tests import factories
 from tests.compare import assert_same_rows, connect, rows_of
@@ -44,38 +45,43 @@ def test_sites_with_equal_ids_never_meet_and_rerun_on_their_own(spark, tmp_path,
     assert_same_rows(stored.rejections(), rejections)
 
 
+def in_order(*orders):
+    tables = factories.workshop()
+    return tables | {"sequenced_orders": [(*row[:5], orders.index(row[0]), None) for row in tables["sequenced_orders"]]}
+
+
 def test_each_client_is_queued_in_the_order_of_its_own_script(spark, tmp_path, plain_quotes):
-    def in_order(*orders):
-        tables = factories.workshop()
-        renumbered = [(*row[:5], orders.index(row[0]), None) for row in tables["sequenced_orders"]]
-        return tables | {"sequenced_orders": renumbered}
-
-    clients = {
-        "listed": ("order_priorities", "Rush.csv"),
-        "campaign": ("item_campaigns", "Runs.csv"),
-        "own": ("last_first", None),
-        "unknown": ("magic", None),
-        "unsent": ("order_priorities", "Rush.csv"),
-        "misnamed": ("order_priorities", "Rush.csv"),
-    }
-    deliveries = [
-        *(file for name in [*clients, "plain"] for file in site(name, exported(factories.workshop()))),
+    setups = [
+        ("listed", "item_campaign", "Former.csv"),
+        ("listed", " Order_Priority ", "Rush.csv"),
+        ("campaign", "item_campaign", "Runs.csv"),
+        ("stocked", "material_ready", "Stock.csv"),
+        ("unnamed", None, "Rush.csv"),
+        ("unknown", "magic", None),
+        ("unsent", "order_priority", "Rush.csv"),
+        ("misnamed", "order_priority", "Rush.csv"),
+        ("doubled", "order_priority", "Rush.csv"),
+    ]
+    custom = [
         ("listed", "Rush.csv", 6, b"Order ID,Priority\n SO3 ,1\nSO2,9\nSO2,2\nSO1,soon\n,0\n"),
         ("listed", "Rush.csv", 2, b"Order ID,Priority\nSO1,1\n"),
-        ("campaign", "Runs.csv", 6, b"item_id,campaign_no\nB,1\nA,2\n"),
+        ("campaign", "Runs.csv", 6, b"item_id,campaign\nA,zinc\nA,None\n"),
+        ("stocked", "Stock.csv", 6, b"order_id,item_id,ready_date\nSO1,A,1-9-2025\nSO1,A,3-11-2025\nSO2,B,2025-11-02"),
         ("misnamed", "Rush.csv", 6, b"order,priority\n"),
+        ("doubled", "Rush.csv", 6, b"order_id,priority,Priority\n"),
     ]
-    quoted = quote_clients(
-        read_delivered_files(spark, write_deliveries(deliveries, tmp_path / "input")),
-        spark.createDataFrame([(name, *clients[name]) for name in clients], ["folder", "sequencer", "custom_input"]),
-        str(tmp_path),
-        {**SEQUENCERS, "last_first": rank_by("-row_no")},
-    )
+    names = {"plain", *(setup[0] for setup in setups)}
+    folder = write_deliveries([file for name in names for file in site(name, exported(factories.workshop()))], tmp_path)
+    write_deliveries(custom, tmp_path, "client_files")
+    numbered = [(number, *setup) for number, setup in enumerate(setups)]
+    columns = ["config_id", "folder", "sequencing_script", "custom_input"]
+    spark.createDataFrame(numbered, columns).write.parquet(f"{folder}/client_config.parquet")
     assert_same_rows(
-        quoted,
-        plain_quotes(in_order("SO3", "SO2", "SO1", "SO4"), "listed", "order_priorities")
-        + plain_quotes(in_order("SO2", "SO4", "SO1", "SO3"), "campaign", "item_campaigns")
-        + plain_quotes(in_order("SO4", "SO3", "SO2", "SO1"), "own", "last_first")
+        client_specific_sequencing(spark, folder, str(tmp_path)),
+        plain_quotes(in_order("SO3", "SO2", "SO1", "SO4"), "listed", "order_priority")
+        + plain_quotes(in_order("SO1", "SO3", "SO2", "SO4"), "campaign", "item_campaign")
+        + plain_quotes(in_order("SO2", "SO1", "SO3", "SO4"), "stocked", "material_ready")
+        + plain_quotes(factories.workshop(), "unnamed", "file_order")
         + plain_quotes(factories.workshop(), "plain", "file_order"),
     )
     assert_same_rows(
@@ -84,8 +90,56 @@ def test_each_client_is_queued_in_the_order_of_its_own_script(spark, tmp_path, p
             ("unknown", "magic", "unknown_sequencer", ""),
             ("unsent", "Rush.csv", "missing_file", ""),
             ("misnamed", "Rush.csv", "missing_column", "order_id"),
+            ("doubled", "Rush.csv", "repeated_column", "priority"),
+        ],
+    )
+
+
+def test_a_client_may_bring_a_script_of_its_own(spark, tmp_path, plain_quotes):
+    files = read_delivered_files(spark, write_deliveries(site("own", exported(factories.workshop())), tmp_path))
+    clients = spark.sql("SELECT 'own' AS folder, 'last_first' AS sequencer, string(NULL) AS custom_input")
+    quoted = quote_clients(files, clients, files.limit(0), sequencers={"last_first": rank_by("-row_no")})
+    assert_same_rows(quoted, plain_quotes(in_order("SO4", "SO3", "SO2", "SO1"), "own", "last_first"))
+
+
+def test_a_file_sent_again_replaces_the_old_one_and_spent_batches_are_not_read(spark, tmp_path, plain_quotes):
+    job = SiteRequotes(spark, str(tmp_path / "job"))
+
+    def send(files):
+        write_files(files, tmp_path / "input/north")
+        delivered = read_delivered_files(spark, f"{tmp_path}/input")
+        return replay(job, Source(DELIVERED_FILES, delivered, "file_id"), deliveries=1)
+
+    send({"FOL_Data.csv": b"ccr_id,fol_in_days\n1,500\n"})
+    send(exported(factories.workshop()))
+    # The first batch holds only a replaced file, so damaging it on purpose must go unnoticed.
+    for part in (tmp_path / "job/decoded/batch=0").glob("*.parquet"):
+        part.write_bytes(b"unreadable")
+    summary = send({"FOL_Data.csv": b"ccr_id,fol_in_days\n1,50\n2,3\n"}).first()
+    assert (summary.files_received, summary.tables_loaded) == (13, 11)
+    assert_same_rows(job.results.quotes(), plain_quotes(factories.workshop() | {"fol_data": [(1, 50), (2, 3)]}, "north"))
+
+
+def test_the_audit_trail_keeps_extra_columns_in_every_snapshot(spark, tmp_path):
+    lines = b"Row No,order_id,item_id,cr_duedate,seq,plant_id,Note\n07,SO2,B,,1,1, rush \n8,SO4,B,,2,1,\n"
+    files = exported(factories.workshop())
+    deliveries = [*site("wide", files | {"Sequenced_Orders.csv": lines}), *site("bare", files), ("empty", "a", 1, b"")]
+    site_audit_trail(spark, write_deliveries(deliveries, tmp_path / "input"), str(tmp_path))
+    stored = spark.read.parquet(f"{tmp_path}/audit_trail")
+    wide = stored.where("folder = 'wide' AND kind != 'site'")
+    extras = ("extras.column_name", "extras.integer_value", "extras.text_value")
+    first = (["row_no", "note"], [7, None], [None, "rush"])
+    assert_same_rows(
+        wide.select("kind", "row_no", "plant_name", "orderload_on_ccr", "fol_on_ccr", *extras),
+        [
+            ("sequenced", 1, "Plant One", None, None, *first),
+            ("sequenced", 2, "Plant One", None, None, ["row_no", "note"], [8, None], [None, None]),
+            ("load", 1, "Plant One", 3600.0, None, *first),
+            ("queue", 1, "Plant One", 3600.0, 1440.0, *first),
         ],
     )
+    assert rows_of(stored.where("folder = 'bare' AND kind = 'queue'").select("extras")) == [([],)] * 5
+    assert stored.where("folder = 'empty' AND kind = 'problem'").count() == 11
 
 
 def test_a_stream_of_files_requotes_only_the_sites_that_it_touches(spark, tmp_path, plain_quotes):
@@ -99,11 +153,10 @@ def test_a_stream_of_files_requotes_only_the_sites_that_it_touches(spark, tmp_pa
         *site("new", {"notes.txt": b"to follow"}),
     ]
     delivered = read_delivered_files(spark, write_deliveries(first + second, tmp_path / "input"))
-    batches = [delivered.where(f"file_id {side} {len(first)}") for side in ("<=", ">")]
     job = SiteRequotes(spark, str(tmp_path / "job"), "17-10-2025")
-    replay(job, (DELIVERED_FILES, batches[:1]))
+    replay(job, Source(DELIVERED_FILES, delivered.where(f"file_id <= {len(first)}"), "file_id"), deliveries=1)
     quiet_files = list((tmp_path / "job/sites/site=quiet").iterdir())
-    summaries = replay(job, (DELIVERED_FILES, batches))
+    summaries = replay(job, Source(DELIVERED_FILES, delivered, "file_id"), deliveries=1)
 
     quiet = plain_quotes(factories.workshop(), "quiet")
     slow = plain_quotes(factories.workshop() | {"fol_data": [(1, 50), (2, 3)]}, "slow")
