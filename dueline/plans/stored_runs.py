@@ -18,7 +18,7 @@ from dueline.operators.quoting import VARIANT_DAY, quoted_lines, quotes
 from dueline.operators.relational import derive, flag_matches, per_key, stack, summarise
 from dueline.operators.routing import LINE
 from dueline.sources.schemas import QUEUE_TABLES
-from dueline.sources.stored import BatchTable, KeyedTable
+from dueline.sources.stored import BatchTable, KeyedTable, Ledger
 from dueline.sources.workspace import materialize, output_folder, scratch_scope, together
 
 _DAY_NUMBERS_PER_YEAR = 10_000
