@@ -34,7 +34,8 @@ def backlog_from_open_orders(spark: SparkSession, folder: str, output: str | Non
         fol_in_days=f"sum(minutes) / {MINUTES_PER_DAY}",
     )
     stated = summarise(factory["fol_data"], ["ccr_id"], stated_fol_in_days="max(fol_in_days)")
-    report = factory.select("master_ccr", "ccr_id").join(work, "ccr_id", "left").fillna(0).join(stated, "ccr_id", "left")
+    rebuilt = factory.select("master_ccr", "ccr_id").join(work, "ccr_id", "left").fillna(0)
+    report = rebuilt.join(stated, "ccr_id", "left")
     report = derive(report, understated=f"fol_in_days - coalesce(stated_fol_in_days, 0D) > {TOLERANCE_DAYS}")
     report, backlog = materialize(report, "backlog"), TABLES["fol_data"]
     write_csv(report.select(*backlog.columns), f"{output_folder(spark, output)}/{backlog.stem}.csv")

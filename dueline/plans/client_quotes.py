@@ -39,7 +39,8 @@ def client_specific_sequencing(
     """
     setups = spark.read.parquet(f"{folder}/client_config.parquet")
     latest = per_key(setups, SITE, setup="max_by(struct(sequencing_script, custom_input), config_id)")
-    clients = latest.selectExpr(*SITE, f"lower({clean_text('setup.sequencing_script')}) AS sequencer", "setup.custom_input")
+    script = f"lower({clean_text('setup.sequencing_script')})"
+    clients = latest.selectExpr(*SITE, f"{script} AS sequencer", "setup.custom_input")
     custom_files = spark.read.schema(DELIVERED_FILES).parquet(f"{folder}/client_files.parquet")
     return quote_clients(read_delivered_files(spark, folder), clients, custom_files, output, today=today)
 

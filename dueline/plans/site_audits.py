@@ -45,7 +45,8 @@ def site_audit_trail(spark: SparkSession, folder: str, output: str | None = None
     lines = derive(lines, extras="coalesce(extras, array())").select(*SITE, *TRAIL_COLUMNS["sequenced"])
     lines, queues = together(spark, lambda: materialize(lines, "lines"), lambda: bom_queues(factory, keep=_LOAD_PARTS))
     # The wide columns join after the queue, which therefore sorts only narrow rows.
-    trail = materialize(with_resources(queues.rows.drop("ccr_code", "residual_buffer"), factory).join(lines, row), "trail")
+    described = with_resources(queues.rows.drop("ccr_code", "residual_buffer"), factory)
+    trail = materialize(described.join(lines, row), "trail")
     listings = {"sequenced": lines, "load": spell_out(trail), "queue": spell_out_queue(trail)}
     snapshots = {kind: rows.select(*SITE, *TRAIL_COLUMNS[kind]) for kind, rows in listings.items()}
     stored = SitePartitions(spark, f"{output_folder(spark, output)}/audit_trail")

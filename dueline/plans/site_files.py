@@ -142,7 +142,9 @@ def lost_value_report(spark: SparkSession, folder: str, output: str | None = Non
     cells = derive(file_cells(blocks), value=clean_text("value"), type="types[column_no - 1]")
     cells = derive(cells, is_lost=f"value IS NOT NULL AND CASE type {' '.join(misfits)} END")
     # Each column has a row without a record as well, so that those of an empty table are reported too.
-    columns = file_summaries(blocks).selectExpr(*SITE_TABLE, "inline(arrays_zip(column_names, types)) AS (column_name, type)")
+    columns = file_summaries(blocks).selectExpr(
+        *SITE_TABLE, "inline(arrays_zip(column_names, types)) AS (column_name, type)"
+    )
     report = summarise(
         stack([cells, columns]).where("type IS NOT NULL"),
         [*SITE_TABLE, "column_name"],

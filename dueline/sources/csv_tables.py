@@ -74,7 +74,7 @@ def read_export(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
 
 
 def _scan_chunks(lines: DataFrame) -> DataFrame:
-    """Under either beginning of its chunk: whether a line begins and ends in quotes, and where the last record ended."""
+    """Under either beginning of its chunk: if a line begins and ends in quotes, and where the last record ended."""
 
     def ends_inside(text: str) -> str:
         return rf"int({text} NOT RLIKE r'\A{_FIELD}(?:,{_FIELD})*+\z')"
@@ -125,7 +125,8 @@ def _compose(steps: DataFrame, group: list[str], order: str) -> DataFrame:
 
 def _record_texts(lines: DataFrame) -> DataFrame:
     """The text of each record that is not blank. Only the lines of records that span several are shuffled."""
-    lines = derive(lines, **{name: f"IF(begins_inside, {name}_1, {name}_0)" for name in ("was_open", "open", "last_end")})
+    states = ("was_open", "open", "last_end")
+    lines = derive(lines, **{name: f"IF(begins_inside, {name}_1, {name}_0)" for name in states})
     lines = derive(lines, follows="coalesce(last_end, end_before)")
     joined = summarise(
         lines.where("was_open + open > 0"),

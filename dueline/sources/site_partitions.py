@@ -26,7 +26,9 @@ class SitePartitions:
     spark: SparkSession
     path: str
 
-    def write(self, sites: DataFrame, problems: DataFrame, results: Mapping[str, DataFrame], order: Sequence[str]) -> None:
+    def write(
+        self, sites: DataFrame, problems: DataFrame, results: Mapping[str, DataFrame], order: Sequence[str]
+    ) -> None:
         kinds = {"site": sites, **results, "problem": problems}
         rows = stack(derive(table, kind=f"'{kind}'", site=_PARTITION_NAME) for kind, table in kinds.items())
         # Ranges share out both a large site's rows and the cost of opening a file for each small one.

@@ -81,7 +81,9 @@ def write_files(files: dict[str, bytes], folder: Path) -> str:
     return str(folder)
 
 
-def write_deliveries(deliveries: Iterable[tuple[str, str, int, bytes]], folder: Path, table: str = "export_files") -> str:
+def write_deliveries(
+    deliveries: Iterable[tuple[str, str, int, bytes]], folder: Path, table: str = "export_files"
+) -> str:
     """Store (site, file name, day of October, content) as delivered files, numbered from 1 in this order."""
     sites, names, days, contents = zip(*deliveries)
     columns = {

@@ -198,7 +198,8 @@ class PlainSites:
                     texts = list(map(_clean, file.column(name)))
                     fits = {"string": str, "date": _time, "double": _DECIMAL}.get(kind, _INTEGER)
                     lost = [(no, text) for no, text in enumerate(texts, 1) if text and not fits(text)]
-                    yield site, table.stem, name, file.length, texts.count(None), len(lost), *min(lost, default=[None] * 2)
+                    first = min(lost, default=(None, None))
+                    yield site, table.stem, name, file.length, texts.count(None), len(lost), *first
 
     def _sound_sites(self):
         tables = {site: {} for site in self.sites.keys() - {row[0] for row in self.required_columns_check()}}

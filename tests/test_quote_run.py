@@ -178,7 +178,8 @@ def assert_read_as_small_files_are(session, content, folder):
 def test_any_sound_text_is_read_as_small_files_are(request, tmp_path, session, seed):
     chance, header, sound = random.Random(seed), b"\n\r\n" * seed + b'a,"b\n",c,d\n', []
     for _ in range(3_000):
-        record = "".join(chance.choices(['"', '""', ",", ',"', "\n", "\r", "\r\n", "x", "é", " "], k=9)).encode() + b"\n"
+        parts = chance.choices(['"', '""', ",", ',"', "\n", "\r", "\r\n", "x", "é", " "], k=9)
+        record = "".join(parts).encode() + b"\n"
         with suppress(ValueError):
             list(csv_rows(header + record))
             sound.append(record)

@@ -92,7 +92,8 @@ def stored_files(folder):
 
 
 def test_order_exports_that_arrive_after_a_stop_or_a_finished_run_are_merged(spark, stopped_at, tmp_path):
-    exports = [("north", "OrderData.csv", day, b"order_id,item_id,pending_ccr_qty\nSO%d,A,1\n" % day) for day in (1, 2, 3, 4)]
+    export = b"order_id,item_id,pending_ccr_qty\nSO%d,A,1\n"
+    exports = [("north", "OrderData.csv", day, export % day) for day in (1, 2, 3, 4)]
 
     def merge(count):
         folder = write_deliveries(exports[:count], tmp_path / "input")
@@ -143,7 +144,8 @@ def test_grown_input_is_taken_once_after_a_stop_or_a_finished_run(growing, job,
 
 
 def test_cut_off_days_follow_today(spark, awkward):
-    assert rows_of(stored_runs.append_new_orders(spark, awkward, today="01-01-2025").select("run_no").distinct()) == [(2,)]
+    quoted = stored_runs.append_new_orders(spark, awkward, today="01-01-2025")
+    assert rows_of(quoted.select("run_no").distinct()) == [(2,)]
 
 
 def test_the_backlog_rolls_once_per_day(spark, workshop, tmp_path):

@@ -2,7 +2,7 @@
 
 import pytest
 
-from dueline.operators.sequencing import SEQUENCERS, rank_by
+from dueline.operators.sequencing import rank_by
 from dueline.plain_sql import statement
 from dueline.plans.client_quotes import client_specific_sequencing, quote_clients
 from dueline.plans.site_audits import site_audit_trail
@@ -117,7 +117,8 @@ def test_a_file_sent_again_replaces_the_old_one_and_spent_batches_are_not_read(s
         part.write_bytes(b"unreadable")
     summary = send({"FOL_Data.csv": b"ccr_id,fol_in_days\n1,50\n2,3\n"}).first()
     assert (summary.files_received, summary.tables_loaded) == (13, 11)
-    assert_same_rows(job.results.quotes(), plain_quotes(factories.workshop() | {"fol_data": [(1, 50), (2, 3)]}, "north"))
+    expected = plain_quotes(factories.workshop() | {"fol_data": [(1, 50), (2, 3)]}, "north")
+    assert_same_rows(job.results.quotes(), expected)
 
 
 def test_the_audit_trail_keeps_extra_columns_in_every_snapshot(spark, tmp_path):
