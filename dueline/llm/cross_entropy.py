@@ -110,8 +110,8 @@ class _Model:
         matched = background * (target.max() / background.max())
         firsts = offsets_of(lengths)[:-1]
         losses = [np.add.reduceat(self._losses(counts, found), firsts) / lengths for counts in (target, matched)]
-        scores = {"n_tokens": lengths, "target_loss": losses[0], "background_loss": losses[1], "score": losses[0] - losses[1]}
-        return pa.table({"doc_id": block["doc_id"], "in_target": block["in_target"]} | scores)
+        columns = [block["doc_id"], block["in_target"], lengths, *losses, losses[0] - losses[1]]
+        return pa.table(columns, [column.split()[0] for column in _SCORES.split(",")])
 
     def _losses(self, counts: np.ndarray, found: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
         chance = np.full(len(found[0][0]), 1 / self.vocabulary)
@@ -126,7 +126,7 @@ class _Model:
         return np.frombuffer(b"".join(block["tokens"].to_pylist()), self.id_type), lengths
 
     def _grams(self, tokens: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """From order 0 up: the exact number of the n-gram that ends at each token, and whether it is within one text."""
+        """From order 0 up: the exact number of the n-gram ending at each token, and whether it lies in one text."""
         grams, place = np.zeros(len(tokens), np.int64), spread_ranges(0, lengths)
         for size in range(self.order + 1):
             if size:
@@ -155,7 +155,8 @@ def _tokenized_blocks(texts: DataFrame, definition: str, model: _Model, block_to
             offsets = list_offsets(encoded)
             tokens = np.insert(encoded.flatten().to_numpy(), offsets[1:], model.vocabulary - 1).astype(model.id_type)
             offsets += np.arange(len(offsets))
-            columns = {"block": first_block + (done + offsets[:-1]) // block_tokens, "tokens": as_blobs(offsets, tokens)}
+            block = first_block + (done + offsets[:-1]) // block_tokens
+            columns = {"block": block, "tokens": as_blobs(offsets, tokens)}
             done += len(tokens)
             yield pa.record_batch({"doc_id": batch["doc_id"], "in_target": batch["in_target"]} | columns)
 

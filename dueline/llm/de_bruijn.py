@@ -45,10 +45,12 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     Every row is returned. A null text stays null and has no words. Rows with equal ids take nothing
     from each other, and a row with a null id is neither earlier nor later than any other.
     """
-    spans = summarise(repeated_spans(docs, window), DOCUMENT, removed_spans="sort_array(collect_list(struct(start, end)))")
+    in_order = "sort_array(collect_list(struct(start, end)))"
+    spans = summarise(repeated_spans(docs, window), DOCUMENT, removed_spans=in_order)
     rows = annotate(docs, spans).withColumn("removed_spans", F.coalesce("removed_spans", F.array()))
-    cut = flat.map_arrays(_cut, "struct<text: string, n_words: long, n_removed: long>", F.struct("text", "removed_spans"))
-    return rows.withColumn("text", cut).withColumns({name: F.col("text")[name] for name in ("n_words", "n_removed", "text")})
+    cut_type = "struct<text: string, n_words: long, n_removed: long>"
+    rows = rows.withColumn("text", flat.map_arrays(_cut, cut_type, F.struct("text", "removed_spans")))
+    return rows.withColumns({name: F.col("text")[name] for name in ("n_words", "n_removed", "text")})
 
 
 def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -84,7 +86,7 @@ def _with_shared_runs(texts: DataFrame, window: int) -> DataFrame:
 
 
 def _compact(edges: DataFrame, window: int) -> DataFrame:
-    """Each document's ``paths``: its maximal stretches of repeated edges at whose inner nodes no walk branches or ends."""
+    """Each document's ``paths``: its longest stretches of repeated edges within which no walk branches or ends."""
     degrees = per_key(
         edges,
         ["minimizer", "edge"],
@@ -191,7 +193,8 @@ def _cut(rows: pa.StructArray) -> pa.StructArray:
     removed = depth.cumsum()[:-1] > 0
     word_ends = np.minimum(np.append(word_starts, len(data))[1:], bounds[1:][flat.owners(offsets)])
     lost = (word_ends - word_starts) * removed
-    left = flat.as_texts(np.delete(data, flat.spread_ranges(word_starts, lost)), bounds - flat.offsets_of(lost)[offsets])
+    left = np.delete(data, flat.spread_ranges(word_starts, lost))
+    left = flat.as_texts(left, bounds - flat.offsets_of(lost)[offsets])
     counts = {"n_words": np.diff(offsets), "n_removed": flat.part_sums(removed, offsets)}
     return pa.record_batch({"text": pc.if_else(texts.is_valid(), left, None)} | counts).to_struct_array()
 

@@ -16,8 +16,10 @@ GIVEN_NAMES = {
     ("latin", "male"): """Ahmed Andrew Antonio Carlos Charles Christopher Daniel David Diego François George Giovanni
         Hans Jacques James Javier Jean John José Joseph Juan Jürgen Kevin Klaus Luis Manuel Matthew Michael Miguel
         Mohammed Paul Peter Philippe Pierre Rahul Richard Robert Thomas William Wolfgang""".split(),
-    ("cyrillic", "female"): "Анастасия Анна Дарья Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна Юлия".split(),
-    ("cyrillic", "male"): "Александр Алексей Андрей Борис Владимир Дмитрий Иван Максим Михаил Николай Павел Сергей".split(),
+    ("cyrillic", "female"): """Анастасия Анна Дарья Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна
+        Юлия""".split(),
+    ("cyrillic", "male"): """Александр Алексей Андрей Борис Владимир Дмитрий Иван Максим Михаил Николай Павел
+        Сергей""".split(),
     ("greek", "female"): "Αγγελική Βασιλική Δήμητρα Ελένη Κατερίνα Μαρία Σοφία".split(),
     ("greek", "male"): "Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Χρήστος".split(),
 }

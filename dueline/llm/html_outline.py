@@ -22,13 +22,25 @@ _NAME_WORDS = re.compile(r"\b(?:has|no|with|without|tag|category)[-_]\S*|([a-z]+
 
 # HTML elements by the part that they play.
 _CONTAINERS = frozenset(
-    "article aside center details dialog div dl fieldset figure footer form header main menu nav ol section table td ul".split()
+    """article aside center details dialog div dl fieldset figure footer form header main menu nav ol section table
+    td ul""".split()
+)
+_PARAGRAPHS = frozenset(
+    "address blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 legend li p pre summary th tr".split()
 )
-_PARAGRAPHS = frozenset("address blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 legend li p pre summary th tr".split())
 _BLOCKS = _CONTAINERS | _PARAGRAPHS
-_WITHOUT_CONTENT = frozenset("area base body br col embed head hr html img input link meta param source track wbr".split())
+_WITHOUT_CONTENT = frozenset(
+    "area base body br col embed head hr html img input link meta param source track wbr".split()
+)
 _CONTROLS = frozenset("audio button canvas label object select svg video".split())
-_ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"}}
+_ENDED_BY = {
+    "li": {"li"},
+    "dt": {"dt", "dd"},
+    "dd": {"dt", "dd"},
+    "td": {"td", "th", "tr"},
+    "th": {"td", "th", "tr"},
+    "tr": {"tr"},
+}
 
 # Elements, and words in roles, ids and classes, by which a page itself says that a part is not its article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
@@ -77,7 +89,7 @@ class Outline:
         self.blocks: list[tuple[int, str]] = []
         self._open = [_Open("body", 0, 0, False, False)]
         self._depths: dict[str, list[int]] = defaultdict(list)
-        parts = _MARKUP.split(html.removeprefix("﻿"))
+        parts = _MARKUP.split(html.removeprefix("\ufeff"))
         self._pending = [unescape(parts[0])]
         for closing, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
             if closing:
@@ -106,7 +118,8 @@ class Outline:
         else:
             invisible = invisible or tag in _CONTROLS or self._is_inline_furniture(names)
         self._depths[tag].append(len(self._open))
-        self._open.append(_Open(tag, section, block, hidden or invisible, in_link or (tag == "a" and "href" in attributes)))
+        is_link = tag == "a" and "href" in attributes
+        self._open.append(_Open(tag, section, block, hidden or invisible, in_link or is_link))
 
     def _enter(self, parent: int, tag: str, names: tuple[str, ...]) -> int:
         """Note a block inside a section, and return the section that gets its text."""
@@ -119,7 +132,8 @@ class Outline:
                 # An article's own header holds its title, and an article within it is a reader's comment.
                 marks = marks - {"header"} | ({"article"} & {tag})
             section = len(self.sections)
-            self.sections.append(Section(parent, tag, names, bool(marks), tag in ("article", "main") or "main" in names))
+            is_landmark = tag in ("article", "main") or "main" in names
+            self.sections.append(Section(parent, tag, names, bool(marks), is_landmark))
         self.sections[section].has_title |= tag == "h1"
         return section
 

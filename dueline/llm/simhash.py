@@ -80,7 +80,8 @@ def link_fingerprints(rows: DataFrame, max_distance: int = MAX_DISTANCE, crowded
     )
     sized = dealt.join(per_key(dealt, shard, members="count(*)").where("members > 1"), shard)
     redealt = sized.selectExpr("fingerprint", f"explode(if(members > {crowded}, finer, array(mask))) AS mask")
-    shards = summarise(redealt.selectExpr("*", "fingerprint & mask AS shared"), shard, members="collect_set(fingerprint)")
+    redealt = redealt.selectExpr("*", "fingerprint & mask AS shared")
+    shards = summarise(redealt, shard, members="collect_set(fingerprint)")
     return shards.where("size(members) > 1").mapInArrow(
         lambda batches: (_link_shards(batch, max_distance) for batch in batches), "node long, other long"
     )

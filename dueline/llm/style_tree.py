@@ -62,11 +62,12 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.4) -> DataFrame:
         return pa.array(texts, pa.string())
 
     rated = keyed.join(store_result(spark, "importances", per_page), "page_key", "left")
-    return rated.select("page_id", "url", map_arrays(prune, "string", F.struct("host", "html", "importances")).alias("text"))
+    text = map_arrays(prune, "string", F.struct("host", "html", "importances"))
+    return rated.select("page_id", "url", text.alias("text"))
 
 
 def site_style_tree(pages: DataFrame) -> DataFrame:
-    """Each ``node`` of every host with its ``pages``, and its ``presentation``, ``content`` and joint ``importance``."""
+    """Every host's nodes, each with its ``pages`` and its ``presentation``, ``content`` and joint ``importance``."""
     return _merge(_observe(_keyed(pages)))
 
 
@@ -164,7 +165,7 @@ def _merge(observed: DataFrame) -> DataFrame:
 def _eligible(sections: list[Section]) -> list[bool]:
     """Whether the page's own markup leaves each section a candidate for the main text."""
     titles = _branch_sums(sections, [section.has_title for section in sections])
-    articles = [section.tag == "main" or (section.is_landmark and title > 0) for section, title in zip(sections, titles)]
+    articles = [part.tag == "main" or (part.is_landmark and title > 0) for part, title in zip(sections, titles)]
     # A wrapper around the article is no furniture, whatever it is called.
     wraps_article, content = _branch_sums(sections, articles), [True]
     for index, section in enumerate(sections[1:], 1):
@@ -173,7 +174,8 @@ def _eligible(sections: list[Section]) -> list[bool]:
     inside = [False]
     for index, section in enumerate(sections[1:], 1):
         weighty = articles[index] or text[index] >= _LANDMARK_SHARE * text[0]
-        inside.append(content[index] and (inside[section.parent] or (section.is_landmark and text[index] > 0 and weighty)))
+        opens = section.is_landmark and text[index] > 0 and weighty
+        inside.append(content[index] and (inside[section.parent] or opens))
     return inside if any(inside) else content
 
 

@@ -49,7 +49,7 @@ _PASSES_IN_FORMAT = 3
 
 
 def session_key(spark: SparkSession) -> str:
-    """The key in the session's ``KEY_SETTING``. Without one, a public key that lets anyone test guesses of originals."""
+    """The key in the session's ``KEY_SETTING``, else a public one, with which anyone can test a guessed original."""
     key = spark.conf.get(KEY_SETTING, None)
     if not key:
         log.warning("%s is not set, so surrogates are drawn with a public trial key", KEY_SETTING)
@@ -74,7 +74,7 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
 
 
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
-    """A ``surrogate`` for each distinct (``kind``, ``identity``), unlike every identity and other surrogate of its kind.
+    """A ``surrogate`` for each distinct (``kind``, ``identity``), unlike any identity or other surrogate of its kind.
 
     Where a format has too few values for that, surrogates grow longer and IP addresses turn to version 6.
     """
@@ -187,7 +187,7 @@ def _with_iban_digits(country: Column, account: Column) -> Column:
 
 def _ip_version_4() -> Column:
     def octet(original: Column, index: Column) -> Column:
-        least, choices = (F.element_at(F.lit(by_width), F.length(original)) for by_width in ([1, 10, 100], [9, 90, 155]))
+        least, choices = (F.element_at(F.lit(sizes), F.length(original)) for sizes in ([1, 10, 100], [9, 90, 155]))
         return (least + _draw(index, choices)).cast("string")
 
     return F.array_join(F.transform(F.split("identity", r"\."), octet), ".")
@@ -205,7 +205,7 @@ def _hmac(key: str, message: Column) -> Column:
 
 
 def _given_name_cycle(key: str) -> Column:
-    """Maps each given name to the next of its script and gender in a keyed order, so never to itself or twice to one."""
+    """Maps each given name to the next of its script and gender in a keyed cycle, which cannot collide."""
     successors = []
     for names in GIVEN_NAMES.values():
         cycle = sorted(map(str.lower, names), key=lambda name: hmac.digest(key.encode(), name.encode(), "sha256"))

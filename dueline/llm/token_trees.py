@@ -80,7 +80,7 @@ class TokenTree:
         return int(self.nodes[1, 1])
 
     def replace(self, edited: str, start: int, end: int, encoder: CachingEncoder, leaf_segments: int) -> int:
-        """Follow an edit of the characters from ``start`` to ``end`` that gave this text. Returns the characters encoded.
+        """Follow the edit from ``start`` to ``end`` that gave this text, and return the characters encoded.
 
         Whether a text can be cut at some place depends on the characters on both sides. The region
         reaches beyond the edit by at least one, so its own ends remain cuts.

@@ -18,9 +18,9 @@ ODD_TEXTS = [
     "one",
     "Two  words",
     " padded\nlines\r\n\npadded\nlines\r\n",
-    "ÉCOLE école İstanbul ΟΔΟΣ straße ǅ é ́x",
-    "no break   and　 wide  \x85 spaces\x1c \x00 nul",
-    "漢字かな交じり文 😀👩‍👩‍👧 ١٢٣ 1234567 3.14",
+    "ÉCOLE école İstanbul ΟΔΟΣ straße ǅ e\u0301 \u0301x",
+    "no\u00a0break\u00a0  and\u3000 wide\u2028 \x85 spaces\x1c \x00 nul",
+    "漢字かな交じり文 😀👩\u200d👩\u200d👧 ١٢٣ 1234567 3.14",
     "it's they'RE 'll ''s <|endoftext|>x<|startoftext|> <|ENDOFTEXT|> </w> a</w>",
     "a" * 3001,
     "ab " * 700,
@@ -52,7 +52,8 @@ def with_clashing_columns(docs):
 
 
 def read_texts(folder):
-    return [tuple(row.values()) for row in pq.read_table(f"{folder}/documents.parquet").select(DOCUMENTS.names).to_pylist()]
+    rows = pq.read_table(f"{folder}/documents.parquet").to_pylist()
+    return [(row["doc_id"], row["text"]) for row in rows]
 
 
 def assert_matches_sql(result, sql, folder):

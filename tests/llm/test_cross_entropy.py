@@ -18,7 +18,9 @@ def plain_scores(rows, order, prior=100.0):
     def events(text):
         """For each token and the end: its (context, token) at every order that the text allows."""
         ids = ["start", *tokenizer.encode(text or "", add_special_tokens=False).ids, "end"]
-        return [[(tuple(ids[at - size : at]), ids[at]) for size in range(min(order, at + 1))] for at in range(1, len(ids))]
+        return [
+            [(tuple(ids[at - size : at]), ids[at]) for size in range(min(order, at + 1))] for at in range(1, len(ids))
+        ]
 
     def train(texts):
         seen = [event for text in texts for token in events(text) for event in token]
@@ -45,7 +47,8 @@ def plain_scores(rows, order, prior=100.0):
 def test_scores_over_many_blocks_equal_one_plain_model(spark, order):
     rows = [*enumerate(ODD_TEXTS + [prose(seed, 30, 20) for seed in range(20)]), (None, "no id"), (3, "one")]
     docs = with_clashing_columns(documents(spark, rows))
-    assert_same_rows(score_documents(docs, F.expr("doc_id % 3 = 0"), order=order, block_tokens=200), plain_scores(rows, order))
+    scores = score_documents(docs, F.expr("doc_id % 3 = 0"), order=order, block_tokens=200)
+    assert_same_rows(scores, plain_scores(rows, order))
 
 
 def test_no_target_and_no_rows(spark):
@@ -54,7 +57,8 @@ def test_no_target_and_no_rows(spark):
 
 
 def test_held_out_junk_scores_worse_than_held_out_prose(spark, medium):
-    docs = spark.read.parquet(f"{medium}/documents.parquet").join(spark.read.parquet(f"{medium}/labels.parquet"), "doc_id", "left")
+    labels = spark.read.parquet(f"{medium}/labels.parquet")
+    docs = spark.read.parquet(f"{medium}/documents.parquet").join(labels, "doc_id", "left")
     scores = score_documents(docs, F.expr("quality = 1 AND doc_id % 2 = 0")).where("doc_id % 2 = 1")
     held_out = rows_of(scores.join(docs, "doc_id").select("quality", "score"))
     junk, sound = ([score for label, score in held_out if label == quality] for quality in (0, 1))

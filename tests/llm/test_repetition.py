@@ -70,7 +70,7 @@ def test_each_limit_rejects_on_its_own(spark):
     quoted_twice = f"{prose(1, 200)} {prose(2, 1500)} {prose(1, 200)}"
     docs = with_clashing_columns(documents(spark, [stuffed, pasted_twice, quoted_twice, prose(3, 19), prose(3, 20)]))
     verdicts = measure_repetition(docs).select("doc_id", "repetition.base_failed", "repetition.kept")
-    assert_same_rows(verdicts, [(0, False, False), (1, False, False), (2, False, True), (3, True, False), (4, False, True)])
+    assert_same_rows(verdicts, [(doc_id, doc_id == 3, doc_id in (2, 4)) for doc_id in range(5)])
     kept = drop_repetitive(docs)
     assert kept.columns == docs.columns
     assert sorted(row.doc_id for row in kept.collect()) == [2, 4]
@@ -83,6 +83,7 @@ def test_an_empty_table(spark):
 def test_the_report(spark, small):
     report = queries.repetition_rules(spark, small)
     assert report.columns[:8] == ["doc_id", *BASE, "kept"]
-    assert_same_rows(report.select("doc_id", *BASE), [(doc_id, *base_measures(text)) for doc_id, text in read_texts(small)])
+    expected = [(doc_id, *base_measures(text)) for doc_id, text in read_texts(small)]
+    assert_same_rows(report.select("doc_id", *BASE), expected)
     sound = spark.read.parquet(f"{small}/labels.parquet").where("quality = 1")
     assert report.join(sound, "doc_id").where("NOT base_failed AND NOT kept").count() == 0

@@ -67,7 +67,8 @@ def test_groups_of_odd_texts_and_near_copies_equal_brute_force(spark):
 
 
 def test_null_and_repeated_ids(spark):
-    rows = [(5, "a b c"), (5, "a b c"), (None, "A b c"), (5, "other words"), (None, "no id at all"), (7, "other  words")]
+    rows = [(5, "a b c"), (5, "a b c"), (None, "A b c"), (None, "no id at all")]
+    rows += [(5, "other words"), (7, "other  words")]
     docs = with_clashing_columns(documents(spark, rows))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

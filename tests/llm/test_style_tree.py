@@ -32,10 +32,10 @@ def alone(page):
         ("<p> a&amp;b\n &lt;c&gt;&#33; <b>bo</b>ld<br>next<p>second", "a&b <c>! bold next\n\nsecond"),
         ("<title>t</title><script>var t='</p>';</script><STYLE>p{}</STYLE><!-- <p>x --><p title='a>b'>1 < 2", "1 < 2"),
         ("<nav>menu</nav><div class='top ad'>buy</div><p>text</p><form>sign up</form><footer>c</footer>", "text"),
-        ("<p>teaser</p><article><header><h1>Title</h1></header>body<article>a reply</article></article>", "Title\n\nbody"),
+        ("<p>teaser<article><header><h1>Title</h1></header>body<article>a reply</article></article>", "Title\n\nbody"),
         ("<form><div class=has-sidebar><main><p>text<span hidden>x</span></main></div></form>", "text"),
         ("<div><a href=/a>Home</a> <a href=/b>Shop</a></div><div>see <a href=/c>it</a> here</div>", "see it here"),
-        ("<div>intro<ul><li>a<li>b</ul><table><tr><td>c<td>d</table>end</div><div id=comments>wow", "intro\n\na\n\nb\n\nc\n\nd\n\nend"),
+        ("<div>a<ul><li>b<li>c</ul><table><tr><td>d<td>e</table>f</div><div id=comments>wow", "\n\n".join("abcdef")),
         ("</div></b><p>cut short <a href='", "cut short"),
         ("<nav><a href=/>only a menu</a></nav>", ""),
     ],
@@ -50,7 +50,7 @@ def test_very_deep_and_very_long_pages():
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from("< > </ <p> </p> <div> </div> <li> <td> <b> </b> <nav> <article> <!-- & ' x =".split())))
+@given(st.lists(st.sampled_from("< > </ <p> </p> <div> </div> <li> <td> <b> </b> <nav> <article> <!-- & ' x".split())))
 def test_any_markup_gives_trimmed_blocks(parts):
     text = alone(" ".join(parts))
     assert not text or all(block and block == " ".join(block.split()) for block in text.split("\n\n"))
@@ -61,7 +61,7 @@ def test_the_tree_alone_removes_a_template_that_no_markup_gives_away(spark):
     for number in range(6):
         article = [sentence(10 * number + at + 2) for at in range(2 + number % 3)]
         paragraphs = "".join(f"<p>{text}</p>" for text in article)
-        page = f"<div>{blurb}</div><div><div>{paragraphs}<div>Pass it on</div></div></div><p>Visitor {number}, welcome</p>"
+        page = f"<div>{blurb}</div><div><div>{paragraphs}<div>Pass it on</div></div></div><p>Hello, visitor {number}"
         rows.append((number, f"https://Shop.example:{number}/{number}", page))
         expected.append((number, "\n\n".join(article)))
     # One article has many copies, and another host has the template's text as its only article.

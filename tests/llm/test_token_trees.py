@@ -1,3 +1,4 @@
+import json
 import os
 from functools import cache
 
@@ -14,16 +15,18 @@ from dueline.llm.tokens import CachingEncoder, library_segments, plain_tokenizer
 from tests.compare import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
 
-FRAGMENTS = st.sampled_from(["the", " ", "  ", "\n", "'", "s", "é", "́", "\xa0", "12", "!", " a b c d e", "<|endoftext|>"])
+FRAGMENTS = st.sampled_from([*" \n'sé\u0301\xa0!", "the", "  ", "12", " a b c d e", "<|endoftext|>"])
 COUNTS = st.none() | st.integers(-1, 25)
-EDITS = st.fixed_dictionaries({"keep": COUNTS, "delete": COUNTS, "insert": st.lists(FRAGMENTS, max_size=12).map("".join)})
+INSERTIONS = st.lists(FRAGMENTS, max_size=12).map("".join)
+EDITS = st.fixed_dictionaries({"keep": COUNTS, "delete": COUNTS, "insert": INSERTIONS})
 
 
 @cache
 def tools(name="word_bpe_49k.json"):
     definition = read_tokenizer(f"{os.environ['TOKENIZER_DIR']}/{name}")
     library = plain_tokenizer(definition)
-    return lambda text: len(library.encode(text or "", add_special_tokens=False)), CachingEncoder(library_segments(definition))
+    encoder = CachingEncoder(library_segments(definition))
+    return lambda text: len(library.encode(text or "", add_special_tokens=False)), encoder
 
 
 def plainly_edited(text, edits):
@@ -53,11 +56,12 @@ def test_a_stored_index_of_odd_rows_takes_one_batch_after_another(spark, tmp_pat
     indexed = spark.read.parquet(str(tmp_path / "index"))
     assert_same_rows(indexed.select("doc_id", "n_tokens"), [(doc_id, count(text)) for doc_id, text in rows])
     edits = [{"keep": 2, "delete": 3, "insert": " new words "}, {"keep": 500_000, "delete": None, "insert": "'s"}]
-    column = F.array(*(F.struct(*(F.lit(value).alias(name) for name, value in edit.items())) for edit in edits), F.lit(None))
+    column = F.from_json(F.lit(json.dumps([*edits, None])), "array<struct<keep: int, delete: int, insert: string>>")
     for _ in range(2):
         indexed = apply_edits(indexed.withColumn("edits", column))
         rows = [(doc_id, plainly_edited(text, edits)) for doc_id, text in rows]
-    assert_same_rows(indexed.select("doc_id", "text", "n_tokens"), [(doc_id, text, count(text)) for doc_id, text in rows])
+    expected = [(doc_id, text, count(text)) for doc_id, text in rows]
+    assert_same_rows(indexed.select("doc_id", "text", "n_tokens"), expected)
     assert indexed.where("doc_id = 99").first().reencoded_chars < 1000
 
 
@@ -69,6 +73,9 @@ def test_an_empty_table(spark):
 def test_the_report(spark, small):
     count = tools()[0]
     docs = spark.read.parquet(f"{small}/documents.parquet").select("doc_id", "text", masking_edits(F.col("text")))
-    expected = [(doc_id, count(text), len(edits or ()), count(plainly_edited(text, edits or ()))) for doc_id, text, edits in docs.collect()]
+    expected = [
+        (doc_id, count(text), len(edits or ()), count(plainly_edited(text, edits or ())))
+        for doc_id, text, edits in docs.collect()
+    ]
     assert any(row[2] for row in expected)
     assert_same_rows(queries.masked_token_counts(spark, small).drop("reencoded_chars"), expected)
