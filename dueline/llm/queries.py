@@ -71,11 +71,12 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def masked_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's tokens, as it is and with its personal data masked, and how little was encoded twice."""
-    indexed = token_trees.index_tokens(read_table(spark, folder, "documents").select("doc_id", "text"))
+    index = token_trees.TokenIndex(spark)
+    indexed = index.build(read_table(spark, folder, "documents").select("doc_id", "text"))
     masking = indexed.withColumn("edits", entities.masking_edits(F.col("text"))).selectExpr(
         "*", "n_tokens AS n_unmasked", "CAST(coalesce(array_size(edits), 0) AS long) AS n_edits"
     )
-    return token_trees.apply_edits(masking).selectExpr(
+    return index.apply_edits(masking).selectExpr(
         "doc_id", "n_unmasked AS n_tokens", "n_edits", "n_tokens AS n_tokens_masked", "reencoded_chars"
     )
 

@@ -27,39 +27,42 @@ _MOST_GROWTH = 4
 _ROOT_TOKENS = "CAST(token_tree[3] AS long)"
 
 
-def index_tokens(docs: DataFrame, tokenizer: str | None = None, leaf_segments: int = LEAF_SEGMENTS) -> DataFrame:
-    """Add or replace ``token_tree`` and ``n_tokens``, the tokenizer's count of the whole ``text``.
-
-    No special tokens are added. A null or empty text has none. Every row is kept as it is.
-    """
-    prepare_session(docs.sparkSession)
-    encoder = library_encoder(docs.sparkSession, read_tokenizer(tokenizer))
-    trees = map_texts(lambda texts: _build_trees(texts, encoder(), leaf_segments), "array<int>", "text")
-    return docs.withColumn("token_tree", trees).withColumn("n_tokens", F.expr(_ROOT_TOKENS))
-
-
-def apply_edits(indexed: DataFrame, tokenizer: str | None = None, leaf_segments: int = LEAF_SEGMENTS) -> DataFrame:
-    """Carry out each row's ``edits`` on its ``text``, and bring ``token_tree`` and ``n_tokens`` up to date.
-
-    ``edits`` is an array of (``keep``, ``delete``, ``insert``), read from the start of the text: pass
-    over so many code points, delete so many, insert this text. Null and negative counts are 0, counts
-    stop at the end of the text, and a null text or insertion is empty. A row without edits stays as
-    it is. ``reencoded_chars`` tells how much text was encoded again. Use the tokenizer of the index.
-    """
-    prepare_session(indexed.sparkSession)
-    encoder = library_encoder(indexed.sparkSession, read_tokenizer(tokenizer))
-    edited = map_arrays(
-        lambda rows: _edit_rows(rows, encoder(), leaf_segments),
-        "struct<text: string, token_tree: array<int>, reencoded_chars: long>",
-        F.when(F.size("edits") > 0, F.struct("text", "token_tree", "edits")),
-    )
-    unedited = {"text": F.col("text"), "token_tree": F.col("token_tree"), "reencoded_chars": F.lit(0)}
-    return (
-        indexed.withColumn("edits", edited)
-        .withColumns({name: F.coalesce(F.col("edits")[name], before) for name, before in unedited.items()})
-        .withColumn("n_tokens", F.expr(_ROOT_TOKENS))
-        .drop("edits")
-    )
+class TokenIndex:
+    """Builds and edits the trees of documents under one tokenizer. Both steps share each worker's encoder."""
+
+    def __init__(self, spark: SparkSession, tokenizer: str | None = None, leaf_segments: int = LEAF_SEGMENTS) -> None:
+        prepare_session(spark)
+        self._encoder = library_encoder(spark, read_tokenizer(tokenizer))
+        self._leaf_segments = leaf_segments
+
+    def build(self, docs: DataFrame) -> DataFrame:
+        """Add or replace ``token_tree`` and ``n_tokens``, the tokenizer's count of the whole ``text``.
+
+        No special tokens are added. A null or empty text has none. Every row is kept as it is.
+        """
+        trees = map_texts(lambda texts: _build_trees(texts, self._encoder(), self._leaf_segments), "array<int>", "text")
+        return docs.withColumn("token_tree", trees).withColumn("n_tokens", F.expr(_ROOT_TOKENS))
+
+    def apply_edits(self, indexed: DataFrame) -> DataFrame:
+        """Use up each row's ``edits`` on its ``text``, and bring ``token_tree`` and ``n_tokens`` up to date.
+
+        ``edits`` is an array of (``keep``, ``delete``, ``insert``), read from the start of the text: pass
+        over so many code points, delete so many, insert this text. Null and negative counts are 0, counts
+        stop at the end of the text, and a null text or insertion is empty. A row without edits stays as
+        it is. ``reencoded_chars`` tells how much text was encoded again.
+        """
+        edited = map_arrays(
+            lambda rows: _edit_rows(rows, self._encoder(), self._leaf_segments),
+            "struct<text: string, token_tree: array<int>, reencoded_chars: long>",
+            F.when(F.size("edits") > 0, F.struct("text", "token_tree", "edits")),
+        )
+        unedited = {"text": F.col("text"), "token_tree": F.col("token_tree"), "reencoded_chars": F.lit(0)}
+        return (
+            indexed.withColumn("edits", edited)
+            .withColumns({name: F.coalesce(F.col("edits")[name], before) for name, before in unedited.items()})
+            .withColumn("n_tokens", F.expr(_ROOT_TOKENS))
+            .drop("edits")
+        )
 
 
 class TokenTree:

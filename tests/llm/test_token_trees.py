@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from dueline.llm import queries
 from dueline.llm.entities import masking_edits
-from dueline.llm.token_trees import TokenTree, apply_edits, edit_text, index_tokens
+from dueline.llm.token_trees import TokenIndex, TokenTree, edit_text
 from dueline.llm.tokens import CachingEncoder, library_segments, plain_tokenizer, read_tokenizer
 from tests.compare import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
@@ -52,13 +52,13 @@ def test_counts_stay_exact_through_any_edits(name, batches, leaf_segments):
 
 def test_a_stored_index_of_odd_rows_takes_one_batch_after_another(spark, tmp_path):
     count, rows = tools()[0], [*enumerate(ODD_TEXTS), (None, "no id"), (3, "one"), (99, prose(1, 200_000))]
-    index_tokens(with_clashing_columns(documents(spark, rows))).write.parquet(str(tmp_path / "index"))
+    TokenIndex(spark).build(with_clashing_columns(documents(spark, rows))).write.parquet(str(tmp_path / "index"))
     indexed = spark.read.parquet(str(tmp_path / "index"))
     assert_same_rows(indexed.select("doc_id", "n_tokens"), [(doc_id, count(text)) for doc_id, text in rows])
     edits = [{"keep": 2, "delete": 3, "insert": " new words "}, {"keep": 500_000, "delete": None, "insert": "'s"}]
     column = F.from_json(F.lit(json.dumps([*edits, None])), "array<struct<keep: int, delete: int, insert: string>>")
     for _ in range(2):
-        indexed = apply_edits(indexed.withColumn("edits", column))
+        indexed = TokenIndex(spark).apply_edits(indexed.withColumn("edits", column))
         rows = [(doc_id, plainly_edited(text, edits)) for doc_id, text in rows]
     expected = [(doc_id, text, count(text)) for doc_id, text in rows]
     assert_same_rows(indexed.select("doc_id", "text", "n_tokens"), expected)
@@ -66,8 +66,8 @@ def test_a_stored_index_of_odd_rows_takes_one_batch_after_another(spark, tmp_pat
 
 
 def test_an_empty_table(spark):
-    indexed = index_tokens(documents(spark, []))
-    assert apply_edits(indexed.withColumn("edits", masking_edits(F.col("text")))).collect() == []
+    indexed = TokenIndex(spark).build(documents(spark, []))
+    assert TokenIndex(spark).apply_edits(indexed.withColumn("edits", masking_edits(F.col("text")))).collect() == []
 
 
 def test_the_report(spark, small):
