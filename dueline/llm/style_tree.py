@@ -6,7 +6,8 @@ is one less the entropy with which its texts spread over them. A template looks
 every page, so both are low there. Each page then loses its branches of low importance.
 
 A node is a hash of its host and path, so merging is an ordinary aggregation with partial counts.
-No host is ever gathered in one task, and the tree is never broadcast.
+No host is ever gathered in one task. A tree that proves small goes to the pages, which are then never
+shuffled. A larger one is joined to them.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from dueline.llm.corpus import prepare_session, store, store_result
+from dueline.llm.corpus import prepare_session, store
 from dueline.llm.html_outline import Outline, Section
 from dueline.llm.words import map_arrays
 from dueline.operators.relational import per_key, summarise
@@ -33,7 +34,7 @@ _OBSERVED = "page_key long, signature long, traits array<struct<node: long, trai
 _LANDMARK_SHARE = 0.2
 
 
-def extract_main_text(pages: DataFrame, threshold: float = 0.4) -> DataFrame:
+def extract_main_text(pages: DataFrame, threshold: float = 0.4, most_broadcast: int = 500_000) -> DataFrame:
     """For every row of ``page_id``, ``url`` and ``html``: its ``page_id``, ``url`` and main ``text``.
 
     A branch goes if its importance is below ``threshold`` times that of the page's weightiest section.
@@ -42,27 +43,29 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.4) -> DataFrame:
     comments, which differ on every page. The blocks left are joined in page order by blank lines.
 
     Null or textless html gives the empty text. Pages without a host form one site. Copies of a page
-    count once in the tree, and each gets its row. Other columns are ignored.
+    count once in the tree, and each gets its row. Other columns are ignored. ``most_broadcast`` bounds
+    the nodes that are broadcast, and never changes the result.
     """
-    spark = pages.sparkSession
-    keyed = _keyed(pages)
-
-    def per_page() -> DataFrame:
-        observed = store(_observe(keyed), "outlines")
-        visits = observed.selectExpr("page_key", "explode(array_distinct(traits.node)) AS node")
-        templated = visits.join(_merge(observed).where("importance < 1"), "node")
-        return summarise(templated, ["page_key"], importances="collect_set(struct(node, importance))")
+    spark, keyed = pages.sparkSession, _keyed(pages)
+    observed = store(_observe(keyed), "outlines")
+    tree = store(_merge(observed).where("importance < 1").select("node", "importance"), "tree")
+    is_small = tree.count() <= most_broadcast
+    whole_tree = spark.sparkContext.broadcast(dict(tree.collect()) if is_small else {})
+    if is_small:
+        rated = keyed.withColumn("own_nodes", F.lit(None).cast("map<long, double>"))
+    else:
+        visits = observed.selectExpr("page_key", "explode(array_distinct(traits.node)) AS node").join(tree, "node")
+        per_page = summarise(visits, ["page_key"], own_nodes="map_from_entries(collect_set(struct(node, importance)))")
+        rated = keyed.join(store(per_page, "importances"), "page_key", "left")
 
     def prune(rows: pa.StructArray) -> pa.Array:
-        columns = (rows.field(name).to_pylist() for name in ("host", "html", "importances"))
         texts = (
-            main_text(host, Outline(html), {entry["node"]: entry["importance"] for entry in entries or ()}, threshold)
-            for host, html, entries in zip(*columns)
+            main_text(host, Outline(html), dict(own_nodes) if own_nodes else whole_tree.value, threshold)
+            for host, html, own_nodes in zip(*(column.to_pylist() for column in rows.flatten()))
         )
         return pa.array(texts, pa.string())
 
-    rated = keyed.join(store_result(spark, "importances", per_page), "page_key", "left")
-    text = map_arrays(prune, "string", F.struct("host", "html", "importances"))
+    text = map_arrays(prune, "string", F.struct("host", "html", "own_nodes"))
     return rated.select("page_id", "url", text.alias("text"))
 
 

@@ -56,7 +56,8 @@ def test_any_markup_gives_trimmed_blocks(parts):
     assert not text or all(block and block == " ".join(block.split()) for block in text.split("\n\n"))
 
 
-def test_the_tree_alone_removes_a_template_that_no_markup_gives_away(spark):
+@pytest.mark.parametrize("most_broadcast", [0, 1_000])
+def test_the_tree_alone_removes_a_template_that_no_markup_gives_away(spark, most_broadcast):
     blurb, rows, expected = sentence(-1, 200), [], []
     for number in range(6):
         article = [sentence(10 * number + at + 2) for at in range(2 + number % 3)]
@@ -70,7 +71,7 @@ def test_the_tree_alone_removes_a_template_that_no_markup_gives_away(spark):
     rows += [(None, None, "<p>no address"), (12, "http://shop.example/", None), (12, "not a url", "")]
     expected += [(None, "no address"), (12, ""), (12, "")]
     pages = spark.createDataFrame(rows, PAGES).selectExpr("*", "1 AS host", "2 AS text", "3 AS page_key", "4 AS node")
-    assert_same_rows(extract_main_text(pages).select("page_id", "text"), expected)
+    assert_same_rows(extract_main_text(pages, most_broadcast=most_broadcast).select("page_id", "text"), expected)
 
 
 def test_entropies_worked_by_hand(spark):
