@@ -46,9 +46,11 @@ _ENDED_BY = {
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments complementary
-    consent contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice
-    pagination popup promo related replies reply share sharing sidebar social sponsor sponsored subscribe""".split()
+    consent contentinfo cookie cookies copyright disclaimer footer gdpr header masthead menu modal nav navbar
+    navigation newsletter notice pagination popup promo related replies reply share sharing sidebar signup social
+    sponsor sponsored subscribe toolbar topbar""".split()
 )
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 
 
 @dataclass(slots=True)
@@ -128,12 +130,14 @@ class Outline:
             layout.append(tag)
         if tag in _CONTAINERS or names:
             marks = _FURNITURE_WORDS.intersection(names) | (_FURNITURE_TAGS & {tag})
-            if self._depths["article"]:
-                # An article's own header holds its title, and an article within it is a reader's comment.
-                marks = marks - {"header"} | ({"article"} & {tag})
+            if self._depths["article"] or self._depths["main"] or not _ARTICLE_WORDS.isdisjoint(names):
+                # An article's own header holds its title.
+                marks -= {"header"}
+            # An article within another is a reader's comment.
+            is_furniture = bool(marks or (tag == "article" and self._depths["article"]))
+            is_landmark = tag in ("article", "main") or set(names) - {"content"} == {"main"}
             section = len(self.sections)
-            is_landmark = tag in ("article", "main") or "main" in names
-            self.sections.append(Section(parent, tag, names, bool(marks), is_landmark))
+            self.sections.append(Section(parent, tag, names, is_furniture, is_landmark))
         self.sections[section].has_title |= tag == "h1"
         return section
 

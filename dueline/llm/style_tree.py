@@ -169,10 +169,11 @@ def _eligible(sections: list[Section]) -> list[bool]:
     """Whether the page's own markup leaves each section a candidate for the main text."""
     titles = _branch_sums(sections, [section.has_title for section in sections])
     articles = [part.tag == "main" or (part.is_landmark and title > 0) for part, title in zip(sections, titles)]
-    # A wrapper around the article is no furniture, whatever it is called.
-    wraps_article, content = _branch_sums(sections, articles), [True]
-    for index, section in enumerate(sections[1:], 1):
-        content.append(content[section.parent] and (wraps_article[index] > 0 or not section.is_furniture))
+    content = _outside(sections, [section.is_furniture for section in sections])
+    if not any(is_article and ok for is_article, ok in zip(articles, content)):
+        # What wraps the only article is no furniture, whatever it is called.
+        wrapped = _branch_sums(sections, articles)
+        content = _outside(sections, [part.is_furniture and not count for part, count in zip(sections, wrapped)])
     text = _branch_sums(sections, [section.chars * ok for section, ok in zip(sections, content)])
     inside = [False]
     for index, section in enumerate(sections[1:], 1):
@@ -182,6 +183,14 @@ def _eligible(sections: list[Section]) -> list[bool]:
     return inside if any(inside) else content
 
 
+def _outside(sections: list[Section], marked: list[bool]) -> list[bool]:
+    """Whether each section lies in no marked branch."""
+    outside = [True]
+    for section, is_marked in zip(sections[1:], marked[1:]):
+        outside.append(outside[section.parent] and not is_marked)
+    return outside
+
+
 def _branch_sums(sections: list[Section], values: list) -> list:
     sums = list(values)
     for index in range(len(sections) - 1, 0, -1):

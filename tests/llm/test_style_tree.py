@@ -36,6 +36,8 @@ def alone(page):
         ("<form><div class=has-sidebar><main><p>text<span hidden>x</span></main></div></form>", "text"),
         ("<div><a href=/a>Home</a> <a href=/b>Shop</a></div><div>see <a href=/c>it</a> here</div>", "see it here"),
         ("<div>a<ul><li>b<li>c</ul><table><tr><td>d<td>e</table>f</div><div id=comments>wow", "\n\n".join("abcdef")),
+        ("<div class=main-header><h1>Site</h1></div><div class=post-header><h1>A</h1></div><div>b</div>", "A\n\nb"),
+        ("<aside><article><h1>Teaser</h1></article></aside><article><h1>Own</h1></article>", "Own"),
         ("</div></b><p>cut short <a href='", "cut short"),
         ("<nav><a href=/>only a menu</a></nav>", ""),
     ],
