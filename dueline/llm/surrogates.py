@@ -83,8 +83,10 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     for done in count():
         first, extra = done * _CANDIDATES_PER_PASS, max(done + 1 - _PASSES_IN_FORMAT, 0)
         attempts = pending.selectExpr("*", f"explode(sequence({first}, {first + _CANDIDATES_PER_PASS - 1})) AS attempt")
+        # Unstored, their lambdas can make Spark 4.1 fail as it infers the constraints of the union.
+        candidates = store(_candidates(attempts, key, extra), "candidates")
         # What is taken claims itself without an attempt, which sorts before every other claim.
-        claims = stack([_candidates(attempts, key, extra), taken])
+        claims = stack([candidates, taken])
         granted = summarise(claims, ["kind", "surrogate"], claim="min(struct(attempt, identity))")
         granted = granted.select("kind", "surrogate", "claim.*").where("attempt IS NOT NULL")
         chosen = store(summarise(granted, ENTITY, surrogate="min_by(surrogate, attempt)"), "chosen")
