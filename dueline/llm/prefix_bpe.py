@@ -19,7 +19,7 @@ from functools import lru_cache
 import ahocorasick
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from dueline.llm.corpus import prepare_session
 from dueline.llm.tokens import CachingEncoder, once_per_worker, plain_tokenizer, read_tokenizer
@@ -33,27 +33,35 @@ _MOST_CACHED_PAIRS = 1 << 18
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
 
-def encode(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """Add or replace ``ids``: each whole ``text`` as the ``tokenizers`` library encodes it without special tokens.
+class BpeCodec:
+    """A byte-level BPE tokenizer, read from its JSON file, for use on DataFrames.
 
-    ``tokenizer`` is the JSON file of a byte-level BPE. A null or empty text has no ids. The string of
-    an added token stands for that token. Every row is kept, whatever its other columns hold.
+    Spark hands a worker now one direction and now the other, and drops any broadcast that the next task
+    does not use. Both directions therefore share one, which keeps each worker's automaton and cache alive.
     """
-    prepare_session(docs.sparkSession)
-    definition = _byte_level_definition(tokenizer)
-    encoder = once_per_worker(docs.sparkSession, definition, lambda source: CachingEncoder(PrefixEncoder(source)))
-    return docs.withColumn("ids", map_texts(lambda texts: encoder().encode(texts), "array<int>", "text"))
 
+    def __init__(self, spark: SparkSession, tokenizer: str | None = None) -> None:
+        prepare_session(spark)
+        definition = _byte_level_definition(tokenizer)
+        self._tools = once_per_worker(
+            spark, definition, lambda source: (CachingEncoder(PrefixEncoder(source)), Decoder(source))
+        )
 
-def decode(rows: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """Add or replace ``decoded``: ``ids`` as the ``tokenizers`` library decodes them, special tokens included.
+    def encode(self, docs: DataFrame) -> DataFrame:
+        """Add or replace ``ids``: each whole ``text`` as the ``tokenizers`` library encodes it without special tokens.
 
-    A tokenizer without a decoder gives its tokens joined by spaces. Null and unknown ids are left
-    out, and a null list gives the empty text.
-    """
-    prepare_session(rows.sparkSession)
-    decoder = once_per_worker(rows.sparkSession, _byte_level_definition(tokenizer), Decoder)
-    return rows.withColumn("decoded", map_arrays(lambda ids: decoder()(ids), "string", "ids"))
+        A null or empty text has no ids. The string of an added token stands for that token. Every row
+        is kept, whatever its other columns hold.
+        """
+        return docs.withColumn("ids", map_texts(lambda texts: self._tools()[0].encode(texts), "array<int>", "text"))
+
+    def decode(self, rows: DataFrame) -> DataFrame:
+        """Add or replace ``decoded``: ``ids`` as the ``tokenizers`` library decodes them, special tokens included.
+
+        A tokenizer without a decoder gives its tokens joined by spaces. Null and unknown ids are left
+        out, and a null list gives the empty text.
+        """
+        return rows.withColumn("decoded", map_arrays(lambda ids: self._tools()[1](ids), "string", "ids"))
 
 
 class PrefixEncoder:

@@ -95,7 +95,8 @@ def repetition_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
-    return prefix_bpe.decode(prefix_bpe.encode(read_table(spark, folder, "documents"))).selectExpr(
+    codec = prefix_bpe.BpeCodec(spark)
+    return codec.decode(codec.encode(read_table(spark, folder, "documents"))).selectExpr(
         "doc_id",
         "CAST(size(ids) AS long) AS n_tokens",
         "sha2(concat_ws(' ', CAST(ids AS array<string>)), 256) AS ids_sha256",
