@@ -58,16 +58,14 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     Each is one path of the compacted graph, so neighbouring ranges overlap by less than a window.
     """
-    texts = keyed_texts(docs).where("doc_id IS NOT NULL")
+    spark, texts = docs.sparkSession, keyed_texts(docs).where("doc_id IS NOT NULL")
 
     def verified_paths() -> DataFrame:
-        candidates = store_result(docs.sparkSession, "candidates", lambda: _with_shared_runs(texts, window))
-        edge_types = "minimizer long, edge long, before long, after long"
-        edges = store(_per_slice(candidates, lambda rows: _edges(rows, window), edge_types), "edges")
-        paths = candidates.drop("runs").join(_compact(edges, window), DOCUMENT)
-        return _per_slice(paths, _read_paths, "digest binary")
+        candidates = store_result(spark, "candidates", lambda: _with_shared_runs(texts, window))
+        compacted = store_result(spark, "compacted", lambda: _compact(candidates, window))
+        return _per_slice(candidates.drop("runs").join(compacted, DOCUMENT), _read_paths, "digest binary")
 
-    paths = store_result(docs.sparkSession, "paths", verified_paths)
+    paths = store_result(spark, "paths", verified_paths)
     sources = per_key(paths, ["digest"], source="min(struct(doc_id, start))")
     return (
         paths.join(sources, "digest")
@@ -85,8 +83,10 @@ def _with_shared_runs(texts: DataFrame, window: int) -> DataFrame:
     return texts.dropDuplicates(DOCUMENT).join(per_document, DOCUMENT)
 
 
-def _compact(edges: DataFrame, window: int) -> DataFrame:
+def _compact(candidates: DataFrame, window: int) -> DataFrame:
     """Each document's ``paths``: its longest stretches of repeated edges within which no walk branches or ends."""
+    edge_types = "minimizer long, edge long, before long, after long"
+    edges = store(_per_slice(candidates, lambda rows: _edges(rows, window), edge_types), "edges")
     degrees = per_key(
         edges,
         ["minimizer", "edge"],
@@ -124,7 +124,7 @@ class _Walks:
     def hasher(self) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
         """A function that hashes any ranges of words in constant time each."""
         coded = self.words.values.dictionary_encode()
-        hashes = flat.hash_each(coded.dictionary)[coded.indices.to_numpy()]
+        hashes = np.append(flat.hash_each(coded.dictionary)[coded.indices.to_numpy()], np.uint64(0))
         powers, inverses = (np.full(len(hashes), pow(_BASE, sign, 1 << 64), np.uint64).cumprod() for sign in (1, -1))
         sums = np.append(np.uint64(0), (hashes * powers).cumsum())
         return lambda starts, ends: ((sums[ends] - sums[starts]) * inverses[starts]).view(np.int64)
@@ -154,7 +154,7 @@ def _runs(rows: pa.RecordBatch, window: int) -> pa.RecordBatch:
 
 
 def _edges(rows: pa.RecordBatch, window: int) -> pa.RecordBatch:
-    """The edges of the shared runs. ``before`` and ``after`` hash an edge with its neighbouring word, if any."""
+    """The edges of the shared runs. ``before`` and ``after`` hash the words next to an edge, 0 for none."""
     walks, runs = _Walks(rows), rows["runs"].flatten()
     hashed, (starts, ends) = walks.hasher(), walks.ranges("runs")
     alike = runs.field("alike").to_numpy(zero_copy_only=False)
@@ -166,8 +166,8 @@ def _edges(rows: pa.RecordBatch, window: int) -> pa.RecordBatch:
         ends,
         minimizer=runs.field("minimizer").take(run),
         edge=hashed(starts, ends),
-        before=hashed(np.maximum(starts - 1, walks.words.offsets[document]), ends),
-        after=hashed(starts, np.minimum(ends + 1, walks.words.offsets[document + 1])),
+        before=hashed(np.maximum(starts - 1, walks.words.offsets[document]), starts),
+        after=hashed(ends, np.minimum(ends + 1, walks.words.offsets[document + 1])),
     )
 
 
