@@ -28,8 +28,13 @@ def direct_loads(factory: Factory, own_routes: bool = False) -> DataFrame:
 
 
 def typed_components(factory: Factory) -> DataFrame:
-    """The component batches of known items, with their item type."""
-    return factory["component_allocation"].join(factory["master_item"], factory.key("item_code"))
+    """The component batches of known items, with their item type.
+
+    They are gathered by order before they fan out, so that most of a total is summed where it arises.
+    As a rebalance, that still lets Spark split a huge order.
+    """
+    typed = factory["component_allocation"].join(factory["master_item"], factory.key("item_code"))
+    return typed.hint("rebalance", *factory.key("order_id"))
 
 
 def on_usable_resources(quantities: DataFrame, factory: Factory) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from dueline.functions.text import standard_name, without_markers
+from dueline.session import shuffle_width
 from dueline.sources.workbooks import sheet_rows
 
 RECORDS_PER_BLOCK = 2_000
@@ -101,11 +102,13 @@ def decode_files(files: DataFrame) -> DataFrame:
 
     Every other column is carried along. A block adds its file's ``fault`` (null if readable),
     ``headers``, standardised ``column_names`` and ``record_count``, then its own ``records`` and how
-    many were ``skipped`` before them.
+    many were ``skipped`` before them. Decoding costs far more than moving the bytes, so the files are
+    always dealt out evenly first.
     """
     schema = StructType([*files.drop("content").schema, *from_arrow_schema(pa.schema([*_FILE_FIELDS, _RECORDS]))])
     tabular = files.where("endswith(file_name, '.csv') OR endswith(file_name, '.xlsx')")
-    return tabular.mapInArrow(_decode_batches, schema)
+    dealt = tabular.repartition(shuffle_width(files.sparkSession), *files.drop("content").columns)
+    return dealt.mapInArrow(_decode_batches, schema)
 
 
 def file_summaries(blocks: DataFrame) -> DataFrame:
