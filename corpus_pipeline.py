@@ -1,4 +1,9 @@
-"""From raw documents to packed training sequences, one stored stage after another."""
+"""From raw documents to packed training sequences, one stored stage after another.
+
+Every stage but the last returns the columns that it was given, whatever their names, and an empty
+table stays empty. A null text counts as an empty one, and a null id loses to any other in a group
+of copies. Rows equal in id and text become one in either de-duplication.
+"""
 
 from __future__ import annotations
 
