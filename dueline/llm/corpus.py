@@ -81,7 +81,10 @@ def _row_key() -> Column:
 
 
 def _with_join_key(docs: DataFrame, findings: DataFrame) -> tuple[list[str], DataFrame, DataFrame]:
-    """Both tables with a null-free key, under names that the documents do not use."""
+    """Both tables with a null-free key, under names that the documents do not use.
+
+    Findings grow with the corpus, so they are never broadcast, and a trial run has the plan of a full one.
+    """
     prefix = "key_"
     while any(name.lower().startswith(prefix) for name in docs.columns):
         prefix += "_"
@@ -90,5 +93,5 @@ def _with_join_key(docs: DataFrame, findings: DataFrame) -> tuple[list[str], Dat
     return (
         key,
         docs.withColumns(dict(zip(key, (_row_key(), doc_id)))),
-        findings.withColumns(dict(zip(key, (F.col("row_key"), doc_id)))).drop(*DOCUMENT),
+        findings.withColumns(dict(zip(key, (F.col("row_key"), doc_id)))).drop(*DOCUMENT).hint("merge"),
     )
