@@ -14,12 +14,11 @@ from __future__ import annotations
 import json
 import re
 from array import array
-from functools import lru_cache
 
 import ahocorasick
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from dueline.llm.corpus import prepare_session
 from dueline.llm.tokens import CachingEncoder, once_per_worker, plain_tokenizer, read_tokenizer
@@ -27,18 +26,15 @@ from dueline.llm.words import as_lists, list_offsets, map_arrays, map_texts
 
 # Byte-level symbols lie below this code point. Adding it gives the distinct symbol that ends a word.
 _WORD_END = 0x200
-_MOST_CACHED_PAIRS = 1 << 18
+_START = -1
+_MOST_CACHED_PAIRS = 1 << 20
 
 # Byte-level vocabularies spell these bytes as themselves, and all others as the code points from 256 on.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
 
 class BpeCodec:
-    """A byte-level BPE tokenizer, read from its JSON file, for use on DataFrames.
-
-    Spark hands a worker now one direction and now the other, and drops any broadcast that the next task
-    does not use. Both directions therefore share one, which keeps each worker's automaton and cache alive.
-    """
+    """A byte-level BPE tokenizer, read from its JSON file. Each worker builds its automaton and tables once."""
 
     def __init__(self, spark: SparkSession, tokenizer: str | None = None) -> None:
         prepare_session(spark)
@@ -63,6 +59,16 @@ class BpeCodec:
         """
         return rows.withColumn("decoded", map_arrays(lambda ids: self._tools()[1](ids), "string", "ids"))
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of ``ids`` and ``decoded``. To keep both from the two steps, Spark would encode each text twice."""
+
+        def both_ways(texts: pa.Array) -> pa.StructArray:
+            encoder, decoder = self._tools()
+            ids = encoder.encode(texts)
+            return pa.StructArray.from_arrays([ids, decoder(ids)], ["ids", "decoded"])
+
+        return map_texts(both_ways, "struct<ids: array<int>, decoded: string>", text)
+
 
 class PrefixEncoder:
     """Encodes segments. The tokenizer's own rules normalise and pre-tokenize them; its merging is not used."""
@@ -78,38 +84,51 @@ class PrefixEncoder:
         self._word_end = spec["model"]["end_of_word_suffix"]
         self._ranks: dict[tuple[int, int], int] = {}
         self._made_by: dict[int, tuple[int, int, int]] = {}
+        spellings = self._read_merges(spec["model"])
+        self._lengths = {token: len(spelling) for token, spelling in spellings.items()}
+        self._verdicts = {token: {_START: True} for token in spellings}
+        self._n_verdicts = 0
         self._automaton = ahocorasick.Automaton()
-        for token, spelling in self._read_merges(spec["model"]).items():
-            self._automaton.add_word(spelling, (token, len(spelling)))
+        for token, spelling in spellings.items():
+            self._automaton.add_word(spelling, (token, len(spelling), self._verdicts[token]))
         self._automaton.make_automaton()
-        self._compatible = lru_cache(_MOST_CACHED_PAIRS)(self._stay_apart)
 
     def __call__(self, segments: list[str]) -> list[bytes]:
-        return [array("i", self._encode_segment(segment)).tobytes() for segment in segments]
+        return list(map(self._encode_segment, segments))
 
-    def _encode_segment(self, segment: str) -> list[int]:
-        ids = []
+    def _encode_segment(self, segment: str) -> bytes:
+        ids = array("i")
         for part in self._split_at_added(segment):
             if part in self._added:
                 ids.append(self._added[part])
                 continue
             for symbols, _ in self._pre_tokenize(self._normalize(part)):
-                ids += self._encode_symbols(_as_word(symbols) if self._word_end else symbols)
-        return ids
+                ids.fromlist(self._encode_symbols(_as_word(symbols) if self._word_end else symbols))
+        return ids.tobytes()
 
     def _encode_symbols(self, symbols: str) -> list[int]:
-        compatible = self._compatible
-        # For the prefix that ends at each symbol: its last token and that token's length.
-        last: list = [None] * len(symbols)
-        for end, match in self._automaton.iter(symbols):
-            if last[end] is None and (end < match[1] or compatible(last[end - match[1]][0], match[0])):
-                last[end] = match
-        ids, end = [], len(symbols) - 1
+        # The last token of the prefix that ends at each symbol. Index -1 is the empty prefix.
+        last: list = [None] * len(symbols) + [_START]
+        for end, (token, length, may_follow) in self._automaton.iter(symbols):
+            if last[end] is None:
+                compatible = may_follow.get(last[end - length])
+                if compatible or (compatible is None and self._judge(last[end - length], token)):
+                    last[end] = token
+        ids, end, lengths = [], len(symbols) - 1, self._lengths
         while end >= 0:
-            token, length = last[end]
-            ids.append(token)
-            end -= length
-        return ids[::-1]
+            ids.append(last[end])
+            end -= lengths[last[end]]
+        ids.reverse()
+        return ids
+
+    def _judge(self, left: int, right: int) -> bool:
+        """Test a pair and note the verdict where the automaton's next match of ``right`` finds it."""
+        self._n_verdicts += 1
+        if self._n_verdicts % _MOST_CACHED_PAIRS == 0:
+            for may_follow in self._verdicts.values():
+                may_follow.clear()
+                may_follow[_START] = True
+        return self._verdicts[right].setdefault(left, self._stay_apart(left, right))
 
     def _stay_apart(self, left: int, right: int) -> bool:
         """Undo both tokens' merges, latest first, and see that no merge across their border would have come sooner."""

@@ -95,12 +95,12 @@ def repetition_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
-    codec = prefix_bpe.BpeCodec(spark)
-    return codec.decode(codec.encode(read_table(spark, folder, "documents"))).selectExpr(
+    trips = read_table(spark, folder, "documents").withColumn("trip", prefix_bpe.BpeCodec(spark).round_trip("text"))
+    return trips.selectExpr(
         "doc_id",
-        "CAST(size(ids) AS long) AS n_tokens",
-        "sha2(concat_ws(' ', CAST(ids AS array<string>)), 256) AS ids_sha256",
-        "sha2(decoded, 256) AS decoded_sha256",
+        "CAST(size(trip.ids) AS long) AS n_tokens",
+        "sha2(concat_ws(' ', CAST(trip.ids AS array<string>)), 256) AS ids_sha256",
+        "sha2(trip.decoded, 256) AS decoded_sha256",
     )
 
 
