@@ -22,10 +22,13 @@ from dueline.llm import (
     surrogates,
     token_trees,
 )
-from dueline.llm.corpus import read_table
+from dueline.llm.corpus import read_table, store
 from dueline.llm.words import map_texts
 from dueline.operators.relational import per_key
 
+# Up to this many ids go to the texts. Beyond it, the texts are shuffled to meet them.
+_MOST_BROADCAST_IDS = 2_000_000
+
 
 def best_fit_packing(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document goes in training sequences of 2,048 tokens."""
@@ -51,7 +54,10 @@ def pii_surrogates(spark: SparkSession, folder: str) -> DataFrame:
 def cross_entropy_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How much more each document is like those labelled sound and not toxic than like the whole corpus."""
     labels = per_key(read_table(spark, folder, "labels"), ["doc_id"], wanted="every(quality <=> 1 AND toxic <=> 0)")
-    docs = read_table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id", "left")
+    target = store(labels.where("wanted"), "target")
+    if target.count() <= _MOST_BROADCAST_IDS:
+        target = F.broadcast(target)
+    docs = read_table(spark, folder, "documents").select("doc_id", "text").join(target, "doc_id", "left")
     return cross_entropy.score_documents(docs, F.col("wanted"))
 
 
