@@ -1,7 +1,7 @@
 """Tokenizing whole batches of texts while encoding each distinct word only once.
 
-A text is cut into *segments*: a word with the white space before it. The tokenizers used here never
-let a pre-token cross such a cut, so a text's ids are those of its segments, end to end.
+A text is cut into *segments*: a word with the white space before it, or the punctuation after one. The
+tokenizers used here never let a pre-token cross such a cut, so a text's ids are its segments', end to end.
 """
 
 from __future__ import annotations
@@ -50,13 +50,16 @@ def once_per_worker[T](spark: SparkSession, definition: str, build: Callable[[st
 
 
 def split_segments(texts: pa.Array) -> Words:
-    """Cut before each run of white space that starts with an ASCII character. The segments tile their text."""
+    """Cut before runs of white space, and between an ASCII letter and a point or comma. Segments tile their text."""
     data, bounds = utf8_bytes(texts)
     blank = is_blank(data)
     runs = np.flatnonzero(blank[1:] & ~blank[:-1]) + 1
     may_be_inside_run = (data[runs - 1] >= 0x80) & np.isin(data[runs - 2], _WIDE_SPACE_BYTES)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[runs[~may_be_inside_run]] = True
+    stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    before = data[stops - 1] | 0x20
+    is_cut[stops[(before >= ord("a")) & (before <= ord("z"))]] = True
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     return Words(as_texts(data, cuts), np.searchsorted(cuts, bounds))
@@ -126,7 +129,9 @@ def plain_tokenizer(definition: str) -> Tokenizer:
 
 def _require_separate_words(definition: str) -> None:
     tokenizer = plain_tokenizer(definition)
-    probe = ["It's", " one", " of", " the", "  12", "\twords.", "\n\nNext", " \n"]
-    apart = tokenizer.encode(probe, is_pretokenized=True, add_special_tokens=False)
-    if apart.ids != tokenizer.encode("".join(probe), add_special_tokens=False).ids:
-        raise ValueError("this tokenizer's pre-tokens run from a word into the white space after it")
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    probe = f"It's one of the  12\twords, e.g. {' '.join(added)} these.\n\nNext \n"
+    segments = split_segments(pa.array([probe])).values.to_pylist()
+    apart = tokenizer.encode(segments, is_pretokenized=True, add_special_tokens=False)
+    if apart.ids != tokenizer.encode(probe, add_special_tokens=False).ids:
+        raise ValueError("this tokenizer's pre-tokens run on from a word into what follows it")
