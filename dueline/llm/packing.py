@@ -89,7 +89,9 @@ def pack(
         if merged >= groups:
             break
         groups = merged
-    return numbered.join(_final_places(levels), "item").selectExpr("piece.*", "bin AS sequence_id", "offset")
+    # The places grow with the corpus, so they are never broadcast.
+    places = _final_places(levels).hint("merge")
+    return numbered.join(places, "item").selectExpr("piece.*", "bin AS sequence_id", "offset")
 
 
 def best_fit(sizes: Iterable[int], capacity: int) -> Iterator[tuple[int, int]]:
