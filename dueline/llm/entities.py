@@ -27,6 +27,9 @@ GIVEN_NAMES = {
 # Forms of address, which show that a name follows.
 TITLES = "Mr Mrs Ms Dr Prof Herr Frau Mme Mlle Monsieur Madame Sra Señor Señora".split()
 
+# The words that end an English street address.
+STREET_TYPES = "Avenue Ave Boulevard Blvd Drive Lane Road Rd Street St Terrace".split()
+
 
 @dataclass(frozen=True)
 class Kind:
@@ -40,6 +43,8 @@ class Kind:
 _ALPHANUMERIC = r"\p{LC}\d"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _KEY_PREFIX = r"(?:AKIA|ASIA|AIza|gh[oprsu]_|xox[abp]-|sk_live_|sk-)"
+_WEB_TOKEN = r"eyJ[\w-]{8,1024}+(?:\.[\w-]{8,}+){2}"
+_HEXTET = r"\p{XDigit}{1,4}+"
 _ASSIGNMENT = r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?(?:=|:(?= ?\S{0,64}[\d"'])) ?["']?"""
 _NAME = r"\p{Lu}(?:'\p{Lu}|\p{Ll}{1,2}\p{Lu})?\p{Ll}+"
 _TITLE = f"(?:{'|'.join(TITLES)})"
@@ -51,16 +56,24 @@ KINDS = {
         tail=r"\.[^.]+",
     ),
     "secret": Kind(
-        rf"""{_KEY_PREFIX}[\w-]{{16,}}+|{_ASSIGNMENT}[^\s"',;]{{6,}}+""", lead=f"(?:{_ASSIGNMENT})?{_KEY_PREFIX}?"
+        rf"""{_KEY_PREFIX}[\w-]{{16,}}+|{_WEB_TOKEN}|{_ASSIGNMENT}[^\s"',;]{{6,}}+""",
+        lead=f"(?:{_ASSIGNMENT})?(?:{_KEY_PREFIX}|eyJ)?",
     ),
     "iban": Kind(r"[A-Z]{2}\d{2} ?[A-Z\d]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?"),
     "card": Kind(r"\d{4}(?:[ -]?\d{4}){3}|3[47]\d{2}[ -]?\d{6}[ -]?\d{5}"),
     "ssn": Kind(r"\d{3}-\d{2}-\d{4}"),
     "ip": Kind(rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"),
+    # Global, unique local and link-local addresses, in full or shortened.
+    "ipv6": Kind(
+        rf"[23fF]\p{{XDigit}}{{3}}(?:(?::{_HEXTET}){{7}}|(?::{_HEXTET}){{0,5}}:(?::{_HEXTET}){{1,6}})", lead=_HEXTET
+    ),
+    # With hyphens it takes a letter to tell a hardware address from a row of numbers.
+    "mac": Kind(r"\p{XDigit}{2}(?:(?::\p{XDigit}{2}){5}|(?=-[\d-]{0,13}[a-fA-F])(?:-\p{XDigit}{2}){5})"),
     "phone": Kind(
         r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d(?:[ .-]?\d){7,13}|[2-9]\d{2}-\d{4}",
         lead=r"\+(?:\d{1,3}(?=\D)|[17]|\d\d)",
     ),
+    "street": Kind(rf"[1-9]\d{{0,4}}[A-Za-z]? (?:{_NAME} ){{1,3}}(?:{'|'.join(STREET_TYPES)})", tail=r" \w+"),
     "given_name": Kind("|".join(name for names in GIVEN_NAMES.values() for name in names)),
     # These endings tell a bearer's gender.
     "surname": Kind(_NAME, tail="(?<=..)(?:ova|eva|ska|ski|ов|ова|ев|ева|ин|ина|ский|ская|ος|ου|ης)"),

@@ -38,10 +38,20 @@ _ALPHABETS = {
     r"\p{IsCyrillic}": "бвгдзклмнпрстфхчш",
     "[αεηιουωάέήίόύώ]": "αεηιου",
     r"\p{IsGreek}": "βγδζθκλμνπρτφχ",
+    r"\p{IsArmenian}": "աբգդեզիլկհմնոսվտր",
+    r"\p{IsGeorgian}": "აბგდევზილმნორსტუ",
+    r"\p{IsHebrew}": "אבגדהוזחטילסערשת",
+    r"\p{IsArabic}": "ابتجحدرسعفقكلمنهوي",
+    r"\p{IsDevanagari}": "कगचजतदनपबमयरलवसह",
+    r"\p{IsHangul}": "가나다라마바사아자차카타파하",
+    r"\p{IsHiragana}": "あいうえおかきくけこさしすせそ",
+    r"\p{IsKatakana}": "アイウエオカキクケコサシスセソ",
+    r"\p{IsHan}": "山川田中大小林木本村井石金文明安",
     "[aeiouà-æè-ïò-öù-ü]": "aeiou",
     ".": "bcdfghjklmnprstvwz",
 }
 _SIGNIFICANT = r"[\p{L}\p{N}]"
+_HEXADECIMAL_KINDS = ("secret", "ipv6", "mac")
 
 _CANDIDATES_PER_PASS = 3
 # An entity that finds no free surrogate in this many passes gets one more character in each further pass.
@@ -60,9 +70,10 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """Replace every mention in ``text``, and add or replace ``surrogates``: their (``kind``, ``value``) in text order.
 
     The kinds are those of :data:`dueline.llm.entities.KINDS`. Given names keep their script and gender,
-    surnames their script and gender ending, addresses their top-level domain, and card and account
-    numbers get valid check digits. The same key and corpus always give the same result. The key is
-    part of the query plan, so plans and event logs must be kept as private as the key.
+    surnames their script and gender ending, mail addresses their top-level domain and streets their
+    type, and card and account numbers get valid check digits. The full and the shortened spelling of
+    an IPv6 address count as two entities. The same key and corpus always give the same result. The key
+    is part of the query plan, so plans and event logs must be kept as private as the key.
 
     A text without mentions, a null one too, stays as it is. Every row is returned with its other
     columns, whether or not its id is null or repeated.
@@ -139,10 +150,11 @@ def _candidates(attempts: DataFrame, key: str, extra: int) -> DataFrame:
     )
     return (
         attempts.withColumn("seed", _hmac(key, F.concat_ws(" ", "kind", "attempt", "identity")))
-        .withColumn("is_hex", (kind == "secret") & identity.rlike(r"^\p{XDigit}+$"))
+        .withColumn("is_hex", kind.isin(*_HEXADECIMAL_KINDS) & identity.rlike(r"^\p{XDigit}+$"))
         .withColumn("drawn", F.array_join(F.transform(shape, _draw_like), ""))
         # A stem that ends like a whole surname could spell the surrogate of another stem.
         .where((kind != "surname") | ~drawn.rlike(KINDS["surname"].tail + "$"))
+        .where((kind != "street") | ~drawn.startswith("0"))
         .select(*ENTITY, "attempt", surrogate.alias("surrogate"))
     )
 
