@@ -32,6 +32,8 @@ _OBSERVED = "page_key long, signature long, traits array<struct<node: long, trai
 
 # A marked article without a title is taken for the page's own if it has this share of the page's text.
 _LANDMARK_SHARE = 0.2
+# Paragraphs under a title weigh as if they had this many more characters, so that a brief article beats small print.
+_TITLE_CHARS = 250
 
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.4, most_broadcast: int = 500_000) -> DataFrame:
@@ -40,7 +42,8 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.4, most_broadcast:
     A branch goes if its importance is below ``threshold`` times that of the page's weightiest section.
     Importance is discounted by a section's share of link text, and is nil where the page's own markup
     says that a part is not its article. That also serves hosts with a single page, and adverts and
-    comments, which differ on every page. The blocks left are joined in page order by blank lines.
+    comments, which differ on every page. Unmarked slots with rotating text go by their place beside the
+    weightiest section and its title. The blocks left are joined in page order by blank lines.
 
     Null or textless html gives the empty text. Pages without a host form one site. Copies of a page
     count once in the tree, and each gets its row. Other columns are ignored. ``most_broadcast`` bounds
@@ -93,26 +96,55 @@ def main_text(host: str, outline: Outline, importances: Mapping[int, float], thr
         importances.get(node, 1.0) * max(own - section.link_chars, 0)
         for node, section, own in zip(node_ids(host, sections), sections, chars)
     ]
-    core = max(range(len(sections)), key=worth.__getitem__)
+    core = max(range(len(sections)), key=lambda index: _weight(sections[index], worth[index]))
     if not worth[core]:
         return ""
     least = threshold * worth[core] / chars[core]
     holds_core = _branch_sums(sections, [index == core for index in range(len(sections))])
     branch_worth, branch_chars = _branch_sums(sections, worth), _branch_sums(sections, chars)
+    important = [ok and own_worth >= least * own for ok, own_worth, own in zip(eligible, worth, chars)]
+    slots = _slots_beside(sections, core, important)
     # Plain lists and tables inside the core are part of its flow, however often they recur.
     in_flow, stays, kept = {core}, {0}, set()
     for index, section in enumerate(sections):
         if section.parent in in_flow and not section.names and section.tag != "div":
             in_flow.add(index)
-        if section.parent in stays and (
-            holds_core[index] or index in in_flow or branch_worth[index] >= least * branch_chars[index]
-        ):
+        weighty = index not in slots and branch_worth[index] >= least * branch_chars[index]
+        if section.parent in stays and (holds_core[index] or index in in_flow or weighty):
             stays.add(index)
-            if eligible[index] and (index in in_flow or worth[index] >= least * chars[index]):
+            if important[index] or (eligible[index] and index in in_flow):
                 kept.add(index)
     return "\n\n".join(text for section, text in outline.blocks if section in kept)
 
 
+def _weight(section: Section, worth: float) -> float:
+    is_titled = worth and section.has_title and "p" in section.layout
+    return worth * (1 + _TITLE_CHARS / section.chars) if is_titled else worth
+
+
+def _slots_beside(sections: list[Section], core: int, important: list[bool]) -> set[int]:
+    """The branches next to the one that joins the core's paragraphs to their title, unless they may continue it.
+
+    An article begins at its title, and goes on only in branches that are more than bare text in ``div``s.
+    A marked article is never split, and a branch with a title of its own is no slot.
+    """
+    if "p" not in sections[core].layout:
+        return set()
+    titles = _branch_sums(sections, [section.has_title and ok for section, ok in zip(sections, important)])
+    structure = _branch_sums(sections, [{section.tag, *section.layout} != {"div"} for section in sections])
+    path = [core]
+    while path[-1]:
+        path.append(sections[path[-1]].parent)
+    titled = next((index for index in path if titles[index]), 0)
+    top = min([titled, *(index for index in path if sections[index].tag == "article")])
+    around = {index for index in path if index < top}
+    return {
+        index
+        for index, section in enumerate(sections)
+        if section.parent in around and not titles[index] and (index < top or not structure[index])
+    }
+
+
 def _keyed(pages: DataFrame) -> DataFrame:
     prepare_session(pages.sparkSession)
     return pages.select(

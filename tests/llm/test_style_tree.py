@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from dueline.llm import queries
 from dueline.llm.html_outline import Outline
@@ -38,6 +39,11 @@ def alone(page):
         ("<div>a<ul><li>b<li>c</ul><table><tr><td>d<td>e</table>f</div><div id=comments>wow", "\n\n".join("abcdef")),
         ("<div class=main-header><h1>Site</h1></div><div class=post-header><h1>A</h1></div><div>b</div>", "A\n\nb"),
         ("<aside><article><h1>Teaser</h1></article></aside><article><h1>Own</h1></article>", "Own"),
+        ("<div><p>buy now</div><div><h1>A</h1><p>the long body</div><div>small print</div>", "A\n\nthe long body"),
+        ("<div><h1>A</h1><p>first part</div><div><h2>B</h2><p>c</div><ul><li>d", "A\n\nfirst part\n\nB\n\nc\n\nd"),
+        ("<article><div>a</div><div><h1>B</h1><p>body</div><div>c</div></article>", "a\n\nB\n\nbody\n\nc"),
+        ("<div><h1>A</h1><p>b</div><div><h1>C</h1><p>longer</div>", "A\n\nb\n\nC\n\nlonger"),
+        ("<div><h1>A long title</h1></div><div>b</div>", "A long title\n\nb"),
         ("</div></b><p>cut short <a href='", "cut short"),
         ("<nav><a href=/>only a menu</a></nav>", ""),
     ],
@@ -89,6 +95,12 @@ def test_an_empty_table(spark):
     assert extract_main_text(spark.createDataFrame([], PAGES)).collect() == []
 
 
+def test_sample_articles_are_found_without_telling_tags_and_classes(spark, small):
+    pages = spark.read.parquet(f"{small}/pages.parquet")
+    plain = pages.withColumn("html", F.regexp_replace("html", "<(/?)(?:nav|div|article|footer)[^>]*>", "<$1div>"))
+    assert_same_rows(extract_main_text(plain), [tuple(row) for row in extract_main_text(pages).collect()])
+
+
 def test_the_report_holds_each_sample_article(spark, medium):
     expected = []
     for page in pq.read_table(f"{medium}/pages.parquet").to_pylist():
