@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from dueline.llm.corpus import DOCUMENT, annotate, keyed_texts, store, store_result
 from dueline.llm.entities import GIVEN_NAMES, KINDS, kind_of, scan
 from dueline.operators.relational import stack, summarise
+from dueline.session import shuffle_width
 
 log = logging.getLogger(__name__)
 
@@ -94,8 +95,10 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     for done in count():
         first, extra = done * _CANDIDATES_PER_PASS, max(done + 1 - _PASSES_IN_FORMAT, 0)
         attempts = pending.selectExpr("*", f"explode(sequence({first}, {first + _CANDIDATES_PER_PASS - 1})) AS attempt")
+        # Attempts are tiny but costly to draw, so splitting by bytes would leave them all to a few tasks.
+        attempts = attempts.repartition(shuffle_width(entities.sparkSession), *ENTITY)
         # Unstored, their lambdas can make Spark 4.1 fail as it infers the constraints of the union.
-        candidates = store(_candidates(attempts, key, extra), "candidates")
+        candidates = store(_candidates(attempts, key, extra), "candidates").where("surrogate IS NOT NULL")
         # What is taken claims itself without an attempt, which sorts before every other claim.
         claims = stack([candidates, taken])
         granted = summarise(claims, ["kind", "surrogate"], claim="min(struct(attempt, identity))")
@@ -139,7 +142,7 @@ def _take_apart(mentions: DataFrame) -> DataFrame:
 
 
 def _candidates(attempts: DataFrame, key: str, extra: int) -> DataFrame:
-    """The ``surrogate`` that each attempt proposes, ``extra`` characters longer than its identity."""
+    """The ``surrogate`` that each attempt proposes, ``extra`` characters longer than its identity; null if unfit."""
     kind, identity, drawn = F.col("kind"), F.col("identity"), F.col("drawn")
     shape = F.split(F.concat(identity, F.repeat(F.right(identity, F.lit(1)), extra)), "")
     surrogate = (
@@ -148,14 +151,14 @@ def _candidates(attempts: DataFrame, key: str, extra: int) -> DataFrame:
         .when(kind == "ip", _ip_version_6() if extra else _ip_version_4())
         .otherwise(drawn)
     )
+    # A stem that ends like a whole surname could spell the surrogate of another stem.
+    is_ambiguous = (kind == "surname") & drawn.rlike(KINDS["surname"].tail + "$")
+    is_malformed = (kind == "street") & drawn.startswith("0")
     return (
         attempts.withColumn("seed", _hmac(key, F.concat_ws(" ", "kind", "attempt", "identity")))
         .withColumn("is_hex", kind.isin(*_HEXADECIMAL_KINDS) & identity.rlike(r"^\p{XDigit}+$"))
         .withColumn("drawn", F.array_join(F.transform(shape, _draw_like), ""))
-        # A stem that ends like a whole surname could spell the surrogate of another stem.
-        .where((kind != "surname") | ~drawn.rlike(KINDS["surname"].tail + "$"))
-        .where((kind != "street") | ~drawn.startswith("0"))
-        .select(*ENTITY, "attempt", surrogate.alias("surrogate"))
+        .select(*ENTITY, "attempt", F.when(~is_ambiguous & ~is_malformed, surrogate).alias("surrogate"))
     )
 
 
