@@ -9,7 +9,8 @@ from dueline.plain_sql import statement
 from dueline.plans import quotes
 from dueline.plans.snapshots import SNAPSHOTS
 from dueline.sources import csv_tables
-from tests.compare import assert_matches_sql
+from tests import factories
+from tests.compare import assert_matches_sql, rows_of
 from tests.test_quote_run import assert_files_match_sql, records
 
 
@@ -31,3 +32,14 @@ def test_snapshots_are_gzipped_but_the_quote_file_is_not(spark, workshop, tmp_pa
     assert all(unzipped(tmp_path / f"{name}.csv") for name in (*SNAPSHOTS["intermediate"], "df_sfg", "sfg_grouped"))
     assert_files_match_sql(f"{tmp_path}/df_fol_data.csv/*.csv.gz", statement("front_of_load"), workshop)
     assert [record["order_id"] for record in records(tmp_path / "df_duedate.csv")] == ["SO1", "SO2", "SO3"]
+
+
+def test_the_audit_counts_the_records_of_gzipped_snapshots(spark, tmp_path):
+    tables = factories.workshop()
+    tables["master_ccr"] = [(no, code, f"{name}\nHall 2", *rest) for no, code, name, *rest in tables["master_ccr"]]
+    folder = factories.write_parquet(tables, tmp_path / "input")
+    counts = rows_of(quotes.stage_snapshot_audit(spark, folder, str(tmp_path)))
+    assert len(counts) == 14
+    for name, location, count in counts:
+        read = records if name == "df_duedate" else unzipped
+        assert count == len(read(tmp_path / location / f"{name}.csv")) > 0
