@@ -43,3 +43,9 @@ def test_the_audit_counts_the_records_of_gzipped_snapshots(spark, tmp_path):
     for name, location, count in counts:
         read = records if name == "df_duedate" else unzipped
         assert count == len(read(tmp_path / location / f"{name}.csv")) > 0
+
+
+def test_a_run_from_pending_quantities_gzips_its_snapshots(spark, workshop, tmp_path):
+    quoted = quotes.quote_due_dates_direct(spark, workshop, str(tmp_path), str(tmp_path))
+    assert_matches_sql(quoted, statement("quote_due_dates_direct"), workshop)
+    assert all(unzipped(tmp_path / f"{name}.csv") for name in SNAPSHOTS["intermediate"])
