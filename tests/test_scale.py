@@ -1,20 +1,22 @@
 """The shape of the plans when no table is small enough to broadcast and one key holds a third of the rows."""
 
 import re
+from dataclasses import replace
 
 import pytest
 
 from dueline.factory import load_factory
 from dueline.operators import queues
 from dueline.operators.loads import bom_loads
-from dueline.operators.quoting import quotes
+from dueline.operators.quoting import quoted_lines, quotes
 from dueline.operators.relational import flag_matches, summarise
+from dueline.operators.slices import with_slices
 from dueline.plans import stages
 from dueline.plans.quotes import quote_due_dates_bom
 from dueline.plans.route_checks import route_mismatch_split
 from dueline.session import SPLIT_HOT_KEYS
 from tests import factories
-from tests.compare import rows_of
+from tests.compare import assert_same_rows, rows_of
 from tests.factories import october
 
 
@@ -94,3 +96,26 @@ def test_no_written_part_holds_much_of_one_large_order(cluster, tmp_path):
     for table in [*tmp_path.glob("df_orderload*"), tmp_path / "df_fol_data.csv", tmp_path / "df_route_mismatch.csv"]:
         per_part = [part.read_bytes().count(b"\n") - 1 for part in table.glob("*.csv")]
         assert sum(per_part) == 2 * 200**2 > 4 * max(per_part), table.name
+
+
+def shuffle_keys(rows, capsys):
+    """The columns by which each shuffle hashes the rows."""
+    keys = re.findall(r"hashpartitioning\((.*)\)", plan_of(rows, capsys))
+    return [set(re.findall(r"(\w+)#", key)) for key in keys]
+
+
+def test_a_line_is_shuffled_once_for_all_of_its_variants_and_buffers(spark, awkward, capsys):
+    factory = load_factory(spark, awkward)
+    variants = "IF(row_no % 3 = 0, array(0.1D), array(0.1D, -1 / 3))"
+    queued = queues.bom_queues(factory, variants=variants, priority=["seq * variant"])
+    lines = quoted_lines(queued, october(17))
+    keys = shuffle_keys(lines, capsys)
+    assert sum("order_id" in key for key in keys) == 1 and not any("variant" in key for key in keys)
+    assert_same_rows(lines, rows_of(quoted_lines(replace(queued, variants=()), october(17))))
+
+
+def test_a_wide_shuffle_gets_one_slice_per_task(cluster):
+    cluster.conf.set("spark.sql.shuffle.partitions", 300)
+    cluster.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8m")
+    sliced = with_slices(cluster.range(0, 100_000, numPartitions=2), ["id"])
+    assert 250 < sliced.selectExpr("max(slice)").first()[0] < 300
