@@ -77,18 +77,23 @@ def queue_behind_backlog(
     ``resume_from`` holds the closing values of earlier runs, which take the backlog's place.
     ``keep`` names further columns of the loads to carry along.
     """
-    run, sequenced = factory.scope, factory["sequenced_orders"]
-    if variants:
-        run = (*run, "variant")
-        loads, sequenced = (derive(rows, variant=f"explode({variants})") for rows in (loads, sequenced))
+    run = (*factory.scope, "variant") if variants else factory.scope
+
+    def per_variant(rows: DataFrame) -> DataFrame:
+        return derive(rows, variant=f"explode({variants})") if variants else rows
+
+    loads, sequenced = loads.join(factory["fol_data"], factory.key("ccr_id"), "left"), factory["sequenced_orders"]
+    if priority:
+        sliced = partition_by_slice(per_variant(loads), [*run, *priority, "row_no"], like=per_variant(sequenced))
+    else:
+        # All variants keep the file order, so they share their slices and each load is shuffled only once.
+        sliced = per_variant(partition_by_slice(loads, factory.key("row_no"), like=sequenced))
     gap = "0D" if gaps_as_zero else "NULL"
-    loads = derive(
-        loads.join(factory["fol_data"], factory.key("ccr_id"), "left"),
+    sliced = derive(
+        sliced,
         orderload_on_ccr=f"coalesce({load}, {gap})",
         backlog=f"coalesce(fol_in_days * {MINUTES_PER_DAY}, {gap})",
     )
-    # Without a priority, all variants keep the file order and can share their slices.
-    sliced = partition_by_slice(loads, [*(run if priority else factory.scope), *priority, "row_no"], like=sequenced)
 
     queue = ["ccr_id", *run]
     carried = list(dict.fromkeys([*run, *QUEUED_COLUMNS, *keep]))

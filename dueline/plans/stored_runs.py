@@ -174,13 +174,15 @@ class QuoteHistory:
             return
         if (self.table.last_batch() or 0) > run:
             raise ValueError(f"the history already holds a run after {day}")
-        versions = self.table.current(run)
+        versions = self.table.since_fold(run)
         if versions is None:
             first = ("1 AS version_no", "due_date", f"{today} AS valid_from", "date(NULL) AS valid_to")
             self.table.upsert(run, promises.selectExpr(*LINE, *first))
             return
-        lines = per_key(
-            stack([versions, promises.selectExpr(*LINE, "due_date AS promise")]),
+        # A closed version ranks above the open one that it replaced. A line's few rows lie in different
+        # files, so they are shuffled as they are: aggregating them first would only make them wider.
+        lines = summarise(
+            stack([versions, promises.selectExpr(*LINE, "due_date AS promise")]).repartition(*LINE),
             LINE,
             last="max(struct(version_no, due_date, valid_from, valid_to))",
             is_quoted="any(version_no IS NULL)",

@@ -33,7 +33,7 @@ class BatchTable:
     def write(self, batch: int, rows: DataFrame) -> None:
         if not self.has(batch):
             writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            writer.parquet(self._folder(batch), mode="overwrite")
+            writer.parquet(self._folder(batch), mode="overwrite", compression="zstd")
 
     def _newest_first(self, before: int | None) -> Iterator[int]:
         numbers = (int(name[6:]) for name in list_names(self.spark, self.path) if name.startswith("batch="))
@@ -80,17 +80,18 @@ class KeyedTable(BatchTable):
     def upsert(self, batch: int, changed: DataFrame) -> None:
         previous = self.last_batch(batch)
         if previous is not None and previous // self.fold_every != batch // self.fold_every:
-            changed = self._newest(stack([self._since_fold(batch), derive(changed, batch=str(batch))]))
+            changed = self._newest(stack([self.since_fold(batch), derive(changed, batch=str(batch))]))
         self.write(batch, changed)
 
     def current(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame | None:
         """The current rows; only those that agree with a row of ``matching``, which holds key columns."""
-        rows = self._since_fold(before)
+        rows = self.since_fold(before)
         if rows is None:
             return None
         return self._newest(rows if matching is None else rows.join(matching, matching.columns, "left_semi"))
 
-    def _since_fold(self, before: int | None) -> DataFrame | None:
+    def since_fold(self, before: int | None) -> DataFrame | None:
+        """The current rows among some that they replaced, each with its ``batch``. This takes no shuffle."""
         _, batches = next(groupby(self._newest_first(before), lambda batch: batch // self.fold_every), (None, ()))
         return self.read(batches)
 

@@ -119,3 +119,15 @@ def test_a_wide_shuffle_gets_one_slice_per_task(cluster):
     cluster.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8m")
     sliced = with_slices(cluster.range(0, 100_000, numPartitions=2), ["id"])
     assert 250 < sliced.selectExpr("max(slice)").first()[0] < 300
+
+
+def test_variants_in_file_order_share_one_shuffle_of_the_loads(spark, workshop, monkeypatch):
+    shuffled, partition = [], queues.partition_by_slice
+
+    def counting(rows, order, like):
+        shuffled.append(rows.count())
+        return partition(rows, order, like)
+
+    monkeypatch.setattr(queues, "partition_by_slice", counting)
+    assert queues.bom_queues(load_factory(spark, workshop), variants="array(1, 2, 3)").rows.count() == 3 * 5
+    assert shuffled == [5]
