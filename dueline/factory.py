@@ -8,10 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from dueline.operators.cleaning import clean_table
-from dueline.operators.relational import per_key
+from dueline.operators.sieve import Sieve
 from dueline.sources.folders import read_tables
 from dueline.sources.schemas import ORDER_TABLES, TABLES
-from dueline.sources.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -48,22 +47,22 @@ class Factory:
         return Factory({**self.tables, **tables}, self.scope)
 
     def for_lines(self, sequenced: DataFrame) -> Factory:
-        """The factory with only these sequenced rows, and of every table that grows only their orders and items.
+        """The factory with only these sequenced rows, and every table that grows sifted for their orders and items.
 
-        A small batch of lines then costs a scan of those tables, but no shuffle of them.
+        A batch of any size then costs a scan of those tables, but shuffles little more than its own share.
+        The few other rows that remain match none of its lines.
         """
-        orders = per_key(sequenced, self.key("order_id"))
+        order, item = self.key("order_id"), self.key("item_code")
+        orders = Sieve(sequenced, order)
         others = (name for name in ORDER_TABLES if name in self.tables and name != "sequenced_orders")
-        narrowed = {name: self[name].join(orders, self.key("order_id"), "left_semi") for name in others}
-        items = sequenced.selectExpr(*self.key("item_id AS item_code"))
+        narrowed = {name: orders.sift(self[name], order) for name in others}
+        used = sequenced.selectExpr(*self.key("item_id AS item_code"))
         if "component_allocation" in narrowed:
-            # Stored, the components have a known size, by which Spark can choose to broadcast their items.
-            narrowed["component_allocation"] = materialize(narrowed["component_allocation"], "components")
-            items = items.union(narrowed["component_allocation"].select(*items.columns))
+            used = used.union(narrowed["component_allocation"].select(*item))
+        items = Sieve(used, item)
         for name, code in {"master_item": "item_code", "item_master_plant": "item_number"}.items():
             if name in self.tables:
-                used = per_key(items, items.columns).withColumnRenamed("item_code", code)
-                narrowed[name] = self[name].join(used, self.key(code), "left_semi")
+                narrowed[name] = items.sift(self[name], self.key(code))
         return self.replace(sequenced_orders=sequenced, **narrowed)
 
 

@@ -6,7 +6,7 @@ from dataclasses import replace
 import pytest
 
 from dueline.factory import load_factory
-from dueline.operators import queues
+from dueline.operators import queues, sieve
 from dueline.operators.loads import bom_loads
 from dueline.operators.quoting import quoted_lines, quotes
 from dueline.operators.relational import flag_matches, summarise
@@ -131,3 +131,18 @@ def test_variants_in_file_order_share_one_shuffle_of_the_loads(spark, workshop,
     monkeypatch.setattr(queues, "partition_by_slice", counting)
     assert queues.bom_queues(load_factory(spark, workshop), variants="array(1, 2, 3)").rows.count() == 3 * 5
     assert shuffled == [5]
+
+
+def test_a_batch_narrows_the_growing_tables_without_shuffling_them(cluster, workshop, capsys):
+    factory = load_factory(cluster, workshop)
+    narrowed = factory.for_lines(factory["sequenced_orders"].where("order_id = 'SO2'"))
+    assert not any(shuffle_keys(rows, capsys) for rows in narrowed.tables.values())
+    assert_same_rows(narrowed["component_allocation"], [("SO2", "T", "P1", "B", 720.0)])
+    assert_same_rows(narrowed["master_item"], [("B", 20), ("T", 20)])
+
+
+def test_a_crowded_sieve_loses_no_key(spark, monkeypatch):
+    monkeypatch.setattr(sieve, "MOST_WORDS", 16)
+    rows = spark.range(1_000)
+    passed = sieve.Sieve(rows.where("id % 4 = 0"), ["id"]).sift(rows, ["id"])
+    assert set(range(0, 1_000, 4)) < {key for (key,) in rows_of(passed)} < set(range(1_000))
