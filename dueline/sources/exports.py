@@ -7,17 +7,21 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from dueline.sources.csv_tables import write_csv
+from dueline.sources.csv_tables import needs_compression, write_csv
 from dueline.sources.schemas import TABLES
 from dueline.sources.workspace import together
 
 
 def export_tables(tables: Mapping[str, DataFrame], folder: str) -> None:
-    """Write each table under its stem. Sequenced rows lose their ``row_no`` and stand in its order instead."""
+    """Write each table under its stem. Sequenced rows lose their ``row_no`` and stand in its order instead.
+
+    The parts of a large export are gzipped.
+    """
+    compress = needs_compression(tables.values())
 
     def export(name: str, rows: DataFrame) -> None:
         records = rows.orderBy("row_no").drop("row_no") if "row_no" in rows.columns else rows
-        write_csv(records, f"{folder}/{TABLES[name].stem}.csv")
+        write_csv(records, f"{folder}/{TABLES[name].stem}.csv", compress=compress)
 
     spark = next(iter(tables.values())).sparkSession
     together(spark, *(partial(export, name, rows) for name, rows in tables.items()))

@@ -5,10 +5,13 @@ import gzip
 
 import pytest
 
+from dueline.factory import load_factory
 from dueline.plain_sql import statement
 from dueline.plans import quotes
 from dueline.plans.snapshots import SNAPSHOTS
 from dueline.sources import csv_tables
+from dueline.sources.exports import export_tables
+from dueline.sources.folders import read_tables
 from tests import factories
 from tests.compare import assert_matches_sql, rows_of
 from tests.test_quote_run import assert_files_match_sql, records
@@ -49,3 +52,12 @@ def test_a_run_from_pending_quantities_gzips_its_snapshots(spark, workshop, tmp_
     quoted = quotes.quote_due_dates_direct(spark, workshop, str(tmp_path), str(tmp_path))
     assert_matches_sql(quoted, statement("quote_due_dates_direct"), workshop)
     assert all(unzipped(tmp_path / f"{name}.csv") for name in SNAPSHOTS["intermediate"])
+
+
+def test_a_gzipped_export_reads_back_in_queue_order(spark, awkward, tmp_path):
+    export_tables(read_tables(spark, awkward, ["sequenced_orders"]), str(tmp_path))
+    before, after = (
+        rows_of(load_factory(spark, folder, ["sequenced_orders"])["sequenced_orders"].orderBy("row_no").drop("row_no"))
+        for folder in (awkward, str(tmp_path))
+    )
+    assert before == after and len(unzipped(tmp_path / "Sequenced_Orders.csv")) == len(before)
