@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame
 
 from dueline.factory import Factory
 from dueline.operators.copies import join_copies
-from dueline.operators.relational import derive, per_key
+from dueline.operators.relational import derive, per_key, summarise
 from dueline.operators.routing import LINE, operations_of, typed_lines, with_resources, with_routes
 
 LOAD = "orderload_on_ccr"
 FINISHED_GOOD_LOAD = "orderload_on_ccr_due_to_fg"
 COMPONENT_LOAD = "orderload_on_ccr_due_to_sfg"
 COMPONENT_TOTAL_KEY = ["order_id", "ccr_code", "plant_code"]
+_PLACE = "struct(plant_code, ccr_code)"
 
 
 def direct_loads(factory: Factory, own_routes: bool = False) -> DataFrame:
@@ -76,10 +77,29 @@ def bom_loads(factory: Factory, own_routes: bool = False, component_totals: Data
     """
     if component_totals is None:
         component_totals = component_load_totals(factory)
-    own_loads = finished_good_loads(with_routes(allocated_lines(factory), factory, own_routes), factory)
+    routed = with_routes(allocated_lines(factory), factory, own_routes)
+    if factory.scope:
+        # The master data of many factories is joined by shuffles, which the totals should not go through.
+        loads = finished_good_loads(routed, factory).join(component_totals, factory.key(*COMPONENT_TOTAL_KEY), "left")
+    else:
+        loads = finished_good_loads(routed.join(_totals_by_order(component_totals), "order_id", "left"), factory)
+        loads = derive(loads, orderload_on_ccr_due_to_sfg=f"try_element_at(totals, {_PLACE})").drop("totals")
     components = f"coalesce({COMPONENT_LOAD}, 0D)"
     return derive(
-        own_loads.join(component_totals, factory.key(*COMPONENT_TOTAL_KEY), "left"),
+        loads,
         orderload_on_ccr_due_to_sfg=components,
         orderload_on_ccr=f"{FINISHED_GOOD_LOAD} + {components}",
     )
+
+
+def _totals_by_order(component_totals: DataFrame) -> DataFrame:
+    """Each order's ``totals`` by plant and resource code, so that lines can take them before they fan out.
+
+    The order is named by an aggregate. Its join thus gets a shuffle of its own, where a hot order can be split.
+    """
+    return summarise(
+        component_totals.withColumnRenamed("order_id", "of_order"),
+        ["of_order"],
+        order_id="first(of_order)",
+        totals=f"map_from_entries(collect_list(struct({_PLACE}, {COMPONENT_LOAD})))",
+    ).drop("of_order")

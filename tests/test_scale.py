@@ -146,3 +146,11 @@ def test_a_crowded_sieve_loses_no_key(spark, monkeypatch):
     rows = spark.range(1_000)
     passed = sieve.Sieve(rows.where("id % 4 = 0"), ["id"]).sift(rows, ["id"])
     assert set(range(0, 1_000, 4)) < {key for (key,) in rows_of(passed)} < set(range(1_000))
+
+
+def test_operations_get_their_component_totals_without_a_shuffle(cluster, awkward, capsys):
+    factory = load_factory(cluster, awkward)
+    fixed = ("master_plant", "master_ccr", "map_ccr_itemtype", "route_details")
+    loads = bom_loads(factory.replace(**{name: factory[name].hint("broadcast") for name in fixed}))
+    keys = shuffle_keys(loads, capsys)
+    assert keys and not any("ccr_code" in key for key in keys)
