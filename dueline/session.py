@@ -9,6 +9,14 @@ from pyspark.sql import SparkSession
 # Lets adaptive execution split a hot join key even where that costs an extra shuffle.
 SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
+# Spark sizes tasks by compressed bytes. Factory rows compress well and then fan out, so its defaults would spill.
+TASK_SIZES = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m", "spark.sql.files.maxPartitionBytes": "16m"}
+INPUT_BYTES_PER_TASK = 8 << 20
+
+_INITIAL_WIDTH = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+# The initial width that was last set here, by which an owner's own choice is told apart.
+_FITTED_WIDTH = "spark.dueline.fittedShuffleWidth"
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -41,6 +49,18 @@ def expect_hot_keys(spark: SparkSession) -> None:
         spark.conf.set(SPLIT_HOT_KEYS, "true")
 
 
+def fit_tasks(spark: SparkSession, input_bytes: int) -> None:
+    """Have a larger input make more tasks instead of larger ones. What the session's owner has set stays."""
+    for name, size in TASK_SIZES.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, size)
+    width = input_bytes // INPUT_BYTES_PER_TASK
+    if width > shuffle_width(spark) and spark.conf.get(_INITIAL_WIDTH, None) == spark.conf.get(_FITTED_WIDTH, None):
+        for name in (_INITIAL_WIDTH, _FITTED_WIDTH):
+            spark.conf.set(name, width)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """How many tasks the session wants a large shuffle to have."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    widths = spark.conf.get("spark.sql.shuffle.partitions"), spark.conf.get(_INITIAL_WIDTH, None) or 0
+    return max(*map(int, widths), spark.sparkContext.defaultParallelism)

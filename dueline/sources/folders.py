@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from dueline.functions.text import standard_name
 from dueline.operators.cleaning import clean_table
-from dueline.session import expect_hot_keys
+from dueline.session import expect_hot_keys, fit_tasks
 from dueline.sources.csv_tables import read_export
 from dueline.sources.decoding import decode_files, file_records, file_summaries
-from dueline.sources.filesystem import exists, list_names
+from dueline.sources.filesystem import exists, list_names, size_of
 from dueline.sources.schemas import DELIVERED_FILES, TABLES, Table
 from dueline.sources.workspace import frees_scratch, materialize, together
 
@@ -54,6 +54,7 @@ def read_tables(
     for name in expected:
         if not found[name]:
             log.warning("%s is missing from %s; this run does not need it", TABLES[name].stem, folder)
+    fit_tasks(spark, sum(size_of(spark, f"{folder}/{found[name]}") for name in needed))
     reads = (
         partial(_read_table, spark, f"{folder}/{found[name]}", TABLES[name], clean, name in with_extras)
         for name in needed

@@ -14,7 +14,7 @@ from dueline.operators.slices import with_slices
 from dueline.plans import stages
 from dueline.plans.quotes import quote_due_dates_bom
 from dueline.plans.route_checks import route_mismatch_split
-from dueline.session import SPLIT_HOT_KEYS
+from dueline.session import SPLIT_HOT_KEYS, shuffle_width
 from tests import factories
 from tests.compare import assert_same_rows, rows_of
 from tests.factories import october
@@ -154,3 +154,16 @@ def test_operations_get_their_component_totals_without_a_shuffle(cluster, awkwar
     loads = bom_loads(factory.replace(**{name: factory[name].hint("broadcast") for name in fixed}))
     keys = shuffle_keys(loads, capsys)
     assert keys and not any("ccr_code" in key for key in keys)
+
+
+def test_a_larger_input_gets_more_tasks_unless_the_owner_chose(cluster, workshop, small, monkeypatch):
+    monkeypatch.setattr("dueline.session.INPUT_BYTES_PER_TASK", 100)
+    load_factory(cluster, workshop)
+    narrow = shuffle_width(cluster)
+    load_factory(cluster, small)
+    assert 32 < narrow < shuffle_width(cluster)
+    assert cluster.conf.get("spark.sql.files.maxPartitionBytes") == "16m"
+    assert cluster.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "8k"
+    cluster.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", 40)
+    load_factory(cluster, small)
+    assert shuffle_width(cluster) == 40
