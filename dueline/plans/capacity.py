@@ -14,8 +14,8 @@ from dueline.operators.loads import COMPONENT_LOAD, FINISHED_GOOD_LOAD, LOAD, bo
 from dueline.operators.queues import bom_queues, opening_minutes
 from dueline.operators.relational import derive, summarise
 from dueline.operators.routing import LINE
-from dueline.operators.slices import over_rows_ahead, with_totals_ahead
-from dueline.sources.csv_tables import write_csv
+from dueline.operators.slices import over_rows_ahead
+from dueline.sources.csv_tables import needs_compression, write_csv
 from dueline.sources.schemas import BOM_LOAD_TABLES, QUEUE_TABLES
 from dueline.sources.workspace import materialize, output_folder
 
@@ -59,24 +59,28 @@ def resource_dispatch_list(
     Every resource gets a folder of CSV parts under ``dispatch_lists``, which are in order by name.
     """
     factory = load_factory(spark, folder, QUEUE_TABLES)
+    stretch = ["slice", "ccr_id"]
+    # One shuffle serves both to total the jobs and to number them within their stretch.
     jobs = summarise(
-        bom_queues(factory, keep=LINE).rows.where("first_fol IS NOT NULL"),
-        ["slice", "ccr_id", "row_no", *LINE],
+        bom_queues(factory, keep=LINE).rows.where("first_fol IS NOT NULL").repartition(*stretch),
+        [*stretch, "row_no", *LINE],
         load_minutes=total(LOAD),
         days_ahead=f"max(greatest(first_fol, last_fol)) / {MINUTES_PER_DAY}",
     )
-    numbered = with_totals_ahead(jobs, ["ccr_id"], ["row_no"], sums={"jobs_ahead": "1"})
+    jobs = materialize(derive(jobs, place="row_number() OVER (PARTITION BY slice, ccr_id ORDER BY row_no)"), "dispatch")
+    ahead = summarise(jobs, stretch, jobs_ahead=f"coalesce(sum(count(*)) {over_rows_ahead(['ccr_id'], ['slice'])}, 0)")
+    numbered = jobs.join(materialize(ahead, "carried"), stretch)
     lists = numbered.join(factory.select("master_ccr", "ccr_id", "schedule_horizon"), "ccr_id").selectExpr(
         "ccr_id",
         "row_no",
-        "jobs_ahead + 1 AS position",
+        "jobs_ahead + place AS position",
         *LINE,
         "load_minutes",
         f"{days_after(day_literal(today), 'days_ahead')} AS planned_date",
         f"{whole_days('days_ahead')} < schedule_horizon AS in_schedule_horizon",
     )
-    lists = materialize(lists, "dispatch")
-    write_csv(lists.orderBy("ccr_id", "position"), f"{output_folder(spark, output)}/dispatch_lists", "ccr_id")
+    path = f"{output_folder(spark, output)}/dispatch_lists"
+    write_csv(lists.orderBy("ccr_id", "position"), path, "ccr_id", compress=needs_compression(factory.tables.values()))
     return lists
 
 

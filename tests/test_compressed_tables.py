@@ -8,6 +8,7 @@ import pytest
 from dueline.factory import load_factory
 from dueline.plain_sql import statement
 from dueline.plans import quotes
+from dueline.plans.capacity import resource_dispatch_list
 from dueline.plans.snapshots import SNAPSHOTS
 from dueline.sources import csv_tables
 from dueline.sources.exports import export_tables
@@ -61,3 +62,9 @@ def test_a_gzipped_export_reads_back_in_queue_order(spark, awkward, tmp_path):
         for folder in (awkward, str(tmp_path))
     )
     assert before == after and len(unzipped(tmp_path / "Sequenced_Orders.csv")) == len(before)
+
+
+def test_gzipped_dispatch_lists_are_in_order(spark, workshop, tmp_path):
+    resource_dispatch_list(spark, workshop, str(tmp_path))
+    listed = [(record["position"], record["order_id"]) for record in unzipped(tmp_path / "dispatch_lists/ccr_id=1")]
+    assert listed == [("1", "SO1"), ("2", "SO2"), ("3", "SO3")]
