@@ -15,7 +15,7 @@ from dueline.operators.routing import LINE, order_operations, type_touch_times
 from dueline.plans.quote_run import mismatched_loads
 from dueline.plans.snapshots import MISMATCH_SNAPSHOT, every_copy
 from dueline.plans.stages import BOM_LOAD_COLUMNS, OPERATION_COLUMNS
-from dueline.sources.csv_tables import write_csv
+from dueline.sources.csv_tables import needs_compression, write_csv
 from dueline.sources.schemas import BOM_LOAD_TABLES, OPERATION_TABLES
 from dueline.sources.workspace import materialize, output_folder, together, write_table
 
@@ -30,9 +30,11 @@ def route_coverage_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def route_mismatch_split(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Every load of a checked order on its ``side``, valid or mismatch. The mismatches are written out."""
-    loads = bom_loads(with_route_verdicts(load_factory(spark, folder, BOM_LOAD_TABLES)))
+    factory = load_factory(spark, folder, BOM_LOAD_TABLES)
+    loads = bom_loads(with_route_verdicts(factory))
     checked = materialize(loads.select(*BOM_LOAD_COLUMNS, "copies", "is_valid"), "loads")
-    write_csv(every_copy(mismatched_loads(checked)), f"{output_folder(spark, output)}/{MISMATCH_SNAPSHOT}.csv")
+    path = f"{output_folder(spark, output)}/{MISMATCH_SNAPSHOT}.csv"
+    write_csv(every_copy(mismatched_loads(checked)), path, compress=needs_compression(factory.tables.values()))
     return spell_out(checked).selectExpr(
         "IF(is_valid, 'valid', 'mismatch') AS side",
         *("row_no", *LINE, "ccr_id", "ccr_code", LOAD),

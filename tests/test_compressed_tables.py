@@ -9,6 +9,7 @@ from dueline.factory import load_factory
 from dueline.plain_sql import statement
 from dueline.plans import quotes
 from dueline.plans.capacity import resource_dispatch_list
+from dueline.plans.route_checks import route_mismatch_split
 from dueline.plans.snapshots import SNAPSHOTS
 from dueline.sources import csv_tables
 from dueline.sources.exports import export_tables
@@ -68,3 +69,9 @@ def test_gzipped_dispatch_lists_are_in_order(spark, workshop, tmp_path):
     resource_dispatch_list(spark, workshop, str(tmp_path))
     listed = [(record["position"], record["order_id"]) for record in unzipped(tmp_path / "dispatch_lists/ccr_id=1")]
     assert listed == [("1", "SO1"), ("2", "SO2"), ("3", "SO3")]
+
+
+def test_mismatched_loads_are_gzipped(spark, workshop, tmp_path):
+    route_mismatch_split(spark, workshop, str(tmp_path))
+    written = [record["order_id"] for record in unzipped(tmp_path / "df_route_mismatch.csv")]
+    assert sorted(written) == ["SO1", "SO1", "SO3", "SO3"]
