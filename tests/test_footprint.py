@@ -2,8 +2,11 @@
 
 import pytest
 
-from dueline.plans import quotes
+from dueline.plans import quote_run, quotes
 from dueline.sources import workspace
+from dueline.sources.filesystem import list_names
+from tests import factories
+from tests.test_quote_run import records
 
 
 @pytest.fixture
@@ -30,3 +33,26 @@ def test_an_audit_keeps_neither_shuffle_files_nor_a_copy_of_the_component_loads(
     assert quotes.stage_snapshot_audit(spark, workshop).where("row_count > 0").count() == 14
     assert not any("orderload_sfg" in rows.columns for tables in stored.values() for rows in tables)
     assert seen == {"true"} and spark.conf.get(setting, None) is None
+
+
+def test_the_scratch_loads_are_gone_before_the_last_tables_are_written(spark, workshop, monkeypatch):
+    root, write, left = workspace.shared_root(spark), quote_run.write_quote_file, []
+    earlier = set(list_names(spark, root))
+
+    def looking(*arguments):
+        left.extend(name.partition("-")[0] for name in set(list_names(spark, root)) - earlier)
+        write(*arguments)
+
+    monkeypatch.setattr(quote_run, "write_quote_file", looking)
+    quotes.quote_due_dates_direct(spark, workshop)
+    assert "queues" in left and "loads" not in left
+
+
+def test_routing_snapshots_keep_the_rows_of_a_route_together(spark, tmp_path):
+    tables = factories.workshop()
+    routes = sorted({route for route, _ in tables["route_details"]})
+    tables["order_data"] = [(f"SO{no}", "A", 1, 1, routes[no % len(routes)], 1) for no in range(400)]
+    tables["sequenced_orders"] = [(f"SO{no}", "A", None, no, 1, no, None) for no in range(400)]
+    quotes.quote_due_dates_direct(spark, factories.write_parquet(tables, tmp_path / "input"), str(tmp_path))
+    listed = [record["route_id"] for record in records(tmp_path / "df_orderload_with_master_ccr.csv")]
+    assert 0 < sum(above != below for above, below in zip(listed, listed[1:])) < 50
