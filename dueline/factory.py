@@ -3,26 +3,35 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dueline.operators.cleaning import clean_table
+from dueline.operators.relational import stack, summarise
 from dueline.operators.sieve import Sieve
 from dueline.sources.folders import read_tables
 from dueline.sources.schemas import ORDER_TABLES, TABLES
 
+# Both count the rows of all order tables together.
+ORDER_ROWS_PER_TASK = 400_000
+MOST_ROWS_OF_GATHERED_ORDER = 20_000
+_ROWS_PER_SAMPLE = 200
+
 
 @dataclass(frozen=True)
 class Factory:
     """Cleaned tables by name.
 
     Many unrelated factories can share the same DataFrames. ``scope`` then names the columns that
-    tell them apart, and every join and grouping includes these columns.
+    tell them apart, and every join and grouping includes these columns. ``origin`` is the factory
+    that this one was derived from.
     """
 
     tables: Mapping[str, DataFrame]
     scope: tuple[str, ...] = ()
+    origin: Factory | None = field(default=None, compare=False, repr=False)
 
     @classmethod
     def from_raw(cls, tables: Mapping[str, DataFrame], scope: Sequence[str] = ()) -> Factory:
@@ -44,7 +53,30 @@ class Factory:
         return self.tables[name].selectExpr(*self.key(*columns))
 
     def replace(self, **tables: DataFrame) -> Factory:
-        return Factory({**self.tables, **tables}, self.scope)
+        return Factory({**self.tables, **tables}, self.scope, self.origin or self)
+
+    @cached_property
+    def order_tasks(self) -> int | None:
+        """How many tasks share the orders if each takes whole ones, or ``None`` where that does not suit.
+
+        It does not if an order is too large for one task, or if many factories join their master data by
+        shuffles. The sizes come from a sample, which decides where work is done, never its result.
+        """
+        if self.origin:
+            return self.origin.order_tasks
+        rows = stack(self[name].select("order_id") for name in ORDER_TABLES if name in self.tables)
+        if self.scope or rows is None:
+            return None
+        sample = rows.sample(1 / _ROWS_PER_SAMPLE, seed=0).dropna()
+        sizes = summarise(sample, ["order_id"], size=f"count(*) * {_ROWS_PER_SAMPLE}")
+        total, largest = summarise(sizes, [], total="coalesce(sum(size), 0)", largest="coalesce(max(size), 0)").first()
+        if largest > MOST_ROWS_OF_GATHERED_ORDER:
+            return None
+        return max(-(-total // ORDER_ROWS_PER_TASK), self.spark.sparkContext.defaultParallelism)
+
+    def by_order(self, rows: DataFrame) -> DataFrame:
+        """The rows in their order's task, if orders have one. Work within an order then needs no further shuffle."""
+        return rows.repartition(self.order_tasks, "order_id") if self.order_tasks else rows
 
     def for_lines(self, sequenced: DataFrame) -> Factory:
         """The factory with only these sequenced rows, and every table that grows sifted for their orders and items.
@@ -63,7 +95,7 @@ class Factory:
         for name, code in {"master_item": "item_code", "item_master_plant": "item_number"}.items():
             if name in self.tables:
                 narrowed[name] = items.sift(self[name], self.key(code))
-        return self.replace(sequenced_orders=sequenced, **narrowed)
+        return Factory({**self.tables, **narrowed, "sequenced_orders": sequenced}, self.scope)
 
 
 def load_factory(

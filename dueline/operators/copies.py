@@ -12,7 +12,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from dueline.operators.relational import derive, summarise
+from dueline.factory import Factory
+from dueline.operators.relational import derive, join_within, summarise
 from dueline.session import shuffle_width
 
 _COPIES_PER_STEP = 4_096
@@ -22,9 +23,15 @@ _STEPS = f"IF(copies <= {_COPIES_PER_STEP}, array(0L), sequence(0L, copies - 1,
 _MOST_COPIES_IN_PLACE = 16
 
 
-def join_copies(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join a lookup whose identical rows multiply ``copies`` instead of the rows themselves."""
-    joined = rows.join(summarise(lookup, lookup.columns, matches="count(*)"), list(on), how)
+def join_by_order(rows: DataFrame, others: DataFrame, on: Sequence[str], factory: Factory, how: str) -> DataFrame:
+    """Join on a key that includes the order: in the order's task if it has one, else by a shuffle that can split it."""
+    return join_within(rows, others, on, "order_id", how) if factory.order_tasks else rows.join(others, list(on), how)
+
+
+def join_copies(rows: DataFrame, lookup: DataFrame, on: Sequence[str], factory: Factory, how: str) -> DataFrame:
+    """Join an order table whose identical rows multiply ``copies`` instead of the rows themselves."""
+    counted = summarise(factory.by_order(lookup), lookup.columns, matches="count(*)")
+    joined = join_by_order(rows, counted, on, factory, how)
     return derive(joined, copies="copies * coalesce(matches, 1)").drop("matches")
 
 

@@ -23,7 +23,7 @@ _PLACE = "struct(plant_code, ccr_code)"
 def direct_loads(factory: Factory, own_routes: bool = False) -> DataFrame:
     """Loads from pending quantities; null without a quantity or a usable touch time."""
     pending = factory.select("order_data", *LINE, "pending_ccr_qty")
-    lines = join_copies(typed_lines(factory), pending, factory.key(*LINE))
+    lines = join_copies(typed_lines(factory), pending, factory.key(*LINE), factory, "left")
     operations = operations_of(with_routes(lines, factory, own_routes), factory)
     return derive(operations, orderload_on_ccr="try_divide(pending_ccr_qty, touch_time_in_mins)")
 
@@ -37,10 +37,10 @@ def typed_components(factory: Factory, known: DataFrame | None = None) -> DataFr
     """The known components, by order. Pass ``known`` if already computed.
 
     They are gathered by order before they fan out, so that most of a total is summed where it arises.
-    As a rebalance, that still lets Spark split a huge order.
+    If an order is huge, that is a rebalance, which lets Spark split it.
     """
     typed = known_components(factory) if known is None else known
-    return typed.hint("rebalance", *factory.key("order_id"))
+    return factory.by_order(typed) if factory.order_tasks else typed.hint("rebalance", *factory.key("order_id"))
 
 
 def on_usable_resources(quantities: DataFrame, factory: Factory) -> DataFrame:
@@ -66,7 +66,7 @@ def component_load_totals(factory: Factory, loads: DataFrame | None = None) -> D
 def allocated_lines(factory: Factory) -> DataFrame:
     """The typed lines once per allocation batch, with a null ``order_remaining`` without one."""
     batch_key = factory.key("order_id", "item_code", "plant_code")
-    return join_copies(typed_lines(factory), factory["order_allocation"], batch_key)
+    return join_copies(typed_lines(factory), factory["order_allocation"], batch_key, factory, "left")
 
 
 def finished_good_loads(routed: DataFrame, factory: Factory) -> DataFrame:
@@ -80,14 +80,13 @@ def bom_loads(factory: Factory, own_routes: bool = False, component_totals: Data
 
     Pass ``component_totals`` if they are already computed.
     """
-    if component_totals is None:
-        component_totals = component_load_totals(factory)
+    totals = component_load_totals(factory) if component_totals is None else factory.by_order(component_totals)
     routed = with_routes(allocated_lines(factory), factory, own_routes)
     if factory.scope:
         # The master data of many factories is joined by shuffles, which the totals should not go through.
-        loads = finished_good_loads(routed, factory).join(component_totals, factory.key(*COMPONENT_TOTAL_KEY), "left")
+        loads = finished_good_loads(routed, factory).join(totals, factory.key(*COMPONENT_TOTAL_KEY), "left")
     else:
-        loads = finished_good_loads(routed.join(_totals_by_order(component_totals), "order_id", "left"), factory)
+        loads = finished_good_loads(routed.join(_totals_by_order(totals, factory), "order_id", "left"), factory)
         loads = derive(loads, orderload_on_ccr_due_to_sfg=f"try_element_at(totals, {_PLACE})").drop("totals")
     components = f"coalesce({COMPONENT_LOAD}, 0D)"
     return derive(
@@ -97,14 +96,13 @@ def bom_loads(factory: Factory, own_routes: bool = False, component_totals: Data
     )
 
 
-def _totals_by_order(component_totals: DataFrame) -> DataFrame:
+def _totals_by_order(component_totals: DataFrame, factory: Factory) -> DataFrame:
     """Each order's ``totals`` by plant and resource code, so that lines can take them before they fan out.
 
-    The order is named by an aggregate. Its join thus gets a shuffle of its own, where a hot order can be split.
+    If an order is huge, orders are named by an aggregate. Their join thus gets a shuffle that can split it.
     """
-    return summarise(
-        component_totals.withColumnRenamed("order_id", "of_order"),
-        ["of_order"],
-        order_id="first(of_order)",
-        totals=f"map_from_entries(collect_list(struct({_PLACE}, {COMPONENT_LOAD})))",
-    ).drop("of_order")
+    totals = f"map_from_entries(collect_list(struct({_PLACE}, {COMPONENT_LOAD})))"
+    if factory.order_tasks:
+        return summarise(component_totals, ["order_id"], totals=totals)
+    renamed = component_totals.withColumnRenamed("order_id", "of_order")
+    return summarise(renamed, ["of_order"], order_id="first(of_order)", totals=totals).drop("of_order")

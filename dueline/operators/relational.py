@@ -47,6 +47,17 @@ def flag_matches(rows: DataFrame, others: DataFrame, key: Sequence[str], flag: s
     return derive(rows.join(found, list(key), "left"), **{flag: f"{flag} IS NOT NULL"})
 
 
+def join_within(rows: DataFrame, others: DataFrame, key: Sequence[str], group: str, how: str = "inner") -> DataFrame:
+    """Join on ``key`` where the rows lie, if they are spread by its column ``group``. The groups must be small.
+
+    Spark shuffles by all columns that it finds equated, so the rest of the key is written as ranges.
+    """
+    others = others.withColumnsRenamed({name: f"other_{name}" for name in key})
+    ranges = (f"{name} >= other_{name} AND {name} <= other_{name}" for name in key if name != group)
+    same_key = F.expr(" AND ".join([f"{group} = other_{group}", *ranges]))
+    return rows.join(others.hint("merge"), same_key, how).drop(*(f"other_{name}" for name in key))
+
+
 def join_groups(rows: DataFrame, groups: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Give rows the columns of their group, where a null in the key is a value like any other."""
     groups = groups.withColumnsRenamed({name: f"group_{name}" for name in key})

@@ -79,7 +79,7 @@ def with_routes(lines: DataFrame, factory: Factory, own_routes: bool = False) ->
     """Each line once per route of its whole order, or only per route of its own item."""
     key = _route_key(factory, own_routes)
     # Both sides grow alike, so a broadcast saves little, and the shuffle shares out the fan-out that follows.
-    return join_copies(lines.hint("merge"), factory["order_data"].select(*key, "route_id"), key, "inner")
+    return join_copies(lines.hint("merge"), factory["order_data"].select(*key, "route_id"), key, factory, "inner")
 
 
 def without_route(lines: DataFrame, factory: Factory, own_routes: bool = False) -> DataFrame:

@@ -2,11 +2,16 @@
 
 import pytest
 
-from dueline.plans import quote_run, quotes
+from dueline.factory import load_factory
+from dueline.plain_sql import statement
+from dueline.plans import quote_run, quotes, stages
 from dueline.sources import workspace
 from dueline.sources.filesystem import list_names
+from dueline.streaming.backfills import stream_quotes
 from tests import factories
+from tests.compare import assert_matches_sql
 from tests.test_quote_run import records
+from tests.test_scale import shuffle_keys
 
 
 @pytest.fixture
@@ -56,3 +61,17 @@ def test_routing_snapshots_keep_the_rows_of_a_route_together(spark, tmp_path):
     quotes.quote_due_dates_direct(spark, factories.write_parquet(tables, tmp_path / "input"), str(tmp_path))
     listed = [record["route_id"] for record in records(tmp_path / "df_orderload_with_master_ccr.csv")]
     assert 0 < sum(above != below for above, below in zip(listed, listed[1:])) < 50
+
+
+def test_a_batch_shuffles_each_order_table_by_order_once(spark, workshop, stored, capsys):
+    assert stream_quotes(spark, workshop).count() == 3
+    keys = [key for key in shuffle_keys(stored["queues"][0], capsys) if "order_id" in key]
+    assert keys == [{"order_id"}] * 4
+
+
+def test_a_huge_order_is_not_gathered_and_queues_alike(spark, awkward, monkeypatch):
+    monkeypatch.setattr("dueline.factory._ROWS_PER_SAMPLE", 1)
+    assert load_factory(spark, awkward).order_tasks
+    monkeypatch.setattr("dueline.factory.MOST_ROWS_OF_GATHERED_ORDER", 1)
+    assert load_factory(spark, awkward).order_tasks is None
+    assert_matches_sql(stages.front_of_load(spark, awkward), statement("front_of_load"), awkward)
