@@ -75,3 +75,7 @@ def test_a_huge_order_is_not_gathered_and_queues_alike(spark, awkward, monkeypat
     monkeypatch.setattr("dueline.factory.MOST_ROWS_OF_GATHERED_ORDER", 1)
     assert load_factory(spark, awkward).order_tasks is None
     assert_matches_sql(stages.front_of_load(spark, awkward), statement("front_of_load"), awkward)
+
+
+def test_lines_are_shuffled_once_for_all_sequencing_rules(spark, workshop, capsys):
+    assert sum("order_id" in key for key in shuffle_keys(quotes.quote_resequenced(spark, workshop), capsys)) == 1
