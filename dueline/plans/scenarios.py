@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -12,7 +13,13 @@ from dueline.factory import load_factory
 from dueline.functions.dates import day_literal, parse_today
 from dueline.operators.copies import total
 from dueline.operators.loads import LOAD, bom_loads, direct_loads
-from dueline.operators.queues import QUEUED_COLUMNS, bom_queues, opening_minutes, queue_behind_backlog
+from dueline.operators.queues import (
+    MOST_LISTED_VARIANTS,
+    QUEUED_COLUMNS,
+    bom_queues,
+    opening_minutes,
+    queue_behind_backlog,
+)
 from dueline.operators.quoting import (
     BUFFERS,
     DAYS_LATE,
@@ -63,12 +70,17 @@ def bottleneck_relief_scenarios(
     totals = summarise(loads.where(f"{LOAD} IS NOT NULL"), ["ccr_id"], minutes=total(LOAD))
     busiest = totals.orderBy(["minutes", "ccr_id"], ascending=[False, True]).take(resources)
     is_relieved = " OR ".join(f"ccr_id = {resource.ccr_id}" for resource in busiest) or "false"
+    speeds = tuple(f"{speed:d}" for speed in sorted(set(speed_percents)))
+    every_speed = f"array({', '.join(speeds)})"
+    # All other queues are the same at every speed, so they are worked out for the first one only.
     queues = queue_behind_backlog(
         loads,
         factory,
-        variants=f"array({', '.join(f'{speed:d}' for speed in sorted(set(speed_percents)))})",
+        variants=f"IF({is_relieved}, {every_speed}, slice({every_speed}, 1, 1))",
         load=f"IF({is_relieved}, {LOAD} * (100 / variant), {LOAD})",
     )
+    rows = derive(queues.rows, variant=f"explode(IF({is_relieved}, array(variant), {every_speed}))")
+    queues = replace(queues, rows=rows, closing=None, variants=speeds if len(speeds) <= MOST_LISTED_VARIANTS else ())
     lines = derive(quoted_lines(queues, today), speed_percent="variant", late=DAYS_LATE)
     return summarise(
         lines,

@@ -4,12 +4,12 @@ import pytest
 
 from dueline.factory import load_factory
 from dueline.plain_sql import statement
-from dueline.plans import quote_run, quotes, stages
+from dueline.plans import quote_run, quotes, scenarios, stages
 from dueline.sources import workspace
 from dueline.sources.filesystem import list_names
 from dueline.streaming.backfills import stream_quotes
 from tests import factories
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, rows_of
 from tests.test_quote_run import records
 from tests.test_scale import shuffle_keys
 
@@ -79,3 +79,10 @@ def test_a_huge_order_is_not_gathered_and_queues_alike(spark, awkward, monkeypat
 
 def test_lines_are_shuffled_once_for_all_sequencing_rules(spark, workshop, capsys):
     assert sum("order_id" in key for key in shuffle_keys(quotes.quote_resequenced(spark, workshop), capsys)) == 1
+
+
+def test_only_relieved_resources_are_queued_at_every_speed(spark, workshop, stored):
+    plants = scenarios.bottleneck_relief_scenarios(spark, workshop, resources=1)
+    assert sorted(rows_of(plants.select("speed_percent", "lines"))) == [(100, 3), (125, 3), (200, 3)]
+    speeds = stored["queues"][0].select("ccr_id", "variant").distinct().groupBy("ccr_id").count()
+    assert sorted(count for _, count in rows_of(speeds)) == [1, 3]
