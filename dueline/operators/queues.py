@@ -12,6 +12,7 @@ from dueline.functions.dates import MINUTES_PER_DAY
 from dueline.operators.copies import spell_out
 from dueline.operators.loads import LOAD, bom_loads
 from dueline.operators.relational import derive, stack, summarise
+from dueline.operators.routing import RESOURCE_ATTRIBUTES
 from dueline.operators.slices import over_rows_ahead, partition_by_slice, with_slices, with_totals_ahead
 from dueline.sources.workspace import materialize
 
@@ -82,26 +83,34 @@ def queue_behind_backlog(
     def per_variant(rows: DataFrame) -> DataFrame:
         return derive(rows, variant=f"explode({variants})") if variants else rows
 
-    loads, sequenced = loads.join(factory["fol_data"], factory.key("ccr_id"), "left"), factory["sequenced_orders"]
+    gap = "0D" if gaps_as_zero else "NULL"
+    resource, sequenced = factory.key("ccr_id"), factory["sequenced_orders"]
+    wanted = list(dict.fromkeys([*run, *QUEUED_COLUMNS, *keep]))
+    # What follows from the resource rejoins a load after the scan. Only one that differs carries its own values.
+    described = [name for name in wanted if name in ("ccr_code", *RESOURCE_ATTRIBUTES)]
+    attributes = f"struct({', '.join(described)})"
+    usual = summarise(factory["master_ccr"], resource, usual=f"min({attributes})")
+    backlogs = _numbered_backlogs(factory, gap)
+    loads = loads.join(usual, resource, "left").join(backlogs.drop("backlog"), resource, "left")
+    # The steps of a row differ in the last two columns only. Side by side, these leave long runs to compress.
+    unusual = f"IF({attributes} <=> usual, NULL, {attributes}) AS unusual"
+    loads = loads.selectExpr(unusual, f"* EXCEPT (usual, {LOAD}, ccr_id)", LOAD, "ccr_id")
     if priority:
         sliced = partition_by_slice(per_variant(loads), [*run, *priority, "row_no"], like=per_variant(sequenced))
     else:
         # All variants keep the file order, so they share their slices and each load is shuffled only once.
         sliced = per_variant(partition_by_slice(loads, factory.key("row_no"), like=sequenced))
-    gap = "0D" if gaps_as_zero else "NULL"
-    sliced = derive(
-        sliced,
-        orderload_on_ccr=f"coalesce({load}, {gap})",
-        backlog=f"coalesce(fol_in_days * {MINUTES_PER_DAY}, {gap})",
-    )
+    sliced = derive(sliced, orderload_on_ccr=f"coalesce({load}, {gap})")
 
     queue = ["ccr_id", *run]
-    carried = list(dict.fromkeys([*run, *QUEUED_COLUMNS, *keep]))
+    carried = [*(name for name in wanted if name not in described), "unusual"]
     stretches = materialize(_scan_stretches(sliced, queue, priority, carried), "queues")
+    summaries = _summarise_stretches(stretches, queue).join(backlogs, [*resource, "backlog_no"], "left")
+    starts = _stretch_starts(derive(summaries, first_backlog=f"coalesce(backlog, {gap})"), queue, resume_from)
     # Stored, the starts have a known size. If it is small they are broadcast, and the loads stay where they are.
-    starts = materialize(_stretch_starts(stretches, queue, resume_from), "starts")
+    starts = materialize(starts.join(usual, resource, "left"), "starts")
     rows = stretches.join(starts.drop("stretch_end"), [*queue, "slice"]).selectExpr(
-        *carried,
+        *(f"coalesce(unusual, usual).{name} AS {name}" if name in described else name for name in wanted),
         "slice",
         "place",
         "nanvl(stretch_start + past_start, NULL) AS first_fol",
@@ -112,6 +121,14 @@ def queue_behind_backlog(
     return Queues(factory, derive(rows, last_fol=_fol_at("copies - 1")), run, closing, listed)
 
 
+def _numbered_backlogs(factory: Factory, gap: str) -> DataFrame:
+    """Each ``backlog`` of a resource in minutes, with a ``backlog_no`` that ascends with it, nulls last."""
+    resource = factory.key("ccr_id")
+    backlogs = factory["fol_data"].selectExpr(*resource, f"coalesce(fol_in_days * {MINUTES_PER_DAY}, {gap}) AS backlog")
+    ascending = f"OVER (PARTITION BY {', '.join(resource)} ORDER BY backlog NULLS LAST)"
+    return derive(backlogs, backlog_no=f"row_number() {ascending}")
+
+
 def _list_variants(rows: DataFrame) -> tuple[str, ...]:
     """The distinct variants as SQL constants, or none if they are many. In hex, a text needs no escapes."""
     found = rows.selectExpr("hex(string(variant))").distinct().take(MOST_LISTED_VARIANTS + 1)
@@ -137,26 +154,29 @@ def _scan_stretches(loads: DataFrame, queue: list[str], priority: Sequence[str],
     That first copy is left out of the sums, as only the whole queue can tell whether it counts.
     """
     stretch = [*queue, "slice"]
-    order = [f"{value} NULLS LAST" for value in (*priority, "row_no", "route_id", LOAD, "backlog")]
+    order = [f"{value} NULLS LAST" for value in (*priority, "row_no", "route_id", LOAD, "backlog_no")]
     placed = derive(loads, place=f"row_number() OVER (PARTITION BY {', '.join(stretch)} ORDER BY {', '.join(order)})")
     return derive(placed, added=_ADDED).selectExpr(
         *carried,
         "slice",
         "place",
         f"IF(place = 1, 0D, sum(added) {over_rows_ahead(stretch, order)} + {_MINUTES}) AS past_start",
-        "IF(place = 1, backlog, NULL) AS first_backlog",
+        "IF(place = 1, backlog_no, NULL) AS backlog_no",
     )
 
 
-def _stretch_starts(stretches: DataFrame, queue: list[str], resume_from: DataFrame | None) -> DataFrame:
-    """The queue value at the first and last copy of each stretch. A queue has at most one per slice."""
-    summaries = summarise(
+def _summarise_stretches(stretches: DataFrame, queue: list[str]) -> DataFrame:
+    return summarise(
         stretches,
         [*queue, "slice"],
-        first_backlog="max(first_backlog)",
+        backlog_no="max(backlog_no)",
         first_load=f"max(IF(place = 1, {LOAD}, NULL))",
         added=f"sum({_ADDED})",
     )
+
+
+def _stretch_starts(summaries: DataFrame, queue: list[str], resume_from: DataFrame | None) -> DataFrame:
+    """The queue value at the first and last copy of each stretch. A queue has at most one per slice."""
     opening = "first_backlog"
     if resume_from is not None:
         summaries = summaries.join(derive(resume_from, is_resumed="true"), queue, "left")

@@ -7,7 +7,7 @@ from dueline.plain_sql import statement
 from dueline.plans import quote_run, quotes, scenarios, stages
 from dueline.sources import workspace
 from dueline.sources.filesystem import list_names
-from dueline.streaming.backfills import stream_quotes
+from dueline.streaming.backfills import stream_horizon_alerts, stream_quotes
 from tests import factories
 from tests.compare import assert_matches_sql, rows_of
 from tests.test_quote_run import records
@@ -86,3 +86,16 @@ def test_only_relieved_resources_are_queued_at_every_speed(spark, workshop, stor
     assert sorted(rows_of(plants.select("speed_percent", "lines"))) == [(100, 3), (125, 3), (200, 3)]
     speeds = stored["queues"][0].select("ccr_id", "variant").distinct().groupBy("ccr_id").count()
     assert sorted(count for _, count in rows_of(speeds)) == [1, 3]
+
+
+def test_resource_attributes_do_not_travel_through_the_queues(spark, workshop, stored):
+    stream_horizon_alerts(spark, workshop)
+    assert not {"ccr_code", "residual_buffer", "schedule_horizon", "fol_horizon"} & set(stored["queues"][0].columns)
+
+
+def test_a_resource_listed_under_two_codes_keeps_both_in_its_queue(spark, tmp_path):
+    tables = factories.workshop()
+    tables["master_ccr"] += [(no, f"{code}-2", *rest) for no, code, *rest in tables["master_ccr"]]
+    folder = factories.write_parquet(tables, tmp_path)
+    queued, loaded = (listing(spark, folder) for listing in (stages.front_of_load, stages.order_load_bom))
+    assert sorted(rows_of(queued.select(*stages.STEP_COLUMNS))) == sorted(rows_of(loaded.select(*stages.STEP_COLUMNS)))
