@@ -154,7 +154,9 @@ def quote_table_merge(
     today = parse_today(today)
     factory = load_factory(spark, folder)
     finished = per_key(factory["order_data"], LINE, is_finished="every(pending_ccr_qty <=> 0)").where("is_finished")
-    factory = factory.replace(sequenced_orders=factory["sequenced_orders"].join(finished, LINE, "left"))
+    # The rows are read for the slices, the loads and the dates, but meet the finished lines only once.
+    rows = materialize(factory["sequenced_orders"].join(materialize(finished, "finished"), LINE, "left"), "lines")
+    factory = factory.replace(sequenced_orders=rows)
     runs = _promises_by_day(factory, {today - WEEK: entered_before(today - WEEK), today: "is_finished IS NULL"})
     published = PublishedQuotes(spark, output_folder(spark, output))
     published.merge(today - WEEK, runs[today - WEEK])

@@ -4,14 +4,14 @@ import pytest
 
 from dueline.factory import load_factory
 from dueline.plain_sql import statement
-from dueline.plans import quote_run, quotes, scenarios, stages
+from dueline.plans import quote_run, quotes, scenarios, stages, stored_runs
 from dueline.sources import workspace
 from dueline.sources.filesystem import list_names
 from dueline.streaming.backfills import stream_horizon_alerts, stream_quotes
 from tests import factories
 from tests.compare import assert_matches_sql, rows_of
 from tests.test_quote_run import records
-from tests.test_scale import shuffle_keys
+from tests.test_scale import plan_of, shuffle_keys
 
 
 @pytest.fixture
@@ -99,3 +99,8 @@ def test_a_resource_listed_under_two_codes_keeps_both_in_its_queue(spark, tmp_pa
     folder = factories.write_parquet(tables, tmp_path)
     queued, loaded = (listing(spark, folder) for listing in (stages.front_of_load, stages.order_load_bom))
     assert sorted(rows_of(queued.select(*stages.STEP_COLUMNS))) == sorted(rows_of(loaded.select(*stages.STEP_COLUMNS)))
+
+
+def test_a_merge_looks_for_finished_lines_once(spark, workshop, stored, capsys):
+    stored_runs.quote_table_merge(spark, workshop)
+    assert sum("pending_ccr_qty" in plan_of(rows, capsys) for tables in stored.values() for rows in tables) == 1
