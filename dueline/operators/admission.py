@@ -21,8 +21,9 @@ from dueline.sources.workspace import frees_scratch, materialize
 
 TOLERANCE = 1e-6
 
-# An order has at most one demand per resource.
-_OVER_ORDER = "OVER (PARTITION BY first_row_no)"
+# An order has at most one demand per resource, and all of them lie in one slice.
+_OVER_ORDER = "OVER (PARTITION BY slice, first_row_no)"
+_FITS = f"demand - room <= {TOLERANCE}"
 
 
 def admit_orders(demands: DataFrame, resources: DataFrame) -> DataFrame:
@@ -31,27 +32,33 @@ def admit_orders(demands: DataFrame, resources: DataFrame) -> DataFrame:
     ``demands`` holds one row per ``order_id`` and ``ccr_id``, with the order's unique ``first_row_no``
     and its positive ``demand``, else null. ``resources`` holds each one's ``room``, null for no limit.
     """
-    demands = with_slices(materialize(demands.join(resources, "ccr_id"), "demands"), ["first_row_no"])
-    limited = demands.select("first_row_no", "slice", "ccr_id", "demand", "room").dropna()
-    passes = [_settle(limited)]
+    fits = f"every(isnan(demand) OR isnan(room) OR {_FITS}) OVER (PARTITION BY order_id)"
+    stored = materialize(derive(demands.join(resources, "ccr_id"), fits=fits), "demands")
+    demands = with_slices(stored, ["first_row_no"])
+    passes = [_accept_sure(demands.where("fits").select("slice", "first_row_no", "demand", "ccr_id", "room").dropna())]
     while not passes[-1].where("NOT is_accepted").isEmpty():
-        taken = _with_total_ahead(passes[-1], "IF(is_accepted, demand, NULL)")
-        passes.append(_settle(derive(taken.where("NOT is_accepted"), room="room - ahead").select(*limited.columns)))
-    known = flag_matches(demands, stack(passes).where("is_accepted"), ["first_row_no"], "is_accepted")
+        passes.append(_settle(passes[-1]))
+    accepted = materialize(summarise(stack(passes).where("is_accepted"), ["first_row_no"]), "accepted")
+    known = flag_matches(demands, accepted, ["first_row_no"], "is_accepted")
     queued = _with_total_ahead(known, "IF(is_accepted, demand, NULL)")
     blocking = f"min(IF(NOT is_accepted AND ahead + demand - room > {TOLERANCE}, ccr_id, NULL))"
-    return summarise(queued, ["order_id", "first_row_no"], blocking_ccr_id=blocking)
+    return summarise(queued, ["slice", "order_id", "first_row_no"], blocking_ccr_id=blocking).drop("slice")
 
 
 @frees_scratch
-def _settle(undecided: DataFrame) -> DataFrame:
-    """Drop the orders that exceed their ``room``, and mark of the rest those that are sure to fit."""
-    hopeful = derive(undecided, fits=f"every(demand - room <= {TOLERANCE}) {_OVER_ORDER}").where("fits").drop("fits")
-    claimed = _with_total_ahead(materialize(hopeful, "hopeful"), "demand")
+def _settle(last_pass: DataFrame) -> DataFrame:
+    """Drop the undecided orders that exceed the ``room`` now left, and mark of the rest those that are sure to fit."""
+    taken = _with_total_ahead(last_pass, "IF(is_accepted, demand, NULL)")
+    undecided = derive(taken.where("NOT is_accepted"), room="room - ahead").drop("ahead", "is_accepted")
+    hopeful = derive(undecided, fits=f"every({_FITS}) {_OVER_ORDER}").where("fits").drop("fits")
+    return _accept_sure(materialize(hopeful, "hopeful"))
+
+
+def _accept_sure(hopeful: DataFrame) -> DataFrame:
+    claimed = _with_total_ahead(hopeful, "demand")
     is_accepted = f"every(ahead + demand - room <= {TOLERANCE}) {_OVER_ORDER}"
     return materialize(derive(claimed, is_accepted=is_accepted).drop("ahead"), "settled")
 
 
 def _with_total_ahead(demands: DataFrame, minutes: str) -> DataFrame:
-    totalled = with_totals_ahead(derive(demands, own_slice="slice"), ["ccr_id"], ["first_row_no"], {"ahead": minutes})
-    return totalled.withColumnRenamed("own_slice", "slice")
+    return with_totals_ahead(demands, ["ccr_id"], ["first_row_no"], {"ahead": minutes}, whole_slices=True)

@@ -83,16 +83,19 @@ def with_totals_ahead(
     order: Sequence[str],
     sums: Mapping[str, str] | None = None,
     maxima: Mapping[str, str] | None = None,
+    whole_slices: bool = False,
 ) -> DataFrame:
     """Add sums (0 if none) and maxima (null if none) over the strictly earlier rows of each row's group.
 
-    The rows need a ``slice`` along the same order. They are read twice.
+    The rows need a ``slice`` along the same order. They are read twice. With ``whole_slices`` they
+    keep it and each slice stays in one task, so that further work within slices needs no shuffle.
     """
     measures = {name: ("sum", value) for name, value in (sums or {}).items()}
     measures |= {name: ("max", value) for name, value in (maxima or {}).items()}
     in_slice = over_rows_ahead(["slice", *group], [f"{value} NULLS LAST" for value in order])
     across_slices = over_rows_ahead(group, ["slice"])
-    local = derive(sliced, **{name: f"{fold}({value}) {in_slice}" for name, (fold, value) in measures.items()})
+    placed = sliced.repartition("slice") if whole_slices else sliced
+    local = derive(placed, **{name: f"{fold}({value}) {in_slice}" for name, (fold, value) in measures.items()})
     carried = summarise(
         sliced,
         ["slice", *group],
@@ -101,4 +104,5 @@ def with_totals_ahead(
     combined = {name: f"coalesce(carried_{name}, 0) + coalesce({name}, 0)" for name in sums or {}}
     combined |= {name: f"greatest(carried_{name}, {name})" for name in maxima or {}}
     joined = derive(join_groups(local, materialize(carried, "carried"), ["slice", *group]), **combined)
-    return joined.drop("slice", *(f"carried_{name}" for name in measures))
+    totalled = joined.drop(*(f"carried_{name}" for name in measures))
+    return totalled if whole_slices else totalled.drop("slice")

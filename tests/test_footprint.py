@@ -4,7 +4,7 @@ import pytest
 
 from dueline.factory import load_factory
 from dueline.plain_sql import statement
-from dueline.plans import quote_run, quotes, scenarios, stages, stored_runs
+from dueline.plans import quote_run, quotes, scenarios, scheduling, stages, stored_runs
 from dueline.sources import workspace
 from dueline.sources.filesystem import list_names
 from dueline.streaming.backfills import stream_horizon_alerts, stream_quotes
@@ -104,3 +104,8 @@ def test_a_resource_listed_under_two_codes_keeps_both_in_its_queue(spark, tmp_pa
 def test_a_merge_looks_for_finished_lines_once(spark, workshop, stored, capsys):
     stored_runs.quote_table_merge(spark, workshop)
     assert sum("pending_ccr_qty" in plan_of(rows, capsys) for tables in stored.values() for rows in tables) == 1
+
+
+def test_an_admission_pass_shuffles_the_demands_once(spark, workshop, stored, capsys):
+    assert scheduling.accept_orders_within_horizon(spark, workshop).count() == 3
+    assert shuffle_keys(stored["settled"][0], capsys) == [{"slice"}]
