@@ -16,6 +16,7 @@ from dueline.operators.loads import LOAD, bom_loads, direct_loads
 from dueline.operators.queues import (
     MOST_LISTED_VARIANTS,
     QUEUED_COLUMNS,
+    as_variants,
     bom_queues,
     opening_minutes,
     queue_behind_backlog,
@@ -38,14 +39,14 @@ def compare_load_modes(spark: SparkSession, folder: str, today: date | str | Non
     """The lines whose promise or bottleneck changes when allocations and components are counted."""
     today = parse_today(today)
     factory = load_factory(spark, folder)
-
-    def quote(mode: str, loads: DataFrame) -> DataFrame:
-        lines = quoted_lines(queue_behind_backlog(loads, factory), today)
-        return lines.selectExpr(*LINE, f"due_date AS {mode}_due_date", f"ccr_code_with_max_fol AS {mode}_bottleneck")
-
     modes = {"direct": direct_loads(factory), "bom": bom_loads(factory)}
-    direct, bom = together(spark, *(partial(quote, mode, loads) for mode, loads in modes.items()))
-    compared = direct.join(bom, LINE, "full").selectExpr(
+    runs = together(spark, *(partial(queue_behind_backlog, loads, factory) for loads in modes.values()))
+    of_modes = {
+        f"{mode}_{name}": f"max(IF(variant = '{mode}', {value}, NULL))"
+        for mode in modes
+        for name, value in {"due_date": "due_date", "bottleneck": "ccr_code_with_max_fol"}.items()
+    }
+    compared = summarise(quoted_lines(as_variants(dict(zip(modes, runs))), today), LINE, **of_modes).selectExpr(
         *LINE,
         """CASE WHEN bom_bottleneck IS NULL THEN 'direct_only'
                 WHEN direct_bottleneck IS NULL THEN 'bom_only'

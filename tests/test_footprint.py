@@ -109,3 +109,7 @@ def test_a_merge_looks_for_finished_lines_once(spark, workshop, stored, capsys):
 def test_an_admission_pass_shuffles_the_demands_once(spark, workshop, stored, capsys):
     assert scheduling.accept_orders_within_horizon(spark, workshop).count() == 3
     assert shuffle_keys(stored["settled"][0], capsys) == [{"slice"}]
+
+
+def test_lines_are_shuffled_once_for_both_load_modes(spark, workshop, capsys):
+    assert sum("order_id" in key for key in shuffle_keys(scenarios.compare_load_modes(spark, workshop), capsys)) == 1
