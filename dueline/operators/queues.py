@@ -66,6 +66,7 @@ def queue_behind_backlog(
     load: str = LOAD,
     resume_from: DataFrame | None = None,
     keep: Sequence[str] = (),
+    urgent: str | None = None,
 ) -> Queues:
     """Queue the loads per resource.
 
@@ -77,6 +78,8 @@ def queue_behind_backlog(
     gets queues of its own, and ``priority`` and ``load`` may refer to it as ``variant``.
     ``resume_from`` holds the closing values of earlier runs, which take the backlog's place.
     ``keep`` names further columns of the loads to carry along.
+    ``urgent`` is an SQL condition, never null, for the rows that go before all others. Unlike a
+    ``priority``, it lets all variants share one shuffle.
     """
     run = (*factory.scope, "variant") if variants else factory.scope
 
@@ -104,7 +107,7 @@ def queue_behind_backlog(
 
     queue = ["ccr_id", *run]
     carried = [*(name for name in wanted if name not in described), "unusual"]
-    stretches = materialize(_scan_stretches(sliced, queue, priority, carried), "queues")
+    stretches = materialize(_scan_stretches(sliced, queue, priority, carried, urgent), "queues")
     summaries = _summarise_stretches(stretches, queue).join(backlogs, [*resource, "backlog_no"], "left")
     starts = _stretch_starts(derive(summaries, first_backlog=f"coalesce(backlog, {gap})"), queue, resume_from)
     # Stored, the starts have a known size. If it is small they are broadcast, and the loads stay where they are.
@@ -148,17 +151,21 @@ def bom_queues(factory: Factory, **options) -> Queues:
     return queue_behind_backlog(bom_loads(factory), factory, **options)
 
 
-def _scan_stretches(loads: DataFrame, queue: list[str], priority: Sequence[str], carried: list[str]) -> DataFrame:
+def _scan_stretches(
+    loads: DataFrame, queue: list[str], priority: Sequence[str], carried: list[str], urgent: str | None
+) -> DataFrame:
     """Measure each load from the very first copy of its *stretch*: one queue's part of one slice.
 
     That first copy is left out of the sums, as only the whole queue can tell whether it counts.
+    The urgent rows of a slice become a slice of their own, numbered below all ordinary ones.
     """
-    stretch = [*queue, "slice"]
+    stretch = [*queue, "slice", "is_urgent"] if urgent else [*queue, "slice"]
+    loads = derive(loads, is_urgent=urgent or "false")
     order = [f"{value} NULLS LAST" for value in (*priority, "row_no", "route_id", LOAD, "backlog_no")]
     placed = derive(loads, place=f"row_number() OVER (PARTITION BY {', '.join(stretch)} ORDER BY {', '.join(order)})")
     return derive(placed, added=_ADDED).selectExpr(
         *carried,
-        "slice",
+        f"IF(is_urgent, slice - {1 << 30}, slice) AS slice",
         "place",
         f"IF(place = 1, 0D, sum(added) {over_rows_ahead(stretch, order)} + {_MINUTES}) AS past_start",
         "IF(place = 1, backlog_no, NULL) AS backlog_no",

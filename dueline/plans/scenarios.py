@@ -101,7 +101,7 @@ def expedite_impact(spark: SparkSession, folder: str, today: date | str | None =
     queues = bom_queues(
         factory.replace(sequenced_orders=rows),
         variants="array('old', 'new')",
-        priority=["NOT (variant = 'new' AND is_overdue)"],
+        urgent="variant = 'new' AND is_overdue",
     )
     dates = {f"{run}_due_date": f"max(IF(variant = '{run}', due_date, NULL))" for run in ("old", "new")}
     moved = summarise(quoted_lines(queues, today), LINE, **dates).where("old_due_date IS DISTINCT FROM new_due_date")

@@ -3,6 +3,7 @@
 import pytest
 
 from dueline.factory import load_factory
+from dueline.operators import queues
 from dueline.plain_sql import statement
 from dueline.plans import quote_run, quotes, scenarios, scheduling, stages, stored_runs
 from dueline.sources import workspace
@@ -113,3 +114,15 @@ def test_an_admission_pass_shuffles_the_demands_once(spark, workshop, stored, ca
 
 def test_lines_are_shuffled_once_for_both_load_modes(spark, workshop, capsys):
     assert sum("order_id" in key for key in shuffle_keys(scenarios.compare_load_modes(spark, workshop), capsys)) == 1
+
+
+def test_expediting_shuffles_the_loads_once_for_both_sequences(spark, workshop, monkeypatch):
+    shuffled, partition = [], queues.partition_by_slice
+
+    def counting(rows, order, like):
+        shuffled.append(rows.count())
+        return partition(rows, order, like)
+
+    monkeypatch.setattr(queues, "partition_by_slice", counting)
+    scenarios.expedite_impact(spark, workshop)
+    assert shuffled == [5]
