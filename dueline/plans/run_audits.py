@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from dueline.factory import load_factory
-from dueline.operators.copies import total
+from dueline.operators.copies import join_by_order, total
 from dueline.operators.loads import (
     COMPONENT_LOAD,
     COMPONENT_TOTAL_KEY,
@@ -20,7 +20,7 @@ from dueline.operators.loads import (
 )
 from dueline.operators.queues import bom_queues, queue_behind_backlog
 from dueline.operators.quoting import quoted_lines
-from dueline.operators.relational import derive, flag_matches, stack, summarise
+from dueline.operators.relational import derive, flag_matches, per_key, stack, summarise
 from dueline.operators.routing import LINE, with_routes
 from dueline.sources.schemas import BOM_LOAD_TABLES, QUEUE_TABLES
 from dueline.sources.workspace import output_folder, write_table
@@ -93,7 +93,9 @@ def load_distortion_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per resource code: component minutes that are lost or counted again, and minutes from siblings' routes."""
     factory = load_factory(spark, folder, BOM_LOAD_TABLES)
     routed = with_routes(allocated_lines(factory), factory)
-    loads = finished_good_loads(flag_matches(routed, factory["order_data"], [*LINE, "route_id"], "is_own"), factory)
+    own_route = [*LINE, "route_id"]
+    own = derive(per_key(factory.by_order(factory["order_data"]), own_route), is_own="true")
+    loads = finished_good_loads(join_by_order(routed, own, own_route, factory, "left"), factory)
     loads = derive(loads, on_sibling_route=f"IF(is_own, 0D, {FINISHED_GOOD_LOAD})")
     orders = summarise(
         stack([loads, component_load_totals(factory)]).where("ccr_code IS NOT NULL"),

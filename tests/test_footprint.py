@@ -5,7 +5,7 @@ import pytest
 from dueline.factory import load_factory
 from dueline.operators import queues
 from dueline.plain_sql import statement
-from dueline.plans import quote_run, quotes, scenarios, scheduling, stages, stored_runs
+from dueline.plans import quote_run, quotes, run_audits, scenarios, scheduling, stages, stored_runs
 from dueline.sources import workspace
 from dueline.sources.filesystem import list_names
 from dueline.streaming.backfills import stream_horizon_alerts, stream_quotes
@@ -126,3 +126,8 @@ def test_expediting_shuffles_the_loads_once_for_both_sequences(spark, workshop,
     monkeypatch.setattr(queues, "partition_by_slice", counting)
     scenarios.expedite_impact(spark, workshop)
     assert shuffled == [5]
+
+
+def test_the_distortion_audit_compares_loads_and_totals_where_their_order_lies(spark, workshop, capsys):
+    keys = shuffle_keys(run_audits.load_distortion_audit(spark, workshop), capsys)
+    assert [key for key in keys if "order_id" in key] == [{"order_id"}] * 5
