@@ -52,7 +52,11 @@ def on_usable_resources(quantities: DataFrame, factory: Factory) -> DataFrame:
 
 def component_loads(factory: Factory, typed: DataFrame | None = None) -> DataFrame:
     """The load of each component batch on every resource its item type can use. Pass ``typed`` if already computed."""
-    return on_usable_resources(typed_components(factory) if typed is None else typed, factory)
+    if typed is None:
+        # Bought-in items load nothing, so their batches need not be gathered.
+        made = factory["master_item"].join(factory["map_ccr_itemtype"], factory.key("item_type_id"), "left_semi")
+        typed = typed_components(factory.replace(master_item=made))
+    return on_usable_resources(typed, factory)
 
 
 def component_load_totals(factory: Factory, loads: DataFrame | None = None) -> DataFrame:

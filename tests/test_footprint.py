@@ -131,3 +131,13 @@ def test_expediting_shuffles_the_loads_once_for_both_sequences(spark, workshop,
 def test_the_distortion_audit_compares_loads_and_totals_where_their_order_lies(spark, workshop, capsys):
     keys = shuffle_keys(run_audits.load_distortion_audit(spark, workshop), capsys)
     assert [key for key in keys if "order_id" in key] == [{"order_id"}] * 5
+
+
+def test_more_component_batches_make_more_tasks_not_larger_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("dueline.factory._ROWS_PER_SAMPLE", 1)
+    monkeypatch.setattr("dueline.factory.ORDER_ROWS_PER_TASK", 50)
+    for batches in (500, 1_000):
+        tables = factories.workshop()
+        tables["component_allocation"] = [(f"SO{no}", "T", "P1", "B", 1.0) for no in range(batches)]
+        totals = stages.component_load_totals(spark, factories.write_parquet(tables, tmp_path / str(batches)))
+        assert len(set(rows_of(totals.selectExpr("spark_partition_id()")))) == batches // 50
