@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from dueline.operators.loads import LOAD
 from dueline.operators.relational import derive, per_key, stack, summarise
-from dueline.operators.slices import with_slices, with_totals_ahead
+from dueline.operators.slices import over_rows_ahead, with_slices
 from dueline.sources.workspace import materialize
 
 MOST_JOBS_IN_TASK = 1_000_000
@@ -37,9 +37,7 @@ def _assign_in_waves(jobs: DataFrame, machines: DataFrame) -> DataFrame:
     longest = summarise(summarise(jobs, ["team"], jobs="count(*)"), [], jobs="max(jobs)").first().jobs or 1
     waves = [jobs]
     if longest > MOST_JOBS_IN_TASK:
-        sliced = with_slices(jobs, ["row_no"])
-        numbered = with_totals_ahead(sliced, ["team"], _JOB_ORDER, sums={"ahead": "1"})
-        numbered = materialize(derive(numbered, wave=f"ahead DIV {MOST_JOBS_IN_TASK}").drop("ahead"), "jobs", "wave")
+        numbered = materialize(_with_waves(jobs), "jobs", "wave")
         waves = [numbered.where(f"wave = {wave}").drop("wave") for wave in range(-(-longest // MOST_JOBS_IN_TASK))]
 
     schema = derive(jobs, assigned_ccr_id="bigint(NULL)", minutes="double(NULL)").schema
@@ -54,6 +52,19 @@ def _assign_in_waves(jobs: DataFrame, machines: DataFrame) -> DataFrame:
     return stack(assigned).drop("minutes")
 
 
+def _with_waves(jobs: DataFrame) -> DataFrame:
+    """Add each job's ``wave``. A team's jobs are shuffled and numbered only in the slices where a wave ends."""
+    sliced, stretch = with_slices(jobs, ["row_no"]), ["team", "slice"]
+    earlier = f"coalesce(sum(count(*)) {over_rows_ahead(['team'], ['slice'])}, 0)"
+    placed = sliced.join(materialize(summarise(sliced, stretch, size="count(*)", ahead=earlier), "stretches"), stretch)
+    in_one_wave = f"ahead DIV {MOST_JOBS_IN_TASK} = (ahead + size - 1) DIV {MOST_JOBS_IN_TASK}"
+    order = ", ".join(f"{name} NULLS LAST" for name in _JOB_ORDER)
+    place = f"row_number() OVER (PARTITION BY team, slice ORDER BY {order})"
+    divided = derive(placed.where(f"NOT ({in_one_wave})"), ahead=f"ahead + {place} - 1")
+    numbered = stack([placed.where(in_one_wave), divided])
+    return numbered.selectExpr(*jobs.columns, f"ahead DIV {MOST_JOBS_IN_TASK} AS wave")
+
+
 def _assign_wave(jobs: pa.Table, machines: pa.Table) -> pa.Table:
     """One team's jobs of one wave, each with its machine and that machine's minutes afterwards."""
     jobs = jobs.sort_by([(name, "ascending") for name in _JOB_ORDER])

@@ -3,7 +3,7 @@
 import pytest
 
 from dueline.factory import load_factory
-from dueline.operators import queues
+from dueline.operators import balancing, queues
 from dueline.plain_sql import statement
 from dueline.plans import quote_run, quotes, run_audits, scenarios, scheduling, stages, stored_runs
 from dueline.sources import workspace
@@ -141,3 +141,10 @@ def test_more_component_batches_make_more_tasks_not_larger_ones(spark, tmp_path,
         tables["component_allocation"] = [(f"SO{no}", "T", "P1", "B", 1.0) for no in range(batches)]
         totals = stages.component_load_totals(spark, factories.write_parquet(tables, tmp_path / str(batches)))
         assert len(set(rows_of(totals.selectExpr("spark_partition_id()")))) == batches // 50
+
+
+def test_waves_are_exact_though_most_jobs_are_never_numbered(spark, monkeypatch):
+    monkeypatch.setattr(balancing, "MOST_JOBS_IN_TASK", 700)
+    jobs = spark.range(6_000).selectExpr("id AS row_no", "id % 2 AS team", "1 AS route_id", "1 AS ccr_id")
+    waves = balancing._with_waves(jobs.selectExpr("*", "1D AS orderload_on_ccr"))
+    assert sorted(rows_of(waves.select("row_no", "wave"))) == [(no, no // 2 // 700) for no in range(6_000)]
