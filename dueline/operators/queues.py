@@ -121,7 +121,7 @@ def queue_behind_backlog(
     )
     closing = summarise(starts, queue, closing_fol="nanvl(max_by(stretch_end, slice), NULL)")
     listed = _list_variants(starts) if variants else ()
-    return Queues(factory, derive(rows, last_fol=_fol_at("copies - 1")), run, closing, listed)
+    return Queues(factory, with_last_fol(rows), run, closing, listed)
 
 
 def _numbered_backlogs(factory: Factory, gap: str) -> DataFrame:
@@ -215,13 +215,18 @@ def queue_from_empty(
         first_fol="IF(ccr_code IS NULL, NULL, first_fol)",
         fol_per_copy=f"coalesce({LOAD}, 0D)",
     )
-    return Queues(factory, derive(rows, last_fol=_fol_at("copies - 1")).drop(*ranks), factory.scope)
+    return Queues(factory, with_last_fol(rows).drop(*ranks), factory.scope)
 
 
 def _fol_at(copy_no: str) -> str:
     return f"IF({copy_no} = 0, first_fol, first_fol + ({copy_no}) * fol_per_copy)"
 
 
+def with_last_fol(rows: DataFrame) -> DataFrame:
+    """Add the queue value at the last copy of each queued load."""
+    return derive(rows, last_fol=_fol_at("copies - 1"))
+
+
 def spell_out_queue(rows: DataFrame) -> DataFrame:
     """One row per copy of a queued load, with its own queue value as ``fol_on_ccr``."""
     return derive(spell_out(rows), fol_on_ccr=_fol_at("copy_no"))

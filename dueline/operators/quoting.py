@@ -11,7 +11,7 @@ from dueline.factory import Factory
 from dueline.functions.dates import MINUTES_PER_DAY, day_literal, days_after
 from dueline.operators.copies import spell_out_in_place
 from dueline.operators.loads import LOAD
-from dueline.operators.queues import Queues
+from dueline.operators.queues import Queues, with_last_fol
 from dueline.operators.relational import derive, per_key, summarise, with_key_hash
 from dueline.operators.routing import LINE, sequenced_lines
 
@@ -126,12 +126,27 @@ def line_maxima(queues: Queues) -> DataFrame:
 def with_line_maxima(queues: Queues, maxima: DataFrame | None = None) -> DataFrame:
     """The queued loads, which must have kept their line, with its maxima. Pass those if already computed."""
     line = queues.key(*LINE)
+    if maxima is None and queues.factory.order_tasks:
+        return _with_maxima_in_place(queues)
     if maxima is None:
         maxima = per_key(queues.rows, line, max_orderload_on_ccr=f"max({LOAD})", bottleneck=bottleneck(_HIGHEST_FOL))
         maxima = derive(maxima, max_fol_on_ccr="bottleneck.fol", ccr_code_with_max_fol="bottleneck.ccr_code")
     return queues.rows.drop("slice", "place").join(maxima.select(*line, *LINE_MAXIMA), line, "left")
 
 
+def _with_maxima_in_place(queues: Queues) -> DataFrame:
+    """As :func:`with_line_maxima` where every order fits a task: one shuffle serves both maxima and listing."""
+    rows = derive(queues.rows.drop("slice", "place", "last_fol"), fol_per_copy="IF(copies > 1, fol_per_copy, 0D)")
+    over_line = f"OVER (PARTITION BY {', '.join(queues.key(*LINE))})"
+    is_line = " AND ".join(f"{name} IS NOT NULL" for name in LINE)
+    rows = derive(
+        with_last_fol(queues.factory.by_order(rows)),
+        max_orderload_on_ccr=f"IF({is_line}, max({LOAD}) {over_line}, NULL)",
+        bottleneck=f"IF({is_line}, {bottleneck(_HIGHEST_FOL)} {over_line}, NULL)",
+    )
+    return derive(rows, max_fol_on_ccr="bottleneck.fol", ccr_code_with_max_fol="bottleneck.ccr_code").drop("bottleneck")
+
+
 def _with_dates(maxima: DataFrame, today: date | str) -> DataFrame:
     """One row per distinct pair of buffers that the master data holds for a row's plant and item."""
     paired = maxima.selectExpr("* EXCEPT (buffers)", f"inline(coalesce(buffers, {_NO_BUFFERS}))")

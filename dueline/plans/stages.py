@@ -84,7 +84,9 @@ def order_load_bom(spark: SparkSession, folder: str) -> DataFrame:
 
 def queue_listing(queued: DataFrame) -> DataFrame:
     """Queued loads and their line's maxima, with every copy at its own queue value."""
-    return spell_out_queue(queued).select(*STEP_COLUMNS, LOAD, "fol_on_ccr", *LINE_MAXIMA)
+    # The rows are read twice to be spelled out. Both reads share a shuffle only if they take the same columns.
+    listed = queued.select(*STEP_COLUMNS, LOAD, "copies", "first_fol", "fol_per_copy", *LINE_MAXIMA)
+    return spell_out_queue(listed).select(*STEP_COLUMNS, LOAD, "fol_on_ccr", *LINE_MAXIMA)
 
 
 def front_of_load(spark: SparkSession, folder: str) -> DataFrame:

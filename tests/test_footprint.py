@@ -3,7 +3,7 @@
 import pytest
 
 from dueline.factory import load_factory
-from dueline.operators import balancing, queues
+from dueline.operators import balancing, queues, quoting
 from dueline.plain_sql import statement
 from dueline.plans import quote_run, quotes, run_audits, scenarios, scheduling, stages, stored_runs
 from dueline.sources import workspace
@@ -148,3 +148,8 @@ def test_waves_are_exact_though_most_jobs_are_never_numbered(spark, monkeypatch)
     jobs = spark.range(6_000).selectExpr("id AS row_no", "id % 2 AS team", "1 AS route_id", "1 AS ccr_id")
     waves = balancing._with_waves(jobs.selectExpr("*", "1D AS orderload_on_ccr"))
     assert sorted(rows_of(waves.select("row_no", "wave"))) == [(no, no // 2 // 700) for no in range(6_000)]
+
+
+def test_one_shuffle_gives_queued_loads_the_maxima_of_their_line(spark, workshop, capsys):
+    queued = queues.bom_queues(load_factory(spark, workshop), keep=["order_id", "item_id"])
+    assert shuffle_keys(quoting.with_line_maxima(queued), capsys) == [{"order_id"}]
